@@ -130,6 +130,12 @@ def metric_names(catalog: Catalog) -> Column:
     return choose_by_form({form: catalog.of(form).array_sql("'{name}'") for form in catalog.forms})
 
 
+def catalog_position(catalog: Catalog) -> Column:
+    """A long row's place in the whole catalog, from 0."""
+    firsts = {form: catalog.names.index(catalog.of(form).names[0]) for form in catalog.forms}
+    return choose_by_form(firsts) + F.col("metric_no")
+
+
 def each_metric(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Repeat each row for every ``metric`` of its form; ``metric_no`` indexes a packed array."""
     return rows.select("*", F.posexplode(metric_names(catalog)).alias("metric_no", "metric"))

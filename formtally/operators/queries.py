@@ -25,6 +25,7 @@ from formtally.functions.periods import (
 )
 from formtally.functions.text import lenient_number, strict_number
 from formtally.operators.facts import (
+    catalog_position,
     each_metric,
     filings,
     form_filings,
@@ -32,7 +33,7 @@ from formtally.operators.facts import (
     unpivot,
     with_company,
 )
-from formtally.operators.forms import choose_by_form, envelopes, per_form, rows_per_company, within
+from formtally.operators.forms import envelopes, per_form, rows_per_company, within
 from formtally.operators.grid import member_grid, slot_labels
 from formtally.operators.registry import (
     active_members,
@@ -112,11 +113,8 @@ def metric_dimension(
         counts = (f"count(coalesce({', '.join(metric.fields)}))" for metric in catalog.of(form))
         return rows.selectExpr(f"array({', '.join(counts)}) AS amounts")
 
-    first_position = choose_by_form(
-        {form: f"{catalog.names.index(catalog.of(form).names[0]) + 1}L" for form in catalog.forms}
-    )
     return unpivot(per_form(Tables(spark, source).forms(*catalog.forms), filled), catalog).select(
-        (first_position + F.col("metric_no")).alias("position"),
+        (catalog_position(catalog) + 1).cast("bigint").alias("position"),
         "metric",
         "form",
         F.col("value").alias("filled_rows"),

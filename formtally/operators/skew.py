@@ -35,12 +35,17 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys) if estimated_bytes(rows) <= SMALL_INPUT_BYTES else rows
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are about to multiply over the session's full shuffle width.
+def full_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, to ask for when rows are about to multiply.
 
-    Adaptive execution would merge them into few tasks, since it sees only their present size.
+    Adaptive execution would merge such rows into few tasks, since it sees only their present size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over the full width, even if they were just grouped by the same keys."""
+    return rows.repartition(full_width(rows), F.xxhash64(*keys))
 
 
 def join_lookup(

@@ -91,7 +91,7 @@ def densify_by_hash(spark: SparkSession, source: Source, today: date = TODAY) ->
 
 
 def sort_grid_order(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
-    """The dense report in file order: by quarter, then catalog position, then company."""
+    """The dense report in file order: by quarter, then by catalog position."""
     tables = Tables(spark, source)
     report = DenseReport(tables.companies, tables.forms(), tables.registry, today=today)
     return decimals_as_doubles(report.rows(ordered=True))

@@ -26,7 +26,12 @@ from formtally.functions.rules import each_that_applies, first_that_applies
 from formtally.functions.text import lenient_number, strict_number
 from formtally.operators.facts import filings, of_companies, unpivot, with_company
 from formtally.operators.forms import Forms, choose_by_form, form_rank, within
-from formtally.operators.grid import add_missing_slots, fill_with_last_filing, slot_labels
+from formtally.operators.grid import (
+    add_missing_slots,
+    fill_with_last_filing,
+    unpivot_by_cell,
+    unpivot_slots,
+)
 from formtally.operators.registry import (
     canonical_hashes,
     distinct_entries,
@@ -39,8 +44,10 @@ from formtally.operators.registry import (
     with_inn_number,
 )
 from formtally.operators.running import running_totals
+from formtally.operators.skew import full_width
 from formtally.sources.report_files import (
     REPORT_COLUMNS,
+    escape_free_text,
     with_headings,
     write_quoted_records,
     write_report_csv,
@@ -95,9 +102,6 @@ class FilledReport(Report):
     def rows(self, *, ordered: bool = False) -> DataFrame:
         return self.cells(ordered=ordered).withColumn("value", or_zero("value"))
 
-    def _unpivot_slots(self, slots: DataFrame) -> DataFrame:
-        return unpivot(slots.select(*MEMBER, "slot", *slot_labels(), "amounts"), self.catalog)
-
     def _refused_keys(self, **company_rules: Column) -> dict[str, DataFrame]:
         """Bad INNs on both sides. A company counts only if it filed, registered or not."""
         rules = each_that_applies(bad_inn=strict_number("inn").isNull(), **company_rules)
@@ -133,10 +137,10 @@ class DenseReport(FilledReport):
 
     def cells(self, *, ordered: bool = False) -> DataFrame:
         slots = add_missing_slots(self.registered_filings(), MEMBER, self.quarters)
-        cells = self._unpivot_slots(slots)
         if ordered:
-            cell = F.expr(f"slot * {len(self.catalog)} + metric_no")
-            cells = cells.orderBy(cell, "inn", "hash", "name")
+            cells = unpivot_by_cell(slots, MEMBER, self.catalog, self.quarters)
+        else:
+            cells = unpivot_slots(slots, MEMBER, self.catalog)
         return cells.select(*REPORT_COLUMNS)
 
     def refusals(self) -> dict[str, DataFrame]:
@@ -172,8 +176,9 @@ class KeyedReport(FilledReport):
         members = first_company_per_hash(candidates, entries).select(*MEMBER)
         slots = fill_with_last_filing(members, usable, self.quarters)
         if ordered:
-            slots = slots.orderBy("hash", "slot")
-        return self._unpivot_slots(slots).select(*REPORT_COLUMNS)
+            slots = slots.repartitionByRange(full_width(slots), "hash")
+            slots = slots.sortWithinPartitions("hash", "slot")
+        return unpivot_slots(slots, MEMBER, self.catalog).select(*REPORT_COLUMNS)
 
     def refusals(self) -> dict[str, DataFrame]:
         unplaced = self.filings.where("year IS NULL OR quarter IS NULL")
@@ -258,7 +263,9 @@ class SparseReport(Report):
         return self._refused
 
     def write(self, path: str, **options) -> None:
-        write_quoted_records(self.rows(ordered=True), path, **options)
+        # Names are escaped once per block rather than once per row.
+        blocks = escape_free_text(self._sorted_blocks(self.registered_filings()))
+        write_quoted_records(self._by_metric_name(blocks), path, **options)
 
     def _row_count(self) -> Column:
         """An aggregate: how many report rows these filings make."""
@@ -274,7 +281,7 @@ class SparseReport(Report):
             f"collect_list(amounts) FILTER (WHERE form = '{form.name}')" for form in FORMS
         )
         return (
-            registered.repartitionByRange("company_id")
+            registered.repartitionByRange(full_width(registered), "company_id")
             .groupBy(*keys)
             .agg(F.expr(f"array({by_form}) AS by_form"), self._row_count().alias("size"))
             .sortWithinPartitions("company_id", "year", "quarter")

@@ -50,19 +50,16 @@ def read_report_csv(spark: SparkSession, *paths: str) -> DataFrame:
     return rows.fillna("", ["hash", "name"])
 
 
+def escape_free_text(rows: DataFrame) -> DataFrame:
+    """Prepare ``hash`` and ``name`` for ``write_quoted_records``; no other column needs it."""
+    return rows.withColumns({column: backslash_escape(column) for column in ("hash", "name")})
+
+
 def write_quoted_records(
     report: DataFrame, path: str, *, single_file: bool = False, approve: Approval | None = None
 ) -> None:
-    """Publish a report as fully quoted records without a header. Fails if the target exists."""
-    fields = [
-        backslash_escape("hash"),
-        backslash_escape("name"),
-        "inn",
-        "year",
-        "quarter",
-        "metric",
-        two_decimals_text(),
-    ]
+    """Publish an escaped report as fully quoted, headerless records; never overwrites."""
+    fields = [*REPORT_COLUMNS[:-1], two_decimals_text()]
     records = report.select(F.concat_ws(",", *map(quote_or_mark_null, fields)).alias("record"))
     writer = records.write.format("text")
     with publishing(Location(report.sparkSession, path), replace=False, approve=approve) as draft:
@@ -81,8 +78,10 @@ def read_quoted_records(spark: SparkSession, path: str) -> DataFrame:
     """
     run = F.col("value")
     closed = F.concat(run, F.when(run.endswith("\n"), "").otherwise('"'))
-    records = F.explode(F.split(closed, r"\n(?<=N\n)")).alias("record")
-    return spark.read.text(path, lineSep='"\n').select(records).where("record != ''")
+    # The file cannot hold a NUL, so it can stand in for the second kind of ending.
+    several = F.split(F.replace(closed, F.lit("N\n"), F.lit("N\0")), "\0")
+    records = F.explode(F.when(run.contains("\n"), several).otherwise(F.array(closed)))
+    return spark.read.text(path, lineSep='"\n').select(records.alias("record")).where("record != ''")
 
 
 def quoted_record_value() -> Column:
