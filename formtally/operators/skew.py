@@ -11,8 +11,8 @@ ROWS_PER_SLICE = 200_000
 # whole. That makes the list of hot keys safe to broadcast.
 MOST_HOT_KEYS = 10_000
 
-# Input of this size is a fraction of one ordinary scan task, however skewed it is.
-SMALL_INPUT_BYTES = 24 * 1024 * 1024
+# Input is small if it is this share of what one scan task reads, so that no skew in it can matter.
+SMALL_INPUT_SHARE = 0.2
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,8 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is within the session's own limit for broadcasting."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,7 +31,8 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     A small file is one or two row groups, and so would keep only one or two cores busy. Anything
     larger is left alone, to be aggregated where it is read.
     """
-    return rows.repartition(*keys) if estimated_bytes(rows) <= SMALL_INPUT_BYTES else rows
+    limit = SMALL_INPUT_SHARE * _sql_settings(rows).filesMaxPartitionBytes()
+    return rows.repartition(*keys) if estimated_bytes(rows) <= limit else rows
 
 
 def full_width(rows: DataFrame) -> int:
@@ -92,5 +92,10 @@ def join_lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
+def _sql_settings(rows: DataFrame):
+    """The session's settings, with sizes such as "10MB" already read as numbers."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _as_list(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
