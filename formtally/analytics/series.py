@@ -42,16 +42,17 @@ def running_sums(totals: DataFrame, catalog: Catalog = CATALOG_A) -> DataFrame:
     with_history = totals.select(
         "*", *year_and_quarter(), *(_amounts_ago(lag).alias(f"ago{lag}") for lag in lags)
     )
-    earlier = {lag: f"ago{lag}[metric_no]" for lag in lags}
-    this_year = (f"IF(pmod(quarter_index, 4) >= {lag}, {earlier[lag]}, NULL)" for lag in lags)
+    earlier = {lag: f"coalesce(ago{lag}[metric_no], 0)" for lag in lags}
+    this_year = (f"IF(pmod(quarter_index, 4) >= {lag}, {earlier[lag]}, 0)" for lag in lags)
+    present = (f"int(ago{lag}[metric_no] IS NOT NULL)" for lag in lags)
     return _present_values(with_history, catalog).selectExpr(
         "company_id",
         "year",
         "quarter",
         "metric",
-        f"value + {' + '.join(f'coalesce({v}, 0)' for v in this_year)} AS year_to_date",
-        f"value + {' + '.join(f'coalesce({v}, 0)' for v in earlier.values())} AS trailing_total",
-        f"1L + {' + '.join(f'int({v} IS NOT NULL)' for v in earlier.values())} AS trailing_quarters",
+        f"value + {' + '.join(this_year)} AS year_to_date",
+        f"value + {' + '.join(earlier.values())} AS trailing_total",
+        f"1L + {' + '.join(present)} AS trailing_quarters",
     )
 
 
@@ -63,6 +64,7 @@ def outliers(
         F.expr("collect_list(struct(quarter_index, amounts)) AS history")
     )
     points = "transform(history, h -> struct(h.quarter_index, h.amounts[metric_no] AS value))"
+    judged = f"size(points) >= {min_points} AND spread > 0"
     return (
         each_metric(histories.where(F.size("history") >= min_points), catalog)
         .selectExpr("company_id", "metric", f"filter({points}, p -> p.value IS NOT NULL) AS points")
@@ -70,10 +72,8 @@ def outliers(
         .withColumn("median_value", _median("ranked"))
         .selectExpr("*", "sort_array(transform(ranked, v -> abs(v - median_value))) AS deviations")
         .withColumn("spread", _median("deviations"))
-        .selectExpr(
-            "*", f"IF(size(points) >= {min_points} AND spread > 0, {max_spreads} * spread, NULL) AS limit"
-        )
-        .selectExpr("*", "inline(filter(points, p -> abs(p.value - median_value) > limit))")
+        .selectExpr("*", f"IF({judged}, {max_spreads} * spread, NULL) AS tolerance")
+        .selectExpr("*", "inline(filter(points, p -> abs(p.value - median_value) > tolerance))")
         .select("company_id", *year_and_quarter(), "metric", "value", "median_value", "spread")
     )
 

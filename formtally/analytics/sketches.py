@@ -100,7 +100,8 @@ def peer_percentiles(year_totals: DataFrame, catalog: Catalog = CATALOG_A) -> Da
     for step in (2**bit for bit in reversed(range(BAND_BITS))):
         narrowed = f"IF(value >= limits[band + {step - 1}], band + {step}, band)"
         placed = placed.withColumn("band", F.expr(narrowed))
-    return placed.selectExpr(*totals.columns, "peer_count", f"(band + 0.5D) / {bands} AS percentile")
+    mid_band = f"(band + 0.5D) / {bands}"
+    return placed.selectExpr(*totals.columns, "peer_count", f"{mid_band} AS percentile")
 
 
 def heavy_filers(forms: Forms, one_in: int = 500) -> DataFrame:

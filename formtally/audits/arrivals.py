@@ -37,16 +37,14 @@ def lateness(forms: Forms, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
                 "row_count": F.sum("count").over(quarter),
             }
         )
-        .groupBy("form", "quarter_index", "row_count")
+        .groupBy("form", "quarter_index", *year_and_quarter(), "row_count")
         .agg(
             F.expr("min(lag) FILTER (WHERE 2 * reached >= row_count) AS median_lag"),
             F.expr("min(lag) FILTER (WHERE 10 * reached >= 9 * row_count) AS p90_lag"),
             F.expr("max(lag) AS max_lag"),
             F.expr(f"sum(IF(lag > {late_after_days}, count, 0)) AS late_rows"),
         )
-        .select(
-            "form", *year_and_quarter(), "row_count", "median_lag", "p90_lag", "max_lag", "late_rows"
-        )
+        .drop("quarter_index")
     )
 
 
@@ -100,7 +98,9 @@ def figure_versions(companies: DataFrame, rows: DataFrame, field: str) -> DataFr
     )
     opened_at_zero = (
         arrivals.groupBy(*fact)
-        .agg(F.expr("min(valid_from) AS valid_from"), F.expr("min_by(change, valid_from) AS change"))
+        .agg(
+            F.expr("min(valid_from) AS valid_from"), F.expr("min_by(change, valid_from) AS change")
+        )
         .where("change = 0")
     )
     starts = join_lookup(

@@ -18,7 +18,7 @@ from formtally.operators.grid import slot_labels, slots_of
 def explain_zeros(
     registered: DataFrame, forms: Forms, period: DateRange, catalog: Catalog = CATALOG_A
 ) -> DataFrame:
-    """Per quarter and metric, how many active companies have a figure, a zero, a null or nothing."""
+    """Per quarter and metric, the active companies with a figure, a zero, a null or nothing."""
     forms = within(forms, period)
     filers = envelopes(forms).select("company_id").distinct()
     active = of_companies(filers, registered).agg(F.count("*")).scalar()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.catalog import CATALOG_A, CATALOG_B, Catalog, Form
+from formtally.functions.amounts import or_zero, sum_or_zero
 from formtally.functions.periods import (
     DateRange,
     calendar_quarter_index,
@@ -12,12 +13,21 @@ from formtally.functions.periods import (
 )
 from formtally.functions.rules import each_that_applies, first_that_applies
 from formtally.functions.text import strict_number
-from formtally.operators.facts import form_filings, of_companies, pack, sum_metrics, unpivot
-from formtally.operators.forms import Forms, envelopes, per_form, rows_per_company
+from formtally.operators.facts import filings, of_companies, pack, sum_metrics, unpivot
+from formtally.operators.forms import (
+    Forms,
+    envelopes,
+    mark_orphans,
+    per_form,
+    rows_per_company,
+    unknown_ids,
+)
 from formtally.operators.grid import last_filed
 from formtally.operators.registry import malformed_inns, with_inn_number
 from formtally.operators.skew import join_lookup
 from formtally.plans.reports import keyable_filings
+from formtally.storage.publish import store_tables
+from formtally.storage.workspace import materialize
 
 
 def row_funnel(
@@ -74,10 +84,15 @@ def strict_blockers(companies: DataFrame, forms: Forms, registry: DataFrame) ->
     )
 
 
-def orphan_rows(companies: DataFrame, rows: DataFrame) -> DataFrame:
-    """A form's rows, unchanged, whose company id is null or unknown."""
-    ids = companies.select("company_id")
-    return join_lookup(rows, ids, "company_id", "left_anti", spread_by=["period", "submitted_at"])
+def quarantine_orphans(companies: DataFrame, forms: Forms, folder: str) -> Forms:
+    """Store each form's rows whose company id is null or unknown, unchanged, and return them."""
+    unknown = materialize(unknown_ids(envelopes(forms), companies))
+    orphans = {
+        form.name: mark_orphans(rows, unknown).where("orphan").drop("orphan")
+        for form, rows in forms.items()
+    }
+    stored = store_tables(orphans, folder)
+    return {form: stored[form.name] for form in forms}
 
 
 def summarize_orphans(orphans: Forms) -> DataFrame:
@@ -124,29 +139,21 @@ def off_quarter_amounts(
 
 
 def contested_cells(companies: DataFrame, forms: Forms, catalog: Catalog = CATALOG_B) -> DataFrame:
-    """Each keyed cell that several facts compete for: the winner, and how much is discarded."""
-
-    def contests(form: Form, rows: DataFrame) -> DataFrame:
-        metrics = catalog.of(form)
-        return (
-            keyable_filings(form_filings(form, rows, catalog), companies)
-            .groupBy("inn", "year", "quarter")
-            .agg(
-                F.expr("count(*) AS fact_count"),
-                F.expr("max(company_id) AS winner_company_id"),
-                last_filed(metrics.array_sql("{name}")).alias("amounts"),
-                F.expr(metrics.array_sql("sum({name})")).alias("totals"),
-            )
-            .where("fact_count > 1")
+    """Each keyed cell that several facts compete for: the winner, and how much is discarded.
+
+    Few are contested, so these are found from the keys alone and only they are unpivoted.
+    """
+    slot = ["inn", "year", "quarter", "form"]
+    usable = keyable_filings(filings(forms, catalog), companies)
+    contested = materialize(usable.groupBy(*slot).count().where("count > 1").select(*slot))
+    rivals = join_lookup(usable, contested, slot, "left_semi", spread_by="company_id")
+    return (
+        unpivot(rivals, catalog)
+        .groupBy("inn", "year", "quarter", "metric")
+        .agg(
+            F.expr("count(*) AS fact_count"),
+            F.expr("max(company_id) AS winner_company_id"),
+            last_filed("value").alias("value"),
+            (sum_or_zero("value") - or_zero(last_filed("value"))).alias("discarded_total"),
         )
-
-    return unpivot(per_form(forms, contests), catalog).selectExpr(
-        "inn",
-        "year",
-        "quarter",
-        "metric",
-        "fact_count",
-        "winner_company_id",
-        "value",
-        "coalesce(totals[metric_no], 0) - coalesce(value, 0) AS discarded_total",
     )

@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.audits import arrivals, comparisons, coverage, entries, losses
-from formtally.catalog import FORMS, OZ, RA
+from formtally.catalog import OZ, RA
 from formtally.defaults import REPORTING_RANGE, TODAY
 from formtally.functions.amounts import decimals_as_doubles
 from formtally.functions.periods import DateRange
 from formtally.operators.registry import registered_companies
 from formtally.plans.reports import KEYED_FIRST_DAY, DenseReport, KeyedReport, SparseReport
 from formtally.sources.tables import Source, Tables
-from formtally.storage.publish import store_tables
 from formtally.storage.workspace import output_path
 
 
@@ -33,11 +32,9 @@ def strict_run_blockers(spark: SparkSession, source: Source) -> DataFrame:
 def orphan_forms(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Quarantine the form rows whose company does not exist, and summarise them per id."""
     tables = Tables(spark, source)
-    stored = store_tables(
-        {form.name: losses.orphan_rows(tables.companies, tables.form(form)) for form in FORMS},
-        output_path(spark, output, "orphans"),
-    )
-    return losses.summarize_orphans({form: stored[form.name] for form in FORMS})
+    folder = output_path(spark, output, "orphans")
+    orphans = losses.quarantine_orphans(tables.companies, tables.forms(), folder)
+    return losses.summarize_orphans(orphans)
 
 
 def off_quarter_losses(spark: SparkSession, source: Source) -> DataFrame:

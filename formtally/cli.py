@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from formtally.analytics import queries as analytics
 from formtally.audits import queries as audits
 from formtally.catalog import CATALOG_A, CATALOG_B, Catalog
-from formtally.errors import InputError
 from formtally.functions.periods import DateRange
 from formtally.models import queries as models
 from formtally.operators import queries as operators
@@ -78,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("formtally", description="Company quality reporting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    export = _add_command(commands, "export", _export, _export)
+    export = _add_command(commands, "export", _export)
     export.add_argument("--profile", choices=PROFILES, default="dense")
     export.add_argument("--registry", required=True, help="the registry CSV file or folder")
     export.add_argument("--output", required=True, help="where to publish the report")
@@ -87,11 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("start", "end", "today", "strict"):
         export.add_argument(f"--{name}", **QUERY_OPTIONS[name])
 
-    history = _add_command(commands, "backfill", _backfill, _backfill)
+    history = _add_command(commands, "backfill", _backfill)
     history.add_argument("--output", required=True, help="the folder of yearly folders")
     history.add_argument("--through-year", type=int, help="stop after this year")
 
-    refresh = _add_command(commands, "refresh", _refresh, _refresh)
+    refresh = _add_command(commands, "refresh", _refresh)
     refresh.add_argument("--output", required=True, help="the stored totals")
     refresh.add_argument("--batch", type=int, required=True, help="this batch's rising number")
 
@@ -110,14 +109,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     try:
         options.run(spark or build_session(), _source(options), options)
-    except (InputError, FileExistsError) as error:
+    except (ValueError, FileExistsError) as error:
         print(f"formtally: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _add_command(commands, name: str, run: Callable, about: Callable) -> argparse.ArgumentParser:
-    summary = inspect.getdoc(about).splitlines()[0]
+def _add_command(
+    commands, name: str, run: Callable, about: Callable | None = None
+) -> argparse.ArgumentParser:
+    summary = inspect.getdoc(about or run).splitlines()[0]
     command = commands.add_parser(name, help=summary, description=summary)
     command.set_defaults(run=run)
     group = command.add_argument_group("source", "The password is read from $DB_PASSWORD.")

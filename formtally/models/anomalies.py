@@ -49,6 +49,7 @@ def score_rows(rows: DataFrame, form: Form) -> DataFrame:
             values = _matrix(batch, fields)
             found = model.assess(_to_log(values))
             filled = (~np.isnan(values)).sum(axis=1)
+            entered = values[np.arange(len(values)), found.suspect]
             blank = filled == 0
             yield pa.record_batch(
                 {
@@ -56,7 +57,7 @@ def score_rows(rows: DataFrame, form: Form) -> DataFrame:
                     "filled_fields": filled,
                     "score": found.score,
                     "suspect_field": pa.array(fields).take(pa.array(found.suspect, mask=blank)),
-                    "suspect_value": pa.array(values[np.arange(len(values)), found.suspect], mask=blank),
+                    "suspect_value": pa.array(entered, mask=blank),
                     "expected_value": pa.array(_from_log(found.expected), mask=blank),
                 }
             )

@@ -7,7 +7,7 @@ from formtally.catalog import OZ, RA, Catalog, metric
 from formtally.functions.periods import year_and_quarter
 from formtally.models.regression import LARGEST_LOG, fit_and_predict, log_size
 from formtally.operators.facts import by_quarter, wide_sums, wide_totals
-from formtally.operators.forms import Forms, labelled
+from formtally.operators.forms import Forms
 
 MIN_CASES_PER_FIT = 10
 
@@ -39,7 +39,7 @@ def estimate_quality_costs(companies: DataFrame, forms: Forms, held_out_year: in
     the company's other quarters miss that price is then added, shrunk if they are few. Every
     quarter of the held-out year is estimated too, and its costs are never learned from.
     """
-    reported = wide_sums(labelled(forms), _REPORTED_COST, by_quarter)
+    reported = wide_sums(forms, _REPORTED_COST, by_quarter)
     cases = (
         wide_totals(companies, forms, _COST_SIGNALS, by_quarter)
         .join(reported, ["company_id", "quarter_index"], "left")
@@ -79,15 +79,17 @@ def fit_repair_costs(companies: DataFrame, forms: Forms) -> DataFrame:
         .select("*", *year_and_quarter())
         .selectExpr("year", "ln(repairs) AS y", "ln(claims) AS u", "ln(double(cost) / items) AS v")
     )
+    pairs = ("yy", "uu", "vv", "uv", "uy", "vy")
     moments = cases.groupBy("year").agg(
         F.expr("count(*) AS cases"),
         F.expr("min(y) < max(y) AS repairs_vary"),
         *(F.expr(f"avg({a}) AS mean_{a}") for a in "yuv"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("yy", "uu", "vv", "uv", "uy", "vy")),
+        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in pairs),
     )
     return (
         moments.selectExpr("*", "uu * vv - uv * uv AS determinant")
-        .where(f"cases >= {MIN_CASES_PER_FIT} AND repairs_vary AND least(uu, vv) > {_LEAST_VARIANCE}")
+        .where(f"cases >= {MIN_CASES_PER_FIT} AND repairs_vary")
+        .where(f"least(uu, vv) > {_LEAST_VARIANCE}")
         .where(f"determinant > {_LEAST_INDEPENDENCE} * uu * vv")
         .selectExpr(
             "*",

@@ -49,8 +49,9 @@ class Gaussian:
         deviations, certainty = self._complete(np.nan_to_num(rows - self.mean), empty)
         pull = np.where(empty, 0, deviations @ self.precision)
         fields = np.maximum((~empty).sum(axis=1), 1)
+        squared_distance = (pull * deviations).sum(axis=1)
         variance = 2 / (9 * fields)
-        score = (np.cbrt((pull * deviations).sum(axis=1) / fields) - 1 + variance) / np.sqrt(variance)
+        score = (np.cbrt(squared_distance / fields) - 1 + variance) / np.sqrt(variance)
         residuals = pull / np.where(empty, 1, certainty)
         suspect = np.where(empty, -1, residuals * pull).argmax(axis=1)
         expected = np.take_along_axis(rows - residuals, suspect[:, None], axis=1)[:, 0]
@@ -68,6 +69,7 @@ class Gaussian:
             gaps = np.nonzero(empty[chosen])[1].reshape(-1, count)
             coupling = self.precision[gaps]
             weights = np.linalg.inv(self.precision[gaps[:, :, None], gaps[:, None, :]]) @ coupling
-            deviations[chosen[:, None], gaps] = -np.einsum("rgf,rf->rg", weights, deviations[chosen])
+            expected = -np.einsum("rgf,rf->rg", weights, deviations[chosen])
+            deviations[chosen[:, None], gaps] = expected
             certainty[chosen] -= np.einsum("rgf,rgf->rf", weights, coupling)
         return deviations, certainty

@@ -23,7 +23,7 @@ MIN_TYPO_LENGTH = 5
 # A word is taken to have been seen, and kept, this often before any example says otherwise.
 PRIOR_SIGHTINGS = 10
 
-# What two names have in common must be at least this share of one of them.
+# A form that differently spelled entries have is evidence only if it is this share of a name.
 MIN_SHARE = 0.5
 
 
@@ -41,21 +41,26 @@ def propose_entries(companies: DataFrame, registry: DataFrame) -> DataFrame:
     judged. INNs otherwise serve only to teach the word weights.
     """
     listed = _named(companies, "company_id").withColumn("is_entry", F.lit(False))
-    entries = _named(registry, "row_no").where("inn IS NOT NULL").withColumn("is_entry", F.lit(True))
-    names = materialize(listed.unionByName(entries))
+    entries = _named(registry, "row_no").withColumn("is_entry", F.lit(True))
+    names = materialize(listed.unionByName(entries.where("inn IS NOT NULL")))
     by_inn = names.where("is_entry").groupBy("inn").agg(F.expr("max_by(words, id) AS entry_words"))
     labelled = join_lookup(names.where("NOT is_entry"), by_inn, "inn", "left", spread_by="id")
 
     weights = materialize(learn_word_weights(names, labelled.where("entry_words IS NOT NULL")))
     weighted = materialize(_with_weights(names, weights))
-    best_entries = (
+    best_entries = materialize(
         reduced_forms(weighted.where("is_entry"))
         .groupBy("form")
-        .agg(F.expr("max(share) AS entry_share"), F.expr("max_by(id, struct(share, id)) AS row_no"))
+        .agg(
+            F.expr("max(share) AS entry_share"),
+            F.expr("max_by(id, struct(share, id)) AS row_no"),
+            F.expr("min(whole) = max(whole) AS distinctive"),
+        )
     )
+    company_forms = reduced_forms(weighted.where("NOT is_entry"))
     proposals = (
-        join_lookup(reduced_forms(weighted.where("NOT is_entry")), best_entries, "form", spread_by="id")
-        .where(f"greatest(share, entry_share) >= {MIN_SHARE}")
+        join_lookup(company_forms, best_entries, "form", spread_by="id")
+        .where(f"distinctive OR greatest(share, entry_share) >= {MIN_SHARE}")
         .groupBy("id")
         .agg(F.expr("max(struct(least(sqrt(share * entry_share), 1D) AS score, row_no)) AS best"))
     )
@@ -86,17 +91,19 @@ def learn_word_weights(names: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def reduced_forms(names: DataFrame) -> DataFrame:
-    """``id, form, share`` for names given as ``terms``, their words from heaviest to lightest.
+    """``id, whole, form, share`` for names given as ``terms``, their words, heaviest first.
 
     A form is the exclusive or of its words' hashes, so dropping or changing a word is one step.
+    ``whole`` is the form of the entire name.
     """
     opening = "slice(terms, 1, rank + 1)"
     words = (
         fan_out(names, "id")
-        .selectExpr("id", "terms", f"{_form_of('terms')} AS whole", f"{_weight_of('terms')} AS total")
+        .selectExpr("*", f"{_form_of('terms')} AS whole", f"{_weight_of('terms')} AS total")
         .selectExpr("*", "posexplode(terms) AS (rank, term)")
         .selectExpr(
             "id",
+            "whole",
             "term.word",
             "term.weight / total AS part",
             "whole ^ xxhash64(term.word) AS others",
@@ -115,6 +122,7 @@ def reduced_forms(names: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "id",
+            "whole",
             """stack(4,
                 spelling, part - lost,
                 others ^ spelling, 1 - lost,

@@ -90,7 +90,8 @@ def score_suspension_risk(companies: DataFrame, forms: Forms, year: int) -> Data
 
 def _next(time: str) -> str:
     """A window over the company's very next period; empty if it skipped that one."""
-    return f"OVER (PARTITION BY company_id ORDER BY {time} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
+    frame = "RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
+    return f"OVER (PARTITION BY company_id ORDER BY {time} {frame})"
 
 
 def _levels(signal: str) -> list[str]:

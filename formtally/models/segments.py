@@ -32,7 +32,9 @@ def segment_by_causes(
         return profiles.selectExpr("company_id", "defects", "0L AS segment", "0D AS distance")
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    assigned = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(points).transform(points)
+    # Only the row solver copes with fewer distinct profiles than segments.
+    clustering = KMeans(k=segments, seed=SEED, solver="row", predictionCol="segment")
+    assigned = clustering.fit(points).transform(points)
     dimensions = range(len(causes))
     centres = assigned.groupBy("segment").agg(
         F.expr(f"array({', '.join(f'avg(profile[{n}])' for n in dimensions)}) AS centre")

@@ -12,13 +12,14 @@ every shuffle.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.catalog import Catalog, Form
 from formtally.functions.periods import report_label, report_quarter_index, year_of
-from formtally.operators.forms import Forms, choose_by_form, labelled, per_form, union_all
+from formtally.operators.forms import Forms, choose_by_form, labelled, per_form
 from formtally.operators.skew import spread_if_small
 
 # From this many metrics on, the decimal arithmetic costs more than moving a row does.
@@ -71,13 +72,14 @@ def packed_sums(forms: Forms, catalog: Catalog, grain: Grain, *also: Column) ->
 
 
 def wide_sums(forms: Forms, catalog: Catalog, grain: Grain) -> DataFrame:
-    """Wide sums per company and grain with all forms side by side; null where one is not filed."""
-    parts = [sum_metrics(forms[form], catalog.of(form), grain(form)) for form in catalog.forms]
-    if len(parts) == 1:
-        return parts[0]
+    """Wide sums of the labelled rows, with all forms side by side; null where one is not filed.
+
+    The sums are already partitioned alike. The widest form joins last, and so is not moved again.
+    """
+    rows = labelled({form: forms[form] for form in reversed(catalog.forms)})
+    parts = [sum_metrics(rows[form], catalog.of(form), grain(form)) for form in rows]
     keys = [column for column in parts[0].columns if column not in catalog.names]
-    figures = [F.expr(f"max({name}) AS {name}") for name in catalog.names]
-    return union_all(parts).groupBy(*keys).agg(*figures)
+    return reduce(lambda left, right: left.join(right, keys, "full"), parts)
 
 
 def form_filings(form: Form, rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -122,7 +124,7 @@ def year_totals(companies: DataFrame, forms: Forms, catalog: Catalog) -> DataFra
 
 def wide_totals(companies: DataFrame, forms: Forms, catalog: Catalog, grain: Grain) -> DataFrame:
     """Quarter or year totals of these companies, with one column per metric."""
-    return of_companies(wide_sums(labelled(forms), catalog, grain), companies)
+    return of_companies(wide_sums(forms, catalog, grain), companies)
 
 
 def metric_names(catalog: Catalog) -> Column:

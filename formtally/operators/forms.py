@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from formtally.catalog import FORMS, Form
 from formtally.functions.periods import DateRange, is_labelled
+from formtally.operators.skew import join_lookup
 
 Forms = Mapping[Form, DataFrame]
 
@@ -49,6 +50,27 @@ def rows_per_company(forms: Forms) -> DataFrame:
     )
 
 
+def join_by_company(rows: DataFrame, per_company: DataFrame, how: str = "inner") -> DataFrame:
+    """Join unsummed form rows to a table with one row per ``company_id``.
+
+    Only the task that read them tells exact copies of a row apart, and a retry reads the same rows.
+    """
+    spread_by = ["period", "submitted_at", F.spark_partition_id()]
+    return join_lookup(rows, per_company, "company_id", how, spread_by=spread_by)
+
+
+def unknown_ids(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """The rows' ids that name no company. Stored, they are usually few enough to broadcast."""
+    ids = rows.select("company_id").distinct()
+    return ids.join(companies.select("company_id"), "company_id", "left_anti")
+
+
+def mark_orphans(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add ``orphan``: whether the row's company id is null or one of the ``unknown_ids``."""
+    marked = join_by_company(rows, unknown.selectExpr("company_id", "true AS orphan"), "left")
+    return marked.withColumn("orphan", F.expr("orphan IS NOT NULL OR company_id IS NULL"))
+
+
 def choose_by_form(choices: Mapping[Form, object]) -> Column:
     """For each row, the SQL expression that is given for its ``form``."""
     branches = " ".join(f"WHEN '{form.name}' THEN {choice}" for form, choice in choices.items())

@@ -33,16 +33,15 @@ from formtally.operators.facts import (
     unpivot,
     with_company,
 )
-from formtally.operators.forms import envelopes, per_form, rows_per_company, within
+from formtally.operators.forms import envelopes, join_by_company, per_form, rows_per_company, within
 from formtally.operators.grid import member_grid, slot_labels
 from formtally.operators.registry import (
     active_members,
-    distinct_entries,
     drop_blank_inns,
     last_entry_per_inn,
     registered_companies,
+    under_every_hash,
 )
-from formtally.operators.skew import join_lookup
 from formtally.sources.tables import Source, Tables
 
 
@@ -124,8 +123,7 @@ def metric_dimension(
 def join_company_forms(spark: SparkSession, source: Source) -> DataFrame:
     """Every form row that belongs to a company, with that company's name and INN."""
     tables = Tables(spark, source)
-    rows = envelopes(tables.forms())
-    return join_lookup(rows, tables.companies, "company_id", spread_by=["period", "submitted_at"])
+    return join_by_company(envelopes(tables.forms()), tables.companies)
 
 
 def agg_ra(spark: SparkSession, source: Source) -> DataFrame:
@@ -225,8 +223,8 @@ def registry_last_per_inn(spark: SparkSession, source: Source) -> DataFrame:
 def join_registry(spark: SparkSession, source: Source) -> DataFrame:
     """The catalog A facts of registered companies, under every hash that lists their INN."""
     tables = Tables(spark, source)
-    registered = registered_companies(tables.companies, distinct_entries(tables.registry))
-    facts = unpivot(with_company(filings(tables.forms(), CATALOG_A), registered), CATALOG_A)
+    listed = under_every_hash(filings(tables.forms(), CATALOG_A), tables.companies, tables.registry)
+    facts = unpivot(listed, CATALOG_A)
     return decimals_as_doubles(
         facts.select("hash", "inn", "company_id", "period", "metric", "value")
     )

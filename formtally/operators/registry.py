@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from formtally.functions.rules import each_that_applies
 from formtally.functions.text import is_blank, is_malformed_number, strict_number
-from formtally.operators.skew import join_lookup
+from formtally.operators.skew import join_lookup, join_salted
 
 # The longest hash that the registry table holds, in characters.
 MAX_HASH_LENGTH = 255
 
+# Every hash repeats all of a company's filings, so few hashes already make a task's worth of rows.
+HASHES_PER_SLICE = 500
 
-def with_inn_number(
-    rows: DataFrame, number: Callable[[str], Column] = strict_number
-) -> DataFrame:
+
+def with_inn_number(rows: DataFrame, number: Callable[[str], Column] = strict_number) -> DataFrame:
     """The rows whose ``inn`` has a number, with that number in place of the text."""
     return rows.withColumn("inn", number("inn")).where("inn IS NOT NULL")
 
@@ -117,6 +118,14 @@ def distinct_entries(registry: DataFrame) -> DataFrame:
     return with_inn_number(registry).select("inn", "hash").distinct()
 
 
+def under_every_hash(sums: DataFrame, companies: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered companies' sums with ``name`` and ``inn``, once per ``hash`` listing that INN."""
+    members = registered_companies(companies, distinct_entries(registry))
+    return join_salted(
+        members, sums, "company_id", spread_by="hash", rows_per_slice=HASHES_PER_SLICE
+    )
+
+
 def active_members(companies: DataFrame, filers: DataFrame, registry: DataFrame) -> DataFrame:
     """Each distinct registered (hash, name, inn) among the companies that filed.
 

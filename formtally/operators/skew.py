@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 200_000
+Names = str | Sequence[str | Column]
+
+ROWS_PER_SLICE = 50_000
 
 # A key outside this many of the largest holds under a ten-thousandth of the rows, and is joined
 # whole. That makes the list of hot keys safe to broadcast.
@@ -49,29 +51,34 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", *, spread_by: Names
+) -> DataFrame:
+    """Join many rows per key to a table with few: by broadcast if that fits, else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), _as_list(on), how)
+    return join_salted(rows, lookup, on, how, spread_by=spread_by)
+
+
+def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
-    on: str | Sequence[str],
+    on: Names,
     how: str = "inner",
     *,
-    spread_by: str | Sequence[str],
+    spread_by: Names,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Join many rows per key to a table with few, without sending any key's rows to one task.
+    """A shuffled join that never sends all the rows of a hot or null key to one task.
 
-    A lookup table that is small enough is broadcast. Otherwise each hot key is salted: its rows
-    are dealt into slices by the ``spread_by`` columns, which must tell them apart, and its lookup
-    rows are repeated for every slice. Adaptive execution cannot do this where the lookup table is
-    an aggregate on the join key, which is the usual case here.
+    A hot key's rows are dealt into slices by the ``spread_by`` columns, which must tell them
+    apart, and its lookup rows are repeated for every slice. Adaptive execution cannot do this
+    where the lookup table is an aggregate on the join key, which is the usual case here.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+        raise ValueError(f"a {how} join cannot be salted")
     keys = _as_list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-
     keyed = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     hot_keys = F.broadcast(
         rows.where(keyed)
@@ -89,7 +96,7 @@ def join_lookup(
     repeated = lookup.join(hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_slices")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
 def _sql_settings(rows: DataFrame):
@@ -97,5 +104,5 @@ def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def _as_list(names: str | Sequence[str]) -> list[str]:
+def _as_list(names: Names) -> list:
     return [names] if isinstance(names, str) else list(names)

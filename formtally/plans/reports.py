@@ -3,13 +3,13 @@
 All of them sum the forms into metrics and keep the companies that the registry lists. They differ
 in what they make of gaps and of repeated keys, and so give different answers:
 
-======  =======  ==========  ==========  ======================  ==========================
+======  =======  ==========  ==========  ======================  ============================
 report  catalog  date range  gaps        two facts for one cell  an INN twice in the registry
-======  =======  ==========  ==========  ======================  ==========================
+======  =======  ==========  ==========  ======================  ============================
 dense   A        yes         zeros       both kept               reported under every hash
 keyed   B        yes         zeros       the last one wins       the last row wins
 sparse  A        no          left open   both kept               the first row wins
-======  =======  ==========  ==========  ======================  ==========================
+======  =======  ==========  ==========  ======================  ============================
 """
 
 from abc import ABC, abstractmethod
@@ -34,13 +34,13 @@ from formtally.operators.grid import (
 )
 from formtally.operators.registry import (
     canonical_hashes,
-    distinct_entries,
     first_company_per_hash,
     has_loadable_hash,
     last_entry_per_inn,
     load_registry,
     malformed_inns,
     registered_companies,
+    under_every_hash,
     with_inn_number,
 )
 from formtally.operators.running import running_totals
@@ -52,6 +52,7 @@ from formtally.sources.report_files import (
     write_quoted_records,
     write_report_csv,
 )
+from formtally.storage.workspace import materialize
 
 # Where the keyed report's quarters begin if it is given no start. Older rows are still read.
 KEYED_FIRST_DAY = date(2022, 1, 1)
@@ -81,6 +82,10 @@ class Report(ABC):
     def write(self, path: str, **options) -> None:
         """Publish the report in its own file format; the options are ``single_file, approve``."""
 
+    def store_filings(self) -> None:
+        """Sum the forms now, so that all that is asked later rests on one and the same read."""
+        self.filings = materialize(self.filings)
+
     def check(self) -> None:
         """Fail if there is any input that the report would have to leave out."""
         fail_on_rows(self.refusals())
@@ -130,13 +135,9 @@ class DenseReport(FilledReport):
         super().__init__(companies, within(forms, period), registry)
         self.quarters = period.quarters
 
-    def registered_filings(self) -> DataFrame:
-        """The packed filings, once for every hash that their company's INN is listed under."""
-        entries = distinct_entries(canonical_hashes(self.registry))
-        return with_company(self.filings, registered_companies(self.companies, entries))
-
     def cells(self, *, ordered: bool = False) -> DataFrame:
-        slots = add_missing_slots(self.registered_filings(), MEMBER, self.quarters)
+        listed = under_every_hash(self.filings, self.companies, canonical_hashes(self.registry))
+        slots = add_missing_slots(listed, MEMBER, self.quarters)
         if ordered:
             cells = unpivot_by_cell(slots, MEMBER, self.catalog, self.quarters)
         else:
@@ -208,9 +209,15 @@ class SparseReport(Report):
 
     catalog = CATALOG_A
 
-    def __init__(self, companies: DataFrame, forms: Forms, registry: DataFrame):
+    def __init__(
+        self,
+        companies: DataFrame,
+        forms: Forms,
+        registry: DataFrame,
+        refused_entries: DataFrame | None = None,
+    ):
         super().__init__(companies, forms, registry)
-        self._refused: dict[str, DataFrame] = {}
+        self._refused_entries = refused_entries
 
     @classmethod
     def from_registry_file(
@@ -223,10 +230,8 @@ class SparseReport(Report):
             bad_hash=~has_loadable_hash(),
             otherwise="repeated_inn",
         )
-        report = cls(companies, forms, loaded)
         refused = registry.join(loaded.select("row_no"), "row_no", "left_anti")
-        report._refused = {"registry": refused.withColumn("rule", rule)}
-        return report
+        return cls(companies, forms, loaded, refused.withColumn("rule", rule))
 
     def registered_filings(self) -> DataFrame:
         """The packed filings of the companies whose leniently read INN is in the registry."""
@@ -260,7 +265,7 @@ class SparseReport(Report):
         )
 
     def refusals(self) -> dict[str, DataFrame]:
-        return self._refused
+        return {} if self._refused_entries is None else {"registry": self._refused_entries}
 
     def write(self, path: str, **options) -> None:
         # Names are escaped once per block rather than once per row.

@@ -13,7 +13,7 @@ from formtally.operators.facts import (
     wide_sums,
     with_company,
 )
-from formtally.operators.forms import Forms, labelled
+from formtally.operators.forms import Forms
 
 
 def long_facts(companies: DataFrame, forms: Forms, catalog: Catalog = CATALOG_A) -> DataFrame:
@@ -25,7 +25,7 @@ def long_facts(companies: DataFrame, forms: Forms, catalog: Catalog = CATALOG_A)
 
 def wide_report(registered: DataFrame, forms: Forms, catalog: Catalog = CATALOG_A) -> DataFrame:
     """One row per hash and filed quarter, with a column per metric that adds up its companies."""
-    totals = with_company(wide_sums(labelled(forms), catalog, by_quarter), registered)
+    totals = with_company(wide_sums(forms, catalog, by_quarter), registered)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in catalog.names]
     return totals.groupBy("hash", *year_and_quarter()).agg(
         F.expr("count(*) AS company_count"), *sums

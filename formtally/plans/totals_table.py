@@ -12,6 +12,7 @@ from formtally.operators.facts import by_quarter, pack, sum_metrics, unpivot
 from formtally.operators.forms import Forms, per_form
 from formtally.session import run_concurrently
 from formtally.storage.keyed_table import KeyedTable
+from formtally.storage.workspace import materialized
 
 
 class QuarterTotalsTable:
@@ -45,36 +46,22 @@ class QuarterTotalsTable:
         )
 
     def merge_form(self, companies: DataFrame, form: Form, rows: DataFrame, batch: int) -> None:
-        """Add one form's rows. Only the totals that they touch are written."""
+        """Add one form's rows. Only the stored totals that they touch are moved or written."""
         part = self._parts[form]
         applied = part.applied_batches()
         if batch in applied:
             return
-        metrics = self._catalog.of(form)
-        amounts = [*metrics.names, "source_rows"]
-        counted = F.expr("count(*) AS source_rows")
-        totals = (
-            sum_metrics(rows.where(is_labelled(form)), metrics, by_quarter(form), counted)
-            .join(companies, "company_id")
-            .select(*self._owner, *year_and_quarter(), *amounts)
-        )
-        if "company_id" not in self._owner:
-            sums = [F.expr(f"sum({amount}) AS {amount}") for amount in amounts]
-            totals = totals.groupBy(*self._keys).agg(*sums)
-        if applied:
-            totals = (
-                totals.alias("new")
-                .join(part.read().alias("old"), self._keys, "left")
-                .selectExpr(
-                    *self._keys,
-                    *(f"coalesce(old.{a} + new.{a}, old.{a}, new.{a}) AS {a}" for a in amounts),
-                )
+        added = self._batch_totals(companies, form, rows)
+        if not applied:
+            self._store(form, added, batch)
+            return
+        with materialized(added) as new:
+            both = new.alias("new").join(part.read(only=new).alias("old"), self._keys, "left")
+            sums = (
+                f"coalesce(old.{amount} + new.{amount}, old.{amount}, new.{amount}) AS {amount}"
+                for amount in self._amounts(form)
             )
-        # Every addition widens a decimal, so the stored type is fixed here.
-        stored = [f"CAST({name} AS DECIMAL(37, 6)) AS {name}" for name in metrics.names]
-        part.upsert(
-            totals.selectExpr(*self._keys, *stored, "source_rows", f"{batch}L AS last_batch"), batch
-        )
+            self._store(form, both.selectExpr(*self._keys, *sums), batch)
 
     def cells(self) -> DataFrame:
         """One row per owner, year, quarter and metric: ``value, source_rows, last_batch``."""
@@ -85,3 +72,24 @@ class QuarterTotalsTable:
         return unpivot(packed, self._catalog).select(
             *self._keys, "metric", "value", "source_rows", "last_batch"
         )
+
+    def _amounts(self, form: Form) -> list[str]:
+        return [*self._catalog.of(form).names, "source_rows"]
+
+    def _batch_totals(self, companies: DataFrame, form: Form, rows: DataFrame) -> DataFrame:
+        metrics, counted = self._catalog.of(form), F.expr("count(*) AS source_rows")
+        per_company = (
+            sum_metrics(rows.where(is_labelled(form)), metrics, by_quarter(form), counted)
+            .join(companies, "company_id")
+            .select(*self._owner, *year_and_quarter(), *self._amounts(form))
+        )
+        if "company_id" in self._owner:
+            return per_company
+        sums = [F.expr(f"sum({amount}) AS {amount}") for amount in self._amounts(form)]
+        return per_company.groupBy(*self._keys).agg(*sums)
+
+    def _store(self, form: Form, totals: DataFrame, batch: int) -> None:
+        # Every addition widens a decimal, so the stored type is fixed here.
+        metrics = (f"CAST({m.name} AS DECIMAL(37, 6)) AS {m.name}" for m in self._catalog.of(form))
+        rows = totals.selectExpr(*self._keys, *metrics, "source_rows", f"{batch}L AS last_batch")
+        self._parts[form].upsert(rows, batch)

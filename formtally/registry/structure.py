@@ -7,7 +7,7 @@ from formtally.catalog import CATALOG_A
 from formtally.functions.amounts import sum_or_zero
 from formtally.functions.text import is_blank, strict_number
 from formtally.operators.facts import by_year, wide_sums
-from formtally.operators.forms import Forms, labelled
+from formtally.operators.forms import Forms
 from formtally.operators.graphs import connected_components, resolve_forest
 from formtally.operators.registry import last_entry_per_inn, with_inn_number
 from formtally.operators.skew import join_lookup
@@ -40,7 +40,7 @@ def consolidate_holdings(companies: DataFrame, forms: Forms, registry: DataFrame
     links = parent_links(registry)
     owners = last_entry_per_inn(registry.where(~is_blank("hash"))).selectExpr("inn", "hash AS node")
     own = (
-        wide_sums(labelled(forms), HOLDING_FIGURES, by_year)
+        wide_sums(forms, HOLDING_FIGURES, by_year)
         .join(with_inn_number(companies), "company_id")
         .groupBy("inn", "year")
         .agg(

@@ -53,7 +53,7 @@ class DatabaseReader:
     def __init__(self, spark: SparkSession, database: Database):
         self._spark = spark
         self._database = database
-        self._id_cuts: list[int] | None = None
+        self._id_cuts = self._find_id_cuts()
 
     def read(self, table: str) -> DataFrame:
         stored_name, id_column = _TABLES.get(table, (table, None))
@@ -63,8 +63,6 @@ class DatabaseReader:
 
     def _id_ranges(self, column: str) -> list[str] | None:
         """Conditions that between them match every row once, null and unknown ids included."""
-        if self._id_cuts is None:
-            self._id_cuts = self._find_id_cuts()
         cuts = self._id_cuts
         if not cuts:
             return None
@@ -94,4 +92,4 @@ class DatabaseReader:
                 database.url, table, properties=database.properties, **partitioning
             )
         except (AnalysisException, Py4JJavaError) as error:
-            raise InputError(f"cannot read table {table} from the database") from error
+            raise InputError(f"cannot read {table} from the database") from error

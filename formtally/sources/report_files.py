@@ -81,7 +81,8 @@ def read_quoted_records(spark: SparkSession, path: str) -> DataFrame:
     # The file cannot hold a NUL, so it can stand in for the second kind of ending.
     several = F.split(F.replace(closed, F.lit("N\n"), F.lit("N\0")), "\0")
     records = F.explode(F.when(run.contains("\n"), several).otherwise(F.array(closed)))
-    return spark.read.text(path, lineSep='"\n').select(records.alias("record")).where("record != ''")
+    runs = spark.read.text(path, lineSep='"\n')
+    return runs.select(records.alias("record")).where("record != ''")
 
 
 def quoted_record_value() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtally.catalog import FORMS, Form
 from formtally.errors import InputError
+from formtally.session import run_concurrently
 from formtally.sources.database import Database, DatabaseReader
 from formtally.sources.schemas import AMOUNT, COLUMNS, OPTIONAL_COLUMNS, WIDE_AMOUNT
 
@@ -47,8 +48,9 @@ class Tables:
         return self.typed(form.name)
 
     def forms(self, *forms: Form) -> dict[Form, DataFrame]:
-        """The rows of the given forms, or of all three."""
-        return {form: self.form(form) for form in forms or FORMS}
+        """The rows of the given forms, or of all three, whose files are listed side by side."""
+        forms = forms or FORMS
+        return dict(zip(forms, run_concurrently(self._spark, self.form, forms)))
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with its own columns and types, once the required ones are known to be there."""

@@ -58,6 +58,7 @@ class Location:
     def remove(self) -> None:
         """Delete with all contents. Only for a folder that the caller has just made itself."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """The same, once the application ends."""

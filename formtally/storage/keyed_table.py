@@ -46,19 +46,23 @@ class KeyedTable:
     def applied_batches(self) -> list[int]:
         return sorted(batches_in(self._snapshots) + batches_in(self._changes))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with the keys found in ``only``, picked out at the scan."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, self.keys, "left_semi")
+
         snapshot, later = self._current_batches()
         if snapshot is None:
             raise InputError(f"no batch has been applied to {self.path}")
-        rows = self.spark.read.parquet(f"{self._snapshots}/batch={snapshot}")
+        rows = wanted(self.spark.read.parquet(f"{self._snapshots}/batch={snapshot}"))
         if not later:
             return rows
         changes = self.spark.read.option("basePath", str(self._changes)).parquet(
             *(f"{self._changes}/batch={batch}" for batch in later)
         )
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        newest = changes.withColumn("age", age).where("age = 1").drop("age", "batch")
+        newest = wanted(changes).withColumn("age", age).where("age = 1").drop("age", "batch")
         return self._overlay(rows, newest)
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:

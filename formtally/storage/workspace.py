@@ -42,9 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage, fixes anything that depended on partitioning, and tells the optimizer
     the true size.
     """
-    path = f"{work_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, "rows"))
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -55,10 +53,15 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while a block uses them for several actions."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running stream leaves no trail."""
+    folder = work_folder(rows.sparkSession, "rows")
     try:
-        yield rows
+        yield _write_and_read(rows, folder)
     finally:
-        rows.unpersist()
+        Location(rows.sparkSession, folder).remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")

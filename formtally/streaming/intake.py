@@ -10,11 +10,11 @@ from formtally.catalog import FORMS, Form
 from formtally.functions.amounts import field_total
 from formtally.functions.periods import is_off_quarter, year_of
 from formtally.functions.rules import first_that_applies
-from formtally.operators.forms import Forms, per_form
-from formtally.operators.skew import join_lookup
+from formtally.operators.forms import Forms, mark_orphans, per_form, unknown_ids
 from formtally.sources.schemas import schema_of
 from formtally.storage.append_table import AppendTable
 from formtally.storage.publish import draft_folder
+from formtally.storage.workspace import materialized
 from formtally.streaming.runtime import start_batches
 
 
@@ -38,11 +38,10 @@ class FormIntake:
         self, companies: DataFrame, streams: Forms, interval: str | None = None
     ) -> list[StreamingQuery]:
         """One query per form, which stores every arriving row unchanged and exactly once."""
-        known = companies.selectExpr("company_id", "true AS known")
         return [
             start_batches(
                 stream,
-                partial(self._store, form, known),
+                partial(self._store, form, companies),
                 f"{self._folder}/checkpoint/{form.name}",
                 interval,
             )
@@ -62,26 +61,27 @@ class FormIntake:
 
         return per_form({form: table.read() for form, table in self.accepted.items()}, per_year)
 
-    def _store(self, form: Form, known: DataFrame, rows: DataFrame, batch: int) -> None:
+    def _store(self, form: Form, companies: DataFrame, rows: DataFrame, batch: int) -> None:
         """Write the batch once, split by status, and then move each share to its table."""
         accepted, quarantine = self.accepted[form], self.quarantine[form]
         if quarantine.has(batch):
             return
         status = first_that_applies(
-            unknown_company=F.isnull("known"),
+            unknown_company=F.col("orphan"),
             no_period=F.isnull("period"),
             off_quarter=is_off_quarter(form),
             otherwise="accepted",
         )
-        checked = join_lookup(rows, known, "company_id", "left", spread_by=["period", "submitted_at"])
         with draft_folder(quarantine.folder_of(batch)) as folder:
             draft = folder / "rows"
-            checked.withColumn("status", status).drop("known").write.parquet(
-                str(draft), partitionBy="status"
-            )
+            with materialized(unknown_ids(rows, companies)) as unknown:
+                checked = mark_orphans(rows, unknown).withColumn("status", status)
+                checked.drop("orphan").write.parquet(str(draft), partitionBy="status")
             usable = draft / "status=accepted"
-            if usable.exists():
-                usable.move_to(folder / "replayed" if accepted.has(batch) else accepted.folder_of(batch))
+            if accepted.has(batch):
+                usable.remove()
+            elif usable.exists():
+                usable.move_to(accepted.folder_of(batch))
             draft.move_to(quarantine.folder_of(batch))
 
 

@@ -19,7 +19,7 @@ from formtally.storage.keyed_table import KeyedTable
 from formtally.streaming.runtime import start_batches, start_upserts
 
 STALE_AFTER_DAYS = 180
-PAIRED_WITHIN_DAYS = 30
+PAIRED_WITHIN = "30 DAYS"
 
 
 class LiveReport:
@@ -87,7 +87,7 @@ class FormPairing:
         status = first_that_applies(
             ra_only=F.isnull("oz_first_at"),
             oz_only=F.isnull("ra_first_at"),
-            together=F.expr(f"abs(ra_first_at - oz_first_at) <= INTERVAL {PAIRED_WITHIN_DAYS} DAYS"),
+            together=F.expr(f"abs(ra_first_at - oz_first_at) <= INTERVAL {PAIRED_WITHIN}"),
             otherwise="apart",
         )
         pairs = (

@@ -11,9 +11,14 @@ from formtally.sources.schemas import schema_of
 from formtally.storage.files import Location
 from formtally.storage.keyed_table import KeyedTable
 
-# Without a watermark the state only grows, so it belongs on disk rather than on the heap.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark the state only grows. Unless the session says otherwise, it is therefore kept
+# on disk rather than on the heap, and each batch checkpoints only its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(
@@ -27,7 +32,8 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(str(location) if location.is_folder() else f"{folder}/{{{location.name}}}")
+    pattern = folder + "/{" + location.name + "}"
+    return reader.parquet(str(location) if location.is_folder() else pattern)
 
 
 def read_form_streams(
@@ -51,14 +57,15 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE_SETTING, None):
-        return writer.start(checkpointLocation=checkpoint)
+    unset = [key for key in STATE_DEFAULTS if settings.get(key, None) is None]
     # A query copies the session's settings as it starts, so the session can be left as it was.
-    settings.set(STATE_STORE_SETTING, ROCKSDB)
+    for key in unset:
+        settings.set(key, STATE_DEFAULTS[key])
     try:
         return writer.start(checkpointLocation=checkpoint)
     finally:
-        settings.unset(STATE_STORE_SETTING)
+        for key in unset:
+            settings.unset(key)
 
 
 def start_upserts(

@@ -1,4 +1,4 @@
-"""Small random tables that are dense with every kind of dirt. All of it is made up for the tests."""
+"""Small random tables, dense with every kind of dirt. All of it is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -41,7 +41,10 @@ HEADERS = [
     ',Ссылка,a"b,c,d,ИНН',
     "",
 ]
-BROKEN_LINES = ["", "\r", "\r\r", " ", '"', "1,a,,,,1,7", "1,a", '1,"a"b,,,,5', '1,a",,,,5', ",,,,,"]
+BROKEN_LINES = [
+    *["", "\r", "\r\r", " ", ",,,,,", "1,a,,,,1,7", "1,a"],
+    *['"', '1,"a"b,,,,5', '1,a",,,,5'],
+]
 
 
 def awkward_rows(seed):

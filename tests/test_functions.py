@@ -80,7 +80,8 @@ def test_amounts_are_spelled_without_exponent_or_spare_zeros(spark, drawn):
     columns = (shortest_text(), one_decimal_text(), two_decimals_text())
     for amount, texts in zip(amounts, evaluate(spark, amounts, "decimal(28,2)", *columns)):
         shortest = f"{amount.normalize():f}"
-        assert texts == (shortest, shortest if "." in shortest else f"{shortest}.0", f"{amount:.2f}")
+        with_point = shortest if "." in shortest else f"{shortest}.0"
+        assert texts == (shortest, with_point, f"{amount:.2f}")
 
 
 @given(st.dates(date(2019, 1, 1), date(2200, 1, 1)))

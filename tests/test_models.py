@@ -87,9 +87,10 @@ def test_names_lead_to_the_right_inn_even_if_it_was_withheld(spark, folder, tmp_
 
     proposals = queries.registry_name_matching(spark, write_tables(tmp_path, **tables)).collect()
     registered = set(entry_inns.values())
+    findable = {key for key in withheld if true_inns[key] in registered}
     for chosen in (
         [row for row in proposals if row.checkable],
-        [r for r in proposals if r.company_id in withheld and true_inns[r.company_id] in registered],
+        [row for row in proposals if row.company_id in findable],
     ):
         assert np.mean([entry_inns.get(r.row_no) == true_inns[r.company_id] for r in chosen]) >= 0.9
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formtally.operators.graphs import connected_components, resolve_forest
 from formtally.operators.running import running_totals
-from formtally.operators.skew import join_lookup
+from formtally.operators.skew import join_salted
 from tests.tables import tuples
 
 
@@ -24,7 +24,7 @@ def lopsided(cluster_like):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(lopsided, how):
     rows, lookup = lopsided
-    salted = join_lookup(rows, lookup, "key", how, spread_by="id", rows_per_slice=50)
+    salted = join_salted(rows, lookup, "key", how, spread_by="id", rows_per_slice=50)
     plain = rows.join(lookup, "key", how)
     assert salted.columns == plain.columns
     assert tuples(salted) == tuples(plain)
@@ -32,7 +32,7 @@ def test_a_salted_lookup_equals_a_plain_join(lopsided, how):
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(lopsided):
     rows, lookup = lopsided
-    joined = join_lookup(rows, lookup, "key", "left", spread_by="id", rows_per_slice=50)
+    joined = join_salted(rows, lookup, "key", "left", spread_by="id", rows_per_slice=50)
     shares = Counter(map(tuple, joined.select("key", F.spark_partition_id()).collect()))
     assert max(count for (key, _), count in shares.items() if key == 0) < 2000 / 2
     assert max(count for (key, _), count in shares.items() if key is None) < 1000 / 2

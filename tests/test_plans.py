@@ -41,7 +41,8 @@ def test_no_cross_join_python_or_window_over_a_whole_table(plan_of, query):
 
 
 def test_the_date_range_reaches_every_form_scan(plan_of):
-    scans = re.findall(r"form_\w+\.parquet]\nPushedFilters: (.*)", plan_of(plans.report_dense, "formatted"))
+    plan = plan_of(plans.report_dense, "formatted")
+    scans = re.findall(r"form_\w+\.parquet]\nPushedFilters: (.*)", plan)
     assert len(scans) >= 3
     for pushed in scans:
         assert "GreaterThanOrEqual(period,2024-03-01), LessThan(period,2024-06-01)" in pushed
@@ -53,7 +54,8 @@ def test_a_report_reads_the_figures_once(plan_of, query):
 
 
 def test_only_the_needed_fields_are_read(plan_of):
-    schemas = " ".join(re.findall(r"ReadSchema: .*", plan_of(analytics.cost_of_quality, "formatted")))
+    plan = plan_of(analytics.cost_of_quality, "formatted")
+    schemas = " ".join(re.findall(r"ReadSchema: .*", plan))
     assert sorted(re.findall(r"field\d+", schemas)) == ["field13", "field14", "field2", "field7"]
 
 

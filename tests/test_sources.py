@@ -41,7 +41,8 @@ def database(spark, tmp_path_factory):
     """The hand-worked case in the in-memory JDBC engine that Spark bundles; it opens no port."""
     folder = tmp_path_factory.mktemp("database")
     spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
-    tables = Tables(spark, write_golden(folder, form_ra=[*FORM_RA, filed(None, None), filed(-9, None)]))
+    orphans = [filed(None, None), filed(-9, None)]
+    tables = Tables(spark, write_golden(folder, form_ra=[*FORM_RA, *orphans]))
     url = "jdbc:derby:memory:forms;create=true"
     stored = {"companies": tables.as_stored("companies")}
     for form in FORMS:
@@ -132,7 +133,8 @@ def test_a_registry_of_many_parts_keeps_its_order(cluster_like, awkward_tables,
 
 
 def test_registry_columns_are_found_wherever_they_stand(spark, registry_file):
-    path = registry_file('\ufeffИНН,Ссылка,x,"Ссылка"\r\n 01,old,"a\r\nb","h,1"\r\n\r\n,old,,h2\r\n')
+    header = '\ufeffИНН,Ссылка,x,"Ссылка"\r\n'
+    path = registry_file(header + ' 01,old,"a\r\nb","h,1"\r\n\r\n,old,,h2\r\n')
     assert in_file_order(read_registry_by_name(spark, path)) == [("h,1", " 01"), ("h2", None)]
 
 
