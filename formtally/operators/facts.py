@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from formtally.catalog import Catalog, Form
 from formtally.functions.periods import report_label, report_quarter_index, year_of
 from formtally.operators.forms import Forms, choose_by_form, labelled, per_form
-from formtally.operators.skew import spread_if_small
+from formtally.operators.skew import fits_broadcast, spread_if_small
 
 # From this many metrics on, the decimal arithmetic costs more than moving a row does.
 MANY_METRICS = 8
@@ -106,10 +106,11 @@ def of_companies(sums: DataFrame, companies: DataFrame) -> DataFrame:
 def with_company(sums: DataFrame, companies: DataFrame) -> DataFrame:
     """The sums whose company is listed, with that company's columns.
 
-    Both sides grow with the data, so they are merged. Left to its estimates, the optimizer may
-    broadcast the sums and leave the few tasks that read the companies to unpivot all of them.
+    The sums are never the broadcast side, which would leave the few tasks that read the companies
+    to unpivot all of them.
     """
-    return sums.join(companies.hint("merge"), "company_id")
+    strategy = "broadcast" if fits_broadcast(companies) else "merge"
+    return sums.join(companies.hint(strategy), "company_id")
 
 
 def quarter_totals(companies: DataFrame, forms: Forms, catalog: Catalog) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from formtally.functions.rules import each_that_applies
 from formtally.functions.text import is_blank, is_malformed_number, strict_number
-from formtally.operators.skew import join_lookup, join_salted
+from formtally.operators.skew import fits_broadcast, join_lookup, join_salted
+from formtally.storage.workspace import materialize
 
 # The longest hash that the registry table holds, in characters.
 MAX_HASH_LENGTH = 255
@@ -108,9 +109,12 @@ def key_violations(registry: DataFrame) -> DataFrame:
 def registered_companies(
     companies: DataFrame, entries: DataFrame, number: Callable[[str], Column] = strict_number
 ) -> DataFrame:
-    """The companies whose INN number has an entry, with that number and each entry's ``hash``."""
-    numbered = with_inn_number(companies, number)
-    return join_lookup(numbered, entries.select("inn", "hash"), "inn", spread_by="company_id")
+    """The companies whose INN number has an entry, with that number and each entry's ``hash``.
+
+    The result is stored: plans use it several times, and how they join it depends on its true size.
+    """
+    numbered, hashes = with_inn_number(companies, number), entries.select("inn", "hash")
+    return materialize(join_lookup(numbered, hashes, "inn", spread_by="company_id"))
 
 
 def distinct_entries(registry: DataFrame) -> DataFrame:
@@ -121,6 +125,8 @@ def distinct_entries(registry: DataFrame) -> DataFrame:
 def under_every_hash(sums: DataFrame, companies: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered companies' sums with ``name`` and ``inn``, once per ``hash`` listing that INN."""
     members = registered_companies(companies, distinct_entries(registry))
+    if fits_broadcast(members):
+        return sums.join(F.broadcast(members), "company_id")
     return join_salted(
         members, sums, "company_id", spread_by="hash", rows_per_slice=HASHES_PER_SLICE
     )
