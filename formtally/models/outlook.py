@@ -36,17 +36,21 @@ def forecast_claims(companies: DataFrame, forms: Forms, today: date) -> DataFram
     A single quarter is a noisy guide. The model weighs it against the one-year and three-year
     levels of claims, defects and items under warranty, and allows for the season.
     """
-    target = quarter_index_of(today)
+    target, signals = quarter_index_of(today), _CLAIM_SIGNALS.names
     known = within(forms, DateRange(end=quarter_start(target + 1)))
     cases = wide_totals(companies, known, _CLAIM_SIGNALS, by_quarter).selectExpr(
-        "*", f"first(claims) {_next('quarter_index')} AS next_claims"
+        "*",
+        f"first(claims) {_next('quarter_index')} AS next_claims",
+        *(f"{_level(name, quarters=4)} AS recent_{name}" for name in signals),
+        *(f"{_level(name, quarters=12)} AS usual_{name}" for name in signals),
     )
-    levels = {name: _levels(log_size(name)) for name in _CLAIM_SIGNALS.names}
     seasons = [f"int(pmod(quarter_index, 4) = {season})" for season in range(3)]
     features = [
-        *(level for signal in levels.values() for level in signal),
+        *(f"coalesce({log_size(name)}, recent_{name}, usual_{name})" for name in signals),
+        *(f"coalesce(recent_{name}, usual_{name})" for name in signals),
+        *(f"usual_{name}" for name in signals),
         *seasons,
-        *(f"{season} * {levels['claims'][-1]}" for season in seasons),
+        *(f"{season} * usual_claims" for season in seasons),
     ]
     label = f"IF(quarter_index + 1 < {target}, {log_size('next_claims')}, NULL)"
     return (
@@ -94,14 +98,7 @@ def _next(time: str) -> str:
     return f"OVER (PARTITION BY company_id ORDER BY {time} {frame})"
 
 
-def _levels(signal: str) -> list[str]:
-    """A signal now, over a year and over three years. A longer view stands in for an empty one."""
-    views = [
-        signal,
-        *(
-            f"avg({signal}) OVER (PARTITION BY company_id ORDER BY quarter_index "
-            f"RANGE {quarters - 1} PRECEDING)"
-            for quarters in (4, 12)
-        ),
-    ]
-    return [f"coalesce({', '.join(views[start:])})" for start in range(len(views))]
+def _level(signal: str, quarters: int) -> str:
+    """The mean log size of a signal over the company's latest calendar quarters."""
+    window = f"PARTITION BY company_id ORDER BY quarter_index RANGE {quarters - 1} PRECEDING"
+    return f"avg({log_size(signal)}) OVER ({window})"

@@ -26,6 +26,9 @@ def running_totals(
     ``order`` must be unique within a group, and ``groups`` must not be null. ``following`` names
     further columns to add, each with the next row's value of a column that rises with the order.
     """
+    if not groups:
+        as_one_group = rows.withColumn("_group", F.lit(0))
+        return running_totals(as_one_group, ["_group"], order, totals, following).drop("_group")
     following = following or {}
     sliced = materialize(
         rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())

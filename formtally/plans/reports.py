@@ -252,9 +252,8 @@ class SparseReport(Report):
         """
         registered = self.registered_filings()
         sizes = registered.groupBy("company_id").agg(self._row_count().alias("size"))
-        starts = running_totals(
-            sizes.withColumn("report", F.lit(0)), ["report"], ["company_id"], {"through": "size"}
-        ).selectExpr("company_id", "through - size AS company_start")
+        running = running_totals(sizes, [], ["company_id"], {"through": "size"})
+        starts = running.selectExpr("company_id", "through - size AS company_start")
         so_far = Window.partitionBy("company_id").orderBy("year", "quarter")
         blocks = self._sorted_blocks(registered.join(starts, "company_id")).withColumn(
             "block_start", F.col("company_start") + F.sum("size").over(so_far) - F.col("size")
