@@ -40,7 +40,7 @@ class Gaussian:
         self.precision = (axes / (np.maximum(variances, 0) + NOISE_FLOOR)) @ axes.T
 
     def assess(self, rows: np.ndarray) -> Assessment:
-        """Judge each row on the fields that it has.
+        """Assess each row on the fields that it has.
 
         The score is the Mahalanobis distance in standard deviations above what is normal for that
         many fields (the Wilson-Hilferty transformation), and 0 for an ordinary or empty row.

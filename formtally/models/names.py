@@ -17,8 +17,9 @@ from formtally.functions.text import is_blank, strict_number
 from formtally.operators.skew import fan_out, join_lookup
 from formtally.storage.workspace import materialize
 
-# Shorter words that differ in one letter are different words, not typos.
-MIN_TYPO_LENGTH = 5
+# Shorter words that differ in one letter are different words, not typos. Longer runs of letters
+# are codes rather than words, and must match as they are.
+MIN_TYPO_LENGTH, MAX_TYPO_LENGTH = 5, 100
 
 # A word is taken to have been seen, and kept, this often before any example says otherwise.
 PRIOR_SIGHTINGS = 10
@@ -111,8 +112,9 @@ def reduced_forms(names: DataFrame) -> DataFrame:
             f"{_weight_of(opening)} / total AS heaviest_part",
         )
     )
+    may_be_mistyped = f"length(word) BETWEEN {MIN_TYPO_LENGTH} AND {MAX_TYPO_LENGTH}"
     # Letter 0 stands for the word as it is written.
-    letters = f"sequence(0, IF(length(word) >= {MIN_TYPO_LENGTH}, length(word), 0))"
+    letters = f"sequence(0, IF({may_be_mistyped}, length(word), 0))"
     return (
         words.selectExpr("*", f"explode({letters}) AS letter")
         .selectExpr(

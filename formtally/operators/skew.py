@@ -9,6 +9,9 @@ Names = str | Sequence[str | Column]
 
 ROWS_PER_SLICE = 50_000
 
+# A key cut into this many slices for every shuffle partition is spread as evenly as it can be.
+SLICES_PER_PARTITION = 16
+
 # A key outside this many of the largest holds under a ten-thousandth of the rows, and is joined
 # whole. That makes the list of hot keys safe to broadcast.
 MOST_HOT_KEYS = 10_000
@@ -80,10 +83,11 @@ def join_salted(
         raise ValueError(f"a {how} join cannot be salted")
     keys = _as_list(on)
     keyed = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    most_slices = SLICES_PER_PARTITION * full_width(rows)
     hot_keys = F.broadcast(
         rows.where(keyed)
         .groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS _slices"))
+        .agg(F.expr(f"least(ceil(count(*) / {rows_per_slice}), {most_slices}) AS _slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)
         .limit(MOST_HOT_KEYS)

@@ -11,6 +11,9 @@ from formtally.sources.schemas import schema_of
 from formtally.storage.files import Location
 from formtally.storage.keyed_table import KeyedTable
 
+# A long backlog is worked through in batches of this size, so that a stop loses little.
+FILES_PER_BATCH = 10_000
+
 # Without a watermark the state only grows. Unless the session says otherwise, it is therefore kept
 # on disk rather than on the heap, and each batch checkpoints only its changes.
 STATE_DEFAULTS = {
@@ -22,22 +25,20 @@ STATE_DEFAULTS = {
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow ``<folder>/<table>.parquet``: a folder that new files arrive in, or a single file."""
     location = Location(spark, f"{folder}/{table}.parquet")
     if not location.exists():
         raise InputError(f"cannot read table {table} from {folder}")
-    reader = spark.readStream.schema(schema_of(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
     # A file source takes a folder or a pattern, so a single file is named by a pattern.
     pattern = folder + "/{" + location.name + "}"
     return reader.parquet(str(location) if location.is_folder() else pattern)
 
 
 def read_form_streams(
-    spark: SparkSession, folder: str, *forms: Form, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, *forms: Form, files_per_batch: int = FILES_PER_BATCH
 ) -> dict[Form, DataFrame]:
     """A stream for each of the given forms, or for all three."""
     return {form: read_stream(spark, folder, form.name, files_per_batch) for form in forms or FORMS}

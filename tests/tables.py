@@ -31,9 +31,9 @@ def filed(company_id, period, submitted_at=None, **fields):
     }
 
 
-def entry(row_no, reference, inn, parent=None, name=None):
+def entry(row_no, key, inn, parent=None, name=None):
     """A registry row."""
-    return {"row_no": row_no, "hash": reference, "inn": inn, "parent": parent, "name": name}
+    return {"row_no": row_no, "hash": key, "inn": inn, "parent": parent, "name": name}
 
 
 def write_table(path, table, rows):

@@ -104,9 +104,10 @@ def test_sparse_records_are_quoted_escaped_and_sorted(spark, export):
     assert tuples(export_totals(spark, "sparse", str(output))) == [("sparse", 6, 3, 3, 120)]
 
 
-def test_sparse_restarts_after_a_stop_but_never_overwrites(export):
+def test_sparse_restarts_after_a_stop_but_never_overwrites(export, tmp_path):
     with pytest.raises(Stopped):
         export("sparse", approve=stop)
+    assert not any((tmp_path / "out").iterdir())
     output = export("sparse")
     published = parts_of(output)
     with pytest.raises(FileExistsError):

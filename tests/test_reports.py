@@ -122,6 +122,14 @@ def test_an_inn_under_two_hashes(reports):
     assert broken_rules(built[0]) == {("registry", "repeated_inn")}
 
 
+def test_an_inn_under_very_many_hashes_is_reported_by_several_tasks(cluster_like, tmp_path):
+    registry = [entry(number, f"h{number}", "7700000001") for number in range(4000)]
+    tables = Tables(cluster_like, write_golden(tmp_path, registry=registry))
+    rows = DenseReport(tables.companies, tables.forms(), tables.registry, *FULL_YEAR).rows()
+    assert tuple(rows.selectExpr("count(*)", "sum(value)").first()) == (4000 * 155, 4000 * 67)
+    assert rows.where("value != 0").selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_hash_on_two_inns(reports):
     sparse, dense, keyed = collect(reports(registry=[*REGISTRY, entry(3, "h1", "7700000004")]))
     assert [len(sparse), len(dense), len(keyed)] == [54 + 23, 310 + 155, 330]

@@ -127,7 +127,7 @@ def test_a_registry_of_many_parts_keeps_its_order(cluster_like, awkward_tables,
     path = str(tmp_path / "registry")
     write_registry(registry, path)
     assert len(list((tmp_path / "registry").glob("part-*"))) > 1
-    expected = [(reference or None, inn or None) for reference, inn in in_file_order(registry)]
+    expected = [(key or None, inn or None) for key, inn in in_file_order(registry)]
     assert in_file_order(read_registry_by_name(cluster_like, path)) == expected
     assert in_file_order(read_registry_by_position(cluster_like, path)) == expected
 
