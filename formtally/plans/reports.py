@@ -14,18 +14,20 @@ sparse  A        no          left open   both kept               the first row w
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.catalog import CATALOG_A, CATALOG_B, FORMS, Catalog
+from formtally.catalog import CATALOG_A, CATALOG_B, Catalog
 from formtally.errors import fail_on_rows
 from formtally.functions.amounts import one_decimal_text, or_zero, shortest_text
 from formtally.functions.periods import DateRange, quarters_between
 from formtally.functions.rules import each_that_applies, first_that_applies
 from formtally.functions.text import lenient_number, strict_number
+from formtally.operators.blocks import ordered_blocks, unpivot_blocks, unpivot_numbered
 from formtally.operators.facts import filings, of_companies, unpivot, with_company
-from formtally.operators.forms import Forms, choose_by_form, form_rank, within
+from formtally.operators.forms import Forms, form_rank, within
 from formtally.operators.grid import (
     add_missing_slots,
     fill_with_last_filing,
@@ -43,7 +45,6 @@ from formtally.operators.registry import (
     under_every_hash,
     with_inn_number,
 )
-from formtally.operators.running import running_totals
 from formtally.operators.skew import full_width
 from formtally.sources.report_files import (
     REPORT_COLUMNS,
@@ -61,7 +62,7 @@ MEMBER = ("hash", "name", "inn")
 
 
 class Report(ABC):
-    """A lazy report over a company table, packed filings and a registry."""
+    """A report over a company table, packed filings and a registry."""
 
     catalog: Catalog
 
@@ -233,80 +234,30 @@ class SparseReport(Report):
         refused = registry.join(loaded.select("row_no"), "row_no", "left_anti")
         return cls(companies, forms, loaded, refused.withColumn("rule", rule))
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """The companies whose leniently read INN is in the registry."""
+        return registered_companies(self.companies, self.registry, lenient_number)
+
     def registered_filings(self) -> DataFrame:
-        """The packed filings of the companies whose leniently read INN is in the registry."""
-        members = registered_companies(self.companies, self.registry, lenient_number)
-        return with_company(self.filings, members)
+        """The members' packed filings, with ``hash``, ``name`` and ``inn``."""
+        return with_company(self.filings, self.members)
 
     def rows(self, *, ordered: bool = False) -> DataFrame:
-        registered = self.registered_filings()
         if ordered:
-            return self._by_metric_name(self._sorted_blocks(registered)).select(*REPORT_COLUMNS)
-        return unpivot(registered, self.catalog).select(*REPORT_COLUMNS)
+            blocks = ordered_blocks(self.registered_filings(), self.catalog)
+            return unpivot_blocks(blocks, self.catalog).select(*REPORT_COLUMNS)
+        return unpivot(self.registered_filings(), self.catalog).select(*REPORT_COLUMNS)
 
     def numbered_rows(self) -> DataFrame:
-        """The ordered rows with a ``position``: 1 plus the number of rows that sort earlier.
-
-        Positions are counted, not ranked: the rows of all earlier companies, of the company's
-        earlier blocks, and of the block's earlier metrics.
-        """
-        registered = self.registered_filings()
-        sizes = registered.groupBy("company_id").agg(self._row_count().alias("size"))
-        running = running_totals(sizes, [], ["company_id"], {"through": "size"})
-        starts = running.selectExpr("company_id", "through - size AS company_start")
-        so_far = Window.partitionBy("company_id").orderBy("year", "quarter")
-        blocks = self._sorted_blocks(registered.join(starts, "company_id")).withColumn(
-            "block_start", F.col("company_start") + F.sum("size").over(so_far) - F.col("size")
-        )
-        earlier = " + ".join(f"size(by_form[{n}]) * passed[{n}]" for n in range(len(FORMS)))
-        return self._by_metric_name(blocks).selectExpr(
-            *REPORT_COLUMNS, f"1 + block_start + {earlier} AS position"
-        )
+        """The ordered rows with a ``position``: 1 plus the number of rows that sort earlier."""
+        numbered = unpivot_numbered(self.registered_filings(), self.catalog)
+        return numbered.select(*REPORT_COLUMNS, "position")
 
     def refusals(self) -> dict[str, DataFrame]:
         return {} if self._refused_entries is None else {"registry": self._refused_entries}
 
     def write(self, path: str, **options) -> None:
         # Names are escaped once per block rather than once per row.
-        blocks = escape_free_text(self._sorted_blocks(self.registered_filings()))
-        write_quoted_records(self._by_metric_name(blocks), path, **options)
-
-    def _row_count(self) -> Column:
-        """An aggregate: how many report rows these filings make."""
-        return F.sum(choose_by_form({form: len(self.catalog.of(form)) for form in FORMS}))
-
-    def _sorted_blocks(self, registered: DataFrame) -> DataFrame:
-        """One *block* per company, year and quarter, in that order, with its filings by form.
-
-        A block holds at most one filing per form and day of a year.
-        """
-        keys = [name for name in registered.columns if name not in ("form", "period", "amounts")]
-        by_form = ", ".join(
-            f"collect_list(amounts) FILTER (WHERE form = '{form.name}')" for form in FORMS
-        )
-        return (
-            registered.repartitionByRange(full_width(registered), "company_id")
-            .groupBy(*keys)
-            .agg(F.expr(f"array({by_form}) AS by_form"), self._row_count().alias("size"))
-            .sortWithinPartitions("company_id", "year", "quarter")
-        )
-
-    def _by_metric_name(self, blocks: DataFrame) -> DataFrame:
-        """Unpivot blocks in the order of lower-cased metric names, which interleaves the forms.
-
-        ``passed`` counts each form's metrics that come before the row's own.
-        """
-        passed = dict.fromkeys(FORMS, 0)
-        entries = []
-        for metric in sorted(self.catalog, key=lambda metric: metric.name.lower()):
-            metric_no = self.catalog.of(metric.form).names.index(metric.name)
-            entries.append(
-                f"struct('{metric.name}' AS metric, {FORMS.index(metric.form)} AS form_no, "
-                f"{metric_no} AS metric_no, array{tuple(passed.values())} AS passed)"
-            )
-            passed[metric.form] += 1
-        return (
-            blocks.selectExpr("*", f"inline(array({', '.join(entries)}))")
-            .selectExpr("*", "explode(by_form[form_no]) AS amounts")
-            .selectExpr("*", "amounts[metric_no] AS value")
-        )
+        blocks = escape_free_text(ordered_blocks(self.registered_filings(), self.catalog))
+        write_quoted_records(unpivot_blocks(blocks, self.catalog), path, **options)
