@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formtally.catalog import OZ, RA
 from formtally.defaults import TODAY
 from formtally.functions.amounts import decimals_as_doubles
-from formtally.models import anomalies, costs, names, outlook, segments
+from formtally.models import anomalies, costs, names, outlook, repairs, segments
 from formtally.sources.tables import Source, Tables
 
 
@@ -50,6 +50,12 @@ def registry_name_matching(spark: SparkSession, source: Source) -> DataFrame:
     return names.propose_entries(tables.companies, tables.registry)
 
 
+def inn_repair_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+    """The likeliest true INN of each company that the registry match misses, with the evidence."""
+    tables = Tables(spark, source)
+    return repairs.suggest_inns(tables.companies, tables.registry)
+
+
 def form_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the defects and claims form, scored by how implausible its fields are."""
     return anomalies.score_rows(Tables(spark, source).form(RA), RA)

@@ -16,7 +16,7 @@ from formtally.operators.registry import (
     with_inn_number,
 )
 from formtally.registry import deliveries, reconcile, structure
-from formtally.registry.upsert import RegistryTable
+from formtally.registry.upsert import RegistryTable, compare_entries
 from formtally.sources.tables import Source, Tables
 from formtally.storage.workspace import output_path
 
@@ -57,6 +57,13 @@ def registry_upsert(spark: SparkSession, source: Source, output: str | None = No
     return table.merge(tables.registry)
 
 
+def registry_change_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Who would enter the report, leave it or change hash if the registry file were merged now."""
+    tables = Tables(spark, source)
+    changes = compare_entries(tables.company_file, tables.registry)
+    return reconcile.change_impact(tables.companies, tables.forms(), changes)
+
+
 def inn_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Every company's INN read strictly and leniently, to show where the reports would differ."""
     return reconcile.compare_conversions(Tables(spark, source).companies)

@@ -55,6 +55,23 @@ def match_status(companies: DataFrame, forms: Forms, registry: DataFrame) -> Dat
     return both.select("inn", *counts, status.alias("status"))
 
 
+def change_impact(companies: DataFrame, forms: Forms, changes: DataFrame) -> DataFrame:
+    """The filing companies that registry changes move into, out of or within the sparse report.
+
+    ``changes`` has ``inn, old_hash, new_hash, action``, as an upsert or its change log gives them.
+    """
+    effect = first_that_applies(
+        enters=F.isnull("old_hash"), leaves=F.isnull("new_hash"), otherwise="changes_hash"
+    )
+    numbered = with_inn_number(companies, lenient_number)
+    return (
+        join_lookup(numbered, changes.where("action != 'unchanged'"), "inn", spread_by="company_id")
+        .join(rows_per_company(forms), "company_id")
+        .select("company_id", "name", "inn", "old_hash", "new_hash", "form_rows")
+        .withColumn("effect", effect)
+    )
+
+
 def typo_candidates(companies: DataFrame, registry: DataFrame) -> DataFrame:
     """For each unregistered company, the registered numbers that differ from its own in one digit.
 

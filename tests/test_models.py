@@ -128,6 +128,41 @@ def test_name_matching_survives_respelling(spark, tmp_path):
     assert [row[3] for row in proposals[2:4] + proposals[5:]] == [1, 1, None, None]
 
 
+def test_damaged_inns_are_repaired(spark, medium_tables, tmp_path):
+    tables = read_tables(medium_tables, "companies", "registry")
+    matched = dict(
+        select(medium_tables, "SELECT company_id, inn FROM company JOIN last_entry ON inn = number")
+    )
+    # Deliberate damage: a lost INN, a suffix, and a wrong last digit.
+    damages = [lambda _: None, lambda inn: f"{inn}/01", lambda inn: str(inn ^ 1)]
+    damaged = {}
+    for number, company in enumerate(tables["companies"][::2]):
+        if company["id"] in matched:
+            damaged[company["id"]] = number % 3
+            company["inn"] = damages[number % 3](matched[company["id"]])
+
+    rows = queries.inn_repair_suggestions(spark, write_tables(tmp_path, **tables)).collect()
+    suggested = {row.company_id: row for row in rows}
+    assert len(suggested) == len(rows)
+    assert not suggested.keys() & (matched.keys() - damaged.keys())
+    right = [row for row in rows if row.suggested_inn == matched.get(row.company_id)]
+    assert len(right) >= 0.9 * len(damaged)
+    for row in right:
+        assert row.digit_evidence == [None, "leading_digits", "one_digit"][damaged[row.company_id]]
+
+
+def test_a_name_decides_between_equally_near_inns(spark, tmp_path, awkward_tables, empty_tables):
+    # All names are made up.
+    registry = [entry(1, "a", "501", name="Точприбор"), entry(2, "b", "502", name="Лёгкийсплав")]
+    companies = [(1, "ЛЕГКИЙСПЛАВ", "503"), (2, None, "н/д"), (3, "Лёгкийсплав", "501")]
+    source = write_tables(tmp_path, companies=companies, registry=[*registry, entry(3, "c", "0")])
+    assert tuples(queries.inn_repair_suggestions(spark, source)) == [(1, 502, "one_digit", 1.0)]
+    assert queries.inn_repair_suggestions(spark, empty_tables).isEmpty()
+    listed = {inn for (inn,) in select(awkward_tables, "SELECT inn FROM last_entry")}
+    suggestions = queries.inn_repair_suggestions(spark, awkward_tables).collect()
+    assert suggestions and {row.suggested_inn for row in suggestions} <= listed
+
+
 def test_planted_slips_are_scored_high_and_traced_to_their_field(spark, medium_tables, tmp_path):
     dice = random.Random(5)
     rows = read_tables(medium_tables, "form_ra")["form_ra"]
