@@ -1,13 +1,14 @@
 """The registry as a CSV file, or as a folder of parts that each start with the same header.
 
 Both readers return ``row_no, hash, inn`` with the values as text and empty fields as null.
-``row_no`` is a (file, sequence) pair that sorts in file order, the parts taken by name.
+``row_no`` is a (file, sequence) pair that sorts in file order, the parts taken by name. A fourth
+column, ``ragged_record``, holds the text of a record with too many or too few fields.
 """
 
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,11 +32,15 @@ def read_registry_by_name(
     A missing heading fails. So does a row with more or fewer fields than the header, unless
     ``allow_ragged`` lets it be cut or padded.
     """
-    header = _read_header(spark, path)
+    header = [heading or "" for heading in _open(csv_reader(spark), path).first() or ()]
     positions = {heading: position for position, heading in enumerate(header)}
     if missing := [heading for heading in (HASH_HEADING, INN_HEADING) if heading not in positions]:
         raise InputError(f"the registry {path} lacks the columns {', '.join(missing)}")
-    entries, ragged = _load(spark, path, header, positions[HASH_HEADING], positions[INN_HEADING])
+    # Distinct headings can serve as the schema, and Spark then refuses a part with other ones.
+    distinct = len({heading.lower() for heading in header}) == len(header)
+    names = header if distinct else [f"column{position}" for position in range(len(header))]
+    records = _read_records(spark, path, names, check_headers=distinct)
+    entries, ragged = _load(records, positions[HASH_HEADING], positions[INN_HEADING])
     if ragged and not allow_ragged:
         raise InputError(f"the registry {path} has {ragged} ragged rows")
     return entries
@@ -43,7 +48,8 @@ def read_registry_by_name(
 
 def read_registry_by_position(spark: SparkSession, path: str) -> DataFrame:
     """Load the registry from columns 2 and 6, skipping the first line whatever it says."""
-    entries, _ = _load(spark, path, [""] * len(REGISTRY_HEADER), HASH_POSITION, INN_POSITION)
+    records = _read_records(spark, path, REGISTRY_HEADER, check_headers=False)
+    entries, _ = _load(records, HASH_POSITION, INN_POSITION)
     return entries
 
 
@@ -53,37 +59,31 @@ def write_registry(registry: DataFrame, path: str, *, single_file: bool = False)
     write_csv(rows, REGISTRY_HEADER, path, single_file=single_file)
 
 
-def _read_header(spark: SparkSession, path: str) -> list[str]:
+def _open(reader: DataFrameReader, path: str) -> DataFrame:
     try:
-        first_record = csv_reader(spark).csv(path).first()
+        return reader.csv(path)
     except AnalysisException as error:
         raise InputError(f"cannot read the registry {path}") from error
-    return [heading or "" for heading in first_record or ()]
 
 
-def _load(
-    spark: SparkSession, path: str, header: Sequence[str], hash_at: int, inn_at: int
-) -> tuple[DataFrame, int]:
-    """Parse the files once into a table that can be split, and count the ragged rows.
+def _read_records(
+    spark: SparkSession, path: str, names: Sequence[str], check_headers: bool
+) -> DataFrame:
+    """One text column per name, and a last one that is filled only for a ragged record."""
+    schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED)])
+    reader = csv_reader(spark).options(
+        header=True, enforceSchema=not check_headers, columnNameOfCorruptRecord=_RAGGED
+    )
+    return _open(reader.schema(schema), path)
 
-    Where the headings are distinct they can serve as the schema, and Spark then refuses a part
-    whose header differs.
-    """
-    numbered = [f"column{position}" for position in range(len(header))]
-    checkable = len({heading.lower() for heading in header}) == len(header)
-    names = [*(header if checkable else numbered), _RAGGED]
-    reader = csv_reader(spark).schema(StructType([StructField(n, StringType()) for n in names]))
-    try:
-        records = reader.csv(
-            path, header=True, enforceSchema=not checkable, columnNameOfCorruptRecord=_RAGGED
-        )
-    except AnalysisException as error:
-        raise InputError(f"cannot read the registry {path}") from error
-    entries = records.toDF(*numbered, _RAGGED).selectExpr(
+
+def _load(records: DataFrame, hash_at: int, inn_at: int) -> tuple[DataFrame, int]:
+    """Parse the files once into a table that can be split, and count the ragged rows."""
+    columns = [f"column{position}" for position in range(len(records.columns))]
+    entries = records.toDF(*columns).selectExpr(
         "struct(_metadata.file_path AS file, monotonically_increasing_id() AS sequence) AS row_no",
-        f"{numbered[hash_at]} AS hash",
-        f"{numbered[inn_at]} AS inn",
-        f"{_RAGGED} IS NOT NULL AS ragged",
+        f"{columns[hash_at]} AS hash",
+        f"{columns[inn_at]} AS inn",
+        f"{columns[-1]} AS ragged_record",
     )
-    stored, ragged = materialize_measuring(entries, F.count_if("ragged"))
-    return stored.drop("ragged"), ragged
+    return materialize_measuring(entries, F.count("ragged_record"))

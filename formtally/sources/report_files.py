@@ -21,8 +21,9 @@ REPORT_HEADINGS = {
 }
 REPORT_COLUMNS = tuple(REPORT_HEADINGS)
 
-_FILE_SCHEMA = (
-    "hash string, name string, inn bigint, year bigint, quarter string, metric string, value string"
+_FILE_SCHEMA = ", ".join(
+    f"`{heading}` {'bigint' if column in ('inn', 'year') else 'string'}"
+    for column, heading in REPORT_HEADINGS.items()
 )
 
 
@@ -46,8 +47,8 @@ def write_report_csv(
 
 def read_report_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """The rows of published CSV reports, with ``value`` as the text that was written."""
-    rows = csv_reader(spark).schema(_FILE_SCHEMA).csv(list(paths), header=True)
-    return rows.fillna("", ["hash", "name"])
+    rows = csv_reader(spark).schema(_FILE_SCHEMA).csv(list(paths), header=True, enforceSchema=False)
+    return rows.toDF(*REPORT_COLUMNS).fillna("", ["hash", "name"])
 
 
 def escape_free_text(rows: DataFrame) -> DataFrame:

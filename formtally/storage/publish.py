@@ -39,8 +39,9 @@ def check_target(target: Location, replace: bool) -> None:
         return
     if not replace:
         raise FileExistsError(f"{target} already exists and is never overwritten")
-    names = target.names()
-    if "_SUCCESS" not in names and not all(name.startswith(("part-", "_", ".")) for name in names):
+    if target.is_folder() and (target / "_SUCCESS").exists():
+        return
+    if not all(name.startswith(("part-", "_", ".")) for name in target.names()):
         raise FileExistsError(f"{target} holds files that are not earlier output")
 
 

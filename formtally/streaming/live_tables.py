@@ -23,7 +23,10 @@ PAIRED_WITHIN = "30 DAYS"
 
 
 class LiveReport:
-    """The report's figures per INN and quarter, with each micro-batch added as it comes."""
+    """The report's figures per INN and quarter, with each micro-batch added as it comes.
+
+    The registered companies must stay the same for the life of the folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = QuarterTotalsTable(spark, folder, owner=["inn", "hash"])

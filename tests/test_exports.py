@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from formtally import CATALOG_A, CATALOG_B, RefusedRowsError, SparseReport, Tables, run_export
+from formtally import CATALOG_A, CATALOG_B, SparseReport, Tables, run_export
+from formtally.errors import InputError, RefusedRowsError
 from formtally.plans.backfill import backfill, backfill_totals, finished_years
 from formtally.plans.export import export_totals, read_export
 from tests.golden import COMPANIES, FORM_OZ, FORM_RA, write_golden
@@ -151,6 +152,18 @@ def test_a_strict_run_quarantines_and_does_not_export(spark, export, tmp_path, p
         assert {row.rule for row in stored.collect()} == rules
 
 
+def test_an_unclosed_quote_in_the_registry_never_passes_silently(spark, export):
+    # Made up: the broken second record swallows the third.
+    registry_text = REGISTRY_TEXT.replace("1,h2", '2,"h3,,,,7700000003\n1,h2')
+    output = export("dense", registry_text)
+    (ragged,) = spark.read.parquet(f"{output}.quarantine/ragged_records").collect()
+    assert "274000002" in ragged.hash
+    with pytest.raises(RefusedRowsError, match="ragged_records"):
+        export("dense", registry_text, strict=True)
+    with pytest.raises(InputError, match="1 ragged rows"):
+        export("keyed", registry_text)
+
+
 @pytest.mark.parametrize(
     ("profile", "start"),
     [("wide", None), ("dense", "2024-13-01"), ("keyed", "20240301"), ("sparse", "2024-03-01")],

@@ -6,7 +6,7 @@ from formtally import RA, Tables
 from formtally.streaming import queries
 from formtally.streaming.intake import FormIntake
 from formtally.streaming.live_tables import LatestRegistry
-from formtally.streaming.runtime import drain, read_form_streams, read_stream
+from formtally.streaming.runtime import STATE_DEFAULTS, drain, read_form_streams, read_stream
 from tests.tables import (
     assert_as_stated,
     assert_same_rows,
@@ -102,5 +102,7 @@ def test_a_running_registry_stream_ignores_an_earlier_row_that_comes_later(spark
     finally:
         for query in running:
             query.stop()
+    assert any(tmp_path.glob("output/entries/checkpoint/state/**/*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
     assert tuples(latest.read()) == [(12, 5, None, 2)]
     assert tuples(latest.quarantine.read().select("row_no", "inn")) == [(6, "n/a")]
