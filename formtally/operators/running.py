@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.amounts import or_zero
+from formtally.operators.skew import full_width
 from formtally.storage.workspace import materialize
 
 
@@ -54,7 +55,8 @@ def running_totals(
 
     inside = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(carries), [*groups, "_slice"], "left").select(
+    one_slice_per_task = sliced.repartitionById(full_width(rows), "_slice")
+    return one_slice_per_task.join(F.broadcast(carries), [*groups, "_slice"], "left").select(
         *rows.columns,
         *(
             (F.sum(amount).over(so_far) + or_zero(carried[name])).alias(name)

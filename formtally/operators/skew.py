@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 Names = str | Sequence[str | Column]
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 5_000
 
 # A key cut into this many slices for every shuffle partition is spread as evenly as it can be.
 SLICES_PER_PARTITION = 16
