@@ -21,8 +21,8 @@ from formtally.llm.spans import with_stretch
 
 WINDOW_WORDS = 10
 
-# Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words consist of letters, digits and everything beyond ASCII.
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 # The benchmark's fingerprints are folded into at most this many slots, which are broadcast to
 # screen the documents' fingerprints where they are read.
@@ -40,7 +40,8 @@ def find_contamination(
     words matches nothing, and one without an id gives spans but is not listed.
     """
     corpus, windows = keyed(docs), _item_windows(benchmark, window)
-    hits = store(_hits(corpus, windows))
+    screened = store(_screen(corpus, windows, window))
+    hits = store(_hits(screened, windows))
     spans = (
         with_stretch(hits.select("key", "start", "end"))
         .groupBy("key", "stretch")
@@ -55,9 +56,8 @@ def find_contamination(
         .groupBy("key")
         .agg(F.expr("sort_array(collect_set(item_id)) AS items"))
     )
-    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
     return (
-        corpus.select("key", "doc_id", n_words)
+        screened.where(f"start = 0 AND scale = {window}")
         .join(spans, "key", "left")
         .join(items, "key", "left")
         .selectExpr(
@@ -73,8 +73,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
     """The documents in which ``find_contamination`` finds no span."""
-    corpus = keyed(docs)
-    hits = _hits(corpus, _item_windows(benchmark, window))
+    corpus, windows = keyed(docs), _item_windows(benchmark, window)
+    hits = _hits(store(_screen(corpus, windows, window)), windows)
     return without(corpus, hits.select("key").distinct())
 
 
@@ -103,38 +103,43 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _hits(corpus: DataFrame, windows: DataFrame) -> DataFrame:
-    """``key, start, end, phrase`` for every occurrence of a window, at least once.
+def _screen(corpus: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """The documents' fingerprints that pass the sieve, with the ``context`` to extend them in.
 
-    The benchmark's side of each join is stored with distinct keys. So a phrase that many items
-    share multiplies nothing, and one that many documents share is split by adaptive execution.
+    A document's first fingerprint stays in any case, to tell its ``n_words``.
     """
-    scales = [row.scale for row in windows.select("scale").distinct().collect()]
-    if not scales:
-        schema = "key long, start int, end int, phrase string"
-        return corpus.sparkSession.createDataFrame([], schema)
+    scales = {window, *(row.scale for row in windows.select("scale").distinct().collect())}
     slot = F.expr(f"pmod(fingerprint, {SIEVE_SLOTS})")
     sieve = F.broadcast(windows.select(slot.alias("slot")).distinct())
 
-    def screened(scale: int) -> DataFrame:
-        longest = 2 * scale
+    def at_scale(scale: int) -> DataFrame:
+        context = f"slice(words, start + 1, {_grams_in(scale) - 1 + min(2 * scale, window)})"
         return (
-            winnow(corpus.select("key", _words(F.col("text"))), scale)
-            .join(sieve, slot == F.col("slot"), "left_semi")
+            winnow(corpus.select("key", "doc_id", _words(F.col("text"))), scale)
+            .join(sieve, slot == F.col("slot"), "left")
+            .where("start = 0 OR slot IS NOT NULL")
             .selectExpr(
-                "key",
-                "start",
-                "fingerprint",
+                "* EXCEPT (words, slot)",
+                "bigint(size(words)) AS n_words",
                 f"{scale} AS scale",
                 f"{_grams_in(scale)} AS shifts",
-                f"slice(words, start + 1, {_grams_in(scale) + longest}) AS context",
+                f"IF(slot IS NULL, NULL, {context}) AS context",
             )
         )
 
+    return reduce(DataFrame.unionByName, map(at_scale, sorted(scales)))
+
+
+def _hits(screened: DataFrame, windows: DataFrame) -> DataFrame:
+    """``key, start, end, phrase`` for every occurrence of a window, at least once.
+
+    The benchmark's side of each join is stored with distinct keys. So a phrase that many items
+    share multiplies nothing, and one that many documents share is split by adaptive execution.
+    """
     lengths = store(windows.select("scale", "fingerprint", "length").distinct())
     phrases = store(windows.select("phrase", "length").distinct())
     return (
-        reduce(DataFrame.unionByName, map(screened, scales))
+        screened.where("context IS NOT NULL")
         .join(lengths, ["scale", "fingerprint"])
         .selectExpr("*", "explode(sequence(0, shifts - 1)) AS shift")
         .selectExpr(
@@ -151,25 +156,25 @@ def winnow(rows: DataFrame, scale: int) -> DataFrame:
     """Repeat rows of ``words`` for each ``fingerprint`` of their windows of ``scale`` words.
 
     A fingerprint is recorded at the ``start`` of the first window that has it, and again whenever
-    the gram that it came from leaves the window.
+    the gram that it came from leaves the window. Even a row with too few words has one at start 0.
     """
     later_grams = ", ".join(f"get(grams, i + {n})" for n in range(1, max(_grams_in(scale), 2)))
     lowest = f"transform(grams, (gram, i) -> least(gram, {later_grams}))" if scale > 1 else "grams"
     is_new = "i = 0 OR lowest[i] != lowest[i - 1] OR lowest[i] = grams[i - 1]"
-    starts = f"filter(sequence(0, size(words) - {scale}), i -> {is_new})"
+    starts = f"filter(sequence(0, greatest(size(words) - {scale}, 0)), i -> {is_new})"
     return (
         rows.selectExpr("*", f"transform(words, (word, i) -> {_gram_hash('i', scale)}) AS grams")
         .selectExpr("*", f"{lowest} AS lowest")
-        .selectExpr("*", f"IF(size(words) >= {scale}, {starts}, NULL) AS starts")
+        .selectExpr("*", f"{starts} AS starts")
         .select(*rows.columns, "lowest", _each("starts"))
-        .where("start IS NOT NULL")
-        .selectExpr(*rows.columns, "start", "lowest[start] AS fingerprint")
+        .selectExpr(*rows.columns, "start", "get(lowest, start) AS fingerprint")
     )
 
 
 def _words(text: Column) -> Column:
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words")
+    spaces = " " * len(SEPARATORS)
+    folded = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(folded, " "), "").alias("words")
 
 
 def _each(starts: str) -> Column:
