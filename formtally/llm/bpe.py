@@ -9,7 +9,7 @@ That agreement is proof: a token sequence is the BPE encoding of its bytes exact
 neighbours are the encoding of theirs, and each pair of the result comes from such an encoding.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice
 
@@ -29,6 +29,10 @@ LEAF_CHARS = 32_768
 # Merging is quadratic in the length of a piece, so longer pieces are halved as well.
 PIECE_CHARS = 256
 
+_TREE = "tree struct<doc_id: long, digest: string, copies: int>"
+
+Derivation = Callable[[pa.ListArray], pa.StringArray]
+
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Read a byte-level ``tokenizer.json`` from any path that Spark can read."""
@@ -36,29 +40,45 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS, **derived: Derivation
 ) -> DataFrame:
     """``doc_id, ids`` for every row, repeated ones too. A null or empty text has no ids.
 
     Nothing is added, cut or padded. The string of an added token in a text becomes that token.
+
+    Each keyword adds a string column that is ``derived`` from the ids while they are at hand, such
+    as ``text=vocabulary.decode``. That spares sending them through a second Python process.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     is_long = F.octet_length("text") > leaf_chars
-    schema = "doc_id long, ids array<int>"
-    short = map_batches(texts.where(~is_long), partial(_encode, vocabulary, leaf_chars), schema)
-    return short.unionByName(_encode_across_tasks(texts.where(is_long), vocabulary, leaf_chars))
+    results = ", ".join(["ids array<int>", *(f"{name} string" for name in derived)])
+
+    def encode(batch: pa.RecordBatch) -> Iterator[list]:
+        ids = encode_texts(vocabulary, batch["text"].to_pylist(), leaf_chars)
+        yield [batch["doc_id"], ids, *(derive(ids) for derive in derived.values())]
+
+    def join(batch: pa.RecordBatch) -> Iterator[list]:
+        unpack = partial(np.frombuffer, dtype=np.int32)
+        ids = _concatenate(vocabulary, [[*map(unpack, t)] for t in batch["leaves"].to_pylist()])
+        yield [batch["tree"], ids, *(derive(ids) for derive in derived.values())]
+
+    short = map_batches(texts.where(~is_long), encode, f"doc_id long, {results}")
+    leaves = _encode_across_tasks(texts.where(is_long), vocabulary, leaf_chars)
+    long = map_batches(leaves, join, f"{_TREE}, {results}").selectExpr(
+        "tree.doc_id", "ids", *derived, "explode(sequence(1, tree.copies))"
+    )
+    return short.unionByName(long.select(*short.columns))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that an array of ids spells, or null for null. Broken UTF-8 becomes U+FFFD."""
 
     @F.arrow_udf("string")
-    def spell(lists: pa.Array) -> pa.Array:
-        spelled = vocabulary.decode(lists).to_pylist()
-        return pa.array([data and data.decode(errors="replace") for data in spelled], pa.string())
+    def decoded(lists: pa.Array) -> pa.Array:
+        return vocabulary.decode(lists)
 
     limit_batches(SparkSession.active())
-    return spell(ids)
+    return decoded(ids)
 
 
 def encode_texts(
@@ -70,13 +90,8 @@ def encode_texts(
     return _concatenate(vocabulary, [list(islice(encoded, len(leaves))) for leaves in trees])
 
 
-def _encode(vocabulary: Vocabulary, leaf_chars: int, batch: pa.RecordBatch) -> Iterator[list]:
-    yield [batch["doc_id"], encode_texts(vocabulary, batch["text"].to_pylist(), leaf_chars)]
-
-
 def _encode_across_tasks(texts: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> DataFrame:
-    """Equal rows are encoded once, which also gives every tree a name whatever its id."""
-    tree = "tree struct<doc_id: long, digest: string, copies: int>"
+    """Each ``tree`` with its encoded ``leaves``. Equal rows are one tree, so its name is unique."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
         for name, text in zip(batch["tree"], batch["text"].to_pylist()):
@@ -88,28 +103,18 @@ def _encode_across_tasks(texts: DataFrame, vocabulary: Vocabulary, leaf_chars: i
         encoded = vocabulary.encode(list(map(Segment, pieces, batch["opens"].to_pylist())))
         yield [batch["tree"], batch["leaf"], [marked.tobytes() for marked in encoded]]
 
-    def join(batch: pa.RecordBatch) -> Iterator[list]:
-        unpack = partial(np.frombuffer, dtype=np.int32)
-        trees = [list(map(unpack, leaves)) for leaves in batch["leaves"].to_pylist()]
-        yield [batch["tree"], _concatenate(vocabulary, trees)]
-
     named = (
         texts.groupBy("doc_id", "text")
         .agg(F.expr("int(count(*)) AS copies"))
         .selectExpr("struct(doc_id, sha2(text, 256) AS digest, copies) AS tree", "text")
     )
-    leaves = map_batches(named, cut, f"{tree}, leaf int, pieces array<string>, opens boolean")
+    leaves = map_batches(named, cut, f"{_TREE}, leaf int, pieces array<string>, opens boolean")
     dealt = leaves.repartition(full_width(texts), "tree", "leaf")
-    gathered = (
-        map_batches(dealt, encode, f"{tree}, leaf int, marked binary")
+    return (
+        map_batches(dealt, encode, f"{_TREE}, leaf int, marked binary")
         .groupBy("tree")
         .agg(F.expr("sort_array(collect_list(struct(leaf, marked))).marked AS leaves"))
     )
-    return (
-        map_batches(gathered, join, f"{tree}, ids array<int>")
-        .selectExpr("tree.doc_id", "ids", "explode(sequence(1, tree.copies)) AS copy")
-        .drop("copy")
-    )
 
 
 def _leaves(segment: Segment, leaf_chars: int) -> Iterator[Segment]:

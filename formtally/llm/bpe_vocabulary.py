@@ -91,11 +91,15 @@ class Vocabulary:
     def segment_of(self, marked: np.ndarray) -> Segment:
         """The segment that marked ids spell."""
         bounds = np.union1d(np.flatnonzero(marked & OPENS), [0, len(marked)])
-        pieces = self.decode(pa.ListArray.from_arrays(bounds, marked & ~OPENS))
+        pieces = self._spell(pa.ListArray.from_arrays(bounds, marked & ~OPENS))
         return Segment(pieces.to_pylist(), bool(marked[0] & OPENS))
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes that each list of ids spells."""
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text that each list of ids spells. Broken UTF-8 becomes U+FFFD."""
+        spelled = self._spell(ids).to_pylist()
+        return pa.array([data and data.decode(errors="replace") for data in spelled], pa.string())
+
+    def _spell(self, ids: pa.ListArray) -> pa.BinaryArray:
         bounds = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
         tokens = self._spelling.take(ids.flatten())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=ids.is_null()), b"")

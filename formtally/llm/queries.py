@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm.bpe import decode, encode_documents, load_vocabulary
+from formtally.llm.bpe import encode_documents, load_vocabulary
 from formtally.llm.bpe_vocabulary import Vocabulary
 from formtally.llm.corpus import fold_of, read_corpus, read_table
 from formtally.llm.decontamination import find_contamination
@@ -89,11 +89,14 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
     vocabulary = production_vocabulary(spark, tokenizer)
-    return encode_documents(read_corpus(spark, sf_dir), vocabulary).select(
+    encoded = encode_documents(
+        read_corpus(spark, sf_dir), vocabulary, ids_sha256=_digests_of_ids, text=vocabulary.decode
+    )
+    return encoded.selectExpr(
         "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.arrow_udf(_digests_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
 
 
