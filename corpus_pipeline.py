@@ -10,9 +10,8 @@ with a null or repeated id are documents like any other, and no documents in giv
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formtally.llm.bpe import decode, encode_documents
+from formtally.llm.bpe import encode_documents
 from formtally.llm.corpus import read_corpus, read_table
 from formtally.llm.decontamination import drop_contaminated
 from formtally.llm.quality_ranker import keep_accepted
@@ -47,11 +46,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every document, and the ``text`` that the ids decode to."""
     vocabulary = production_vocabulary(spark)
-    return encode_documents(docs, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        decode("ids", vocabulary).alias("text"),
+    return encode_documents(docs, vocabulary, text=vocabulary.decode).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "text"
     )
 
 
