@@ -65,27 +65,29 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     judged = F.transform("lines", lambda line: _judged(line, limits))
     passed = F.expr("transform(filter(judged, line -> line.rule IS NULL), line -> line.text)")
+    measures = F.struct(
+        F.expr("bigint(size(words)) AS n_words"),
+        F.expr("bigint(length(array_join(words, ''))) AS word_chars"),
+        F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
+        _repeated_words().alias("n_repeat_words"),
+        F.expr("bigint(size(lines)) AS n_lines"),
+        *(
+            F.expr(f"bigint(size(filter(judged, line -> line.rule = '{rule}'))) AS n_{rule}")
+            for rule in RULES
+        ),
+        F.expr("bigint(length(array_join(lines, ''))) AS line_chars"),
+        F.expr("bigint(length(array_join(passed, ''))) AS passed_chars"),
+        F.array_join("passed", "\n").alias("clean_text"),
+    )
+    # A generator stops a caller's filter. Pushed further down, it would carry the splitting of the
+    # text into every lambda that uses it, and so take time quadratic in the text.
     measured = (
         docs.select("doc_id", text_or_empty())
         .withColumns({"words": F.regexp_extract_all("text", F.lit(WORD), 0), "lines": lines})
         .withColumns({"windows": _sorted_windows(), "judged": judged})
         .withColumn("passed", passed)
-        .select(
-            "doc_id",
-            F.expr("bigint(size(words)) AS n_words"),
-            F.expr("bigint(length(array_join(words, ''))) AS word_chars"),
-            F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-            F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
-            _repeated_words().alias("n_repeat_words"),
-            F.expr("bigint(size(lines)) AS n_lines"),
-            *(
-                F.expr(f"bigint(size(filter(judged, line -> line.rule = '{rule}'))) AS n_{rule}")
-                for rule in RULES
-            ),
-            F.expr("bigint(length(array_join(lines, ''))) AS line_chars"),
-            F.expr("bigint(length(array_join(passed, ''))) AS passed_chars"),
-            F.array_join("passed", "\n").alias("clean_text"),
-        )
+        .select("doc_id", F.inline(F.array(measures)))
     )
     base_failed = F.expr(
         f"n_words < {limits.fewest_words} "
