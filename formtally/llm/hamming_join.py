@@ -1,9 +1,9 @@
 """All pairs of fingerprints within a Hamming distance, through a sharded vantage-point tree.
 
 The top of the tree is grown from a bounded sample, and its leaves are the *shards*. The sample only
-balances them; the result does not depend on it. Each fingerprint *resides* in one shard and *visits*
-every later shard whose region its radius overlaps, so each pair meets exactly once. A task grows
-the rest of the tree over a shard's residents and streams the visitors through it.
+balances them; the result does not depend on it. Each fingerprint *resides* in one shard and
+*visits* every later shard whose region its radius overlaps, so each pair meets exactly once. A task
+grows the rest of the tree over a shard's residents and streams the visitors through it.
 """
 
 import math
@@ -98,7 +98,7 @@ def _route(top: VantageTree, radius: int, batch: pa.RecordBatch) -> Iterator[lis
 
 
 def _runs(batches: Batches) -> Iterator[tuple[int, bool, np.ndarray]]:
-    """The sorted rows as ``shard, visiting, visits``, with neighbours of one kind unpacked as one."""
+    """The sorted rows as ``shard, visiting, visits``, with like neighbours unpacked as one."""
     for batch in batches:
         shards = batch["shard"].to_numpy()
         visiting = batch["visiting"].to_numpy(zero_copy_only=False)

@@ -1,4 +1,4 @@
-"""Merging overlapping stretches of a text. A span runs from ``start`` up to, not including, ``end``."""
+"""Merging overlapping stretches of a text. A span's ``end`` is the first place after it."""
 
 from collections.abc import Iterable
 from typing import AnyStr

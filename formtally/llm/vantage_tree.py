@@ -45,7 +45,7 @@ class Split:
 
 
 class VantageTree:
-    """A tree over distinct fingerprints, with fields of ``field_bits`` among the ``unused`` bits."""
+    """A tree over distinct fingerprints, with fields of ``field_bits`` of the ``unused`` bits."""
 
     def __init__(self, points: np.ndarray, leaf_size: int, field_bits: int, unused: int = ALL_BITS):
         self._leaf_size, self._field_bits = leaf_size, field_bits
