@@ -10,17 +10,13 @@ company, and an aggregate finds it. So the best entry for each company is found
 many-to-one join, without ever pairing the names that share a word; the work is linear in the text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.text import is_blank, strict_number
-from formtally.operators.skew import fan_out, join_lookup
+from formtally.operators.skew import full_width, join_lookup
 from formtally.storage.workspace import materialize
 
-# Shorter words that differ in one letter are different words, not typos. Longer runs of letters
-# are codes rather than words, and must match as they are.
-MIN_TYPO_LENGTH, MAX_TYPO_LENGTH = 5, 100
-
 # A word is taken to have been seen, and kept, this often before any example says otherwise.
 PRIOR_SIGHTINGS = 10
 
@@ -78,13 +74,13 @@ def learn_word_weights(names: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     spellings = names.select("words").distinct()
     usage = spellings.selectExpr("explode(words) AS word", "1 AS used", "0 AS seen", "0 AS kept")
-    survival = pairs.selectExpr("*", "explode(array_union(words, entry_words)) AS word").selectExpr(
-        "word", "0", "1", "int(array_contains(words, word) AND array_contains(entry_words, word))"
-    )
+    seen = pairs.selectExpr("explode(array_union(words, entry_words))", "0", "1", "0")
+    kept = pairs.selectExpr("explode(array_intersect(words, entry_words))", "0", "0", "1")
     rarity = F.log1p(spellings.agg(F.count("*")).scalar() / F.col("used"))
     steadiness = F.expr(f"(kept + {PRIOR_SIGHTINGS}) / (seen + {PRIOR_SIGHTINGS})")
     return (
-        usage.union(survival)
+        usage.union(seen)
+        .union(kept)
         .groupBy("word")
         .agg(*(F.sum(count).alias(count) for count in ("used", "seen", "kept")))
         .select("word", F.pow(rarity * steadiness, 2).alias("weight"))
@@ -95,47 +91,69 @@ def reduced_forms(names: DataFrame) -> DataFrame:
     """``id, whole, form, share`` for names given as ``terms``, their words, heaviest first.
 
     A form is the exclusive or of its words' hashes, so dropping or changing a word is one step.
-    ``whole`` is the form of the entire name.
+    ``whole`` is the form of the entire name. Words of any length may be mistyped; a short one
+    loses more of its weight by it.
     """
-    opening = "slice(terms, 1, rank + 1)"
-    words = (
-        fan_out(names, "id")
-        .selectExpr("*", f"{_form_of('terms')} AS whole", f"{_weight_of('terms')} AS total")
-        .selectExpr("*", "posexplode(terms) AS (rank, term)")
-        .selectExpr(
-            "id",
-            "whole",
-            "term.word",
-            "term.weight / total AS part",
-            "whole ^ xxhash64(term.word) AS others",
-            f"{_form_of(opening)} AS heaviest",
-            f"{_weight_of(opening)} / total AS heaviest_part",
-        )
+    name = Window.partitionBy("id")
+    so_far = name.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = (
+        names.repartition(full_width(names), "id")
+        .selectExpr("id", "posexplode(terms) AS (rank, term)")
+        .selectExpr("id", "rank", "term.weight", "split(term.word, '') AS letters")
+        .selectExpr("*", f"{_spelling(0)} AS written", f"{_spelling(-1)} AS moved_left")
+        .withColumn("word", F.xxhash64("written"))
+    )
+    words = terms.withColumns(
+        {
+            "whole": F.bit_xor("word").over(name),
+            "part": F.col("weight") / F.sum("weight").over(name),
+            "heaviest": F.bit_xor("word").over(so_far),
+            "heaviest_part": F.sum("weight").over(so_far) / F.sum("weight").over(name),
+        }
     )
-    may_be_mistyped = f"length(word) BETWEEN {MIN_TYPO_LENGTH} AND {MAX_TYPO_LENGTH}"
-    # Letter 0 stands for the word as it is written.
-    letters = f"sequence(0, IF({may_be_mistyped}, length(word), 0))"
     return (
-        words.selectExpr("*", f"explode({letters}) AS letter")
-        .selectExpr(
-            "*",
-            "xxhash64(concat(left(word, letter - 1), substring(word, letter + 1))) AS spelling",
-            "IF(letter = 0, 0, part / length(word)) AS lost",
-        )
+        _less_each_letter(words)
+        .selectExpr("*", "whole ^ word AS others", "IF(place < 0, 0, part / length) AS lost")
         .selectExpr(
             "id",
             "whole",
             """stack(4,
                 spelling, part - lost,
                 others ^ spelling, 1 - lost,
-                IF(letter = 0, others, 0), 1 - part,
-                IF(letter = 0, heaviest, 0), heaviest_part
+                IF(place < 0, others, 0), 1 - part,
+                IF(place < 0, heaviest, 0), heaviest_part
             ) AS (form, share)""",
         )
-        .where("form != 0")
+        .where("form != 0 AND share > 0")
     )
 
 
+def _less_each_letter(words: DataFrame) -> DataFrame:
+    """Each word's ``spelling`` without the letter at each ``place``, and at place -1 as written.
+
+    A spelling hashes every letter with its place. Those before the gap keep their places and those
+    after it move left, so both sides are running totals and a word costs time linear in its length.
+    """
+    so_far = Window.partitionBy("id", "rank").orderBy("place")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_place = F.expr("IF(place < 0, 0, xxhash64(letter, place))")
+    moved = F.expr("IF(place < 0, 0, xxhash64(letter, place - 1))")
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved).over(so_far).bitwiseXOR(F.col("moved_left"))
+    spelling = F.when(F.col("place") >= 0, F.xxhash64(before.bitwiseXOR(after)))
+    return (
+        words.withColumn("length", F.size("letters"))
+        .selectExpr("* EXCEPT (letters)", "posexplode(array_prepend(letters, '')) AS (at, letter)")
+        .withColumn("place", F.col("at") - 1)
+        .withColumn("spelling", spelling.otherwise(F.col("word")))
+    )
+
+
+def _spelling(shift: int) -> str:
+    hashes = f"transform(letters, (letter, place) -> xxhash64(letter, place + {shift}))"
+    return f"aggregate({hashes}, 0L, (spelling, hash) -> spelling ^ hash)"
+
+
 def _named(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(~is_blank("name")).select(
         F.col(key).alias("id"), strict_number("inn").alias("inn"), words_of("name").alias("words")
@@ -149,11 +167,3 @@ def _with_weights(names: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy("is_entry", "id")
         .agg(F.expr("sort_array(collect_list(struct(weight, word)), false) AS terms"))
     )
-
-
-def _form_of(terms: str) -> str:
-    return f"aggregate({terms}, 0L, (form, t) -> form ^ xxhash64(t.word))"
-
-
-def _weight_of(terms: str) -> str:
-    return f"aggregate({terms}, 0D, (weight, t) -> weight + t.weight)"

@@ -1,6 +1,7 @@
 """The models' accuracy on held-out data, and that held-out data cannot reach them."""
 
 import random
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -128,6 +129,28 @@ def test_name_matching_survives_respelling(spark, tmp_path):
     assert [row[3] for row in proposals[2:4] + proposals[5:]] == [1, 1, None, None]
 
 
+def test_a_typo_is_survived_in_a_word_of_any_length(spark, tmp_path):
+    # The names are random letters, with one deliberately replaced on the company's side.
+    dice, lengths = random.Random(1), (4, 101, 1000, 30_000)
+    names = {size: "".join(dice.choices("абвгдежзик", k=size)) for size in lengths}
+    registry = [entry(size, "h", str(size), name=name) for size, name in names.items()]
+    companies = [(size, f"{name[:2]}я{name[3:]}", None) for size, name in names.items()]
+    source = write_tables(tmp_path, companies=companies, registry=registry)
+    proposals = tuples(queries.registry_name_matching(spark, source))
+    assert proposals == [(size, False, size, pytest.approx(1 - 1 / size)) for size in lengths]
+
+
+def test_name_matching_takes_time_linear_in_the_words(spark, tmp_path):
+    def seconds(words):
+        name = " ".join(f"w{number}" for number in range(words))
+        rows = {"companies": [(1, name, "1")], "registry": [entry(1, "h", "1", name=name)]}
+        source, started = write_tables(tmp_path / str(words), **rows), time.perf_counter()
+        assert queries.registry_name_matching(spark, source).first().row_no == 1
+        return time.perf_counter() - started
+
+    assert 8 * seconds(4000) > seconds(32_000)
+
+
 def test_damaged_inns_are_repaired(spark, medium_tables, tmp_path):
     tables = read_tables(medium_tables, "companies", "registry")
     matched = dict(
