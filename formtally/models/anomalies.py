@@ -17,7 +17,6 @@ from formtally.catalog import Form
 from formtally.models import gaussian
 from formtally.models.gaussian import Gaussian, pair_moments
 from formtally.operators.skew import spread_if_small
-from formtally.storage.workspace import materialize
 
 # Tasks receive this code itself, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(gaussian)
@@ -37,11 +36,12 @@ def score_rows(rows: DataFrame, form: Form) -> DataFrame:
     """One row per form row, with its ``score`` and the field that most needs a second look.
 
     ``expected_value`` is what the row's other fields suggest for that field. The model is fitted
-    twice, the second time without the rows that the first fit finds implausible.
+    twice, the second time without the rows that the first fit finds implausible. The rows are thus
+    read three times, and must not change meanwhile.
     """
     fields = list(form.fields)
     amounts = rows.selectExpr(*_IDENTITY, *(f"double({field}) AS {field}" for field in fields))
-    amounts = materialize(spread_if_small(amounts, *_IDENTITY))
+    amounts = spread_if_small(amounts, *_IDENTITY)
     model = _fit(amounts, fields, screen=_fit(amounts, fields))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,4 +58,5 @@ def inn_repair_suggestions(spark: SparkSession, source: Source) -> DataFrame:
 
 def form_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the defects and claims form, scored by how implausible its fields are."""
-    return anomalies.score_rows(Tables(spark, source).form(RA), RA)
+    tables = Tables(spark, source)
+    return anomalies.score_rows(tables.rereadable(tables.form(RA)), RA)

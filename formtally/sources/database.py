@@ -1,20 +1,26 @@
-"""The company table and the forms, read in parallel from a relational database."""
+"""The input tables, read in parallel from a relational database."""
 
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import pairwise
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formtally.catalog import FORMS
 from formtally.errors import InputError
+from formtally.operators.running import running_totals
+from formtally.sources.schemas import COLUMNS
+from formtally.storage.workspace import materialize_measuring
 
-# The database's own name for each table, and the column that its reads are split on.
-_TABLES = {
-    "companies": ("companies", "id"),
-    **{form.name: (form.database_table, "companyId") for form in FORMS},
-}
+CONNECTIONS = 16
+
+# The forms have other names in the database. Any other table is read by its first column, its key.
+_FORM_TABLES = {form.name: form.database_table for form in FORMS}
+_FORM_KEY = "companyId"
 
 
 @dataclass(frozen=True)
@@ -24,7 +30,11 @@ class Database:
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 16
+    connections: int = CONNECTIONS
+
+    def __post_init__(self) -> None:
+        if self.connections < 1:
+            raise ValueError("a database needs at least one connection")
 
     @classmethod
     def mysql(
@@ -34,7 +44,7 @@ class Database:
         user: str,
         password: str | None,
         name: str,
-        connections: int = 16,
+        connections: int = CONNECTIONS,
     ) -> "Database":
         """Settings for a MySQL server. Its JDBC connector must be on Spark's class path."""
         options = "characterEncoding=UTF-8&useCursorFetch=true&zeroDateTimeBehavior=CONVERT_TO_NULL"
@@ -47,43 +57,87 @@ class Database:
         return {"fetchsize": "10000", "preferTimestampNTZ": "true", **given}
 
 
+class _Cut(NamedTuple):
+    """A place in the order of a table's key ``column`` and then its period, with nulls first."""
+
+    column: str
+    key: int | None
+    period: date | None
+
+    def before(self) -> str:
+        lower = "1 = 0" if self.key is None else f"{self.column} < {self.key} OR {self._null}"
+        if self.period is None:
+            return lower
+        return f"{lower} OR {self._same} AND (period < {{d '{self.period}'}} OR period IS NULL)"
+
+    def onwards(self) -> str:
+        higher = f"NOT ({self._null})" if self.key is None else f"{self.column} > {self.key}"
+        later = "" if self.period is None else f" AND period >= {{d '{self.period}'}}"
+        return f"{higher} OR {self._same}{later}"
+
+    @property
+    def _null(self) -> str:
+        return f"{self.column} IS NULL"
+
+    @property
+    def _same(self) -> str:
+        return self._null if self.key is None else f"{self.column} = {self.key}"
+
+
 class DatabaseReader:
-    """Reads tables in ranges of company ids, which the database can serve from an index."""
+    """Reads each table in key ranges of equally many rows, which an index can serve."""
 
     def __init__(self, spark: SparkSession, database: Database):
         self._spark = spark
         self._database = database
-        self._id_cuts = self._find_id_cuts()
 
     def read(self, table: str) -> DataFrame:
-        stored_name, id_column = _TABLES.get(table, (table, None))
-        ranges = self._id_ranges(id_column) if id_column else None
-        rows = self._scan(stored_name, predicates=ranges)
-        return rows.withColumnRenamed("companyId", "company_id")
-
-    def _id_ranges(self, column: str) -> list[str] | None:
-        """Conditions that between them match every row once, null and unknown ids included."""
-        cuts = self._id_cuts
-        if not cuts:
-            return None
-        return [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
-
-    def _find_id_cuts(self) -> list[int]:
-        """Quantiles of the ids. Equal strides would not do: a few ids are billions apart."""
-        count = self._database.connections
-        low, high = self._scan("(SELECT MIN(id) AS lo, MAX(id) AS hi FROM companies) ids").first()
-        if low is None or count == 1:
+        """A table in one part per connection. The parts match every row once, odd keys included."""
+        stored_name = _FORM_TABLES.get(table, table)
+        column = _FORM_KEY if table in _FORM_TABLES else next(iter(COLUMNS[table]))
+        ranges = None
+        if cuts := self._find_cuts(stored_name, column):
+            inner = (f"({low.onwards()}) AND ({high.before()})" for low, high in pairwise(cuts))
+            ranges = [cuts[0].before(), *inner, cuts[-1].onwards()]
+        return self._scan(stored_name, predicates=ranges).withColumnRenamed(_FORM_KEY, "company_id")
+
+    def _find_cuts(self, table: str, column: str) -> list[_Cut]:
+        """Cut by the database's own row counts. A company with many form rows is cut by period."""
+        parts = self._database.connections
+        if parts == 1:
             return []
-        companies = self._scan(
-            "companies", column="id", lowerBound=int(low), upperBound=int(high), numPartitions=count
+        sizes, total = materialize_measuring(self._rows_per_key(table, column), F.sum("n"))
+        if not total:
+            return []
+        # There are at most four heavy keys per connection.
+        is_heavy = F.col("n") * 4 * parts > total
+        if column == _FORM_KEY and (heavy := [row.k for row in sizes.where(is_heavy).collect()]):
+            sizes = sizes.where(~is_heavy).unionByName(self._rows_per_period(table, heavy))
+        through = running_totals(sizes, [], ["k", "period"], {"through": "n"})
+        starts = f"int(ceil({parts} * through / {total}) - ceil({parts} * (through - n) / {total}))"
+        firsts = through.selectExpr("through", "k", "period", f"explode(array_repeat(0, {starts}))")
+        return [_Cut(column, row.k, row.period) for row in firsts.orderBy("through").collect()[1:]]
+
+    def _rows_per_key(self, table: str, column: str) -> DataFrame:
+        extremes = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) extremes"
+        low, high = (int(bound or 0) for bound in self._scan(extremes).first())
+        counts = self._scan(
+            f"(SELECT {column} AS k, COUNT(*) AS n FROM {table} GROUP BY {column}) counts",
+            column="k",
+            lowerBound=low,
+            upperBound=high,
+            numPartitions=self._database.connections,
+        )
+        return counts.selectExpr("bigint(k) AS k", "date(NULL) AS period", "bigint(n) AS n")
+
+    def _rows_per_period(self, table: str, keys: list[int | None]) -> DataFrame:
+        chosen = " OR ".join(f"{_FORM_KEY} {'IS NULL' if k is None else f'= {k}'}" for k in keys)
+        counts = self._scan(
+            f"(SELECT {_FORM_KEY} AS k, period, COUNT(*) AS n FROM {table} WHERE {chosen} "
+            f"GROUP BY {_FORM_KEY}, period) counts"
         )
-        shares = [step / count for step in range(1, count)]
-        ids = companies.selectExpr("double(id) AS id")
-        return sorted({int(cut) for cut in ids.approxQuantile("id", shares, 0.1 / count)})
+        days = F.expr("bigint(k) AS k"), F.expr("date(period) AS period")
+        return counts.groupBy(*days).agg(F.expr("sum(n) AS n"))
 
     def _scan(self, table: str, **partitioning) -> DataFrame:
         database = self._database

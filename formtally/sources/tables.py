@@ -10,6 +10,7 @@ from formtally.errors import InputError
 from formtally.session import run_concurrently
 from formtally.sources.database import Database, DatabaseReader
 from formtally.sources.schemas import AMOUNT, COLUMNS, OPTIONAL_COLUMNS, WIDE_AMOUNT
+from formtally.storage.workspace import materialize
 
 # A folder that holds ``<table>.parquet`` files or folders, or the settings of a database.
 Source = str | Database
@@ -52,6 +53,10 @@ class Tables:
         forms = forms or FORMS
         return dict(zip(forms, run_concurrently(self._spark, self.form, forms)))
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Rows to be read several times: files where they lie, a live database from one copy."""
+        return materialize(rows) if self._database else rows
+
     def as_stored(self, table: str) -> DataFrame:
         """A table with its own columns and types, once the required ones are known to be there."""
         rows = self._database.read(table) if self._database else self._read_parquet(table)
