@@ -1,20 +1,23 @@
 """The registry as a CSV file, or as a folder of parts that each start with the same header.
 
 Both readers return ``row_no, hash, inn`` with the values as text and empty fields as null.
-``row_no`` is a (file, sequence) pair that sorts in file order, the parts taken by name. A fourth
-column, ``ragged_record``, holds the text of a record with too many or too few fields.
+``row_no`` is a (file, sequence) pair that sorts in file order, the parts taken by name.
+``ragged_record`` holds the text of a record with too many or too few fields. Unless it is merely
+short, such a record is ``misaligned``: its values may stand in the wrong columns.
 """
 
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from formtally.errors import InputError
+from formtally.functions.csv_text import split_line
+from formtally.functions.text import is_blank
 from formtally.sources.csv_files import csv_reader, write_csv
-from formtally.storage.workspace import materialize_measuring
+from formtally.storage.workspace import materialize_measuring, work_folder
 
 # The registry's header: row number, reference, parent, name, classifier code, taxpayer number.
 REGISTRY_HEADER = ("", "Ссылка", "Родитель", "Наименование", "КодПоОКПО", "ИНН")
@@ -39,7 +42,8 @@ def read_registry_by_name(
     # Distinct headings can serve as the schema, and Spark then refuses a part with other ones.
     distinct = len({heading.lower() for heading in header}) == len(header)
     names = header if distinct else [f"column{position}" for position in range(len(header))]
-    records = _read_records(spark, path, names, check_headers=distinct)
+    reader = _record_reader(spark, names).option("enforceSchema", not distinct)
+    records = _open(reader, path).select("*", "_metadata.file_path")
     entries, ragged = _load(records, positions[HASH_HEADING], positions[INN_HEADING])
     if ragged and not allow_ragged:
         raise InputError(f"the registry {path} has {ragged} ragged rows")
@@ -47,10 +51,31 @@ def read_registry_by_name(
 
 
 def read_registry_by_position(spark: SparkSession, path: str) -> DataFrame:
-    """Load the registry from columns 2 and 6, skipping the first line whatever it says."""
-    records = _read_records(spark, path, REGISTRY_HEADER, check_headers=False)
-    entries, _ = _load(records, HASH_POSITION, INN_POSITION)
-    return entries
+    """Load the registry from columns 2 and 6, skipping each file's first line whatever it says.
+
+    The CSV reader can only skip a first *record*, which is more than a line if that line is empty
+    or opens a quote. So the files are first copied as plain lines, with a harmless first one.
+    Lines end in LF or CR LF.
+    """
+    lines = _open(spark.read.option("lineSep", "\n"), path, "text").selectExpr(
+        "value",
+        "_metadata.file_name AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("place")) == 1
+    bodies = f"{work_folder(spark, 'registry')}/bodies"
+    (
+        lines.withColumn("value", F.when(is_first, "header").otherwise(F.col("value")))
+        .sortWithinPartitions("file", "place")
+        .select("file", "value")
+        .write.partitionBy("file")
+        .text(bodies)
+    )
+    reader = _record_reader(spark, REGISTRY_HEADER, "file").option("lineSep", "\n")
+    entries, _ = _load(_open(reader, bodies), HASH_POSITION, INN_POSITION)
+    less_return = F.nullif(F.regexp_replace("inn", r"\r\z", ""), F.lit(""))
+    is_empty_line = F.isnotnull("ragged_record") & is_blank("ragged_record")
+    return entries.where(~is_empty_line).withColumn("inn", less_return)
 
 
 def write_registry(registry: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -59,31 +84,30 @@ def write_registry(registry: DataFrame, path: str, *, single_file: bool = False)
     write_csv(rows, REGISTRY_HEADER, path, single_file=single_file)
 
 
-def _open(reader: DataFrameReader, path: str) -> DataFrame:
+def _open(reader: DataFrameReader, path: str, file_format: str = "csv") -> DataFrame:
     try:
-        return reader.csv(path)
+        return reader.load(path, file_format)
     except AnalysisException as error:
         raise InputError(f"cannot read the registry {path}") from error
 
 
-def _read_records(
-    spark: SparkSession, path: str, names: Sequence[str], check_headers: bool
-) -> DataFrame:
-    """One text column per name, and a last one that is filled only for a ragged record."""
-    schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED)])
-    reader = csv_reader(spark).options(
-        header=True, enforceSchema=not check_headers, columnNameOfCorruptRecord=_RAGGED
-    )
-    return _open(reader.schema(schema), path)
+def _record_reader(spark: SparkSession, names: Sequence[str], *partitions: str) -> DataFrameReader:
+    """One text column per name, and then one that is filled only for a ragged record."""
+    fields = [StructField(name, StringType()) for name in (*names, _RAGGED, *partitions)]
+    reader = csv_reader(spark).options(header=True, columnNameOfCorruptRecord=_RAGGED)
+    return reader.schema(StructType(fields))
 
 
 def _load(records: DataFrame, hash_at: int, inn_at: int) -> tuple[DataFrame, int]:
     """Parse the files once into a table that can be split, and count the ragged rows."""
-    columns = [f"column{position}" for position in range(len(records.columns))]
-    entries = records.toDF(*columns).selectExpr(
-        "struct(_metadata.file_path AS file, monotonically_increasing_id() AS sequence) AS row_no",
-        f"{columns[hash_at]} AS hash",
-        f"{columns[inn_at]} AS inn",
-        f"{columns[-1]} AS ragged_record",
+    fields = [f"column{position}" for position in range(len(records.columns) - 2)]
+    own_fields = F.size(split_line(F.btrim("ragged_record", F.lit("\r\n"))))
+    is_short = own_fields.between(0, len(fields) - 1).eqNullSafe(True)
+    entries = records.toDF(*fields, "ragged_record", "file").select(
+        F.expr("struct(file, monotonically_increasing_id() AS sequence) AS row_no"),
+        F.col(fields[hash_at]).alias("hash"),
+        F.col(fields[inn_at]).alias("inn"),
+        "ragged_record",
+        (F.isnotnull("ragged_record") & ~is_short).alias("misaligned"),
     )
     return materialize_measuring(entries, F.count("ragged_record"))

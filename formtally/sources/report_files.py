@@ -33,16 +33,11 @@ def with_headings(report: DataFrame) -> DataFrame:
 
 
 def write_report_csv(
-    report: DataFrame,
-    path: str,
-    value_text: Column,
-    *,
-    single_file: bool = False,
-    approve: Approval | None = None,
+    report: DataFrame, path: str, value_text: Column, *, section: str | None = None, **options
 ) -> None:
-    """Publish a report as CSV with a header, replacing earlier output."""
-    rows = report.select(*REPORT_COLUMNS).withColumn("value", value_text)
-    write_csv(rows, list(REPORT_HEADINGS.values()), path, single_file=single_file, approve=approve)
+    """Publish a report as CSV with a header, replacing earlier output; see ``write_csv``."""
+    rows = report.select(*REPORT_COLUMNS, *filter(None, [section])).withColumn("value", value_text)
+    write_csv(rows, list(REPORT_HEADINGS.values()), path, section=section, **options)
 
 
 def read_report_csv(spark: SparkSession, *paths: str) -> DataFrame:

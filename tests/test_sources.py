@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from formtally import FORMS, OZ, Database, InputError, Tables, run_export
 from formtally.plans.export import export_totals
@@ -20,7 +21,7 @@ from formtally.sources.registry_file import (
     write_registry,
 )
 from tests.golden import FORM_RA, write_golden
-from tests.tables import assert_same_rows, filed, tuples
+from tests.tables import assert_same_rows, filed, tuples, write_tables
 
 
 def in_file_order(registry):
@@ -64,6 +65,25 @@ def test_a_database_is_read_in_parts_that_miss_no_row(spark, database):
         tables.as_stored("company_file")
 
 
+def test_heavy_companies_and_other_tables_are_spread_over_connections(spark, database, tmp_path):
+    days = [None, *(f"{year}-{month:02d}-01" for year in range(2018, 2026) for month in (3, 6, 9))]
+    owners = [*[7] * 20, *[None] * 10, *range(8), 2**40]
+    rows = [filed(owner, day, field7=n) for n, owner in enumerate(owners) for day in days]
+    loaded = [(number**4, "h") for number in range(600)]
+    files = Tables(spark, write_tables(tmp_path, form_oz=rows, company_file=loaded))
+    url = "jdbc:derby:memory:lopsided;create=true"
+    costs = files.form(OZ).drop("submitted_at").withColumnRenamed("company_id", "companyId")
+    for name, table in {OZ.database_table: costs, "company_file": files.company_file}.items():
+        table.toDF(*map(str.upper, table.columns)).write.jdbc(url, name)
+
+    tables = Tables(spark, Database(url, connections=6))
+    for name in (OZ.name, "company_file"):
+        read = tables.typed(name)
+        sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 6 and max(sizes) < 1.25 * sum(sizes) / 6
+        assert tuples(read) == tuples(files.typed(name))
+
+
 def test_an_export_runs_from_a_database(spark, database, tmp_path):
     settings, files = database
     registry, output = str(tmp_path / "registry"), str(tmp_path / "report")
@@ -122,6 +142,13 @@ def test_every_short_text_survives_csv(spark, tmp_path):
     assert list(map(list, read_back.collect())) == rows
 
 
+def test_parts_have_a_bounded_size_and_keep_the_order(spark, tmp_path):
+    write_csv(spark.range(25, numPartitions=1), ["n"], str(tmp_path / "out"), rows_per_part=10)
+    parts = [part.read_text().split()[1:] for part in sorted(tmp_path.glob("out/part-*"))]
+    assert list(map(len, parts)) == [10, 10, 5]
+    assert sum(parts, []) == list(map(str, range(25)))
+
+
 def test_a_registry_of_many_parts_keeps_its_order(cluster_like, awkward_tables, tmp_path):
     registry = Tables(cluster_like, awkward_tables).registry
     path = str(tmp_path / "registry")
@@ -162,3 +189,18 @@ def test_registry_parts_must_share_their_header(spark, registry_file, tmp_path):
 def test_positions_ignore_the_header(spark, registry_file):
     path = registry_file("anything at all\n0,h1,,,,1\n1,h2\n")
     assert in_file_order(read_registry_by_position(spark, path)) == [("h1", "1"), ("h2", None)]
+
+
+@pytest.mark.parametrize("text", ["", "only a header", '"\n'])
+def test_a_registry_of_one_line_has_no_entries(spark, registry_file, text):
+    assert in_file_order(read_registry_by_position(spark, registry_file(text))) == []
+
+
+def test_positions_skip_one_line_of_a_file_that_is_read_in_splits(cluster_like, registry_file):
+    records = "".join(f'{number},h{number},,"a\r\nb",,{number}\r\n' for number in range(3000))
+    path = registry_file(f'"title\r\n{records}\r\n0,quoted,,,,"5"\r\n0,empty,,,,\r\n')
+    assert in_file_order(read_registry_by_position(cluster_like, path)) == [
+        *((f"h{number}", str(number)) for number in range(3000)),
+        ("quoted", "5"),
+        ("empty", None),
+    ]
