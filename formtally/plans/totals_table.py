@@ -11,7 +11,7 @@ from formtally.functions.periods import is_labelled, year_and_quarter
 from formtally.operators.facts import by_quarter, pack, sum_metrics, unpivot
 from formtally.operators.forms import Forms, per_form
 from formtally.session import run_concurrently
-from formtally.storage.keyed_table import KeyedTable
+from formtally.storage.keyed_table import BY_QUARTER, KeyedTable
 from formtally.storage.workspace import materialized
 
 
@@ -36,7 +36,8 @@ class QuarterTotalsTable:
         self._keys = [*owner, "year", "quarter"]
         self._catalog = catalog
         self._parts = {
-            form: KeyedTable(spark, f"{path}/{form.name}", self._keys) for form in catalog.forms
+            form: KeyedTable(spark, f"{path}/{form.name}", self._keys, BY_QUARTER)
+            for form in catalog.forms
         }
 
     def merge(self, companies: DataFrame, forms: Forms, batch: int) -> None:
@@ -46,7 +47,7 @@ class QuarterTotalsTable:
         )
 
     def merge_form(self, companies: DataFrame, form: Form, rows: DataFrame, batch: int) -> None:
-        """Add one form's rows. Only the stored totals that they touch are moved or written."""
+        """Add one form's rows. Stored quarters that they have no row for are not touched."""
         part = self._parts[form]
         applied = part.applied_batches()
         if batch in applied:

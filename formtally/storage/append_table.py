@@ -1,5 +1,7 @@
 """A Parquet table that numbered batches append to, each exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.storage.files import Location
@@ -9,9 +11,12 @@ from formtally.storage.publish import publishing
 class AppendTable:
     """Each batch is one ``batch=N`` folder that appears by a rename, or not at all."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
         self._schema = schema
+        self._partition_by = partition_by
         self._folder = Location(spark, path)
 
     def folder_of(self, batch: int) -> Location:
@@ -24,7 +29,7 @@ class AppendTable:
         """Add a batch's rows, unless that batch is already there."""
         if not self.has(batch):
             with publishing(self.folder_of(batch), replace=False) as draft:
-                rows.write.parquet(str(draft))
+                rows.write.partitionBy(*self._partition_by).parquet(str(draft))
 
     def read(self) -> DataFrame:
         """All rows so far."""

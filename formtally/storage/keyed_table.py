@@ -1,18 +1,24 @@
 """A Parquet table that numbered batches insert into and update by key, each exactly once."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formtally.errors import InputError
 from formtally.storage.files import Location
-from formtally.storage.publish import publishing
+from formtally.storage.publish import draft_folder
 
 BATCHES_PER_SNAPSHOT = 16
 
+# Partitions a table whose keys include the year and the quarter.
+BY_QUARTER = "concat(year, quarter)"
+
 _BATCH_FOLDER = re.compile(r"batch=(\d+)")
+_CONTENTS = "_contents.json"
 
 
 def batches_in(folder: Location) -> list[int]:
@@ -23,10 +29,13 @@ def batches_in(folder: Location) -> list[int]:
 class KeyedTable:
     """One row per key. Key columns must not be null.
 
-    A batch writes only the rows that it changed, to ``changes/batch=N``. The first batch, and
-    every so often a later one, writes the whole table to ``snapshots/batch=N`` instead, so that
-    reading never has many folders to merge. A folder appears by one rename and is itself the
-    record that its batch was applied: rows and record cannot get out of step.
+    ``partition`` is a SQL expression of the keys with few values, which must be fit to name
+    folders. A batch reads and writes only the partitions that it has rows for.
+
+    It writes the rows that it changed to ``changes/batch=N``. The first batch, and a later one
+    once a partition has had many changes, writes its partitions whole to ``snapshots/batch=N``
+    instead. A folder appears by one rename and is itself the record that its batch was applied:
+    rows and record cannot get out of step. It also lists which folders then make up each partition.
     """
 
     def __init__(
@@ -34,11 +43,13 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
+        partition: str = "'all'",
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._partition = F.expr(partition).alias("part")
         self._batches_per_snapshot = batches_per_snapshot
         self._snapshots = Location(spark, f"{path}/snapshots")
         self._changes = Location(spark, f"{path}/changes")
@@ -47,23 +58,14 @@ class KeyedTable:
         return sorted(batches_in(self._snapshots) + batches_in(self._changes))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with the keys found in ``only``, picked out at the scan."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, self.keys, "left_semi")
-
-        snapshot, later = self._current_batches()
-        if snapshot is None:
+        """The current rows, or those with the keys found in ``only``, from their partitions."""
+        if not (applied := self.applied_batches()):
             raise InputError(f"no batch has been applied to {self.path}")
-        rows = wanted(self.spark.read.parquet(f"{self._snapshots}/batch={snapshot}"))
-        if not later:
-            return rows
-        changes = self.spark.read.option("basePath", str(self._changes)).parquet(
-            *(f"{self._changes}/batch={batch}" for batch in later)
-        )
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        newest = wanted(changes).withColumn("age", age).where("age = 1").drop("age", "batch")
-        return self._overlay(rows, newest)
+        contents = self._contents_after(applied[-1])
+        if only is None:
+            return self._read(contents, {*contents["snapshots"], *contents["changes"]})
+        parts = {row.part for row in only.select(self._partition).distinct().collect()}
+        return self._read(contents, parts, only)
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:
         """Insert or replace rows by key. Returns False, doing nothing, for a repeated batch."""
@@ -72,23 +74,52 @@ class KeyedTable:
             return False
         if batch < max(applied, default=0):
             raise ValueError(f"batch {batch} is out of order: {self.path} has applied {applied}")
-        snapshot, later = self._current_batches()
-        if snapshot is None:
-            folder = self._snapshots
-        elif len(later) + 1 >= self._batches_per_snapshot:
-            folder, rows = self._snapshots, self._overlay(self.read(), rows)
-        else:
-            folder = self._changes
-        with publishing(folder / f"batch={batch}", replace=False) as draft:
-            rows.write.parquet(str(draft))
+        nothing = {"schema": rows.schema.toNullable().jsonValue(), "snapshots": {}, "changes": {}}
+        contents = self._contents_after(applied[-1]) if applied else nothing
+        with draft_folder(self._changes) as drafts:
+            draft = self._write(rows, drafts / "changed")
+            parts = [name.removeprefix("part=") for name in draft.names() if "=" in name]
+            changes = {part: [*contents["changes"].get(part, []), batch] for part in parts}
+            is_due = max(map(len, changes.values()), default=0) >= self._batches_per_snapshot
+            if applied and is_due:
+                changed = self.spark.read.parquet(str(draft)).drop("part")
+                whole = self._overlay(self._read(contents, parts), changed)
+                draft = self._write(whole, drafts / "whole")
+            folder = self._snapshots if is_due or not applied else self._changes
+            if folder is self._snapshots:
+                contents["snapshots"] |= dict.fromkeys(parts, [batch])
+                changes = dict.fromkeys(parts, [])
+            contents["changes"] |= changes
+            (draft / _CONTENTS).write_text(json.dumps(contents))
+            draft.move_to(folder / f"batch={batch}")
         return True
 
-    def _current_batches(self) -> tuple[int | None, list[int]]:
-        """The newest snapshot, and the batches of changes that came after it."""
-        snapshot = max(batches_in(self._snapshots), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [batch for batch in batches_in(self._changes) if batch > snapshot]
+    def _contents_after(self, batch: int) -> dict:
+        folders = (kind / f"batch={batch}" for kind in (self._changes, self._snapshots))
+        return json.loads((next(filter(Location.exists, folders)) / _CONTENTS).read_text())
+
+    def _write(self, rows: DataFrame, draft: Location) -> Location:
+        in_parts = rows.select("*", self._partition).hint("rebalance", "part")
+        in_parts.write.parquet(str(draft), partitionBy="part")
+        return draft
+
+    def _read(
+        self, contents: dict, parts: Collection[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        schema = StructType.fromJson(contents["schema"]).add("batch", "long").add("part", "string")
+
+        def scan(kind: Location) -> DataFrame:
+            batches = contents[kind.name]
+            paths = [f"{kind}/batch={n}/part={p}" for p in parts for n in batches.get(p, [])]
+            if not paths:
+                return self.spark.createDataFrame([], schema).limit(0).drop("part")
+            rows = self.spark.read.schema(schema).option("basePath", str(kind)).parquet(*paths)
+            rows = rows.where(F.col("part").isin(*parts)).drop("part")
+            return rows if only is None else rows.join(only, self.keys, "left_semi")
+
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        newest = scan(self._changes).withColumn("age", age).where("age = 1").drop("age")
+        return self._overlay(scan(self._snapshots), newest).drop("batch")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older.join(newer, self.keys, "left_anti"))

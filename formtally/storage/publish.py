@@ -57,9 +57,21 @@ def publishing(
         if approve:
             approve(str(draft))
         if replace and target.exists():
-            stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-            target.move_to(target.parent / f"{REPLACED_FOLDER}/{target.name}-{stamp}")
+            _swap(draft, target)
+        else:
+            draft.move_to(target)
+
+
+def _swap(draft: Location, target: Location) -> None:
+    """Put a draft in the place of earlier output, which goes back there if that fails."""
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    earlier = target.parent / f"{REPLACED_FOLDER}/{target.name}-{stamp}"
+    target.move_to(earlier)
+    try:
         draft.move_to(target)
+    finally:
+        if not target.exists():
+            earlier.move_to(target)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

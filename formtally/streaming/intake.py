@@ -89,34 +89,49 @@ class DistinctRows:
     """A table that holds each distinct row of a form once, ``submitted_at`` included.
 
     The table is its own memory of what was seen, instead of a second copy of every row in stream
-    state. Copies share their submission time, so a batch is compared only with the stored rows in
-    its own span of time, and Parquet statistics let the scan skip the others.
+    state. Copies share their submission time, so the table is partitioned by its ``time_unit``,
+    such as ``day`` or ``month``, with untimed rows apart, and sorted by time. A batch is compared
+    only with the partitions that it has rows for, and there only with its own span of time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, form: Form):
+    def __init__(self, spark: SparkSession, folder: str, form: Form, time_unit: str = "month"):
         self._folder = folder
-        self.table = AppendTable(spark, f"{folder}/rows", schema_of(form.name))
+        schema = f"{schema_of(form.name)}, submitted string"
+        self._table = AppendTable(spark, f"{folder}/rows", schema, ["submitted"])
+        day = F.to_date("submitted_at")
+        first_day = day if time_unit == "day" else F.trunc(day, time_unit)
+        self._partition = F.coalesce(first_day.cast("string"), F.lit("untimed"))
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(stream, self._store, f"{self._folder}/checkpoint", interval)
+        return start_batches(stream, self.add, f"{self._folder}/checkpoint", interval)
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store those of a numbered batch's rows that are new."""
         fresh = rows.distinct()
         if batch > 0:
             same_row = " AND ".join(f"new.{column} <=> old.{column}" for column in rows.columns)
-            stored = self.table.read().where(_same_time_span(rows))
+            stored = self.possible_copies(rows)
             fresh = fresh.alias("new").join(stored.alias("old"), F.expr(same_row), "left_anti")
-        self.table.append(fresh, batch)
-
-
-def _same_time_span(rows: DataFrame) -> str:
-    """A condition that every copy of these rows meets."""
-    earliest, latest, untimed = rows.selectExpr(
-        "string(min(submitted_at))", "string(max(submitted_at))", "count_if(submitted_at IS NULL)"
-    ).first()
-    conditions = ["submitted_at IS NULL" if untimed else "false"]
-    if earliest:
-        conditions.append(
-            f"submitted_at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}'"
+        in_parts = fresh.withColumn("submitted", self._partition).hint("rebalance", "submitted")
+        self._table.append(in_parts.sortWithinPartitions("submitted", "submitted_at"), batch)
+
+    def read(self) -> DataFrame:
+        """All distinct rows so far."""
+        return self._table.read().drop("submitted")
+
+    def possible_copies(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that were submitted when some of these were."""
+        spans = rows.groupBy(self._partition).agg(
+            F.expr("string(min(submitted_at))"), F.expr("string(max(submitted_at))")
+        )
+        within = "submitted_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+        times = {
+            part: within.format(earliest, latest) if earliest else "submitted_at IS NULL"
+            for part, earliest, latest in spans.collect()
+        }
+        return (
+            self._table.read()
+            .where(F.col("submitted").isin(*times))
+            .where(" OR ".join(times.values()) or "false")
+            .drop("submitted")
         )
-    return " OR ".join(conditions)

@@ -15,7 +15,7 @@ from formtally.operators.registry import last_entry_per_inn, malformed_inns
 from formtally.plans.totals_table import QuarterTotalsTable
 from formtally.sources.schemas import schema_of
 from formtally.storage.append_table import AppendTable
-from formtally.storage.keyed_table import KeyedTable
+from formtally.storage.keyed_table import BY_QUARTER, KeyedTable
 from formtally.streaming.runtime import start_batches, start_upserts
 
 STALE_AFTER_DAYS = 180
@@ -84,7 +84,7 @@ class FormPairing:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["company_id", "year", "quarter"])
+        self._table = KeyedTable(spark, folder, ["company_id", "year", "quarter"], BY_QUARTER)
 
     def start(self, streams: Forms, interval: str | None = None) -> StreamingQuery:
         status = first_that_applies(

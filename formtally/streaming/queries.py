@@ -35,7 +35,7 @@ def stream_dedup_submissions(
     distinct = DistinctRows(spark, output_path(spark, output, "distinct"), RA)
     drain(distinct.start(read_stream(spark, folder, RA.name), interval))
     sums = (
-        distinct.table.read()
+        distinct.read()
         .groupBy("company_id", "period")
         .agg(
             F.expr("count(*) AS row_count"),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formtally.catalog import FORMS, Form
 from formtally.errors import InputError
 from formtally.sources.schemas import schema_of
+from formtally.sources.tables import Tables
 from formtally.storage.files import Location
 from formtally.storage.keyed_table import KeyedTable
 
@@ -27,10 +28,15 @@ STATE_DEFAULTS = {
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow ``<folder>/<table>.parquet``: a folder that new files arrive in, or a single file."""
+    """Follow ``<folder>/<table>.parquet``: a folder that new files arrive in, or a single file.
+
+    A stream would read a missing column as nulls, so files that are already there are checked.
+    """
     location = Location(spark, f"{folder}/{table}.parquet")
     if not location.exists():
         raise InputError(f"cannot read table {table} from {folder}")
+    if not location.is_folder() or any(name[0] not in "._" for name in location.names()):
+        Tables(spark, folder).as_stored(table)
     reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
     # A file source takes a folder or a pattern, so a single file is named by a pattern.
     pattern = folder + "/{" + location.name + "}"

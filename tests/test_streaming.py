@@ -1,10 +1,13 @@
 """Streams end in the batch answer, however the rows arrive and wherever the job is stopped."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
-from formtally import RA, Tables
+from formtally import RA, InputError, Tables
 from formtally.streaming import queries
-from formtally.streaming.intake import FormIntake
+from formtally.streaming.intake import DistinctRows, FormIntake
 from formtally.streaming.live_tables import LatestRegistry
 from formtally.streaming.runtime import STATE_DEFAULTS, drain, read_form_streams, read_stream
 from tests.tables import (
@@ -19,6 +22,14 @@ from tests.tables import (
 FIXED = ("companies", "company_file")
 STREAMED = ("form_ra", "form_oz", "form_rcp", "registry")
 DELIVERIES = 3
+STREAMS = [
+    queries.stream_form_ingest,
+    queries.stream_dedup_submissions,
+    queries.stream_report_cells,
+    queries.stream_intake_windows,
+    queries.stream_form_pairing,
+    queries.stream_registry_latest,
+]
 
 
 @pytest.fixture
@@ -46,17 +57,7 @@ def forget_commit(output, batch):
         (folder / f".{batch}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.stream_form_ingest,
-        queries.stream_dedup_submissions,
-        queries.stream_report_cells,
-        queries.stream_intake_windows,
-        queries.stream_form_pairing,
-        queries.stream_registry_latest,
-    ],
-)
+@pytest.mark.parametrize("query", STREAMS)
 def test_restarts_and_a_replayed_batch_change_nothing(
     cluster_like, awkward_tables, deliver, tmp_path, query
 ):
@@ -68,6 +69,27 @@ def test_restarts_and_a_replayed_batch_change_nothing(
     assert_as_stated(result.toArrow(), query, awkward_tables)
 
 
+@pytest.mark.parametrize("query", STREAMS)
+def test_a_stream_refuses_a_table_that_lacks_a_column(spark, deliver, query):
+    source = deliver(0)
+    for table, column in {"form_ra": "field13", "registry": "hash"}.items():
+        path = f"{source}/{table}.parquet/0.parquet"
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(InputError, match="lacks the columns"):
+        query(spark, source)
+
+
+def test_a_batch_meets_only_rows_of_its_own_times(spark, awkward_tables, tmp_path, capsys):
+    rows, distinct = Tables(spark, awkward_tables).form(RA), DistinctRows(spark, str(tmp_path), RA)
+    distinct.add(rows, 0)
+    batch = rows.where("nvl(left(string(submitted_at), 7) IN ('1969-12', '2026-01'), true)")
+    stored = distinct.possible_copies(batch)
+    stored.explain("formatted")
+    (months,) = re.findall(r"PartitionFilters: .* IN \((.*?)\)", capsys.readouterr().out)
+    assert set(months.split(",")) == {"untimed", "1969-12-01", "2026-01-01"}
+    assert tuples(stored) == tuples(batch.distinct())
+
+
 def test_intake_stores_every_row_unchanged_though_stopped_between_its_tables(
     spark, awkward_tables, deliver, tmp_path
 ):
