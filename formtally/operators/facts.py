@@ -98,6 +98,25 @@ def filings(forms: Forms, catalog: Catalog) -> DataFrame:
     )
 
 
+def field_sums(form: Form, rows: DataFrame) -> DataFrame:
+    """One form with a single row per company and exact date, from which any catalog follows."""
+    sums = [F.sum(field).alias(field) for field in form.fields]
+    return rows.where("company_id IS NOT NULL").groupBy("company_id", "period").agg(*sums)
+
+
+def filings_of_sums(sums: Forms, catalog: Catalog) -> DataFrame:
+    """The ``filings`` of ``field_sums``. Only the annual form has anything left to add up."""
+
+    def packed(form: Form, rows: DataFrame) -> DataFrame:
+        if form.annual:
+            return pack(form_filings(form, rows, catalog), catalog.of(form))
+        labels = year_of().alias("year"), report_label(form).alias("quarter")
+        amounts = F.expr(catalog.of(form).array_sql("{row}")).alias("amounts")
+        return rows.select("company_id", "period", *labels, amounts)
+
+    return per_form(sums, packed)
+
+
 def of_companies(sums: DataFrame, companies: DataFrame) -> DataFrame:
     """The sums whose company is listed. A company has one per date at most, so none is hot."""
     return sums.join(companies.select("company_id"), "company_id", "left_semi")

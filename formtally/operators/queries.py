@@ -41,6 +41,7 @@ from formtally.operators.registry import (
     last_entry_per_inn,
     registered_companies,
     under_every_hash,
+    with_inn_number,
 )
 from formtally.sources.tables import Source, Tables
 
@@ -223,7 +224,8 @@ def registry_last_per_inn(spark: SparkSession, source: Source) -> DataFrame:
 def join_registry(spark: SparkSession, source: Source) -> DataFrame:
     """The catalog A facts of registered companies, under every hash that lists their INN."""
     tables = Tables(spark, source)
-    listed = under_every_hash(filings(tables.forms(), CATALOG_A), tables.companies, tables.registry)
+    sums = with_company(filings(tables.forms(), CATALOG_A), with_inn_number(tables.companies))
+    listed = under_every_hash(sums, tables.companies, tables.registry, spread_by="company_id")
     facts = unpivot(listed, CATALOG_A)
     return decimals_as_doubles(
         facts.select("hash", "inn", "company_id", "period", "metric", "value")

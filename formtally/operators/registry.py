@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from formtally.functions.rules import each_that_applies
 from formtally.functions.text import is_blank, is_malformed_number, strict_number
-from formtally.operators.skew import fits_broadcast, join_lookup, join_salted
+from formtally.operators.skew import Names, join_in_tiles, join_lookup
 from formtally.storage.workspace import materialize
 
 # The longest hash that the registry table holds, in characters.
 MAX_HASH_LENGTH = 255
 
-# Every hash repeats all of a company's filings, so few hashes already make a task's worth of rows.
-HASHES_PER_SLICE = 500
+# A company under a hash stands for all of its filings, so few such pairs are a task's worth.
+PAIRS_PER_TILE = 500
 
 
 def with_inn_number(rows: DataFrame, number: Callable[[str], Column] = strict_number) -> DataFrame:
@@ -109,9 +109,10 @@ def key_violations(registry: DataFrame) -> DataFrame:
 def registered_companies(
     companies: DataFrame, entries: DataFrame, number: Callable[[str], Column] = strict_number
 ) -> DataFrame:
-    """The companies whose INN number has an entry, with that number and each entry's ``hash``.
+    """The companies whose INN number has an entry, with that number and the entry's ``hash``.
 
-    The result is stored: plans use it several times, and how they join it depends on its true size.
+    ``entries`` has one row per number. The result is stored: plans use it several times, and how
+    they join it depends on its true size.
     """
     numbered, hashes = with_inn_number(companies, number), entries.select("inn", "hash")
     return materialize(join_lookup(numbered, hashes, "inn", spread_by="company_id"))
@@ -122,13 +123,22 @@ def distinct_entries(registry: DataFrame) -> DataFrame:
     return with_inn_number(registry).select("inn", "hash").distinct()
 
 
-def under_every_hash(sums: DataFrame, companies: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registered companies' sums with ``name`` and ``inn``, once per ``hash`` listing that INN."""
-    members = registered_companies(companies, distinct_entries(registry))
-    if fits_broadcast(members):
-        return sums.join(F.broadcast(members), "company_id")
-    return join_salted(
-        members, sums, "company_id", spread_by="hash", rows_per_slice=HASHES_PER_SLICE
+def under_every_hash(
+    rows: DataFrame, companies: DataFrame, registry: DataFrame, *, spread_by: Names
+) -> DataFrame:
+    """Rows about these companies, once for each ``hash`` that lists their ``inn`` number.
+
+    A placeholder INN has many companies and many hashes. This is therefore the last step of a plan,
+    after all that can be done per company or name, and its result is never stored or broadcast.
+    """
+    return join_in_tiles(
+        rows,
+        distinct_entries(registry),
+        "inn",
+        left_keys=with_inn_number(companies),
+        spread_left_by=spread_by,
+        spread_right_by="hash",
+        pairs_per_tile=PAIRS_PER_TILE,
     )
 
 
@@ -138,10 +148,10 @@ def active_members(companies: DataFrame, filers: DataFrame, registry: DataFrame)
     ``filers`` is the result of ``rows_per_company``. A member has ``company_count, form_rows``,
     and the ``first_form`` rank and ``first_company_id`` of its first fact.
     """
-    registered = registered_companies(companies, distinct_entries(registry))
-    return (
-        registered.join(filers, "company_id")
-        .groupBy("hash", "name", "inn")
+    names = (
+        with_inn_number(companies)
+        .join(filers, "company_id")
+        .groupBy("name", "inn")
         .agg(
             F.expr("count(*) AS company_count"),
             F.expr("sum(form_rows) AS form_rows"),
@@ -149,6 +159,7 @@ def active_members(companies: DataFrame, filers: DataFrame, registry: DataFrame)
             F.expr("min(struct(first_form, company_id)).company_id AS first_company_id"),
         )
     )
+    return under_every_hash(names, companies, registry, spread_by="name")
 
 
 def first_company_per_hash(candidates: DataFrame, entries: DataFrame) -> DataFrame:

@@ -103,6 +103,51 @@ def join_salted(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
+def join_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *,
+    left_keys: DataFrame,
+    spread_left_by: Names,
+    spread_right_by: Names,
+    pairs_per_tile: int,
+) -> DataFrame:
+    """An inner join on a key that may have very many rows on both sides.
+
+    A hot key's pairs are cut into a grid of tiles, as many as its left rows times its right rows
+    call for. Each left row goes to one row of that grid and each right row to one column, so every
+    pair meets in exactly one tile. The left side is sized by ``left_keys``, a cheap table with the
+    same keys in the same proportions, and so is evaluated only once.
+    """
+    most_tiles = SLICES_PER_PARTITION * full_width(left)
+    grids = F.broadcast(
+        left_keys.selectExpr(key, "1D AS lefts", "0D AS rights")
+        .union(right.selectExpr(key, "0D", "1D"))
+        .groupBy(key)
+        .agg(F.expr("sum(lefts) AS lefts"), F.expr("sum(rights) AS rights"))
+        .where(f"lefts * rights > {pairs_per_tile}")
+        .orderBy(F.expr("lefts * rights").desc(), key)
+        .limit(MOST_HOT_KEYS)
+        .selectExpr("*", f"least(ceil(lefts * rights / {pairs_per_tile}), {most_tiles}) AS tiles")
+        .selectExpr("*", "least(ceil(sqrt(tiles * lefts / rights)), tiles) AS _rows")
+        .selectExpr(key, "_rows", "ceil(tiles / _rows) AS _columns")
+    )
+
+    def tiled(side: DataFrame, spread_by: Names, own: str, other: str) -> DataFrame:
+        line = F.pmod(F.xxhash64(*_as_list(spread_by)), F.expr(f"coalesce({own}s, 1)"))
+        every_other = F.expr(f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}")
+        return side.join(grids, key, "left").select(*side.columns, line.alias(own), every_other)
+
+    tile = [key, "_row", "_column"]
+    return (
+        tiled(left, spread_left_by, "_row", "_column")
+        .repartition(full_width(left), *tile)
+        .join(tiled(right, spread_right_by, "_column", "_row"), tile)
+        .drop("_row", "_column")
+    )
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings, with sizes such as "10MB" already read as numbers."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

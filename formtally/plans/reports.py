@@ -26,17 +26,18 @@ from formtally.functions.periods import DateRange, quarters_between
 from formtally.functions.rules import each_that_applies, first_that_applies
 from formtally.functions.text import lenient_number, strict_number
 from formtally.operators.blocks import ordered_blocks, unpivot_blocks, unpivot_numbered
-from formtally.operators.facts import filings, of_companies, unpivot, with_company
-from formtally.operators.forms import Forms, form_rank, within
+from formtally.operators.facts import filings, filings_of_sums, of_companies, unpivot, with_company
+from formtally.operators.forms import Forms, within
 from formtally.operators.grid import (
-    add_missing_slots,
-    fill_with_last_filing,
+    each_slot,
+    fill_by_hash,
+    fill_by_name,
+    tasks_per_quarter,
     unpivot_by_cell,
     unpivot_slots,
 )
 from formtally.operators.registry import (
     canonical_hashes,
-    first_company_per_hash,
     has_loadable_hash,
     last_entry_per_inn,
     load_registry,
@@ -45,7 +46,7 @@ from formtally.operators.registry import (
     under_every_hash,
     with_inn_number,
 )
-from formtally.operators.skew import full_width
+from formtally.operators.skew import fan_out, full_width
 from formtally.sources.report_files import (
     REPORT_COLUMNS,
     escape_free_text,
@@ -66,9 +67,17 @@ class Report(ABC):
 
     catalog: Catalog
 
-    def __init__(self, companies: DataFrame, forms: Forms, registry: DataFrame):
+    def __init__(
+        self,
+        companies: DataFrame,
+        forms: Forms,
+        registry: DataFrame,
+        period: DateRange = DateRange(),
+    ):
         self.companies = companies
-        self.filings = filings(forms, self.catalog)
+        self.period = period
+        self.forms = within(forms, period)
+        self.filings = filings(self.forms, self.catalog)
         self.registry = registry
 
     @abstractmethod
@@ -87,6 +96,10 @@ class Report(ABC):
         """Sum the forms now, so that all that is asked later rests on one and the same read."""
         self.filings = materialize(self.filings)
 
+    def use_sums(self, sums: Forms) -> None:
+        """Take the figures from ``field_sums`` that several reports share, not from the forms."""
+        self.filings = filings_of_sums(within(sums, self.period), self.catalog)
+
     def check(self) -> None:
         """Fail if there is any input that the report would have to leave out."""
         fail_on_rows(self.refusals())
@@ -133,23 +146,32 @@ class DenseReport(FilledReport):
         today: date | None = None,
     ):
         period = DateRange(start, end).with_defaults(today)
-        super().__init__(companies, within(forms, period), registry)
+        super().__init__(companies, forms, registry, period)
         self.quarters = period.quarters
 
     def cells(self, *, ordered: bool = False) -> DataFrame:
-        listed = under_every_hash(self.filings, self.companies, canonical_hashes(self.registry))
-        slots = add_missing_slots(listed, MEMBER, self.quarters)
         if ordered:
-            cells = unpivot_by_cell(slots, MEMBER, self.catalog, self.quarters)
+            cells = unpivot_by_cell(self._slots(), MEMBER, self.catalog, self.quarters)
         else:
-            cells = unpivot_slots(slots, MEMBER, self.catalog)
+            cells = unpivot_slots(self._slots(), MEMBER, self.catalog)
         return cells.select(*REPORT_COLUMNS)
 
     def refusals(self) -> dict[str, DataFrame]:
         return self._refused_keys()
 
     def write(self, path: str, **options) -> None:
-        write_report_csv(self.rows(ordered=True), path, one_decimal_text(), **options)
+        slots = self._slots()
+        cells = unpivot_by_cell(slots, MEMBER, self.catalog, self.quarters, in_one_order=False)
+        section = "cell" if tasks_per_quarter(slots, self.quarters) > 1 else None
+        rows = cells.withColumn("value", or_zero("value"))
+        write_report_csv(rows, path, one_decimal_text(), section=section, **options)
+
+    def _slots(self) -> DataFrame:
+        grids = fill_by_name(self.filings, with_inn_number(self.companies), self.quarters)
+        listed = under_every_hash(
+            grids, self.companies, canonical_hashes(self.registry), spread_by=["name", "company_id"]
+        )
+        return listed.selectExpr(*MEMBER, "inline_outer(slots)").where("slot IS NOT NULL")
 
 
 class KeyedReport(FilledReport):
@@ -166,20 +188,19 @@ class KeyedReport(FilledReport):
         end: date | None = None,
         today: date | None = None,
     ):
-        super().__init__(companies, within(forms, DateRange(start, end)), registry)
+        super().__init__(companies, forms, registry, DateRange(start, end))
         self.quarters = quarters_between(start or KEYED_FIRST_DAY, end or today or date.today())
 
     def cells(self, *, ordered: bool = False) -> DataFrame:
         usable = keyable_filings(self.filings, self.companies)
-        candidates = usable.groupBy("company_id", "name", "inn").agg(
-            F.min(form_rank()).alias("first_form")
-        )
         entries = last_entry_per_inn(canonical_hashes(self.registry))
-        members = first_company_per_hash(candidates, entries).select(*MEMBER)
-        slots = fill_with_last_filing(members, usable, self.quarters)
+        members = fill_by_hash(usable, entries, self.quarters)
         if ordered:
-            slots = slots.repartitionByRange(full_width(slots), "hash")
-            slots = slots.sortWithinPartitions("hash", "slot")
+            members = members.repartitionByRange(full_width(members), "hash")
+            members = members.sortWithinPartitions("hash")
+        else:
+            members = fan_out(members, "hash")
+        slots = each_slot(members, self.quarters)
         return unpivot_slots(slots, MEMBER, self.catalog).select(*REPORT_COLUMNS)
 
     def refusals(self) -> dict[str, DataFrame]:

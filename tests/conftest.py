@@ -37,6 +37,25 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture
+def run_and_list_plans(cluster_like):
+    """Builds and runs a result, and returns the final plans of all queries that this took."""
+    history = cluster_like._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        cluster_like.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    def run(build):
+        cluster_like.range(1).collect()
+        before = last_query()
+        build(cluster_like).write.format("noop").mode("append").save()
+        queries = map(history.execution, range(before + 1, last_query() + 1))
+        return [query.get().physicalPlanDescription() for query in queries if query.isDefined()]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -80,7 +80,7 @@ def assert_same_rows(actual, expected):
     order = [(name, "ascending") for name in exact + inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
-        assert got == wanted
+        assert got == wanted, f"{got} != {wanted}"
     for name in inexact:
         assert actual[name].null_count == expected[name].null_count, name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, err_msg=name)

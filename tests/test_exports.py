@@ -31,12 +31,12 @@ class Stopped(Exception):
 def export(spark, tmp_path):
     """Runs an export of the hand-worked case, and returns the path of its output."""
 
-    def run(profile, registry_text=REGISTRY_TEXT, tables=None, **options):
+    def run(profile, registry_text=REGISTRY_TEXT, tables=None, session=spark, **options):
         source = write_golden(tmp_path / "source", **(tables or {}))
         registry, output = tmp_path / "registry.csv", tmp_path / "out" / "report"
         registry.write_text(registry_text, encoding="utf-8")
         options = options if profile == "sparse" else {**FULL_YEAR, **options}
-        run_export(spark, profile, source, str(registry), str(output), **options)
+        run_export(session, profile, source, str(registry), str(output), **options)
         return output
 
     return run
@@ -74,6 +74,32 @@ def test_dense_files_go_by_quarter_and_catalog_position(export):
     assert '\nh2,"АО ""Бета"", цех",274000002,2024,Q1,Cost_Calculator,100.5\n' in text
 
 
+def test_dense_files_stay_in_order_where_tasks_share_a_quarter(spark, export):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "16")
+    expected = records_of(export("dense", end="2024-06-01"))
+    records = records_of(export("dense", session=wide, end="2024-06-01"))
+    assert [record[3:6] for record in records] == [record[3:6] for record in expected]
+    assert sorted(records) == sorted(expected)
+    text = text_of(export("dense", session=wide, end="2024-06-01", single_file=True))
+    assert list(csv.reader(io.StringIO(text.removeprefix(HEADER)))) == records
+    assert list(parts_of(export("dense", session=wide, start="2030-01-01")).values()) == [HEADER]
+
+
+@pytest.mark.parametrize("first_line", ["", '"title', "\ufeff\r", "0,h9,,,,7700000004"])
+def test_the_sparse_export_skips_exactly_one_line(spark, export, first_line):
+    output = export("sparse", first_line + REGISTRY_TEXT[REGISTRY_TEXT.index("\n") :], strict=True)
+    assert tuples(export_totals(spark, "sparse", str(output))) == [("sparse", 54, 9, 45, 187.5)]
+
+
+@pytest.mark.parametrize("profile", ["dense", "sparse"])
+def test_a_registry_row_with_too_many_fields_is_quarantined_and_not_used(spark, export, profile):
+    # Made up: an unquoted comma moves the classifier code into the INN's column.
+    output = export(profile, f"{REGISTRY_TEXT}2,h4,,Delta, works,7700000004,5\n")
+    assert "h4" not in "".join(parts_of(output).values())
+    assert spark.read.parquet(f"{output}.quarantine/ragged_records").first().hash == "h4"
+
+
 def test_keyed_files_keep_each_hash_together(export):
     records = records_of(export("keyed"))
     quarters = [("2024", "Q1"), ("2024", "Q2"), ("2024", "Q3"), ("2024", "Q4"), ("2025", "Q1")]

@@ -5,10 +5,18 @@ from decimal import Decimal
 
 import pytest
 
-from formtally import DenseReport, KeyedReport, RefusedRowsError, SparseReport, Tables
-from formtally.plans.queries import report_dense, report_keyed, report_sparse
+from formtally import CATALOG_A, DenseReport, KeyedReport, RefusedRowsError, SparseReport, Tables
+from formtally.operators.queries import join_registry
+from formtally.plans.queries import (
+    report_dense,
+    report_keyed,
+    report_sparse,
+    sort_by_company,
+    sort_grid_order,
+)
+from formtally.registry.queries import active_companies
 from tests.golden import BETA, COMPANIES, FORM_RA, REGISTRY, write_golden
-from tests.tables import entry, filed
+from tests.tables import assert_as_stated, entry, filed, write_tables
 
 FULL_YEAR = (date(2024, 1, 1), date(2025, 1, 1))
 
@@ -130,6 +138,26 @@ def test_an_inn_under_very_many_hashes_is_reported_by_several_tasks(cluster_like
     assert rows.where("value != 0").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_companies_times_hashes_are_neither_stored_nor_made_by_one_task(
+    spark, cluster_like, run_and_list_plans, tmp_path
+):
+    source = write_tables(
+        tmp_path,
+        companies=[(number, "Branch", "0") for number in range(2000)],
+        registry=[entry(number, f"h{number}", "0") for number in range(2000)],
+        form_oz=[filed(number, "2024-03-01", field7=1) for number in range(2000)],
+    )
+    members = active_companies(cluster_like, source).groupBy("company_count").count()
+    assert members.collect() == [(2000, 2000)]
+    for query in (active_companies, report_dense):
+        (plan,) = run_and_list_plans(lambda session: query(session, source))
+        assert "InsertIntoHadoopFsRelation" not in plan
+    for session, query in ((spark, report_dense), (cluster_like, join_registry)):
+        pairs = query(session, source).where("value = 1").selectExpr("spark_partition_id() AS task")
+        shares = [count for _, count in pairs.groupBy("task").count().collect()]
+        assert sum(shares) == 4_000_000 and max(shares) < 1_600_000
+
+
 def test_a_hash_on_two_inns(reports):
     sparse, dense, keyed = collect(reports(registry=[*REGISTRY, entry(3, "h1", "7700000004")]))
     assert [len(sparse), len(dense), len(keyed)] == [54 + 23, 310 + 155, 330]
@@ -188,3 +216,16 @@ def test_the_sparse_report_comes_in_order_and_as_a_view(cluster_like, awkward_ta
         "ОрганизацияСсылка,ОрганизацияНазвание,ОрганизацияИНН,Год,Период,Показатель,Значение"
     )
     assert [row[:6] for row in view.collect()] == [row[:6] for row in rows]
+    ordered = sort_by_company(cluster_like, awkward_tables).collect()
+    assert [row[:6] for row in ordered] == [row[:6] for row in rows]
+
+
+@pytest.mark.parametrize("width", [4, 150, 1800])
+def test_the_dense_report_comes_in_order_however_many_tasks_share_a_quarter(spark, tmp_path, width):
+    source, session = write_golden(tmp_path), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", width)
+    rows = sort_grid_order(session, source).toArrow()
+    position = CATALOG_A.names.index
+    order = [(row["year"], row["quarter"], position(row["metric"])) for row in rows.to_pylist()]
+    assert order == sorted(order)
+    assert_as_stated(rows, sort_grid_order, source)
