@@ -1,15 +1,56 @@
 """What would change on switching from one version of the report, or one catalog, to another."""
 
 from collections.abc import Mapping
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtally.catalog import CATALOG_A, CATALOG_B, Catalog
+from formtally.catalog import CATALOG_A, CATALOG_B, Catalog, Form
 from formtally.functions.amounts import sum_or_zero
-from formtally.operators.facts import by_year, wide_totals
+from formtally.functions.periods import DateRange, is_labelled
+from formtally.operators.facts import by_year, field_sums, wide_totals
 from formtally.operators.forms import Forms, union_all
+from formtally.plans.reports import KEYED_FIRST_DAY, DenseReport, KeyedReport, SparseReport
+from formtally.session import run_concurrently
+from formtally.storage.workspace import materialize
+
+
+def reconcile_profiles(
+    companies: DataFrame, forms: Forms, registry: DataFrame, today: date
+) -> DataFrame:
+    """The three reports without bounds, reconciled over the years that all of them show."""
+    years = range(KEYED_FIRST_DAY.year, today.year + 1)
+    dense = DenseReport(companies, forms, registry, today=today)
+    keyed = KeyedReport(companies, forms, registry, today=today)
+    sparse = SparseReport.from_registry_file(companies, forms, registry)
+    dense.quarters = keyed.quarters
+
+    def summed(form: Form) -> DataFrame:
+        return materialize(sums_of_years(form, forms[form], years, dense.period))
+
+    sums = dict(zip(forms, run_concurrently(companies.sparkSession, summed, forms)))
+    for report in (dense, keyed, sparse):
+        report.use_sums(sums)
+    reports = {"dense": dense.cells(), "keyed": keyed.cells(), "sparse": sparse.rows()}
+    return reconcile_reports(reports, years)
+
+
+def sums_of_years(form: Form, rows: DataFrame, years: range, dense_range: DateRange) -> DataFrame:
+    """The ``field_sums`` of some years, and of all others only what makes a company a member.
+
+    That is one date without figures for each way in which a row can count: by lying in the dense
+    report's range, and by having a label.
+    """
+    shown = DateRange.of_quarters(range(4 * years.start, 4 * years.stop)).contains()
+    other_years = (
+        rows.where(~shown)
+        .groupBy("company_id", dense_range.contains(), is_labelled(form))
+        .agg(F.expr("min(period) AS period"))
+        .select("company_id", "period")
+    )
+    return union_all([field_sums(form, rows.where(shown)), other_years])
 
 
 def reconcile_reports(reports: Mapping[str, DataFrame], years: range) -> DataFrame:

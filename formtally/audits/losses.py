@@ -141,19 +141,22 @@ def off_quarter_amounts(
 def contested_cells(companies: DataFrame, forms: Forms, catalog: Catalog = CATALOG_B) -> DataFrame:
     """Each keyed cell that several facts compete for: the winner, and how much is discarded.
 
-    Few are contested, so these are found from the keys alone and only they are unpivoted.
+    The filings compete packed, in one pass, and only the few contested slots are unpivoted.
     """
-    slot = ["inn", "year", "quarter", "form"]
-    usable = keyable_filings(filings(forms, catalog), companies)
-    contested = materialize(usable.groupBy(*slot).count().where("count > 1").select(*slot))
-    rivals = join_lookup(usable, contested, slot, "left_semi", spread_by="company_id")
-    return (
-        unpivot(rivals, catalog)
-        .groupBy("inn", "year", "quarter", "metric")
+    widest = max(len(catalog.of(form)) for form in catalog.forms)
+    totals = F.array(*(sum_or_zero(F.get("amounts", place)) for place in range(widest)))
+    contested = (
+        keyable_filings(filings(forms, catalog), companies)
+        .groupBy("inn", "year", "quarter", "form")
         .agg(
             F.expr("count(*) AS fact_count"),
             F.expr("max(company_id) AS winner_company_id"),
-            last_filed("value").alias("value"),
-            (sum_or_zero("value") - or_zero(last_filed("value"))).alias("discarded_total"),
+            last_filed("amounts").alias("amounts"),
+            totals.alias("totals"),
         )
+        .where("fact_count > 1")
+    )
+    discarded = (F.expr("totals[metric_no]") - or_zero("value")).alias("discarded_total")
+    return unpivot(contested, catalog).select(
+        "inn", "year", "quarter", "metric", "fact_count", "winner_company_id", "value", discarded
     )

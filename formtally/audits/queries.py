@@ -4,15 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.audits import arrivals, comparisons, coverage, entries, losses
-from formtally.catalog import OZ, RA
-from formtally.defaults import REPORTING_RANGE, TODAY
+from formtally.audits import arrivals, comparisons, coverage, entries, losses, published
+from formtally.catalog import CATALOG_A, OZ, RA, Catalog
+from formtally.defaults import PUBLISHED_RANGE, REPORTING_RANGE, TODAY
+from formtally.errors import fail_on_rows
 from formtally.functions.amounts import decimals_as_doubles
 from formtally.functions.periods import DateRange
 from formtally.operators.registry import registered_companies
-from formtally.plans.reports import KEYED_FIRST_DAY, DenseReport, KeyedReport, SparseReport
 from formtally.sources.tables import Source, Tables
-from formtally.storage.workspace import output_path
+from formtally.storage.workspace import materialize, output_path
 
 
 def form_row_funnel(
@@ -109,16 +109,45 @@ def profile_reconciliation(spark: SparkSession, source: Source, today: date = TO
     """Where the three versions of the report disagree, over the years that all of them cover."""
     tables = Tables(spark, source)
     inputs = (tables.companies, tables.forms(), tables.registry)
-    reports = {
-        "dense": DenseReport(*inputs, today=today).cells(),
-        "keyed": KeyedReport(*inputs, today=today).cells(),
-        "sparse": SparseReport.from_registry_file(*inputs).rows(),
-    }
-    years = range(KEYED_FIRST_DAY.year, today.year + 1)
-    return decimals_as_doubles(comparisons.reconcile_reports(reports, years))
+    return decimals_as_doubles(comparisons.reconcile_profiles(*inputs, today))
 
 
 def catalog_differences(spark: SparkSession, source: Source) -> DataFrame:
     """How each company's yearly figures would change on switching from catalog A to B."""
     tables = Tables(spark, source)
     return decimals_as_doubles(comparisons.compare_catalogs(tables.companies, tables.forms()))
+
+
+def export_changes(
+    spark: SparkSession,
+    source: Source,
+    old: str | None = None,
+    new: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the cells that differ between two exports, so that a recipient loads only those."""
+    earlier = _export(spark, source, "published_old", old)
+    later = _export(spark, source, "published_new", new)
+    changes = published.ChangeSet.publish(earlier, later, output_path(spark, output, "changes"))
+    return decimals_as_doubles(changes.cells)
+
+
+def export_completeness(
+    spark: SparkSession,
+    source: Source,
+    new: str | None = None,
+    period: DateRange = PUBLISHED_RANGE,
+    catalog: Catalog = CATALOG_A,
+    strict: bool = False,
+) -> DataFrame:
+    """Each company's lost, stray and empty records in a zero-filled export, before it is loaded."""
+    export = _export(spark, source, "published_new", new)
+    companies = published.completeness(export, period.quarters, catalog)
+    if strict:
+        companies = materialize(companies)
+        fail_on_rows({"the export": companies.where("NOT complete")})
+    return companies
+
+
+def _export(spark: SparkSession, source: Source, table: str, path: str | None) -> DataFrame:
+    return published.read_published(spark, path) if path else Tables(spark, source).typed(table)

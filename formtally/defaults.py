@@ -1,4 +1,7 @@
-"""The dates that the ready-made queries use unless told otherwise, so that they are repeatable."""
+"""The dates that the ready-made queries use when called without any, so that they are repeatable.
+
+The command line never falls back on them: there an absent bound is open and today is the real day.
+"""
 
 from datetime import date
 
@@ -11,3 +14,6 @@ REPORTING_RANGE = DateRange().with_defaults(TODAY)
 
 # A typical request for one quarter.
 ONE_QUARTER = DateRange(date(2024, 3, 1), date(2024, 6, 1))
+
+# The quarters of the latest published export: 2023 Q1 to 2025 Q4.
+PUBLISHED_RANGE = DateRange(date(2023, 1, 1)).with_defaults(TODAY)

@@ -22,6 +22,11 @@ def strict_number(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("bigint")
 
 
+def written_digits(text: Column | str) -> Column:
+    """The digits of a well-formed number with their leading zeros but no sign; otherwise null."""
+    return F.when(strict_number(text).isNotNull(), F.regexp_extract(text, "[0-9]+", 0))
+
+
 def lenient_number(text: Column | str) -> Column:
     """The BIGINT that the text starts with, as a SQL database would coerce it.
 

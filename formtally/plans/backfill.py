@@ -1,12 +1,13 @@
 """Publishing the whole report history year by year, so that a long run can be resumed."""
 
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.functions.amounts import sum_or_zero, two_decimals_text
-from formtally.operators.facts import unpivot
+from formtally.operators.facts import filings, unpivot, with_company
 from formtally.plans.reports import SparseReport
 from formtally.session import run_concurrently
 from formtally.sources.report_files import read_report_csv, write_report_csv
@@ -39,15 +40,12 @@ def backfill(report: SparseReport, folder: str, through_year: int | None = None)
     spark = report.companies.sparkSession
     finished = finished_years(spark, folder)
     run = max(finished.values(), default=0) + 1
-    pending = F.isnotnull("year") & ~F.col("year").isin(list(finished))
-    if through_year is not None:
-        pending &= F.col("year") <= through_year
+    pending = pending_filings(report, finished, through_year)
 
     # One pass over the source serves every year, which then reads only its own packed filings.
     staged = f"{work_folder(spark, 'backfill')}/filings"
-    filings = report.registered_filings().where(pending)
-    filings.write.partitionBy("year").parquet(staged)
-    by_year = spark.read.schema(filings.schema).parquet(staged)
+    pending.write.partitionBy("year").parquet(staged)
+    by_year = spark.read.schema(pending.schema).parquet(staged)
     partitions = (name.partition("=") for name in Location(spark, staged).names())
     years = sorted(int(value) for column, _, value in partitions if column == "year")
 
@@ -60,6 +58,21 @@ def backfill(report: SparseReport, folder: str, through_year: int | None = None)
     return years
 
 
+def pending_filings(
+    report: SparseReport, finished: Collection[int], through_year: int | None = None
+) -> DataFrame:
+    """The filings of the unfinished years, chosen by ranges of dates that the scans apply."""
+    pending = F.isnotnull("period")
+    firsts = sorted(year for year in finished if year - 1 not in finished)
+    lasts = sorted(year for year in finished if year + 1 not in finished)
+    for first, last in zip(firsts, lasts):
+        pending &= _before(first) | ~_before(last + 1)
+    if through_year is not None:
+        pending &= _before(through_year + 1)
+    forms = {form: rows.where(pending) for form, rows in report.forms.items()}
+    return with_company(filings(forms, report.catalog), report.members)
+
+
 def backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of every finished year, measured on its published files."""
     finished = finished_years(spark, folder)
@@ -77,3 +90,7 @@ def backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
             sum_or_zero(F.col("value").cast("decimal(38,2)")).alias("value_total"),
         )
     )
+
+
+def _before(year: int) -> Column:
+    return F.expr(f"period < make_date({year}, 1, 1)")

@@ -7,7 +7,7 @@ from formtally.defaults import REPORTING_RANGE
 from formtally.errors import fail_on_rows
 from formtally.functions.amounts import decimals_as_doubles
 from formtally.functions.periods import DateRange
-from formtally.operators.forms import rows_per_company, within
+from formtally.operators.forms import rows_per_company, union_all, within
 from formtally.operators.registry import (
     active_members,
     first_company_per_hash,
@@ -15,7 +15,7 @@ from formtally.operators.registry import (
     last_entry_per_inn,
     with_inn_number,
 )
-from formtally.registry import deliveries, reconcile, structure
+from formtally.registry import control_digits, deliveries, reconcile, structure
 from formtally.registry.upsert import RegistryTable, compare_entries
 from formtally.sources.tables import Source, Tables
 from formtally.storage.workspace import output_path
@@ -99,6 +99,18 @@ def inn_typo_candidates(spark: SparkSession, source: Source) -> DataFrame:
     return reconcile.typo_candidates(tables.companies, tables.registry)
 
 
+def inn_check_digits(spark: SparkSession, source: Source) -> DataFrame:
+    """The INNs whose control digits are wrong, with the known number one digit away, if any."""
+    tables = Tables(spark, source)
+    keys = {"companies": "id", "registry": "row_no", "inn_entries": "entry_id"}
+    return control_digits.failing_inns(
+        union_all(
+            tables.typed(table).selectExpr(f"'{table}' AS table_name", f"{key} AS ref_id", "inn")
+            for table, key in keys.items()
+        )
+    )
+
+
 def registry_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Every hash resolved to its top holding through the parent links, with loops exposed."""
     return structure.top_holdings(Tables(spark, source).registry)

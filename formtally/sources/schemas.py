@@ -7,6 +7,17 @@ AMOUNT = "decimal(18,2)"
 # Fields stored as any other number are converted to this, which also holds floats faithfully.
 WIDE_AMOUNT = "decimal(24,6)"
 
+_PUBLISHED = {
+    "record_no": "bigint",
+    "hash": "string",
+    "name": "string",
+    "inn": "bigint",
+    "year": "bigint",
+    "quarter": "string",
+    "metric": "string",
+    "value": AMOUNT,
+}
+
 COLUMNS = {
     "companies": {"id": "bigint", "name": "string", "inn": "string"},
     **{
@@ -28,6 +39,9 @@ COLUMNS = {
     },
     "company_file": {"inn": "bigint", "hash": "string"},
     "registry_lines": {"line_no": "bigint", "file_name": "string", "line_text": "string"},
+    "inn_entries": {"entry_id": "bigint", "inn": "string"},
+    "published_old": _PUBLISHED,
+    "published_new": _PUBLISHED,
 }
 
 # No report needs arrival times, so a source may lack them. They then read as null.

@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from formtally import OZ, RA, RCP
+from formtally import CATALOG_A, OZ, RA, RCP
 
 NAMES = [
     *[None, "", " ", "Альфа", "Альфа", "Альфа", "альфа", " Альфа\t", "NULL", "\\N", "#1"],
@@ -33,6 +33,12 @@ ODD_TIMES = [
 ]
 ODD_AMOUNTS = [None, None, None, "0", "0", "-3", "3", "0.01", "-0.5", "100", "123456789012.35"]
 
+# Numbers with the region code 00, which does not exist: right, mistyped and oddly written.
+TYPED_INNS = [
+    *["0000000018", "18", "+0000000019", "0000000025", "0000000028", "0000000015", "-0000000017"],
+    *["000000000184", "00000000184", "000000000185", "000000000194", "0000000000000", "1" * 19],
+]
+
 HEADERS = [
     ",Ссылка,Родитель,Наименование,КодПоОКПО,ИНН",
     '\ufeff"","Ссылка",a,b,c,"ИНН"\r',
@@ -98,6 +104,20 @@ def awkward_rows(seed):
     headers = [(name, header) for name, (header, _) in files.items()]
     lines = [*headers, ("header only", HEADERS[0]), *lines, *headers[:3]]
 
+    def published(count):
+        """One complete company, and records scattered over and around the grids of others."""
+        labels = ["Q1", "Q2", "Q3", "Q4"]
+        grid = [(y, q, m) for y in (2023, 2024, 2025) for q in labels for m in CATALOG_A.names]
+        records = [("whole", "Альфа", 1, *cell, Decimal(0)) for cell in grid]
+        for _ in range(count):
+            member = dice.choice([None, "", "h"]), dice.choice(NAMES[:3]), pick([None], [0], 0.1)
+            year = pick([None, 2022, 2026, 2**63 - 1], [2023, 2025], 0.1)
+            quarter = pick([None, "Q0", "Q5", "q1"], ["Q1", "Q4"], 0.1)
+            name = pick([None, "claims_count"], CATALOG_A.names[::30], 0.1)
+            value = dice.choice(ODD_AMOUNTS[2:7])
+            records.append((*member, year, quarter, name, value and Decimal(value)))
+        return [(n, *record) for n, record in enumerate(dice.sample(records, len(records)))]
+
     listed = [*INNS, *dice.choices(PLAIN_INNS[:-4], k=20), *[None] * 15]
     return {
         "companies": [(key, dice.choice(NAMES), inn) for key, inn in zip(ids, inns)],
@@ -120,4 +140,7 @@ def awkward_rows(seed):
             for inn in (0, 1, 12, -5, 2**63 - 1, *map(int, PLAIN_INNS[2:]))
         ],
         "registry_lines": [(2 * n, name, text) for n, (name, text) in enumerate(lines)],
+        "inn_entries": list(enumerate([*INNS, *TYPED_INNS * 2])),
+        "published_old": published(150),
+        "published_new": published(170),
     }

@@ -4,13 +4,28 @@ import re
 
 import pytest
 
+from formtally import SparseReport, Tables
 from formtally.analytics import queries as analytics
 from formtally.audits import queries as audits
+from formtally.models import queries as models
 from formtally.operators import queries as operators
 from formtally.plans import queries as plans
+from formtally.plans.backfill import pending_filings
 from formtally.registry import queries as registry
 
 
+def form_scans(formatted_plans):
+    """The form, pushed filters and columns of every scan that the plans came to run."""
+    scans = []
+    for plan in formatted_plans:
+        tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+        for node in re.findall(r"Scan parquet +\((\d+)\)", tree):
+            details = re.search(rf"\n\({node}\) Scan parquet.*?ReadSchema: [^\n]*", plan, re.DOTALL)
+            pattern = r"(form_\w+)\.parquet]\nPushedFilters: (.*)\nReadSchema: (.*)"
+            scans += re.findall(pattern, details[0])
+    return scans
+
+
 @pytest.fixture
 def plan_of(cluster_like, sample_tables, capsys):
     def explain(query, mode="simple"):
@@ -48,9 +63,36 @@ def test_the_date_range_reaches_every_form_scan(plan_of):
         assert "GreaterThanOrEqual(period,2024-03-01), LessThan(period,2024-06-01)" in pushed
 
 
-@pytest.mark.parametrize("query", [plans.report_dense, plans.report_keyed, plans.report_sparse])
-def test_a_report_reads_the_figures_once(plan_of, query):
-    assert len(re.findall(r"ReadSchema: .*field341", plan_of(query, "formatted"))) == 1
+@pytest.mark.parametrize(
+    "query", [plans.report_dense, plans.report_keyed, plans.report_sparse, audits.cell_last_wins]
+)
+def test_a_report_reads_each_form_once(run_and_list_plans, sample_tables, query):
+    scans = form_scans(run_and_list_plans(lambda spark: query(spark, sample_tables)))
+    assert sorted(form for form, _, _ in scans) == ["form_oz", "form_ra", "form_rcp"]
+
+
+def test_the_reconciliation_reads_figures_only_for_its_years(run_and_list_plans, sample_tables):
+    ran = run_and_list_plans(lambda spark: audits.profile_reconciliation(spark, sample_tables))
+    scans = form_scans(ran)
+    bounds = [pushed for _, pushed, columns in scans if "field" in columns]
+    assert len(scans) == 6 and len(bounds) == 3
+    assert all("GreaterThanOrEqual(period,2022-01-01)" in pushed for pushed in bounds)
+
+
+def test_a_resumed_backfill_does_not_read_finished_years(plan_of):
+    def pending(spark, folder):
+        tables = Tables(spark, folder)
+        report = SparseReport(tables.companies, tables.forms(), tables.company_file)
+        return pending_filings(report, {2018, 2019, 2020, 2021}, through_year=2024)
+
+    pushed = [pushed for _, pushed, _ in form_scans([plan_of(pending, "formatted")])]
+    skipped = "Or(LessThan(period,2018-01-01),GreaterThanOrEqual(period,2022-01-01))"
+    assert len(pushed) == 3 and all(f"{skipped}, LessThan(period,2025-01-01)" in p for p in pushed)
+
+
+def test_anomaly_scores_copy_no_parquet_source(run_and_list_plans, sample_tables):
+    ran = run_and_list_plans(lambda spark: models.form_anomaly_scores(spark, sample_tables))
+    assert not any("InsertIntoHadoopFsRelation" in plan for plan in ran)
 
 
 def test_only_the_needed_fields_are_read(plan_of):
@@ -64,6 +106,10 @@ def test_form_rows_are_summed_before_their_first_shuffle(plan_of):
     assert "partial_sum" in above_scan.split("Exchange")[-1]
 
 
+def test_the_dense_order_shuffles_only_packed_slots(plan_of):
+    assert "Exchange" not in plan_of(plans.sort_grid_order).split("Generate")[0]
+
+
 @pytest.mark.parametrize("query", [plans.report_dense, plans.report_keyed, plans.report_sparse])
 def test_nothing_is_shuffled_or_sorted_after_unpivoting(plan_of, query):
     above_unpivot = plan_of(query).split("Generate")[0]
