@@ -5,6 +5,7 @@ import inspect
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from formtally.plans.reports import SparseReport
 from formtally.plans.totals_table import QuarterTotalsTable
 from formtally.registry import queries as registry
 from formtally.session import build_session
-from formtally.sources.database import Database
+from formtally.sources.database import CONNECTIONS, Database
 from formtally.sources.tables import Source, Tables
 from formtally.storage.publish import store_table
 from formtally.streaming import queries as streaming
@@ -67,6 +68,8 @@ QUERY_OPTIONS = {
     "places": {"type": int},
     "view": {"help": "name of the SQL view"},
     "output": {"help": "where the job keeps its tables; by default they end with the run"},
+    "old": {"help": "an earlier export as published CSV; by default the table published_old"},
+    "new": {"help": "an export as published CSV; by default the table published_new"},
     "interval": {"help": "keep following the source, such as '1 minute'"},
     "strict": {"action": "store_true", "help": "fail instead of setting unusable input aside"},
 }
@@ -100,7 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(names, name, partial(_query, query), query)
         command.add_argument("--result", help="store the result as Parquet instead of showing it")
         for option in _options_of(query):
-            command.add_argument(f"--{option.replace('_', '-')}", **QUERY_OPTIONS[option])
+            required = query is audits.report_restatements and option in ("end", "run_day")
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, required=required, **QUERY_OPTIONS[option])
     return parser
 
 
@@ -128,15 +133,20 @@ def _add_command(
     group.add_argument("--db-port", type=int, default=3306)
     group.add_argument("--db-name", default="")
     group.add_argument("--db-user")
+    group.add_argument(
+        "--db-connections", type=int, default=CONNECTIONS, help="parallel reads of each table"
+    )
     return command
 
 
 def _source(options: argparse.Namespace) -> Source:
-    user, password = options.db_user, os.environ.get("DB_PASSWORD")
+    login = options.db_user, os.environ.get("DB_PASSWORD")
     if options.db_host:
-        return Database.mysql(options.db_host, options.db_port, user, password, options.db_name)
-    is_database = options.source.startswith("jdbc:")
-    return Database(options.source, user, password) if is_database else options.source
+        server = options.db_host, options.db_port
+        return Database.mysql(*server, *login, options.db_name, options.db_connections)
+    if options.source.startswith("jdbc:"):
+        return Database(options.source, *login, options.db_connections)
+    return options.source
 
 
 def _options_of(query: Query) -> list[str]:
@@ -173,9 +183,22 @@ def _refresh(spark: SparkSession, source: Source, options: argparse.Namespace) -
     QuarterTotalsTable(spark, options.output).merge(tables.companies, tables.forms(), options.batch)
 
 
+def _live_dates(today: date) -> dict[str, object]:
+    """What an absent date option means. The fixed dates of ``defaults`` never apply here."""
+    return {
+        "start": None,
+        "end": None,
+        "today": today,
+        "period": DateRange().with_defaults(today),
+        "year": today.year,
+        "held_out_year": today.year,
+    }
+
+
 def _query(query: Query, spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
-    chosen = {name: getattr(options, name) for name in _options_of(query)}
-    result = query(spark, source, **{k: value for k, value in chosen.items() if value is not None})
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    known = _live_dates(date.today()) | given
+    result = query(spark, source, **{n: known[n] for n in _options_of(query) if n in known})
     if options.result:
         store_table(result, options.result)
     else:

@@ -1,7 +1,10 @@
 """The command line reaches each job and reports failure by its exit status."""
 
+from datetime import date
+
 import pytest
 
+from formtally import cli
 from formtally.cli import main, ready_made_queries
 from formtally.plans.totals_table import QuarterTotalsTable
 from tests.golden import write_golden
@@ -43,6 +46,28 @@ def test_a_query_takes_its_parameters_as_options(spark, run, tmp_path, capsys):
     assert "h1" in shown and "h2" not in shown
 
 
+@pytest.mark.parametrize("start", ["", "--start="])
+def test_a_query_without_a_start_is_open_and_runs_to_the_real_today(spark, run, tmp_path, start):
+    assert run(f"query report_keyed {start} --result {tmp_path}/report") == 0
+    quarters = spark.read.parquet(f"{tmp_path}/report").select("year", "quarter").collect()
+    today = date.today()
+    assert min(quarters) == (2022, "Q1")
+    assert max(quarters) == (today.year, f"Q{(today.month + 2) // 3}")
+
+
+def test_absent_bounds_do_not_filter(spark, run, tmp_path):
+    assert run(f"query filter_period_range --result {tmp_path}/rows") == 0
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 8
+
+
+def test_the_number_of_connections_is_an_option(spark, monkeypatch):
+    sources = []
+    monkeypatch.setattr(cli, "run_export", lambda *arguments, **_: sources.append(arguments[2]))
+    for source in ("--db-host db.example", "--source jdbc:other"):
+        main(f"export --registry in --output out {source} --db-connections 5".split(), spark)
+    assert [source.connections for source in sources] == [5, 5]
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["query", "--help"])
