@@ -39,7 +39,7 @@ class Anchors:
     windows: np.ndarray
 
     def doubling_offsets(self) -> tuple[np.ndarray, np.ndarray]:
-        """All anchors' distances to their partner in each round, and each anchor's bounds in them.
+        """All anchors' distances to their partner in each pass, and each anchor's bounds in them.
 
         The partner is 1, 2, 4, ... phrases on, but the last is only as far as completes the prefix.
         """

@@ -1,6 +1,6 @@
 """Removing every byte that lies in a long string which occurs more than once in the corpus.
 
-Ranking every byte position would shuffle some twenty times the corpus in every round. So the suffix
+Ranking every byte position would shuffle some twenty times the corpus in every pass. So the suffix
 array is sparse: it holds the *anchors* (see ``anchors``), about one position in sixty, which
 ``prefix_doubling`` ranks. Windows whose anchor turns out unique occur once. Among tied anchors the
 few bytes before and after the shared prefix, the *flanks*, settle each window exactly.
@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -45,12 +45,14 @@ def remove_repeats(
     if length < 2:
         raise ValueError("a repeated string must be at least two bytes long")
     corpus = keyed(docs).selectExpr("key", "doc_id", "binary(text) AS data")
+    corpus = corpus.where("key IS NOT NULL")
     texts = corpus.where(f"length(data) >= {length}").select("key", "data")
+    schema = "key long, position int, rank long, offsets array<int>"
     with Scratch() as scratch:
-        schema = "key long, position int, rank long, offsets array<int>"
-        tied = tied_suffixes(map_batches(texts, partial(_suffixes, length), schema), scratch)
-        compared = scratch.store(_compare_flanks(texts, tied, length, ties_per_slice))
-        spans = store(_spans_per_text(_repeated_windows(compared)))
+        tied = store(tied_suffixes(map_batches(texts, partial(_suffixes, length), schema), scratch))
+    # Both joins take the corpus with the same rows and columns, and so share one shuffle of it.
+    compared = _compare_flanks(corpus, tied, length, ties_per_slice)
+    spans = _spans_per_text(_repeated_windows(compared))
     return corpus.join(spans, "key", "left").select(
         "doc_id",
         F.expr("bigint(length(data)) AS n_bytes"),
@@ -160,10 +162,12 @@ def _window_digests(head: int, windows: int, flanks: bytes) -> list[bytes]:
 
 def _repeated_windows(compared: DataFrame) -> DataFrame:
     """A window has one row per slice at most, so its rows are a small share of its occurrences."""
-    reported = compared.where("digest IS NOT NULL")
-    in_several = reported.groupBy("prefix", "digest").count().where("count > 1")
-    across = reported.where("key IS NOT NULL").join(in_several, ["prefix", "digest"], "left_semi")
-    return compared.where("digest IS NULL").unionByName(across).select("key", "start", "end")
+    same_window = Window.partitionBy(F.coalesce("prefix", "key"), "digest")
+    return (
+        compared.withColumn("slices", F.count("*").over(same_window))
+        .where("digest IS NULL OR (key IS NOT NULL AND slices > 1)")
+        .select("key", "start", "end")
+    )
 
 
 def _spans_per_text(windows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ranking the suffixes of a corpus by prefix doubling (Manber and Myers, 1993).
 
-A suffix's rank stands for a prefix of it. Each round pairs that rank with the rank of the suffix at
+A suffix's rank stands for a prefix of it. Each pass pairs that rank with the rank of the suffix at
 a growing offset, sorts the pairs, and takes their order as the ranks of prefixes twice as long. A
 suffix leaves as soon as its rank is unique, or once it has used up its offsets.
 """
@@ -12,29 +12,30 @@ from pyspark.sql import functions as F
 
 from formtally.llm.scratch import Scratch
 
-# More rounds than prefixes of any length can need.
-MOST_ROUNDS = 64
+# More passes than prefixes of any length can need.
+MOST_PASSES = 64
 
 
 def tied_suffixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``key, position, prefix, ties`` for the suffixes that are still tied after their last round.
+    """``key, position, prefix, ties`` for the suffixes that are still tied after their last pass.
 
     ``suffixes`` has the ``key`` of a text, a ``position`` in it, a number ``rank`` that stands for
-    its first symbol, and the ``offsets`` of its partner in each round. ``ties`` suffixes share a
-    ``prefix`` number. The result reads tables of ``scratch``.
+    its first symbol, and the ``offsets`` of its partner in each pass. Equal prefixes get one
+    ``prefix`` number, and ``ties`` suffixes begin with it, longer ones included. The result reads
+    tables of ``scratch``.
     """
     pairs, by = scratch.store(suffixes), ["rank"]
-    rounds = []
+    passes = []
     while True:
         ranked = _rerank(pairs, by, scratch)
         scratch.discard(pairs)
-        prefix = f"rank * {MOST_ROUNDS} + {len(rounds)} AS prefix"
-        rounds.append(
+        prefix = f"rank * {MOST_PASSES} + {len(passes)} AS prefix"
+        passes.append(
             ranked.where("size(offsets) = 0").selectExpr("key", "position", prefix, "ties")
         )
         unfinished = ranked.where("size(offsets) > 0")
         if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, rounds)
+            return reduce(DataFrame.unionByName, passes)
         pairs = scratch.store(_with_partner(unfinished, ranked))
         by = ["rank", "offset", "partner_rank"]
 
@@ -69,7 +70,7 @@ def _with_partner(unfinished: DataFrame, ranked: DataFrame) -> DataFrame:
             "rank",
             "offsets[0] AS offset",
             "position + offsets[0] AS partner",
-            f"slice(offsets, 2, {MOST_ROUNDS}) AS offsets",
+            f"slice(offsets, 2, {MOST_PASSES}) AS offsets",
         )
         .join(partners, ["key", "partner"])
         .drop("partner")
