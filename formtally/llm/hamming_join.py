@@ -47,7 +47,8 @@ def near_pairs(
 
     The fingerprints must be distinct and should be stored, as they are read three times. With
     ``spanning``, tasks emit fewer pairs that connect the same fingerprints, so that a dense group
-    gives about as many rows as it has members.
+    gives about as many rows as it has members. A retried task may choose other such pairs, so they
+    must be stored before they are shuffled.
     """
     points = fingerprints.select("fingerprint")
     total = points.count()

@@ -74,7 +74,9 @@ def _groups(
     lowest = F.expr("min(key) AS key"), F.expr("min(doc_id) AS doc_id")
     with Scratch() as scratch:
         points = scratch.store(documents.groupBy("fingerprint").agg(*lowest))
-        links = near_pairs(points, max_distance, spanning=True, smallest_shard=smallest_shard)
+        links = scratch.store(
+            near_pairs(points, max_distance, spanning=True, smallest_shard=smallest_shard)
+        )
         components = connected_components(links).withColumnRenamed("node", "fingerprint")
         linked = scratch.store(points.join(components, "fingerprint"))
         firsts = scratch.store(linked.groupBy("component").agg(*lowest))
