@@ -83,3 +83,28 @@ def join_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.nda
     offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
     values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def split_varints(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``split_binary`` for counts that are mostly small: seven bits to a byte, low ones first."""
+    sizes = np.ones(len(counts), np.int8)
+    for bits in range(7, int(counts.max(initial=0)).bit_length(), 7):
+        sizes += counts >= 1 << bits
+    starts = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    data, places = np.zeros(starts[-1], np.uint8), starts[:-1]
+    while len(counts):
+        continues = counts > 0x7F
+        data[places] = counts.astype(np.uint8) | continues.view(np.uint8) << 7
+        counts, places = counts[continues] >> 7, places[continues] + 1
+    return split_binary(data, starts[bounds])
+
+
+def join_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All counts of a column from ``split_varints``."""
+    data, _ = join_binary(column, np.uint8)
+    places = np.flatnonzero(data <= 0x7F)
+    counts, longer = data[places].astype(np.int64), np.arange(len(places))
+    while (continued := data[places - 1] > 0x7F).any():
+        places, longer = places[continued] - 1, longer[continued]
+        counts[longer] = counts[longer] << 7 | data[places] & 0x7F
+    return counts

@@ -140,7 +140,7 @@ def _deleted_events(blocks: DataFrame, answers: DataFrame, estimator: Estimator)
 
 
 def _learn_weights(events: DataFrame, order: int) -> np.ndarray:
-    """Expectation-maximisation, in passes that each bring one small table to the driver."""
+    """Expectation-maximisation, in passes that each collect one figure per weight."""
     shape = ((order + 1) * COUNT_BUCKETS, order + 1)
     weights, likelihood = _maximise(np.zeros(shape)), -np.inf
     for steps in [WARM_UP_STEPS, *[1] * MOST_PASSES]:

@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtally.llm.batches import join_binary, map_batches, split_binary
+from formtally.llm.batches import (
+    join_binary,
+    join_varints,
+    map_batches,
+    split_binary,
+    split_varints,
+)
 from formtally.llm.hashing import index_words, scramble
 
 TOKENS_PER_SHARD = 1_000_000
@@ -63,8 +69,7 @@ class Block:
     def counts(self, answers: pa.Table, order: int, column: str) -> np.ndarray:
         """One column of this block's ``count_ngrams`` rows, dealt back out to its tokens."""
         answers = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
-        totals, _ = join_binary(answers[column], np.int64)
-        return totals[np.unique(self.ngrams(order), return_inverse=True)[1]]
+        return join_varints(answers[column])[np.unique(self.ngrams(order), return_inverse=True)[1]]
 
 
 def token_blocks(texts: DataFrame) -> DataFrame:
@@ -119,13 +124,13 @@ def _ask(order: int, shards: int, batch: pa.RecordBatch) -> Iterator[list]:
             np.full(len(asked), block.role, np.int32),
             asked.astype(np.int64),
             split_binary(ngrams, bounds),
-            split_binary(counts.astype(np.int32), bounds),
+            split_varints(counts, bounds),
         ]
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
-    counts, _ = join_binary(questions["counts"], np.int32)
+    counts = join_varints(questions["counts"])
     row_roles, sizes = questions["role"].to_numpy().astype(np.int8), np.diff(bounds)
     roles = np.repeat(row_roles, sizes)
     kind = pa.array(ngrams).dictionary_encode().indices.to_numpy()
@@ -137,8 +142,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     return pa.table(
         {
             **{name: questions[name] for name in ("block", "role", "shard")},
-            "trained": split_binary(trained[kind], bounds),
-            "retained": split_binary(retained[kind[roles == Role.DELETED]], deleted_bounds),
+            "trained": split_varints(trained[kind], bounds),
+            "retained": split_varints(retained[kind[roles == Role.DELETED]], deleted_bounds),
             "kinds": kinds,
         }
     )
