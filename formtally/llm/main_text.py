@@ -58,9 +58,9 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return (
         pages.select("html")
         .where(F.regexp_count("html", opening) == 1)
-        .withColumn("content_start", F.regexp_instr("html", opening))
-        .withColumn("content_end", F.regexp_instr("html", closing) - 1)
-        .where("content_end > content_start")
+        .withColumn("content_start", F.length(F.split("html", opening, 2)[0]) + 1)
+        .withColumn("content_end", F.length(F.split("html", closing, 2)[0]))
+        .where("content_end BETWEEN content_start AND length(html) - 1")
     )
 
 
@@ -68,7 +68,7 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of all pages, whose content is ``html[content_start : content_end]``.
 
     Every page also counts as if it were unmarked, so that marked pages teach how to read the rest.
-    Rows with a null are skipped. The driver gets one row per kind of token, a few hundred at most.
+    Rows with a null are skipped. One row per kind of token is collected, a few hundred at most.
     """
     rows = labelled.select("html", "content_start", "content_end").dropna()
     counts = (

@@ -108,6 +108,12 @@ def test_labelled_pages_teach_where_unmarked_content_ends(spark):
     assert right(TokenWeights()) < right(weights) == len(unseen)
 
 
+def test_a_page_labels_itself_in_code_points_if_it_has_one_closed_article(spark):
+    texts = ["🏭🏭<article>🏭</article>", "<article>open", "<article>a</article><article>b</article>"]
+    pages = spark.createDataFrame([(text,) for text in [*texts, None]], "html string")
+    assert label_by_markup(pages).collect() == [(texts[0], 3, 12)]
+
+
 def test_the_report_holds_each_sample_article(spark, medium_tables):
     expected = set()
     for page in pq.read_table(f"{medium_tables}/pages.parquet").to_pylist():
