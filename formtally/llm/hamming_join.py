@@ -25,9 +25,11 @@ from formtally.operators.skew import full_width
 LEAF_SIZE = 64
 SAMPLES_PER_SHARD = 64
 
-# Shards have at least this many residents. There are never more than the session has shuffle
-# partitions or than ``MOST_SHARDS``, which bounds the sample and the tree that tasks are sent.
+# There is a shard for each shuffle partition, as far as these bounds on its residents allow.
 SMALLEST_SHARD = 16_384
+LARGEST_SHARD = 2_000_000
+
+# Bounds the sample, and the tree that tasks are sent. Shards only grow past 30 billion points.
 MOST_SHARDS = 16_384
 
 _QUERIES_AT_ONCE = 65_536
@@ -52,7 +54,8 @@ def near_pairs(
     """
     points = fingerprints.select("fingerprint")
     total = points.count()
-    shards = max(1, min(total // smallest_shard, full_width(points), MOST_SHARDS))
+    wanted = max(min(full_width(points), total // smallest_shard), total // LARGEST_SHARD + 1)
+    shards = min(wanted, MOST_SHARDS)
     depth = math.ceil(math.log2(max(total / LEAF_SIZE, shards, 2)))
     field_bits = max(2, 64 // depth)
     sample = _sample(points, total, shards * SAMPLES_PER_SHARD)
