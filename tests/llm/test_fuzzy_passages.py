@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from formtally.llm.chaining import Run, align, best_chains, edit_distance, runs_of
-from formtally.llm.fuzzy_passages import find_passages, remove_passages
+from formtally.llm.fuzzy_passages import Matching, find_passages, remove_passages
 from formtally.llm.queries import repeated_passages
 from tests.llm.corpora import documents, texts_in, words
 
@@ -103,6 +103,13 @@ def test_a_much_copied_passage_gives_one_row_per_copy(cluster_like):
     assert sorted(found.collect()) == [(number, 0) for number in range(1, 600)]
 
 
+def test_short_passages_need_short_seeds(spark):
+    with pytest.raises(ValueError, match="seed_words"):
+        Matching(min_words=5)
+    docs = documents(spark, ["a b c d e f", "x b c d e f y"])
+    assert find_passages(docs, Matching(5, seed_words=3)).first()[:7] == (1, 0, 1, 6, 1, 6, 0)
+
+
 def test_removal_keeps_the_first_carrier_and_the_rest_of_the_others(spark):
     passage = " ".join(words(random.Random(5), 60))
     texts = [f"One {passage}", f"Before:\n{passage}\nAfter all.", None]
