@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from formtally.llm.corpus import keyed, text_or_empty, without
 from formtally.llm.scratch import store
-from formtally.llm.spans import with_stretch
+from formtally.llm.spans import stretches_per_text
 
 WINDOW_WORDS = 10
 
@@ -42,13 +42,6 @@ def find_contamination(
     corpus, windows = keyed(docs), _item_windows(benchmark, window)
     screened = store(_screen(corpus, windows, window))
     hits = store(_hits(screened, windows))
-    spans = (
-        with_stretch(hits.select("key", "start", "end"))
-        .groupBy("key", "stretch")
-        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list(span)) AS spans"))
-    )
     items = (
         hits.select("key", "phrase")
         .distinct()
@@ -58,7 +51,7 @@ def find_contamination(
     )
     return (
         screened.where(f"start = 0 AND scale = {window}")
-        .join(spans, "key", "left")
+        .join(stretches_per_text(hits), "key", "left")
         .join(items, "key", "left")
         .selectExpr(
             "doc_id",

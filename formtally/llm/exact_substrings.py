@@ -26,7 +26,7 @@ from formtally.llm.batches import join_binary, map_batches, map_rows, map_values
 from formtally.llm.corpus import keyed
 from formtally.llm.prefix_doubling import tied_suffixes
 from formtally.llm.scratch import Scratch, store
-from formtally.llm.spans import between, merged, with_stretch
+from formtally.llm.spans import between, merged, stretches_per_text
 from formtally.operators.skew import full_width
 
 TIES_PER_SLICE = 4096
@@ -45,14 +45,14 @@ def remove_repeats(
     if length < 2:
         raise ValueError("a repeated string must be at least two bytes long")
     corpus = keyed(docs).selectExpr("key", "doc_id", "binary(text) AS data")
-    corpus = corpus.where("key IS NOT NULL")
     texts = corpus.where(f"length(data) >= {length}").select("key", "data")
     schema = "key long, position int, rank long, offsets array<int>"
     with Scratch() as scratch:
         tied = store(tied_suffixes(map_batches(texts, partial(_suffixes, length), schema), scratch))
-    # Both joins take the corpus with the same rows and columns, and so share one shuffle of it.
+    # The optimizer would add this filter for the first join alone. With it, both share one shuffle.
+    corpus = corpus.where("key IS NOT NULL")
     compared = _compare_flanks(corpus, tied, length, ties_per_slice)
-    spans = _spans_per_text(_repeated_windows(compared))
+    spans = stretches_per_text(_repeated_windows(compared))
     return corpus.join(spans, "key", "left").select(
         "doc_id",
         F.expr("bigint(length(data)) AS n_bytes"),
@@ -170,16 +170,6 @@ def _repeated_windows(compared: DataFrame) -> DataFrame:
     )
 
 
-def _spans_per_text(windows: DataFrame) -> DataFrame:
-    return (
-        with_stretch(windows)
-        .groupBy("key", "stretch")
-        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list(span)) AS spans"))
-    )
-
-
 def _cut_out(data: bytes, starts: list[int] | None, ends: list[int] | None) -> bytes:
     return b"".join(between(data, list(zip(starts, ends)))) if starts else data
 

@@ -42,3 +42,14 @@ def with_stretch(spans: DataFrame) -> DataFrame:
         .withColumn("stretch", F.count_if(F.expr("start > reached")).over(so_far))
         .drop("reached")
     )
+
+
+def stretches_per_text(spans: DataFrame) -> DataFrame:
+    """``key, spans``: the maximal stretches of each text's ``key, start, end`` rows, in order."""
+    return (
+        with_stretch(spans.select("key", "start", "end"))
+        .groupBy("key", "stretch")
+        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(span)) AS spans"))
+    )

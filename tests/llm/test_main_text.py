@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,6 +125,14 @@ def test_the_report_holds_each_sample_article(spark, medium_tables):
     assert set(page_main_text(spark, medium_tables).collect()) == expected
 
 
+def test_null_and_repeated_pages_each_get_a_row(spark, tmp_path):
+    rows = [(1, "u", "<p>Twice 🏭.", "x")] * 2 + [(None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = Counter(map(tuple, page_main_text(spark, str(tmp_path)).collect()))
+    assert found == {(1, "u", "Twice 🏭.", 8): 2, (None, None, "", 0): 1}
+
+
 def test_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     assert extract_main_text(pages, fit_weights(label_by_markup(pages))).collect() == []

@@ -49,7 +49,7 @@ def test_planted_cases_are_caught_and_clean_documents_come_through(spark, medium
     assert not any(scan_text(row.text) for row in result.values())
 
 
-@pytest.mark.parametrize("rows", [ROWS[:-1], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_hands_its_columns_on(spark, sample_tables, name, rows):
     docs = odd_documents(spark, rows)
