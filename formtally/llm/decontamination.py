@@ -6,11 +6,11 @@ span of a window's length, while under a third of a document's positions take pa
 extended to the whole windows around it, and those are compared word for word.
 
 An item shorter than a window is one window of its own. It is fingerprinted at a *scale* that fits
-in it: half the window, a quarter, and so on. Documents are read once per scale in use.
+in it: half the window, a quarter, and so on. One pass over the documents serves all scales.
 """
 
 import string
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,23 +104,16 @@ def _screen(corpus: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     scales = {window, *(row.scale for row in windows.select("scale").distinct().collect())}
     slot = F.expr(f"pmod(fingerprint, {SIEVE_SLOTS})")
     sieve = F.broadcast(windows.select(slot.alias("slot")).distinct())
-
-    def at_scale(scale: int) -> DataFrame:
-        context = f"slice(words, start + 1, {_grams_in(scale) - 1 + min(2 * scale, window)})"
-        return (
-            winnow(corpus.select("key", "doc_id", _words(F.col("text"))), scale)
-            .join(sieve, slot == F.col("slot"), "left")
-            .where("start = 0 OR slot IS NOT NULL")
-            .selectExpr(
-                "* EXCEPT (words, slot)",
-                "bigint(size(words)) AS n_words",
-                f"{scale} AS scale",
-                f"{_grams_in(scale)} AS shifts",
-                f"IF(slot IS NULL, NULL, {context}) AS context",
-            )
+    return (
+        winnow(corpus.select("key", "doc_id", _words(F.col("text"))), sorted(scales))
+        .join(sieve, slot == F.col("slot"), "left")
+        .where("start = 0 OR slot IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (words, slot)",
+            "bigint(size(words)) AS n_words",
+            f"IF(slot IS NULL, NULL, slice(words, start + 1, shifts + {window - 1})) AS context",
         )
-
-    return reduce(DataFrame.unionByName, map(at_scale, sorted(scales)))
+    )
 
 
 def _hits(screened: DataFrame, windows: DataFrame) -> DataFrame:
@@ -145,22 +138,33 @@ def _hits(screened: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def winnow(rows: DataFrame, scale: int) -> DataFrame:
+def winnow(rows: DataFrame, scales: Sequence[int]) -> DataFrame:
     """Repeat rows of ``words`` for each ``fingerprint`` of their windows of ``scale`` words.
 
     A fingerprint is recorded at the ``start`` of the first window that has it, and again whenever
-    the gram that it came from leaves the window. Even a row with too few words has one at start 0.
+    the gram that it came from leaves the window; so it stands for ``shifts`` windows at most. Even
+    a row with too few words has one at start 0.
     """
-    later_grams = ", ".join(f"get(grams, i + {n})" for n in range(1, max(_grams_in(scale), 2)))
-    lowest = f"transform(grams, (gram, i) -> least(gram, {later_grams}))" if scale > 1 else "grams"
+
+    def by_scale(expression: Callable[[int], object]) -> str:
+        return f"CASE scale {' '.join(f'WHEN {s} THEN {expression(s)}' for s in scales)} END"
+
+    def grams(scale: int) -> str:
+        return f"transform(words, (word, i) -> {_gram_hash('i', scale)})"
+
+    def lowest(scale: int) -> str:
+        later = ", ".join(f"get(grams, i + {n})" for n in range(1, _grams_in(scale)))
+        return f"transform(grams, (gram, i) -> least(gram, {later}))" if later else "grams"
+
     is_new = "i = 0 OR lowest[i] != lowest[i - 1] OR lowest[i] = grams[i - 1]"
-    starts = f"filter(sequence(0, greatest(size(words) - {scale}, 0)), i -> {is_new})"
+    starts = f"filter(sequence(0, greatest(size(words) - scale, 0)), i -> {is_new})"
     return (
-        rows.selectExpr("*", f"transform(words, (word, i) -> {_gram_hash('i', scale)}) AS grams")
-        .selectExpr("*", f"{lowest} AS lowest")
+        rows.withColumn("scale", F.explode(F.lit(list(scales))))
+        .selectExpr("*", f"{by_scale(grams)} AS grams", f"{by_scale(_grams_in)} AS shifts")
+        .selectExpr("*", f"{by_scale(lowest)} AS lowest")
         .selectExpr("*", f"{starts} AS starts")
-        .select(*rows.columns, "lowest", _each("starts"))
-        .selectExpr(*rows.columns, "start", "get(lowest, start) AS fingerprint")
+        .select(*rows.columns, "scale", "shifts", "lowest", _each("starts"))
+        .selectExpr("* EXCEPT (lowest)", "get(lowest, start) AS fingerprint")
     )
 
 

@@ -45,7 +45,7 @@ def test_items_of_every_length_over_few_words(cluster_like, tmp_path, vocabulary
 
 def test_every_window_has_a_fingerprint_and_few_positions_do(spark):
     rows = spark.createDataFrame([(words(random.Random(2), 3000),)], "words array<string>")
-    starts = sorted(row.start for row in winnow(rows, 10).select("start").collect())
+    starts = sorted(row.start for row in winnow(rows, [10]).select("start").collect())
     assert starts[0] == 0 and starts[-1] > 2990 - 6
     assert max(after - before for before, after in zip(starts, starts[1:])) <= 6
     assert len(starts) < 1000
@@ -67,6 +67,14 @@ def test_spans_and_items_are_exact_and_nine_words_are_not_enough(spark):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_texts_are_read_once_whatever_the_lengths_of_the_items(run_and_list_plans, tmp_path):
+    folder = write_corpus(tmp_path, ["a b c"], ["x " * size for size in (1, 3, 7, 12)])
+    plans = run_and_list_plans(lambda session: benchmark_overlap(session, folder))
+    finals = "".join(plan.split("== Initial Plan ==")[0] for plan in plans if "AS lowest" in plan)
+    assert finals.count("Scan parquet") == len(["documents", "sieve"])
+    assert not any(re.search("Python|Pandas|Arrow", plan) for plan in plans)
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     docs = documents(spark, ["some words", None])
     benchmark = spark.createDataFrame([], "item_id long, text string")
