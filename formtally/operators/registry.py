@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formtally.functions.rules import each_that_applies
 from formtally.functions.text import is_blank, is_malformed_number, strict_number
-from formtally.operators.skew import Names, join_in_tiles, join_lookup
+from formtally.operators.skew import Names, fits_broadcast, join_in_tiles, join_lookup
 from formtally.storage.workspace import materialize
 
 # The longest hash that the registry table holds, in characters.
@@ -20,6 +20,9 @@ MAX_HASH_LENGTH = 255
 # A company under a hash stands for all of its filings, so few such pairs are a task's worth.
 PAIRS_PER_TILE = 500
 
+# Up to this many entries of one INN multiply its rows too little to be worth a shuffle.
+FEW_ENTRIES = 16
+
 
 def with_inn_number(rows: DataFrame, number: Callable[[str], Column] = strict_number) -> DataFrame:
     """The rows whose ``inn`` has a number, with that number in place of the text."""
@@ -131,9 +134,13 @@ def under_every_hash(
     A placeholder INN has many companies and many hashes. This is therefore the last step of a plan,
     after all that can be done per company or name, and its result is never stored or broadcast.
     """
+    entries = distinct_entries(registry)
+    crowded = with_inn_number(registry).groupBy("inn").count().where(f"count > {FEW_ENTRIES}")
+    if fits_broadcast(entries) and crowded.isEmpty():
+        return rows.join(F.broadcast(entries), "inn")
     return join_in_tiles(
         rows,
-        distinct_entries(registry),
+        entries,
         "inn",
         left_keys=with_inn_number(companies),
         spread_left_by=spread_by,

@@ -60,7 +60,6 @@ def report_keyed(
 def report_sparse(spark: SparkSession, source: Source, view: str = SPARSE_VIEW) -> DataFrame:
     """All observed history of the loaded registry's companies, numbered; also as a SQL view."""
     report = _observed_history(spark, source)
-    report.store_filings()
     report.create_view(view)
     return decimals_as_doubles(report.numbered_rows())
 

@@ -163,8 +163,8 @@ class DenseReport(FilledReport):
         slots = self._slots()
         cells = unpivot_by_cell(slots, MEMBER, self.catalog, self.quarters, in_one_order=False)
         section = "cell" if tasks_per_quarter(slots, self.quarters) > 1 else None
-        rows = cells.withColumn("value", or_zero("value"))
-        write_report_csv(rows, path, one_decimal_text(), section=section, **options)
+        text = F.coalesce(one_decimal_text(), F.lit("0.0"))
+        write_report_csv(cells, path, text, section=section, **options)
 
     def _slots(self) -> DataFrame:
         grids = fill_by_name(self.filings, with_inn_number(self.companies), self.quarters)
@@ -272,7 +272,7 @@ class SparseReport(Report):
 
     def numbered_rows(self) -> DataFrame:
         """The ordered rows with a ``position``: 1 plus the number of rows that sort earlier."""
-        numbered = unpivot_numbered(self.registered_filings(), self.catalog)
+        numbered = unpivot_numbered(self.filings, self.members, self.catalog)
         return numbered.select(*REPORT_COLUMNS, "position")
 
     def refusals(self) -> dict[str, DataFrame]:
