@@ -25,13 +25,22 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[list]], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[list]],
+    schema: str,
+    batch_bytes: int = 2 * BATCH_BYTES,
 ) -> DataFrame:
-    """Turn each batch into any number of batches, which ``function`` gives as lists of columns."""
+    """Turn each batch into any number of batches, which ``function`` gives as lists of columns.
+
+    A batch of more than ``batch_bytes`` is first halved, down to single rows if need be.
+    """
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def convert(batches: Batches) -> Batches:
         for batch in batches:
+            if batch.nbytes > batch_bytes and (half := batch.num_rows // 2):
+                yield from convert(iter([batch[:half], batch[half:]]))
+                continue
             for columns in function(batch):
                 yield pa.record_batch(columns, schema=arrow_schema)
 

@@ -29,6 +29,9 @@ LEAF_CHARS = 32_768
 # Merging is quadratic in the length of a piece, so longer pieces are halved as well.
 PIECE_CHARS = 256
 
+# Encoding takes about fifty times its text in memory, so it gets less than a whole batch at a time.
+ENCODED_AT_ONCE_BYTES = 1_200_000
+
 _TREE = "tree struct<doc_id: long, digest: string, copies: int>"
 
 Derivation = Callable[[pa.ListArray], pa.StringArray]
@@ -62,7 +65,8 @@ def encode_documents(
         ids = _concatenate(vocabulary, [[*map(unpack, t)] for t in batch["leaves"].to_pylist()])
         yield [batch["tree"], ids, *(derive(ids) for derive in derived.values())]
 
-    short = map_batches(texts.where(~is_long), encode, f"doc_id long, {results}")
+    schema = f"doc_id long, {results}"
+    short = map_batches(texts.where(~is_long), encode, schema, ENCODED_AT_ONCE_BYTES)
     leaves = _encode_across_tasks(texts.where(is_long), vocabulary, leaf_chars)
     long = map_batches(leaves, join, f"{_TREE}, {results}").selectExpr(
         "tree.doc_id", "ids", *derived, "explode(sequence(1, tree.copies))"
@@ -111,7 +115,7 @@ def _encode_across_tasks(texts: DataFrame, vocabulary: Vocabulary, leaf_chars: i
     leaves = map_batches(named, cut, f"{_TREE}, leaf int, pieces array<string>, opens boolean")
     dealt = leaves.repartition(full_width(texts), "tree", "leaf")
     return (
-        map_batches(dealt, encode, f"{_TREE}, leaf int, marked binary")
+        map_batches(dealt, encode, f"{_TREE}, leaf int, marked binary", ENCODED_AT_ONCE_BYTES)
         .groupBy("tree")
         .agg(F.expr("sort_array(collect_list(struct(leaf, marked))).marked AS leaves"))
     )
