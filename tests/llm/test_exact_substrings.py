@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -105,6 +106,14 @@ def test_the_threshold_is_exact_and_matches_stay_within_documents(spark):
     assert_as_counted(spark, texts, 400)
 
 
+def test_the_texts_are_shuffled_once(run_and_list_plans, sample_tables):
+    def build(session):
+        return remove_repeats(session.read.parquet(f"{sample_tables}/documents.parquet"))
+
+    *_, last = run_and_list_plans(build)
+    assert re.search(r"ReusedExchange \[.*\nOutput.*data#", last)
+
+
 def test_the_report_equals_counting(spark, medium_tables):
     texts = texts_in(medium_tables)
     expected = {
