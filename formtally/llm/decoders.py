@@ -18,6 +18,9 @@ import zstandard
 
 from formtally.llm.spans import Span
 
+# Not an encoding itself, but the step that makes base64 written over several lines one run.
+JOINED_LINES = "lines"
+
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}")
 _FORM_ESCAPE = re.compile(rf"{_URL_ESCAPE.pattern}|\+")
 _UNICODE_ESCAPE = re.compile(
@@ -28,7 +31,7 @@ _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|e
 # Sixteen characters are the base64 of the shortest secret. Both alphabets are accepted.
 _BASE64 = re.compile(r"[\w+/-]{16,}={0,2}", re.ASCII)
 _NEXT_LINES = re.compile(r"(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)+={0,2}", re.ASCII)
-_LINE_BREAK = re.compile(r"\r?\n")
+_BREAK = re.compile(r"\r?\n")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 
 # The first bytes of each compressed format.
@@ -116,7 +119,7 @@ def _decode_base64(text: str) -> Iterator[Decoded]:
             continue
         if run.end() > unwrapped_to and (wrapped := _NEXT_LINES.match(text, run.end())):
             unwrapped_to = wrapped.end()
-            yield _substitute("lines", text, (run.start(), unwrapped_to), _LINE_BREAK, lambda _: "")
+            yield _substitute(JOINED_LINES, text, (run.start(), unwrapped_to), _BREAK, lambda _: "")
         digits = digits.translate(_STANDARD_ALPHABET)
         for skipped in range(4):
             whole = digits[skipped:] if (len(digits) - skipped) % 4 != 1 else digits[skipped:-1]

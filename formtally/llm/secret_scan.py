@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from formtally.llm.batches import map_values
 from formtally.llm.corpus import text_or_empty
-from formtally.llm.decoders import Decoded, decode_text, decompress
+from formtally.llm.decoders import JOINED_LINES, Decoded, decode_text, decompress
 from formtally.llm.spans import Span, between, merged
 
 # The kinds of secret in order of precedence: a pattern, its group that holds the value, and how
@@ -117,8 +117,9 @@ def scan_text(text: str, spare_chars: int = SPARE_CHARS) -> list[Finding]:
     seen, found = set(), {}
     while worklist:
         layer = worklist.popleft()
-        for kind, span in _matches(layer.text):
-            found.setdefault((kind, *layer.locate(*span)), layer.encodings())
+        if layer.decoded.encoding != JOINED_LINES:
+            for kind, span in _matches(layer.text):
+                found.setdefault((kind, *layer.locate(*span)), layer.encodings())
         # A text holds no raw bytes, so only decoded layers can be compressed.
         inflated = decompress(layer.text, room + 1) if layer.parent else ()
         for decoded in chain(decode_text(layer.text), inflated):

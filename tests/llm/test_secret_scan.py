@@ -92,6 +92,10 @@ def test_only_the_part_of_a_run_that_holds_the_secret_is_marked():
     ]
 
 
+def test_a_long_secret_at_the_end_of_a_line_leaves_the_next_line_alone():
+    assert scan_text(f"{'0f' * 32}\nadded words") == [("hex", 0, 64, [])]
+
+
 def test_a_bomb_is_reported_instead_of_unpacked():
     blob = wrapped(" " * 5_000_000, ["base64", "gzip", "gzip"])
     assert scan_text(blob, 100_000) == [("opaque", 0, len(blob), ["base64", "gzip", "gzip"])]
