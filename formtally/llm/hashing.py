@@ -29,6 +29,14 @@ def index_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, words.indices.to_numpy(), np.append(0, np.cumsum(lengths))
 
 
+def hash_kmers(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` word hashes."""
+    kmers = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for offset in range(size):
+        kmers = scramble(kmers ^ words[offset : offset + len(kmers)])
+    return kmers
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every run of ``width`` hashes, the position of the leftmost one with the lowest top half.
 

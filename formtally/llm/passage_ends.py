@@ -1,0 +1,110 @@
+"""Completing the ends of repeated passages, which the first carriers of their seeds may lack.
+
+The seeds of an exact repeat cover all of it but fewer than k words at either end. So a *window* of
+``min_words`` that repeats and is not yet covered overhangs a covered stretch by fewer than k words,
+and a stretch has at most 2 (k - 1) such windows. They are looked up in every document that has the
+seed with which they open, and joined to their own first occurrence.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formtally.llm.batches import join_binary, map_batches
+from formtally.llm.hashing import hash_kmers, run_starts, scramble, window_minima
+from formtally.llm.scratch import Scratch
+from formtally.llm.spans import maximal_stretches
+
+
+def align_overhangs(
+    alignments: DataFrame, words: DataFrame, min_words: int, seed_words: int, scratch: Scratch
+) -> DataFrame:
+    """Exact alignments with earlier documents that reach beyond what ``alignments`` cover."""
+
+    def windows_at(places: DataFrame) -> DataFrame:
+        starts = scratch.store(
+            places.where("start >= 0").groupBy("key").agg(F.expr("collect_set(start) AS starts"))
+        )
+        return map_batches(
+            words.join(starts, "key"),
+            partial(_windows, min_words, seed_words),
+            "key long, doc_id long, start int, window long, seed long, offset int",
+        )
+
+    wanted = scratch.store(windows_at(_overhangs(alignments, min_words, seed_words - 1)))
+    openings = scratch.store(wanted.select("seed", "offset").distinct())
+    candidates = (
+        map_batches(words, partial(_all_seeds, seed_words), "key long, seed long, place int")
+        .join(openings, "seed")
+        .selectExpr("key", "place - offset AS start")
+    )
+    first = "min(struct(key AS source, start AS source_start, doc_id AS source_doc_id)) AS first"
+    origins = scratch.store(
+        windows_at(candidates)
+        .groupBy("window")
+        .agg(F.expr(first), F.expr("max(key) AS last"))
+        .where("first.source < last")
+        .select("window", "first.*")
+    )
+    return _fused(wanted.join(origins, "window").where("key > source"), min_words)
+
+
+def _overhangs(alignments: DataFrame, min_words: int, reach: int) -> DataFrame:
+    """``key, start`` of the windows that overhang a stretch by up to ``reach`` words a side."""
+    first, last = f"start - {reach}", f"end + {reach} - {min_words}"
+    starts = f"concat(sequence({first}, start), sequence(end - {min_words}, {last}))"
+    return (
+        maximal_stretches(alignments)
+        .where(f"{first} <= {last}")
+        .selectExpr("*", f"explode({starts}) AS at")
+        .where(f"at BETWEEN {first} AND {last} AND (at < start OR at + {min_words} > end)")
+        .selectExpr("key", "at AS start")
+    )
+
+
+def _windows(min_words: int, seed_words: int, batch: pa.RecordBatch) -> Iterator[list]:
+    """The hash of each window at ``starts`` that fits its document, and the seed it opens with."""
+    words, bounds = join_binary(batch["words"], np.uint32)
+    rows = np.repeat(np.arange(batch.num_rows), batch["starts"].value_lengths().to_numpy())
+    starts = batch["starts"].flatten().to_numpy()
+    fits = bounds[rows] + starts + min_words <= bounds[rows + 1]
+    if not fits.any():
+        return
+    rows, starts = rows[fits], starts[fits]
+    places, windows = bounds[rows] + starts, np.zeros(len(rows), np.uint64)
+    for offset in range(min_words):
+        windows = scramble(windows ^ words[places + offset])
+    kmers = hash_kmers(words, seed_words)
+    chosen = window_minima(kmers, seed_words)[places]
+    ids = batch["key"].take(rows), batch["doc_id"].take(rows)
+    yield [*ids, starts, windows.view(np.int64), kmers[chosen].view(np.int64), chosen - places]
+
+
+def _all_seeds(seed_words: int, batch: pa.RecordBatch) -> Iterator[list]:
+    """Every seed and its place. A few more are chosen where documents meet, which does no harm."""
+    words, bounds = join_binary(batch["words"], np.uint32)
+    kmers = hash_kmers(words, seed_words)
+    chosen = window_minima(kmers, seed_words)
+    places = chosen[run_starts(chosen)]
+    rows = np.searchsorted(bounds, places, side="right") - 1
+    yield [batch["key"].take(rows), kmers[places].view(np.int64), places - bounds[rows]]
+
+
+def _fused(matches: DataFrame, min_words: int) -> DataFrame:
+    """Windows that overlap on one diagonal of a document and its source, as one alignment."""
+    diagonal = "struct(key, doc_id, source, source_doc_id, source_start - start AS shift) AS key"
+    windows = matches.selectExpr(diagonal, "start", f"start + {min_words} AS end")
+    return maximal_stretches(windows).selectExpr(
+        "key.key",
+        "key.doc_id",
+        "key.source_doc_id",
+        "start",
+        "end",
+        "start + key.shift AS source_start",
+        "end + key.shift AS source_end",
+        "0 AS edits",
+    )

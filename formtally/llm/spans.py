@@ -44,12 +44,17 @@ def with_stretch(spans: DataFrame) -> DataFrame:
     )
 
 
-def stretches_per_text(spans: DataFrame) -> DataFrame:
-    """``key, spans``: the maximal stretches of each text's ``key, start, end`` rows, in order."""
+def maximal_stretches(spans: DataFrame) -> DataFrame:
+    """``key, start, end`` of the maximal stretches that rows with those columns cover."""
     return (
         with_stretch(spans.select("key", "start", "end"))
         .groupBy("key", "stretch")
-        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list(span)) AS spans"))
+        .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
+        .drop("stretch")
     )
+
+
+def stretches_per_text(spans: DataFrame) -> DataFrame:
+    """``key, spans``: the ``maximal_stretches`` of each text, in order."""
+    in_order = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
+    return maximal_stretches(spans).groupBy("key").agg(in_order)

@@ -39,6 +39,22 @@ def link_score(before, run):
     return -GAP_COST * (run.start - before.end + run.source_start - before.source_end)
 
 
+def assert_complete_and_true(rows, split):
+    """The rows cover all 50 words in a row that an earlier text has, and each is an alignment."""
+    first_carrier, repeated = {}, set()
+    for number, text in sorted(split.items()):
+        for start in range(len(text) - 49):
+            if first_carrier.setdefault(hash(tuple(text[start : start + 50])), number) < number:
+                repeated.update((number, place) for place in range(start, start + 50))
+
+    covered = {(row.doc_id, place) for row in rows for place in range(row.start, row.end)}
+    assert repeated and not repeated - covered
+    for row in rows:
+        source = split[row.source_doc_id][row.source_start : row.source_end]
+        assert row.source_doc_id < row.doc_id and row.identity >= 0.8 - 1e-9
+        assert edit_distance(split[row.doc_id][row.start : row.end], source) <= row.edits
+
+
 @given(st.lists(st.integers(0, 2), max_size=14), st.lists(st.integers(0, 2), max_size=14))
 def test_edit_distance_equals_the_full_table(left, right):
     assert edit_distance(left, right) == table_distance(left, right)
@@ -95,6 +111,17 @@ def test_a_passage_is_found_though_its_parts_first_occur_apart(spark):
     assert sorted(found.select(*columns).collect()) == [(3, source, 0, 100) for source in range(3)]
 
 
+def test_every_word_is_found_of_repeats_whose_middles_first_occur_alone(cluster_like):
+    dice, texts = random.Random(6), []
+    for length in [49, *range(50, 66), 90, 140]:
+        passage = words(dice, length)
+        texts.append(passage[dice.randint(1, 4) : -dice.randint(1, 4)])
+        texts += [words(dice, dice.randint(0, 9)) + passage + words(dice, n) for n in (0, 20, 3)]
+    rows = find_passages(documents(cluster_like, [" ".join(text) for text in texts])).collect()
+    assert_complete_and_true(rows, dict(enumerate(texts)))
+    assert min(row.doc_id for row in rows) > 3
+
+
 def test_a_much_copied_passage_gives_one_row_per_copy(cluster_like):
     dice = random.Random(4)
     passage = words(dice, 60)
@@ -122,16 +149,4 @@ def test_removal_keeps_the_first_carrier_and_the_rest_of_the_others(spark):
 
 def test_the_report_has_every_exact_repeat_and_only_true_alignments(spark, medium_tables):
     split = {n: text.encode().lower().split() for n, text in texts_in(medium_tables).items()}
-    first_carrier, repeated = {}, set()
-    for number, text in sorted(split.items()):
-        for start in range(len(text) - 49):
-            if first_carrier.setdefault(hash(tuple(text[start : start + 50])), number) < number:
-                repeated.update((number, place) for place in range(start + 7, start + 43))
-
-    rows = repeated_passages(spark, medium_tables).collect()
-    covered = {(row.doc_id, place) for row in rows for place in range(row.start, row.end)}
-    assert repeated and repeated <= covered
-    for row in rows:
-        source = split[row.source_doc_id][row.source_start : row.source_end]
-        assert row.source_doc_id < row.doc_id and row.identity >= 0.8 - 1e-9
-        assert edit_distance(split[row.doc_id][row.start : row.end], source) <= row.edits
+    assert_complete_and_true(repeated_passages(spark, medium_tables).collect(), split)
