@@ -7,6 +7,7 @@ import binascii
 import bz2
 import lzma
 import re
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -24,10 +25,21 @@ JOINED_LINES = "lines"
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}")
 _FORM_ESCAPE = re.compile(rf"{_URL_ESCAPE.pattern}|\+")
 _UNICODE_ESCAPE = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2}|[\\/\"'])"
+    r"\\(?:u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
 )
+_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);")
 
+# Characters that show as nothing, and the wide, mathematical and spacing forms of ASCII ones.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
+_DISGUISED = re.compile(
+    rf"[{_INVISIBLE}\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e\U0001d400-\U0001d7ff]"
+)
+
+# ASCII as UTF-16 of either byte order, and at least as long as the shortest secret.
+_UTF16 = re.compile(r"\x00?(?:[\t-~]\x00){11,}[\t-~]?")
+_ZERO_BYTE = re.compile(r"\x00")
+
 # Sixteen characters are the base64 of the shortest secret. Both alphabets are accepted.
 _BASE64 = re.compile(r"[\w+/-]{16,}={0,2}", re.ASCII)
 _NEXT_LINES = re.compile(r"(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)+={0,2}", re.ASCII)
@@ -51,7 +63,7 @@ class Decoded(NamedTuple):
 
 
 def decode_text(text: str) -> Iterator[Decoded]:
-    """Every line with its escapes of one kind resolved, and every base64 run decoded."""
+    """Every line with its escapes or disguises of one kind resolved, and every run decoded."""
     for line in _lines_with(_URL_ESCAPE, text):
         yield _substitute("url", text, line, _URL_ESCAPE, _character)
         if "+" in text[slice(*line)]:
@@ -60,6 +72,10 @@ def decode_text(text: str) -> Iterator[Decoded]:
         yield _substitute("unicode", text, line, _UNICODE_ESCAPE, _character)
     for line in _lines_with(_REFERENCE, text):
         yield _substitute("unicode", text, line, _REFERENCE, unescape)
+    for line in () if text.isascii() else _lines_with(_DISGUISED, text):
+        yield _substitute("unicode", text, line, _DISGUISED, _undisguised)
+    for run in _UTF16.finditer(text) if "\0" in text else ():
+        yield _substitute("utf-16", text, run.span(), _ZERO_BYTE, lambda _: "")
     yield from _decode_base64(text)
 
 
@@ -105,11 +121,15 @@ def _character(escape: str) -> str:
     if escape == "+":
         return " "
     if len(escape) == 2:
-        return escape[1]
+        return _CONTROL_ESCAPES.get(escape[1], escape[1])
     code = int(escape.strip("%\\uUx{}"), 16)
     return chr(code) if code <= 0x10FFFF else "\N{REPLACEMENT CHARACTER}"
 
 
+def _undisguised(character: str) -> str:
+    return "" if character in _INVISIBLE else unicodedata.normalize("NFKC", character)
+
+
 def _decode_base64(text: str) -> Iterator[Decoded]:
     """A run may have a path or a name glued to its front, so it is read from four offsets."""
     unwrapped_to = 0

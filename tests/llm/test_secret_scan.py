@@ -4,6 +4,7 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import random
 import re
@@ -24,9 +25,12 @@ from tests.llm.corpora import by_id, prose, texts_in, write_corpus
 SECRET = "password = not-real-1"
 ACCESS_KEY = "AKIA" + "EXAMPLE0" * 2
 
+FRAGMENTS = [*"%\\uUx{}&#;=+\n0D8f\u200b\uff1d", "%25", "ud800", "H4sIAAAA", "token=", "f\0" * 9]
+
 ENCODERS = {
     "url": lambda data: quote(data, safe="").encode(),
     "unicode": lambda data: "".join(f"\\u{byte:04x}" for byte in data).encode(),
+    "utf-16": lambda data: data.decode().encode("utf-16-le"),
     "base64": base64.b64encode,
     "gzip": gzip.compress,
     "zlib": zlib.compress,
@@ -56,7 +60,11 @@ def plain_spans(text):
 
 @pytest.mark.parametrize(
     "encodings",
-    [["url"], ["unicode"], ["base64"], ["url"] * 10, ["base64"] * 12, ["base64", "unicode", "url"]],
+    [
+        *(["url"], ["unicode"], ["base64"], ["url"] * 10, ["base64"] * 12),
+        ["base64", "unicode", "url"],
+        ["base64", "utf-16", "base64"],
+    ],
 )
 def test_a_wrapped_secret_maps_back_to_exactly_its_encoding(encodings):
     blob = wrapped(SECRET, encodings)
@@ -78,6 +86,12 @@ def test_a_compressed_secret_maps_back_to_its_whole_stream(compression):
         '{"config": "{\\"token\\": \\"not-real-3\\"}"}',
         "files/v1/" + base64.urlsafe_b64encode(b"\xfb\xff " + SECRET.encode()).decode().rstrip("="),
         base64.encodebytes(f"{'.' * 50}{SECRET}".encode()).decode(),
+        json.dumps(base64.encodebytes(f"{'.' * 50}{SECRET}".encode()).decode()),
+        base64.b64encode(SECRET.encode("utf-16")).decode(),
+        base64.b64encode("token=unreal".encode("utf-16-be")).decode(),
+        "pass\u200bword\u00a0= not\u00ad-real-4",
+        "".join(chr(ord(letter) + 0xFEE0) for letter in "token=not-real-5"),
+        json.dumps("to\u200bken=not-real-6"),
     ],
 )
 def test_common_disguises_are_seen_through(text):
@@ -92,6 +106,14 @@ def test_only_the_part_of_a_run_that_holds_the_secret_is_marked():
     ]
 
 
+def test_a_disguised_secret_is_marked_whole_and_a_plain_one_beside_it_once():
+    hidden = "\u200b".join(ACCESS_KEY)
+    assert scan_text(f"é {hidden} {ACCESS_KEY}") == [
+        ("access", 2, 41, ["unicode"]),
+        ("access", 42, 62, []),
+    ]
+
+
 def test_a_long_secret_at_the_end_of_a_line_leaves_the_next_line_alone():
     assert scan_text(f"{'0f' * 32}\nadded words") == [("hex", 0, 64, [])]
 
@@ -109,7 +131,7 @@ def test_layers_that_decode_to_each_other_end_the_search(monkeypatch):
     assert scan_text(SECRET[::-1]) == [("assign", 0, len(SECRET), ["reversed"])]
 
 
-@given(st.lists(st.sampled_from([*"%\\uUx{}&#;=+\n0D8f", "%25", "ud800", "H4sIAAAA", "token="])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_encodings_keep_spans_inside_the_text(parts):
     text = "".join(parts)
     assert all(0 <= finding.start < finding.end <= len(text) for finding in scan_text(text))
