@@ -19,6 +19,10 @@ from formtally.llm.hashing import hash_kmers, run_starts, scramble, window_minim
 from formtally.llm.scratch import Scratch
 from formtally.llm.spans import maximal_stretches
 
+# What is looked up is folded into at most this many slots, which are broadcast to screen the
+# corpus where it is read.
+SIEVE_SLOTS = 1 << 22
+
 
 def align_overhangs(
     alignments: DataFrame, words: DataFrame, min_words: int, seed_words: int, scratch: Scratch
@@ -30,18 +34,15 @@ def align_overhangs(
             places.where("start >= 0").groupBy("key").agg(F.expr("collect_set(start) AS starts"))
         )
         return map_batches(
-            words.join(starts, "key"),
+            _join_sieved(words, starts, "key"),
             partial(_windows, min_words, seed_words),
             "key long, doc_id long, start int, window long, seed long, offset int",
         )
 
     wanted = scratch.store(windows_at(_overhangs(alignments, min_words, seed_words - 1)))
     openings = scratch.store(wanted.select("seed", "offset").distinct())
-    candidates = (
-        map_batches(words, partial(_all_seeds, seed_words), "key long, seed long, place int")
-        .join(openings, "seed")
-        .selectExpr("key", "place - offset AS start")
-    )
+    seeds = map_batches(words, partial(_all_seeds, seed_words), "key long, seed long, place int")
+    candidates = _join_sieved(seeds, openings, "seed").selectExpr("key", "place - offset AS start")
     first = "min(struct(key AS source, start AS source_start, doc_id AS source_doc_id)) AS first"
     origins = scratch.store(
         windows_at(candidates)
@@ -53,6 +54,13 @@ def align_overhangs(
     return _fused(wanted.join(origins, "window").where("key > source"), min_words)
 
 
+def _join_sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """An inner join that shuffles only those ``rows`` whose slot is one of ``wanted``."""
+    slot = F.expr(f"pmod(xxhash64({column}), {SIEVE_SLOTS})")
+    sieve = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    return rows.join(sieve, slot == F.col("slot"), "left_semi").join(wanted, column)
+
+
 def _overhangs(alignments: DataFrame, min_words: int, reach: int) -> DataFrame:
     """``key, start`` of the windows that overhang a stretch by up to ``reach`` words a side."""
     first, last = f"start - {reach}", f"end + {reach} - {min_words}"
