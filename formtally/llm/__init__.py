@@ -4,6 +4,7 @@ A table of *documents* has an integer ``doc_id`` and a ``text``. These rules hol
 
 * Every row is a document, even if its id is null or repeated. Repeated rows are exact copies.
 * A null text is an empty text. Texts are always read whole, however long.
+* Bytes that are not UTF-8 are read as U+FFFD. A text that is handed on unchanged keeps them.
 * Other columns are never read, whatever they are called; the filters hand them on untouched.
 * An empty table gives an empty result with the usual columns.
 """

@@ -24,8 +24,8 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
 
 
 def text_or_empty(column: str = "text") -> Column:
-    """A text column with nulls read as empty texts, under its own name."""
-    return F.coalesce(F.col(column), F.lit("")).alias(column)
+    """A text column under its own name, with nulls read as empty and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)
 
 
 def fold_of(folds: int) -> Column:
@@ -54,3 +54,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 def without(corpus: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The original rows of a ``keyed`` corpus, but for those whose ``key`` is in ``unwanted``."""
     return corpus.join(store(unwanted.select("key")), "key", "left_anti").select("row.*")
+
+
+def rewritten(corpus: DataFrame, new_text: Column) -> DataFrame:
+    """The original ``row`` of each document, with the ``new_text`` wherever that is not null.
+
+    A column ``n_chars`` is brought up to date in those rows.
+    """
+    row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
+    if n_chars := dict(corpus.select("row.*").dtypes).get("n_chars"):
+        length = F.length("new_text").cast(n_chars)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return corpus.select("row", new_text.alias("new_text")).select(row.alias("row")).select("row.*")

@@ -56,7 +56,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that label themselves by having exactly one ``article`` element."""
     opening, closing = F.lit(r"(?i)<article[\s>]"), F.lit(r"(?i)</article\s*>")
     return (
-        pages.select("html")
+        pages.select(text_or_empty("html"))
         .where(F.regexp_count("html", opening) == 1)
         .withColumn("content_start", F.length(F.split("html", opening, 2)[0]) + 1)
         .withColumn("content_end", F.length(F.split("html", closing, 2)[0]))
@@ -70,7 +70,7 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
     Every page also counts as if it were unmarked, so that marked pages teach how to read the rest.
     Rows with a null are skipped. One row per kind of token is collected, a few hundred at most.
     """
-    rows = labelled.select("html", "content_start", "content_end").dropna()
+    rows = labelled.select(text_or_empty("html"), "content_start", "content_end").dropna()
     counts = (
         map_rows(rows, _count_tokens, "zone string, name string, content long, total long")
         .groupBy("zone", "name")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from formtally.llm.batches import map_values
-from formtally.llm.corpus import text_or_empty
+from formtally.llm.corpus import rewritten, text_or_empty
 from formtally.llm.decoders import JOINED_LINES, Decoded, decode_text, decompress
 from formtally.llm.spans import Span, between, merged
 
@@ -99,15 +99,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     A column ``n_chars`` is brought up to date in the rows whose text changed.
     """
     redacted = map_values(partial(_redacted, placeholder), "string", text_or_empty())
-    row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
-    if n_chars := dict(docs.dtypes).get("n_chars"):
-        length = F.length("redacted").cast(n_chars)
-        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return (
-        docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
-        .select(row.alias("row"))
-        .select("row.*")
-    )
+    return rewritten(docs.select("text", F.struct("*").alias("row")), redacted)
 
 
 def scan_text(text: str, spare_chars: int = SPARE_CHARS) -> list[Finding]:

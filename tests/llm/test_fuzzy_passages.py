@@ -140,10 +140,11 @@ def test_short_passages_need_short_seeds(spark):
 def test_removal_keeps_the_first_carrier_and_the_rest_of_the_others(spark):
     passage = " ".join(words(random.Random(5), 60))
     texts = [f"One {passage}", f"Before:\n{passage}\nAfter all.", None]
-    assert sorted(remove_passages(documents(spark, texts)).collect()) == [
-        (0, texts[0]),
-        (1, "Before:\nAfter all."),
-        (2, None),
+    docs = documents(spark, texts).selectExpr("*", "length(text) AS n_chars")
+    assert sorted(remove_passages(docs).collect()) == [
+        (0, texts[0], len(texts[0])),
+        (1, "Before:\nAfter all.", 18),
+        (2, None, None),
     ]
 
 

@@ -79,6 +79,18 @@ def empty(spark):
     return run_all(odd_documents(spark, []))
 
 
+@pytest.fixture(scope="module")
+def broken(spark):
+    # Deliberately corrupted for the test: the texts end in bytes that are not UTF-8.
+    text = F.expr("string(concat(binary(text), X'FF20C3'))")
+    return run_all(odd_documents(spark, [(1, FIRST), (2, FIRST)]).withColumn("text", text))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_texts_with_broken_bytes_get_a_result(broken, name):
+    assert sorted(row.doc_id for row in broken[name].result()[1]) == [1, 2]
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_gets_a_result(odd, name):
     _, rows = odd[name].result()
