@@ -11,6 +11,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from html import unescape
 from typing import NamedTuple
@@ -32,9 +33,17 @@ _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|e
 
 # Characters that show as nothing, and the wide, mathematical and spacing forms of ASCII ones.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
-_DISGUISED = re.compile(
-    rf"[{_INVISIBLE}\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e\U0001d400-\U0001d7ff]"
+_DISGUISES = rf"{_INVISIBLE}\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
+_DISGUISED = re.compile(f"[{_DISGUISES}]")
+
+# Places that no secret reaches across, however it is escaped: a line break, a character of another
+# script, a comma or bracket before unescaped text, and the space between two ordinary words.
+_ORDINARY_WORD = rf"[^\x00- %\\&:=+{_DISGUISES}]++"
+_GAP = re.compile(
+    rf"\n|[^\x00-\xff{_DISGUISES}]|[,()<>](?=[^%\\&]{{16}})| {_ORDINARY_WORD} (?={_ORDINARY_WORD} )"
 )
+_UP_TO_LAST_GAP = re.compile(f"(?:.*(?:{_GAP.pattern}))?", re.DOTALL)
+_SHORTEST_SECRET = 12
 
 # ASCII as UTF-16 of either byte order, and at least as long as the shortest secret.
 _UTF16 = re.compile(r"\x00?(?:[\t-~]\x00){11,}[\t-~]?")
@@ -51,7 +60,16 @@ _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
-_XZ_MEMORY_BYTES = 128 << 20
+_READERS = {
+    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+
+# The output of zstd cannot be limited, but this much input gives 8 MB at most.
+_FED_AT_ONCE = 256
 
 
 class Decoded(NamedTuple):
@@ -63,40 +81,41 @@ class Decoded(NamedTuple):
 
 
 def decode_text(text: str) -> Iterator[Decoded]:
-    """Every line with its escapes or disguises of one kind resolved, and every run decoded."""
-    for line in _lines_with(_URL_ESCAPE, text):
-        yield _substitute("url", text, line, _URL_ESCAPE, _character)
-        if "+" in text[slice(*line)]:
-            yield _substitute("url", text, line, _FORM_ESCAPE, _character)
-    for line in _lines_with(_UNICODE_ESCAPE, text):
-        yield _substitute("unicode", text, line, _UNICODE_ESCAPE, _character)
-    for line in _lines_with(_REFERENCE, text):
-        yield _substitute("unicode", text, line, _REFERENCE, unescape)
-    for line in () if text.isascii() else _lines_with(_DISGUISED, text):
-        yield _substitute("unicode", text, line, _DISGUISED, _undisguised)
+    """Every stretch with its escapes or disguises of one kind resolved, and every run decoded."""
+    for stretch in _stretches_with(_URL_ESCAPE, text):
+        yield _substitute("url", text, stretch, _URL_ESCAPE, _character)
+        if "+" in text[slice(*stretch)]:
+            yield _substitute("url", text, stretch, _FORM_ESCAPE, _character)
+    for stretch in _stretches_with(_UNICODE_ESCAPE, text):
+        yield _substitute("unicode", text, stretch, _UNICODE_ESCAPE, _character)
+    for stretch in _stretches_with(_REFERENCE, text):
+        yield _substitute("unicode", text, stretch, _REFERENCE, unescape)
+    for stretch in () if text.isascii() else _stretches_with(_DISGUISED, text):
+        yield _substitute("unicode", text, stretch, _DISGUISED, _undisguised)
     for run in _UTF16.finditer(text) if "\0" in text else ():
         yield _substitute("utf-16", text, run.span(), _ZERO_BYTE, lambda _: "")
     yield from _decode_base64(text)
 
 
 def decompress(text: str, most_bytes: int) -> Iterator[Decoded]:
-    """Up to ``most_bytes`` of every compressed stream. All its spans map to the whole stream."""
+    """Every compressed stream, read until ``most_bytes``. All its spans map to the whole stream."""
     data = memoryview(text.encode("latin-1", errors="replace"))
-    for header in _COMPRESSED.finditer(data):
-        try:
-            content, unread = _inflate(header.lastgroup, data[header.start() :], most_bytes)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        stream = header.start(), len(data) - unread
-        yield Decoded(header.lastgroup, content.decode("latin-1"), lambda *_, span=stream: span)
+    for form, content, stream in _streams(data, most_bytes):
+        if content:
+            yield Decoded(form, content.decode("latin-1"), lambda *_, span=stream: span)
+
 
+def _stretches_with(pattern: re.Pattern, text: str) -> Iterator[Span]:
+    """The stretches between two gaps that have a match.
 
-def _lines_with(pattern: re.Pattern, text: str) -> Iterator[Span]:
+    Decoding more than that would copy a long line for every combination of its unrelated escapes.
+    """
     end = 0
     while found := pattern.search(text, end):
-        start, end = text.rfind("\n", 0, found.start()) + 1, text.find("\n", found.end())
-        end = len(text) if end < 0 else end
-        yield start, end
+        start = _UP_TO_LAST_GAP.match(text, end, found.start()).end()
+        end = gap.end() if (gap := _GAP.search(text, found.end())) else len(text)
+        if end - start >= _SHORTEST_SECRET:
+            yield start, end
 
 
 def _substitute(
@@ -152,14 +171,34 @@ def _base64_span(first: int, last: int, size: int, start: int, end: int) -> Span
     return first + start * 4 // 3, last if end == size else first + (end * 4 + 2) // 3
 
 
-def _inflate(form: str, data: memoryview, most_bytes: int) -> tuple[bytes, int]:
-    """The start of a stream's content, and how many bytes are known to follow the stream."""
-    if form == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(data).read(most_bytes), 0
-    if form == "bzip2":
-        reader = bz2.BZ2Decompressor()
-    elif form == "xz":
-        reader = lzma.LZMADecompressor(memlimit=_XZ_MEMORY_BYTES)
-    else:
-        reader = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    return reader.decompress(data, most_bytes), len(reader.unused_data)
+def _streams(data: memoryview, most_bytes: int) -> Iterator[tuple[str, bytes, Span]]:
+    """Bare deflate has no header, so it counts only if it takes up exactly all of the data."""
+    with suppress(zlib.error):
+        reader = zlib.decompressobj(-zlib.MAX_WBITS)
+        content = reader.decompress(data, most_bytes)
+        if len(content) == most_bytes or (reader.eof and not reader.unused_data):
+            yield "deflate", content, (0, len(data))
+    for header in _COMPRESSED.finditer(data):
+        start = header.start()
+        content, size = _inflate(header.lastgroup, data[start:], most_bytes, len(data))
+        yield header.lastgroup, content, (start, start + size)
+
+
+def _inflate(form: str, data: memoryview, most_bytes: int, intact: int) -> tuple[bytes, int]:
+    """The content of a stream, and its length: that of all the data, unless its end is reached.
+
+    A damaged stream is read again, byte by byte beyond its ``intact`` part, to keep what precedes
+    the damage. That is not done for zlib, whose two header bytes often come up by chance.
+    """
+    reader, content, fed = _READERS[form](), bytearray(), 0
+    while fed < len(data) and len(content) < most_bytes and not reader.eof:
+        chunk = data[fed : fed + (_FED_AT_ONCE if fed < intact else 1)]
+        limit = () if form == "zstd" else (most_bytes - len(content),)
+        try:
+            content += reader.decompress(chunk, *limit)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            if fed >= intact:
+                return bytes(content), len(data)
+            return (b"", 0) if form == "zlib" else _inflate(form, data, most_bytes, fed)
+        fed += len(chunk)
+    return bytes(content), fed - len(reader.unused_data) if reader.eof else len(data)

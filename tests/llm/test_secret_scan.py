@@ -34,6 +34,7 @@ ENCODERS = {
     "base64": base64.b64encode,
     "gzip": gzip.compress,
     "zlib": zlib.compress,
+    "deflate": lambda data: zlib.compress(data, wbits=-zlib.MAX_WBITS),
     "bzip2": bz2.compress,
     "xz": lzma.compress,
     "zstd": zstandard.compress,
@@ -71,7 +72,7 @@ def test_a_wrapped_secret_maps_back_to_exactly_its_encoding(encodings):
     assert scan_text(f"é🏭 {blob} after") == [("assign", 3, 3 + len(blob), encodings)]
 
 
-@pytest.mark.parametrize("compression", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+@pytest.mark.parametrize("compression", ["gzip", "zlib", "deflate", "bzip2", "xz", "zstd"])
 def test_a_compressed_secret_maps_back_to_its_whole_stream(compression):
     encodings = ["base64", compression, "base64", "gzip"]
     blob = wrapped(wrapped(f"key {ACCESS_KEY}\n" * 9, encodings[2:]) + " " * 900, encodings[:2])
@@ -123,6 +124,38 @@ def test_a_bomb_is_reported_instead_of_unpacked():
     assert scan_text(blob, 100_000) == [("opaque", 0, len(blob), ["base64", "gzip", "gzip"])]
 
 
+@pytest.mark.parametrize("compression", ["zlib", "deflate", "bzip2", "xz", "zstd"])
+def test_a_bomb_of_any_format_is_reported(compression):
+    blob = wrapped(" " * 20_000_000, ["base64", compression])
+    assert scan_text(blob, 100_000) == [("opaque", 0, len(blob), ["base64", compression])]
+
+
+@pytest.mark.parametrize("sentences", [0, 200])
+def test_a_stream_with_a_wrong_checksum_is_still_read(sentences):
+    # Deliberately corrupted for the test.
+    stream = bytearray(gzip.compress(f"{prose(random.Random(1), sentences)} {SECRET}".encode()))
+    stream[-6] ^= 1
+    blob = base64.b64encode(stream).decode()
+    assert scan_text(blob) == [("assign", 0, len(blob), ["base64", "gzip"])]
+
+
+@pytest.mark.parametrize("filler", ["Plain words. ", '{"name":"something","n":1},', "文字"])
+def test_unrelated_escapes_in_a_long_line_do_not_use_up_its_room(filler):
+    escapes = ["a%20b+c", "%2525", "\\" * 8, "&amp;amp;", "z\u00a0w", ""]
+    line = f" {filler * 5000} ".join(escapes)
+    assert scan_text(line, 0) == []
+    hidden = wrapped(SECRET, ["url"])
+    assert scan_text(line + hidden, 0) == [("assign", len(line), len(line + hidden), ["url"])]
+
+
+@given(st.lists(st.sampled_from(["{0}", "{0}", "%{1:02x}", "\\x{1:02x}", "&#{1};"]), min_size=21))
+def test_a_secret_is_found_whichever_of_its_characters_are_escaped(forms):
+    hidden = "".join(form.format(letter, ord(letter)) for form, letter in zip(forms, SECRET))
+    before = "Some words (in brackets), and then "
+    spans = [finding[:3] for finding in scan_text(f"{before}{hidden} and some more words")]
+    assert ("assign", len(before), len(before + hidden)) in spans
+
+
 def test_layers_that_decode_to_each_other_end_the_search(monkeypatch):
     def reverse(text):
         yield Decoded("reversed", text[::-1], lambda a, b: (len(text) - b, len(text) - a))
