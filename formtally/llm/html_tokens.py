@@ -1,6 +1,7 @@
 """Reading a page as a flat sequence of tags and runs of text, however broken its markup is."""
 
 import re
+import string
 from collections import Counter
 from enum import IntEnum
 from html import unescape
@@ -32,8 +33,8 @@ FURNITURE_WORDS = frozenset(
 
 _MARKUP = re.compile(
     r"""
-      <!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+      <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?![^<>]*/>)
       .*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*)
       (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>?
@@ -43,7 +44,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_DESCRIBES_SURROUNDINGS = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIBES_SURROUNDINGS = ("has", "with", "no", "tag", "category")
+_BETWEEN_NAME_WORDS = re.compile(r"[^A-Za-z0-9]+|(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
+
+# Eight digits are beyond every code point, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Landmark(IntEnum):
@@ -67,6 +73,7 @@ class Token(NamedTuple):
 class _Element(NamedTuple):
     """An open element, with what holds for everything inside it."""
 
+    offset: int = -1
     name: str = ""
     block: str = ""
     landmark: int = Landmark.NONE
@@ -85,6 +92,9 @@ class _OpenElements:
     def has(self, name: str) -> bool:
         return self._counts[name] > 0
 
+    def offsets(self) -> frozenset[int]:
+        return frozenset(element.offset for element in self._stack)
+
     def close(self, name: str) -> None:
         if self.has(name):
             closed = None
@@ -99,18 +109,18 @@ class _OpenElements:
         if name in CLOSED_BY_SIBLING and self.top.block == name:
             self.close(name)
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, offset: int, name: str, attributes: str) -> None:
         if name in VOID or (name not in BLOCKS and name != "a" and attributes.endswith("/")):
             return
-        _, block, landmark, furniture, in_form = self.top
-        if name == "main":
+        *_, block, landmark, furniture, in_form = self.top
+        if name == "main" or _MAIN_ROLE.search(attributes):
             landmark, furniture, in_form = max(landmark, Landmark.MAIN), False, False
         elif _is_furniture(name, attributes, landmark):
             furniture = True
         elif name == "article":
             landmark, in_form = Landmark.ARTICLE, False
         block = name if name in BLOCKS else block
-        self.top = _Element(name, block, landmark, furniture, in_form or name == "form")
+        self.top = _Element(offset, name, block, landmark, furniture, in_form or name == "form")
         self._stack.append(self.top)
         self._counts[name] += 1
 
@@ -119,10 +129,24 @@ def tokenize(html: str) -> list[Token]:
     """The page's tokens in order. Text is named ``word`` or ``link word``, odd tags ``other``.
 
     Comments, scripts and styles leave nothing. Forms and declared furniture leave only their own
-    two tags, unless they turn out to wrap the page's content.
+    two tags, unless they turn out to wrap the page's content: its ``main`` element or, where no
+    other article or headline is left, the first article with a headline.
+    """
+    tokens, around_headline = _read(html, frozenset())
+    if around_headline and not any(
+        token.name == "h1" or token.landmark == Landmark.ARTICLE for token in tokens
+    ):
+        tokens, _ = _read(html, around_headline)
+    return tokens
+
+
+def _read(html: str, wrappers: frozenset[int]) -> tuple[list[Token], frozenset[int]]:
+    """The tokens, and the offsets of the elements around the first headline of an article.
+
+    The attributes of the elements at the offsets ``wrappers`` are ignored.
     """
     tokens: list[Token] = []
-    elements = _OpenElements()
+    elements, around_headline = _OpenElements(), frozenset()
 
     def add(offset: int, name: str, text: str = "") -> None:
         if not (elements.top.furniture or elements.top.in_form):
@@ -130,7 +154,7 @@ def tokenize(html: str) -> list[Token]:
 
     def add_text(start: int, end: int) -> None:
         if start < end:
-            add(start, "link word" if elements.has("a") else "word", unescape(html[start:end]))
+            add(start, "link word" if elements.has("a") else "word", _decoded(html[start:end]))
 
     done = 0
     for markup in _MARKUP.finditer(html):
@@ -145,9 +169,16 @@ def tokenize(html: str) -> list[Token]:
         known = name in BLOCKS or name in INLINE
         add(markup.start(), name if known else "other", " " if name == "br" else "")
         if not markup["closing"]:
-            elements.open(name, markup["attributes"])
+            if name == "h1" and not around_headline and elements.has("article"):
+                around_headline = elements.offsets()
+            attributes = "" if markup.start() in wrappers else markup["attributes"]
+            elements.open(markup.start(), name, attributes)
     add_text(done, len(html))
-    return tokens
+    return tokens, around_headline
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _is_furniture(name: str, attributes: str, landmark: int) -> bool:
@@ -155,14 +186,19 @@ def _is_furniture(name: str, attributes: str, landmark: int) -> bool:
     if name in ("html", "body"):
         return False
     words = set()
-    for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
-        value = value.strip("\"'")
-        if attribute == "hidden" or (attribute, value) == ("aria-hidden", "true"):
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), value.strip("\"'")
+        if attribute == "hidden" or (attribute, value.lower()) == ("aria-hidden", "true"):
             return True
-        if attribute == "style" and _INVISIBLE.search(value):
+        if attribute == "style" and _INVISIBLE.search(value.lower()):
             return True
         if attribute in ("class", "id", "role"):
-            labels = (v for v in value.split() if not v.startswith(_DESCRIBES_SURROUNDINGS))
-            words.update(re.findall("[a-z]+", " ".join(labels)))
+            words.update(*map(_words_of_name, value.split()))
     page_header = (name == "header" or "header" in words) and landmark != Landmark.ARTICLE
     return page_header or name in FURNITURE_ELEMENTS or not words.isdisjoint(FURNITURE_WORDS)
+
+
+def _words_of_name(name: str) -> list[str]:
+    """The words of ``top-ad2`` or ``cookieBanner``; none of a name such as ``has-sidebar``."""
+    words = [word.lower().rstrip(string.digits) for word in _BETWEEN_NAME_WORDS.split(name)]
+    return [] if words[0] in _DESCRIBES_SURROUNDINGS else words

@@ -54,6 +54,17 @@ PAGES = {
     f"<div><a>Home</a> <a>News</a></div><div><p>{STORY}<p>{STORY}</div><div><a>Imprint</a></div>": (
         f"{STORY}\n\n{STORY}"
     ),
+    f"<p>a &#{'9' * 5000}; &#{'0' * 5000}65;": "a \ufffd A",
+    "<!--><svg><title/></svg><script src='a.js'/><article><p>Body.<!-- x --!> End.": "Body. End.",
+    f"<div><p>{LONG}</div><div role=main><p>Short.</div>": "Short.",
+    f"<article><p id=p-5ad3>Body.<div class=cookieBanner>{LONG}</div><div id=AD2>{LONG}": "Body.",
+    (
+        "<div class='layout sidebar-right'><article class='post comments-open'><h1>Title</h1>"
+        f"<p>Body.</article><div class=sidebar>{LONG}</div></div>"
+    ): "Title\n\nBody.",
+    f"<div class=ad>{LONG}<article><h1>Title</h1><p>Body.": "Title\n\nBody.",
+    f"<main><h1>Title</h1><div class=related><article><h1>Other</h1>{LONG}": "Title",
+    f"<section id=comments><article><p>{LONG}</article></section>": "",
     "<article>" + "<div><p>deep" * 5000: "\n\n".join(["deep"] * 5000),
     "<article><p>Cut <a href='" + "<!" * 5000: "Cut",
 }
@@ -133,6 +144,13 @@ def test_null_and_repeated_pages_each_get_a_row(spark, tmp_path):
     assert found == {(1, "u", "Twice 🏭.", 8): 2, (None, None, "", 0): 1}
 
 
+def test_broken_bytes_are_read_as_replacement_characters(spark):
+    # Deliberately corrupted for the test.
+    pages = spark.sql("SELECT concat('<article>a', string(X'FF'), 'b</article>') AS html")
+    extracted = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    assert extracted.select("text").collect() == [("a\ufffdb",)]
+
+
 def test_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     assert extract_main_text(pages, fit_weights(label_by_markup(pages))).collect() == []
