@@ -5,6 +5,9 @@ sends its distinct n-grams with their local counts to *shards* of the hash range
 up and answers every block with bare totals, in the order that it asked. An n-gram thus reaches its
 shard once per block however frequent it is, and no table of counts is broadcast or collected.
 
+Once per block is still too often for one task if there are millions of blocks. They are then dealt
+into *regions*. A shard sums each region by itself, and only those sums meet in one task.
+
 N-grams are told apart by 64-bit hashes.
 """
 
@@ -15,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from formtally.llm.batches import (
@@ -28,6 +31,9 @@ from formtally.llm.batches import (
 from formtally.llm.hashing import index_words, scramble
 
 TOKENS_PER_SHARD = 1_000_000
+BLOCKS_PER_REGION = 1_000_000
+
+_TOTALS = "trained binary, retained binary, kinds long"
 
 # Stand-ins for the hashes of what comes before a text's first word and after its last.
 _START = np.uint64(0x243F6A8885A308D3)
@@ -81,20 +87,33 @@ def token_blocks(texts: DataFrame) -> DataFrame:
     return map_batches(texts, _pack, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def count_ngrams(blocks: DataFrame, order: int, shards: int, regions: int) -> DataFrame:
     """Every shard's answer to every block.
 
     ``trained`` holds the counts over retained and deleted documents. ``retained`` holds those over
     the retained alone, for deleted blocks only. ``kinds`` adds up to the distinct trained n-grams.
     """
-    questions = map_batches(
-        blocks,
-        partial(_ask, order, shards),
-        "block long, role int, shard long, ngrams binary, counts binary",
-    )
-    answers = questions.groupBy("shard").applyInArrow(
-        _answer, "block long, role int, shard long, trained binary, retained binary, kinds long"
-    )
+
+    def questions() -> DataFrame:
+        schema = "block long, role int, shard long, ngrams binary, counts binary"
+        return map_batches(blocks, partial(_ask, order, shards), schema)
+
+    def by_region() -> GroupedData:
+        region = F.pmod(F.xxhash64("block"), F.lit(regions))
+        return questions().withColumn("region", region).groupBy("shard", "region")
+
+    answer = f"block long, role int, shard long, {_TOTALS}"
+    if regions == 1:
+        answers = questions().groupBy("shard").applyInArrow(_answer, answer)
+    else:
+        sums = by_region().applyInArrow(
+            _sum_region, "shard long, region long, ngrams binary, trained binary, retained binary"
+        )
+        totals = sums.groupBy("shard").applyInArrow(
+            _add_regions, f"shard long, region long, {_TOTALS}"
+        )
+        both = by_region().cogroup(totals.groupBy("shard", "region"))
+        answers = both.applyInArrow(_answer_region, answer)
     return answers.withColumn("order", F.lit(order))
 
 
@@ -130,25 +149,81 @@ def _ask(order: int, shards: int, batch: pa.RecordBatch) -> Iterator[list]:
 
 def _answer(questions: pa.Table) -> pa.Table:
     ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
-    counts = join_varints(questions["counts"])
-    row_roles, sizes = questions["role"].to_numpy().astype(np.int8), np.diff(bounds)
-    roles = np.repeat(row_roles, sizes)
     kind = pa.array(ngrams).dictionary_encode().indices.to_numpy()
+    trained, retained = _sum_by_kind(questions, bounds, kind)
+    return _replies(questions, bounds, trained[kind], retained[kind], np.count_nonzero(trained))
+
+
+def _sum_region(questions: pa.Table) -> pa.Table:
+    """One row with a region's distinct n-grams in rising order, and their sums."""
+    ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
+    distinct, kind = np.unique(ngrams, return_inverse=True)
+    trained, retained = _sum_by_kind(questions, bounds, kind)
+    whole = np.array([0, len(distinct)])
+    return pa.table(
+        {
+            **{name: questions[name][:1] for name in ("shard", "region")},
+            "ngrams": split_binary(distinct, whole),
+            "trained": split_varints(trained, whole),
+            "retained": split_varints(retained, whole),
+        }
+    )
+
+
+def _add_regions(sums: pa.Table) -> pa.Table:
+    """Each region's sums, replaced by those over all regions."""
+    ngrams, bounds = join_binary(sums["ngrams"], np.uint64)
+    kind = pa.array(ngrams).dictionary_encode().indices.to_numpy()
+    trained = np.bincount(kind, join_varints(sums["trained"])).astype(np.int64)
+    retained = np.bincount(kind, join_varints(sums["retained"])).astype(np.int64)
+    return pa.table(
+        {
+            **{name: sums[name] for name in ("shard", "region")},
+            "trained": split_varints(trained[kind], bounds),
+            "retained": split_varints(retained[kind], bounds),
+            "kinds": _in_first_row(np.count_nonzero(trained), len(sums)),
+        }
+    )
+
+
+def _answer_region(questions: pa.Table, totals: pa.Table) -> pa.Table:
+    ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
+    kind = np.unique(ngrams, return_inverse=True)[1]
+    trained, retained = join_varints(totals["trained"]), join_varints(totals["retained"])
+    return _replies(questions, bounds, trained[kind], retained[kind], totals["kinds"][0].as_py())
+
+
+def _sum_by_kind(
+    questions: pa.Table, bounds: np.ndarray, kind: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The trained and the retained count of each distinct n-gram, numbered as in ``kind``."""
+    counts = join_varints(questions["counts"])
+    roles = np.repeat(questions["role"].to_numpy().astype(np.int8), np.diff(bounds))
     trained = np.bincount(kind, counts * (roles != Role.UNSEEN)).astype(np.int64)
     retained = np.bincount(kind, counts * (roles == Role.RETAINED)).astype(np.int64)
-    deleted_bounds = np.append(0, np.cumsum(sizes * (row_roles == Role.DELETED)))
-    kinds = np.zeros(len(sizes), np.int64)
-    kinds[0] = np.count_nonzero(trained)
+    return trained, retained
+
+
+def _replies(
+    questions: pa.Table, bounds: np.ndarray, trained: np.ndarray, retained: np.ndarray, kinds: int
+) -> pa.Table:
+    """One row per question, from the totals of all n-grams in the order that they were asked."""
+    sizes, deleted = np.diff(bounds), questions["role"].to_numpy() == Role.DELETED
+    deleted_bounds = np.append(0, np.cumsum(sizes * deleted))
     return pa.table(
         {
             **{name: questions[name] for name in ("block", "role", "shard")},
-            "trained": split_varints(trained[kind], bounds),
-            "retained": split_varints(retained[kind[roles == Role.DELETED]], deleted_bounds),
-            "kinds": kinds,
+            "trained": split_varints(trained, bounds),
+            "retained": split_varints(retained[np.repeat(deleted, sizes)], deleted_bounds),
+            "kinds": _in_first_row(kinds, len(sizes)),
         }
     )
 
 
+def _in_first_row(value: int, rows: int) -> np.ndarray:
+    return np.pad(np.array([value], np.int64), (0, rows - 1))
+
+
 def _to_planes(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes, and so on: the high ones compress to nothing."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()

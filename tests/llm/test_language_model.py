@@ -89,6 +89,14 @@ def test_scores_are_those_of_the_mixed_estimates(fitted):
         assert row.score == pytest.approx(expected, rel=1e-9)
 
 
+def test_counting_by_regions_changes_no_score(spark, fitted):
+    texts, whole, _ = fitted
+    sizes = {"delete_one_in": 3, "tokens_per_shard": 2000, "blocks_per_region": 2}
+    by_regions = score_documents(documents(spark, texts), F.expr("doc_id % 5 = 0"), **sizes)
+    expected, found = (np.array(sorted(s.scores.collect()), float) for s in (whole, by_regions))
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
+
+
 def test_weights_add_up_and_leave_out_unseen_contexts(fitted):
     weights = fitted[1].weights
     np.testing.assert_allclose(weights.sum(axis=1), 1)
