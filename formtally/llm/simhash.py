@@ -16,6 +16,7 @@ from formtally.llm.corpus import keyed, without
 from formtally.llm.hamming_join import SMALLEST_SHARD, near_pairs
 from formtally.llm.scratch import Scratch, store
 from formtally.operators.graphs import connected_components
+from formtally.operators.skew import join_lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -68,7 +69,7 @@ def drop_near_duplicates(
 def _groups(
     corpus: DataFrame, shingle_words: int, max_distance: int, smallest_shard: int
 ) -> DataFrame:
-    """The joins on a group or a fingerprint are between stored tables, so hot ones are split."""
+    """A fingerprint or a group may hold much of the corpus, so the joins on them are salted."""
     of_text = map_values(lambda text: fingerprint(text, shingle_words), "long", "text")
     documents = store(corpus.select("key", "doc_id", of_text.alias("fingerprint")))
     lowest = F.expr("min(key) AS key"), F.expr("min(doc_id) AS doc_id")
@@ -80,14 +81,14 @@ def _groups(
         components = connected_components(links).withColumnRenamed("node", "fingerprint")
         linked = scratch.store(points.join(components, "fingerprint"))
         firsts = scratch.store(linked.groupBy("component").agg(*lowest))
+        members = linked.select("fingerprint", "component")
         labels = store(
-            linked.select("fingerprint", "component")
-            .join(firsts, "component")
+            join_lookup(members, firsts, "component", spread_by="fingerprint")
             .drop("component")
             .unionByName(points)
             .groupBy("fingerprint")
             .agg(F.expr("min(key) AS first_key"), F.expr("min(doc_id) AS component_id"))
         )
-    return documents.join(labels, "fingerprint").selectExpr(
+    return join_lookup(documents, labels, "fingerprint", spread_by="key").selectExpr(
         "key", "doc_id", "fingerprint", "component_id", "key = first_key AS kept"
     )
