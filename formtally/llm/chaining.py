@@ -2,11 +2,18 @@
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, product
 from typing import NamedTuple
 
 # An extension is given up once it has fallen this many edits' worth below its best score.
 DROP_EDITS = 2
 
+# Beyond the outermost seeds an edit costs this many words, since one equal word may be chance.
+END_EDIT_COST = 2
+
+# Ways to extend an alignment: so many words of a document and of its source, with so many edits.
+Ends = list[tuple[int, int, int]]
+
 
 class Run(NamedTuple):
     """So many equal words, from ``start`` in a document and ``source_start`` in its source."""
@@ -109,37 +116,66 @@ def split_at_gaps(chain: list[Run], max_gap: int) -> Iterator[list[Run]]:
     yield chain[first:]
 
 
+def words_per_edit(min_identity: float) -> float:
+    """How many words an alignment needs for each edit, less a little against rounding."""
+    return 1 / (1 - min_identity + 1e-12)
+
+
+def grow(
+    words: Sequence[int], source: Sequence[int], chain: list[Run], seed_words: int, max_gap: int
+) -> list[Run]:
+    """Continue a chain both ways over the seeds that its sides share, whoever had them first."""
+    first, last = chain[0], chain[-1]
+    before = words[: first.start][::-1], source[: first.source_start][::-1]
+    left = [
+        Run(first.start - run.end, first.source_start - run.source_end, run.length)
+        for run in _next_runs(*before, seed_words, max_gap)
+    ]
+    right = [
+        Run(last.end + run.start, last.source_end + run.source_start, run.length)
+        for run in _next_runs(words[last.end :], source[last.source_end :], seed_words, max_gap)
+    ]
+    return [*left[::-1], *chain, *right]
+
+
 def align(
-    words: Sequence[int], source: Sequence[int], chain: list[Run], min_identity: float
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: list[Run],
+    min_identity: float,
+    min_words: int = 0,
 ) -> Iterator[Alignment]:
-    """Align the gaps of a chain, and extend it outwards for as long as that pays.
+    """Cover a chain with its longest parts that reach ``min_identity``, and extend them outwards.
 
-    The chain is broken at any gap that would leave more edits per word than ``min_identity``
-    allows, so every alignment reaches that identity and every run is part of one.
+    Every run is part of an alignment. Alignments overlap where that bridges a further gap. An end
+    that does not pay for its edits is taken only to reach ``min_words``.
     """
-    edit_cost = 1 / max(1 - min_identity, 1e-9)
-    pieces = [_exact(chain[0])]
+    cost = words_per_edit(min_identity)
+    runs, edits = [chain[0]], [0]
     for run in chain[1:]:
-        piece = pieces[-1]
-        overlap = max(piece.end - run.start, piece.source_end - run.source_start, 0)
-        edits = piece.edits + edit_distance(
-            words[piece.end : run.start + overlap],
-            source[piece.source_end : run.source_start + overlap],
-        )
-        if edits * edit_cost <= run.end - piece.start:
-            pieces[-1] = piece._replace(end=run.end, source_end=run.source_end, edits=edits)
+        last = runs[-1]
+        overlap = max(last.end - run.start, last.source_end - run.source_start, 0)
+        run = Run(run.start + overlap, run.source_start + overlap, run.length - overlap)
+        gaps = words[last.end : run.start], source[last.source_end : run.source_start]
+        if distance := edit_distance(*gaps):
+            runs.append(run)
+            edits.append(edits[-1] + distance)
         else:
-            pieces.append(_exact(run))
-    for start, end, source_start, source_end, edits in pieces:
-        left = _extend(words[:start][::-1], source[:source_start][::-1], edit_cost)
-        right = _extend(words[end:], source[source_end:], edit_cost)
-        yield Alignment(
-            start - left[0],
-            end + right[0],
-            source_start - left[1],
-            source_end + right[1],
-            edits + left[2] + right[2],
-        )
+            runs[-1] = last._replace(length=run.end - last.start)
+    for first, last in _longest_parts(runs, edits, cost):
+        head, tail = runs[first], runs[last]
+        inner = edits[last] - edits[first]
+        core = Alignment(head.start, tail.end, head.source_start, tail.source_end, inner)
+        before = words[: head.start][::-1], source[: head.source_start][::-1]
+        after = words[tail.end :], source[tail.source_end :]
+        lefts, weak_lefts = _extensions(*before)
+        rights, weak_rights = _extensions(*after)
+        best = max(_extended(core, lefts, rights, cost), key=lambda found: found.end - found.start)
+        if best.end - best.start < min_words and (weak_lefts or weak_rights):
+            weak = _extended(core, lefts + weak_lefts, rights + weak_rights, cost)
+            enough = (found for found in weak if found.end - found.start >= min_words)
+            best = min(enough, key=lambda found: found.edits, default=best)
+        yield best
 
 
 def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
@@ -150,23 +186,70 @@ def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
     return edits
 
 
-def _exact(run: Run) -> Alignment:
-    return Alignment(run.start, run.end, run.source_start, run.source_end, 0)
+def _next_runs(
+    words: Sequence[int], source: Sequence[int], size: int, max_gap: int
+) -> Iterator[Run]:
+    """The run with which both sides open, and then the nearest of ``size`` words after each."""
+
+    def seeds(side: Sequence[int], start: int) -> list[tuple]:
+        ahead = list(side[start : start + max_gap + size])
+        return list(zip(*(ahead[offset:] for offset in range(size))))
+
+    start = source_start = 0
+    while True:
+        run = Run(start, source_start, _slide(words, source, source_start - start, start) - start)
+        if run.length:
+            yield run
+        own, theirs = seeds(words, run.end), seeds(source, run.source_end)
+        skips = [(own.index(seed), theirs.index(seed)) for seed in set(own).intersection(theirs)]
+        if not skips:
+            return
+        skip = min(skips, key=lambda skip: (max(skip), skip))
+        start, source_start = run.end + skip[0], run.source_end + skip[1]
+
+
+def _longest_parts(runs: list[Run], edits: list[int], cost: float) -> Iterator[tuple[int, int]]:
+    """The first and last runs of parts with ``cost`` words for each of the cumulative ``edits``."""
+    surplus = [run.end - cost * count for run, count in zip(runs, edits)]
+    best_from_end = list(accumulate(reversed(surplus), max))
+    furthest = [
+        len(runs) - 1 - bisect_left(best_from_end, run.start - cost * count)
+        for run, count in zip(runs, edits)
+    ]
+    first = 0
+    while first < len(runs):
+        last = furthest[first]
+        yield first, last
+        bridge = max(range(first, last + 1), key=furthest.__getitem__)
+        first = bridge if furthest[bridge] > last else last + 1
+
+
+def _extended(core: Alignment, lefts: Ends, rights: Ends, cost: float) -> Iterator[Alignment]:
+    """An alignment with any two ends that leave it ``cost`` words for each edit."""
+    for left, right in product(lefts, rights):
+        start, end = core.start - left[0], core.end + right[0]
+        if (edits := core.edits + left[2] + right[2]) * cost <= end - start:
+            theirs = core.source_start - left[1], core.source_end + right[1]
+            yield Alignment(start, end, *theirs, edits)
 
 
-def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tuple[int, int, int]:
-    """The lengths of the two prefixes that align best, and the edits between them."""
+def _extensions(words: Sequence[int], source: Sequence[int]) -> tuple[Ends, Ends]:
+    """The prefixes that align better than all shorter ones, and others that end in equal words."""
     best_score = _slide(words, source, 0, 0)
-    front, edits, best = {0: best_score}, 0, (best_score, best_score, 0)
+    front, edits, firm, weak = {0: best_score}, 0, [(best_score, best_score, 0)], []
     while front:
         front, edits = _advance(words, source, front), edits + 1
-        cost = edits * edit_cost
+        cost = edits * END_EDIT_COST
         for diagonal, reached in front.items():
+            theirs = reached + diagonal
             if reached - cost > best_score:
-                best_score, best = reached - cost, (reached, reached + diagonal, edits)
-        hopeless = best_score + cost - DROP_EDITS * edit_cost
+                best_score = reached - cost
+                firm.append((reached, theirs, edits))
+            elif reached and theirs and words[reached - 1] == source[theirs - 1]:
+                weak.append((reached, theirs, edits))
+        hopeless = best_score + cost - DROP_EDITS * END_EDIT_COST
         front = {diagonal: reached for diagonal, reached in front.items() if reached > hopeless}
-    return best
+    return firm, weak
 
 
 def _advance(words: Sequence[int], source: Sequence[int], front: dict[int, int]) -> dict[int, int]:

@@ -54,11 +54,15 @@ def align_overhangs(
     return _fused(wanted.join(origins, "window").where("key > source"), min_words)
 
 
-def _join_sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """An inner join that shuffles only those ``rows`` whose slot is one of ``wanted``."""
+def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose slot is one of ``wanted``, chosen without shuffling them."""
     slot = F.expr(f"pmod(xxhash64({column}), {SIEVE_SLOTS})")
     sieve = F.broadcast(wanted.select(slot.alias("slot")).distinct())
-    return rows.join(sieve, slot == F.col("slot"), "left_semi").join(wanted, column)
+    return rows.join(sieve, slot == F.col("slot"), "left_semi")
+
+
+def _join_sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    return sieved(rows, wanted, column).join(wanted, column)
 
 
 def _overhangs(alignments: DataFrame, min_words: int, reach: int) -> DataFrame:

@@ -1,0 +1,230 @@
+"""Finding the sources of passages that are edited too densely to share a long seed with them.
+
+Every position has a *short seed*, of so few words that no passage can have an edit in all of its
+own. One such seed often recurs by chance, so sources are looked up by *pairs* of them.
+
+1. Every short seed that occurred before is marked.
+2. An unmarked seed holds an edit, whatever the source. That rules out most of a corpus.
+3. In the rest, marked seeds near each other are paired, unless one known stretch holds both.
+4. Each pair is joined to its first carrier.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+from typing import TYPE_CHECKING
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formtally.llm.batches import join_binary, map_batches, split_binary
+from formtally.llm.chaining import words_per_edit
+from formtally.llm.hashing import hash_kmers, run_starts, scramble
+from formtally.llm.scratch import Scratch
+from formtally.llm.spans import stretches_per_text
+from formtally.operators.skew import estimated_bytes, full_width
+
+if TYPE_CHECKING:
+    from formtally.llm.fuzzy_passages import Matching
+
+# A seed for every word is several times the corpus, so they are shuffled a share at a time.
+SHARES = 4
+
+# One group of a share's shuffle holds the seeds of about this many bytes of stored words.
+BUCKET_BYTES = 1 << 20
+
+# The sieve only spares the shuffle what cannot match: a full one costs time, but loses nothing.
+SIEVE_BITS = 1 << 26
+
+_BATCH_BYTES = 1 << 20
+
+
+def match_seed_pairs(
+    known: DataFrame, words: DataFrame, matching: "Matching", scratch: Scratch
+) -> DataFrame:
+    """``key, source, start, source_start`` of short seeds that may add to ``known`` alignments."""
+    marked = _marked(words, matching.short_words, scratch)
+    wanted = scratch.store(
+        map_batches(
+            words.join(marked, "key").join(stretches_per_text(known), "key", "left"),
+            partial(_wanted_pairs, matching),
+            "pair long, left long, right long, key long, start int, step int, exact long",
+            _BATCH_BYTES,
+        )
+    )
+    sieve = _sieve(wanted.selectExpr("explode(array(pair, left, right)) AS hash"))
+    carried = map_batches(
+        words,
+        partial(_carried_pairs, matching, sieve),
+        "pair long, content long, source long, source_start int, source_step int",
+        _BATCH_BYTES,
+    )
+    first = F.expr("min(struct(source, source_start, source_step, content)) AS first")
+    carriers = scratch.store(carried.groupBy("pair").agg(first).select("pair", "first.*"))
+    sieve.unpersist()
+    second = "struct(start + step AS start, source_start + source_step AS source_start)"
+    return (
+        wanted.join(carriers, "pair")
+        .where("key > source")
+        .where("exact IS DISTINCT FROM content")
+        .selectExpr("key", "source", f"inline(array(struct(start, source_start), {second}))")
+    )
+
+
+def _marked(words: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """``key, marks``: where each document has a seed that occurred before."""
+    buckets = max(estimated_bytes(words) // (SHARES * BUCKET_BYTES), full_width(words))
+    schema = "bucket long, seeds binary, keys binary, starts binary"
+    shares = [
+        scratch.store(
+            map_batches(words, partial(_deal_seeds, size, share, buckets), schema)
+            .repartition(full_width(words), "bucket")
+            .groupBy("bucket")
+            .applyInArrow(_later_seeds, "key long, marks binary")
+        )
+        for share in range(SHARES)
+    ]
+    return reduce(DataFrame.union, shares).groupBy("key").agg(F.expr("listagg(marks) AS marks"))
+
+
+def _seeds_of(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    """Each place's seed, its row, whether it ends within that row, and the bounds of the rows."""
+    words, bounds = join_binary(batch["words"], np.uint32)
+    seeds = hash_kmers(words, size)
+    rows = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
+    return seeds, rows, rows[: len(seeds)] == rows[size - 1 :], bounds
+
+
+def _deal_seeds(size: int, share: int, buckets: int, batch: pa.RecordBatch) -> Iterator[list]:
+    """One share of the seeds, packed by bucket.
+
+    A seed that occurred earlier in the batch needs no comparison. It goes to any bucket, with its
+    start inverted, so that a frequent seed overfills none.
+    """
+    batch = batch.sort_by("key")
+    seeds, rows, fits, bounds = _seeds_of(batch, size)
+    places = np.flatnonzero(fits & (seeds.astype(np.uint8) % SHARES == share))
+    if not len(places):
+        return
+    seeds, rows = seeds[places], rows[places]
+    later = _is_later(seeds, places)
+    starts = (places - bounds[rows]).astype(np.int32)
+    starts[later] = ~starts[later]
+    bucket = ((seeds >> 8).view(np.int64) + places * later) % buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    firsts = run_starts(bucket[order])
+    columns = seeds, batch["key"].to_numpy()[rows], starts
+    packed = (split_binary(column[order], np.append(firsts, len(order))) for column in columns)
+    yield [bucket[order[firsts]], *packed]
+
+
+def _later_seeds(bucket: pa.Table) -> pa.Table:
+    seeds, _ = join_binary(bucket["seeds"], np.uint64)
+    keys, _ = join_binary(bucket["keys"], np.int64)
+    starts, _ = join_binary(bucket["starts"], np.int32)
+    later = np.flatnonzero((starts < 0) | _is_later(seeds, keys))
+    later = later[np.argsort(keys[later])]
+    firsts = run_starts(keys[later])
+    marks = split_binary(np.maximum(starts[later], ~starts[later]), np.append(firsts, len(later)))
+    return pa.table({"key": keys[later[firsts]], "marks": marks})
+
+
+def _is_later(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether each value also stands with a lower rank."""
+    order = np.argsort(values)
+    firsts, ranks = run_starts(values[order]), ranks[order]
+    lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(order)))
+    later = np.empty(len(order), bool)
+    later[order] = ranks > lowest
+    return later
+
+
+def _in_possible_passage(marked: np.ndarray, ends: np.ndarray, matching: "Matching") -> np.ndarray:
+    """Whether each place is in a passage that has edits enough for all its unmarked seeds.
+
+    ``ends`` is where each place's document ends. A passage of twice the least length has a half
+    that is one too, and is aligned whole from there, so only shorter ones are tried.
+    """
+    count, cost = len(marked), words_per_edit(matching.min_identity)
+    places = np.arange(count)
+    unmarked = np.minimum.accumulate(np.where(marked, count, places)[::-1])[::-1]
+    after_edit = np.append(unmarked + matching.short_words, count + 1)
+    at, furthest = places, places.copy()
+    for edits in range(int(2 * matching.min_words / cost) + 1):
+        at = after_edit.take(at, mode="clip")
+        end = np.minimum(at - 1, ends)
+        np.copyto(furthest, end, where=end - places >= max(matching.min_words, edits * cost))
+    return np.maximum.accumulate(furthest) > places
+
+
+def _wanted_pairs(matching: "Matching", batch: pa.RecordBatch) -> Iterator[list]:
+    """The pairs to look up. ``exact`` is the content of those that touch a known stretch.
+
+    Exact repeats around such a stretch are known already, so those pairs need only edited carriers.
+    """
+    size = matching.short_words
+    seeds, rows, _, bounds = _seeds_of(batch, size)
+    marks, mark_bounds = join_binary(batch["marks"], np.int32)
+    marked = np.zeros(len(rows), bool)
+    marked[marks + np.repeat(bounds[:-1], np.diff(mark_bounds))] = True
+    marked &= _in_possible_passage(marked, bounds[rows + 1], matching)
+    stretch = np.full(len(rows), -1)
+    for base, spans in zip(bounds.tolist(), batch["spans"].to_pylist()):
+        for span in spans or ():
+            first, last = base + span["start"], base + span["end"] - size
+            stretch[first : last + 1] = first
+            if span["end"] - span["start"] >= matching.min_words:
+                marked[first + np.flatnonzero(marked[first : last + 1])[1:-1]] = False
+    for left, right, pair, content in _pairs(seeds, rows, np.flatnonzero(marked), matching):
+        loose = (stretch[left] < 0) & (stretch[right] < 0)
+        kept = loose | (stretch[left] != stretch[right])
+        left, right = left[kept], right[kept]
+        hashes = (column.view(np.int64) for column in (pair[kept], seeds[left], seeds[right]))
+        place = batch["key"].take(rows[left]), left - bounds[rows[left]], right - left
+        yield [*hashes, *place, pa.array(content[kept], mask=loose[kept])]
+
+
+def _carried_pairs(matching: "Matching", sieve: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
+    """The pairs that pass the sieve, each content only where it first stands in the batch."""
+    batch = batch.sort_by("key")
+    seeds, rows, fits, bounds = _seeds_of(batch, matching.short_words)
+    places = np.flatnonzero(fits & _passes(sieve.value, seeds))
+    for left, right, pair, content in _pairs(seeds, rows, places, matching):
+        kept = np.flatnonzero(_passes(sieve.value, pair))
+        kept = kept[~_is_later(content[kept], kept)]
+        left, right = left[kept], right[kept]
+        place = batch["key"].take(rows[left]), left - bounds[rows[left]], right - left
+        yield [pair[kept].view(np.int64), content[kept], *place]
+
+
+def _pairs(
+    seeds: np.ndarray, rows: np.ndarray, places: np.ndarray, matching: "Matching"
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Any two ``places`` that a chain could link, with hashes of both seeds and of all between."""
+    size, sums = matching.short_words, np.cumsum(seeds)
+    for apart in range(1, min(size + matching.max_gap + 1, len(places))):
+        left, right = places[:-apart], places[apart:]
+        gap = right - left - size
+        near = (gap >= 0) & (gap <= matching.max_gap) & (rows[left] == rows[right])
+        left, right = left[near], right[near]
+        pair = scramble(seeds[left]) ^ seeds[right]
+        yield left, right, pair, (pair + sums[right] - sums[left]).view(np.int64)
+
+
+def _sieve(hashes: DataFrame) -> Broadcast:
+    """A bit for each ``hash``, in a table of fixed size."""
+    cells = (
+        hashes.groupBy(F.expr(f"shiftright(hash & {SIEVE_BITS - 1}, 6) AS cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
+        .toArrow()
+    )
+    sieve = np.zeros(SIEVE_BITS // 64, np.uint64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    return hashes.sparkSession.sparkContext.broadcast(sieve)
+
+
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells = ((hashes & (SIEVE_BITS - 1)) >> 6).view(np.int64)
+    return (sieve[cells] >> (hashes & 63) & 1).astype(bool)

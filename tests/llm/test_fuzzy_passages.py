@@ -32,6 +32,16 @@ def edited(dice, passage, every):
     return copy
 
 
+def replaced(passage, places):
+    """A deliberately damaged copy, with other words at the given places."""
+    return [f"x{word}" if place in places else word for place, word in enumerate(passage)]
+
+
+def passages_in(session, texts):
+    found = find_passages(documents(session, [" ".join(text) for text in texts]))
+    return sorted(set(found.select("doc_id", "passage_start", "passage_end").collect()))
+
+
 def link_score(before, run):
     """What it costs to go from one run to the next, or None if they are out of order."""
     if before.source_end - SEED_WORDS >= run.source_start:
@@ -103,6 +113,19 @@ def test_planted_passages_are_found_with_their_source_and_bounds(cluster_like):
     assert fuzzy.edits == table_distance(*sides)
 
 
+def test_densely_edited_passages_are_found_whole(spark):
+    dice, texts = random.Random(7), []
+    cases = [(12 * every - 1, range(every - 1, 99, every)) for every in range(5, 11)]
+    cases += [(3000, range(20, 2995, 6)), (50, [2, 7, 12, 17, 22, 27, 32, 37, 42, 47])]
+    cases += [(50, [3, 7, 11, 15, 19, 30, 34, 38, 42, 46]), (600, range(200, 600, 4))]
+    for length, places in cases:
+        passage = words(dice, length)
+        texts += [words(dice, 9) + passage + words(dice, 9), replaced(passage, places)]
+    texts.append(replaced(texts[12], range(0, 3018, 4)))
+    expected = [(2 * number + 1, 0, length) for number, (length, _) in enumerate(cases)]
+    assert passages_in(spark, texts) == expected
+
+
 def test_a_passage_is_found_though_its_parts_first_occur_apart(spark):
     passage = words(random.Random(3), 100)
     texts = [passage[:45], passage[28:73], passage[56:], passage]
