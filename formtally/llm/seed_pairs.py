@@ -6,7 +6,8 @@ own. One such seed often recurs by chance, so sources are looked up by *pairs* o
 1. Every short seed that occurred before is marked.
 2. An unmarked seed holds an edit, whatever the source. That rules out most of a corpus.
 3. In the rest, marked seeds near each other are paired, unless one known stretch holds both.
-4. Each pair is joined to its first carrier.
+4. Each pair is joined to all its earlier carriers, since the first may hold only a part of the
+   passage. Carriers with the same words from one seed to the other count once.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from formtally.llm.chaining import words_per_edit
 from formtally.llm.hashing import hash_kmers, run_starts, scramble
 from formtally.llm.scratch import Scratch
 from formtally.llm.spans import stretches_per_text
-from formtally.operators.skew import estimated_bytes, full_width
+from formtally.operators.skew import estimated_bytes, full_width, join_in_tiles
 
 if TYPE_CHECKING:
     from formtally.llm.fuzzy_passages import Matching
@@ -38,6 +39,8 @@ BUCKET_BYTES = 1 << 20
 # The sieve only spares the shuffle what cannot match: a full one costs time, but loses nothing.
 SIEVE_BITS = 1 << 26
 
+MATCHES_PER_TILE = 250_000
+
 _BATCH_BYTES = 1 << 20
 
 
@@ -61,13 +64,22 @@ def match_seed_pairs(
         "pair long, content long, source long, source_start int, source_step int",
         _BATCH_BYTES,
     )
-    first = F.expr("min(struct(source, source_start, source_step, content)) AS first")
-    carriers = scratch.store(carried.groupBy("pair").agg(first).select("pair", "first.*"))
+    first = F.expr("min(struct(source, source_start, source_step)) AS first")
+    distinct = carried.groupBy("pair", "content").agg(first)
+    carriers = scratch.store(distinct.select("pair", "content", "first.*"))
     sieve.unpersist()
+    matches = join_in_tiles(
+        wanted.drop("left", "right"),
+        carriers,
+        "pair",
+        left_keys=wanted,
+        spread_left_by=["key", "start"],
+        spread_right_by="content",
+        pairs_per_tile=MATCHES_PER_TILE,
+    )
     second = "struct(start + step AS start, source_start + source_step AS source_start)"
     return (
-        wanted.join(carriers, "pair")
-        .where("key > source")
+        matches.where("key > source")
         .where("exact IS DISTINCT FROM content")
         .selectExpr("key", "source", f"inline(array(struct(start, source_start), {second}))")
     )

@@ -126,6 +126,15 @@ def test_densely_edited_passages_are_found_whole(spark):
     assert passages_in(spark, texts) == expected
 
 
+def test_an_edited_copy_is_found_though_earlier_documents_hold_parts_of_its_source(cluster_like):
+    dice = random.Random(8)
+    one, other = words(dice, 87), words(dice, 140)
+    texts = [one[:47], one, replaced(one, range(40, 47))]
+    # The first holds every pair of seeds around the edit, but too little to make up for it.
+    texts += [other[30:82], other, replaced(other, range(44, 68))]
+    assert passages_in(cluster_like, texts) == [(2, 0, 87), (4, 30, 82), (5, 0, 140)]
+
+
 def test_a_passage_is_found_though_its_parts_first_occur_apart(spark):
     passage = words(random.Random(3), 100)
     texts = [passage[:45], passage[28:73], passage[56:], passage]
