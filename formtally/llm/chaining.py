@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, product
+from itertools import accumulate, product, takewhile
+from math import inf
 from typing import NamedTuple
 
 # An extension is given up once it has fallen this many edits' worth below its best score.
@@ -30,6 +31,10 @@ class Run(NamedTuple):
     def source_end(self) -> int:
         return self.source_start + self.length
 
+    @property
+    def shift(self) -> int:
+        return self.start - self.source_start
+
 
 class Alignment(NamedTuple):
     """Two stretches of words, and the replacements, insertions and deletions between them."""
@@ -122,20 +127,32 @@ def words_per_edit(min_identity: float) -> float:
 
 
 def grow(
-    words: Sequence[int], source: Sequence[int], chain: list[Run], seed_words: int, max_gap: int
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: list[Run],
+    seed_words: int,
+    max_gap: int,
+    least_shift: float = -inf,
 ) -> list[Run]:
-    """Continue a chain both ways over the seeds that its sides share, whoever had them first."""
+    """Continue a chain both ways over the seeds that its sides share, whoever had them first.
+
+    The source stays ``least_shift`` words behind, so that no text is aligned with itself.
+    """
     first, last = chain[0], chain[-1]
     before = words[: first.start][::-1], source[: first.source_start][::-1]
-    left = [
+    left = (
         Run(first.start - run.end, first.source_start - run.source_end, run.length)
         for run in _next_runs(*before, seed_words, max_gap)
-    ]
-    right = [
+    )
+    right = (
         Run(last.end + run.start, last.source_end + run.source_start, run.length)
         for run in _next_runs(words[last.end :], source[last.source_end :], seed_words, max_gap)
-    ]
-    return [*left[::-1], *chain, *right]
+    )
+
+    def apart(runs: Iterator[Run]) -> list[Run]:
+        return list(takewhile(lambda run: run.shift >= least_shift, runs))
+
+    return [*apart(left)[::-1], *chain, *apart(right)]
 
 
 def align(
@@ -144,6 +161,7 @@ def align(
     chain: list[Run],
     min_identity: float,
     min_words: int = 0,
+    least_shift: float = -inf,
 ) -> Iterator[Alignment]:
     """Cover a chain with its longest parts that reach ``min_identity``, and extend them outwards.
 
@@ -168,8 +186,8 @@ def align(
         core = Alignment(head.start, tail.end, head.source_start, tail.source_end, inner)
         before = words[: head.start][::-1], source[: head.source_start][::-1]
         after = words[tail.end :], source[tail.source_end :]
-        lefts, weak_lefts = _extensions(*before)
-        rights, weak_rights = _extensions(*after)
+        lefts, weak_lefts = _extensions(*before, least_shift - head.shift, inf)
+        rights, weak_rights = _extensions(*after, -inf, tail.shift - least_shift)
         best = max(_extended(core, lefts, rights, cost), key=lambda found: found.end - found.start)
         if best.end - best.start < min_words and (weak_lefts or weak_rights):
             weak = _extended(core, lefts + weak_lefts, rights + weak_rights, cost)
@@ -179,11 +197,21 @@ def align(
 
 
 def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
-    """The fewest replacements, insertions and deletions that turn one sequence into the other."""
-    front, edits = {0: _slide(words, source, 0, 0)}, 0
-    while front.get(len(source) - len(words)) != len(words):
-        front, edits = _advance(words, source, front), edits + 1
-    return edits
+    """The fewest replacements, insertions and deletions that turn one sequence into the other.
+
+    This is Myers' method: a column of the table is held as the bits where it rises and falls.
+    """
+    places: dict[int, int] = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    rises = column = (1 << len(words)) - 1
+    falls = 0
+    for word in source:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises) ^ rises | equal
+        gains = (falls | ~(level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | ~(level | gains)) & column, gains & level & column
+    return len(source) + rises.bit_count() - falls.bit_count()
 
 
 def _next_runs(
@@ -233,12 +261,19 @@ def _extended(core: Alignment, lefts: Ends, rights: Ends, cost: float) -> Iterat
             yield Alignment(start, end, *theirs, edits)
 
 
-def _extensions(words: Sequence[int], source: Sequence[int]) -> tuple[Ends, Ends]:
-    """The prefixes that align better than all shorter ones, and others that end in equal words."""
+def _extensions(
+    words: Sequence[int], source: Sequence[int], lowest: float, highest: float
+) -> tuple[Ends, Ends]:
+    """The prefixes that align better than all shorter ones, and others that end in equal words.
+
+    They keep to the diagonals from ``lowest`` to ``highest``.
+    """
     best_score = _slide(words, source, 0, 0)
     front, edits, firm, weak = {0: best_score}, 0, [(best_score, best_score, 0)], []
     while front:
         front, edits = _advance(words, source, front), edits + 1
+        front.pop(lowest - 1, None)
+        front.pop(highest + 1, None)
         cost = edits * END_EDIT_COST
         for diagonal, reached in front.items():
             theirs = reached + diagonal

@@ -27,7 +27,7 @@ SIEVE_SLOTS = 1 << 22
 def align_overhangs(
     alignments: DataFrame, words: DataFrame, min_words: int, seed_words: int, scratch: Scratch
 ) -> DataFrame:
-    """Exact alignments with earlier documents that reach beyond what ``alignments`` cover."""
+    """Exact alignments with earlier places that reach beyond what ``alignments`` cover."""
 
     def windows_at(places: DataFrame) -> DataFrame:
         starts = scratch.store(
@@ -47,11 +47,16 @@ def align_overhangs(
     origins = scratch.store(
         windows_at(candidates)
         .groupBy("window")
-        .agg(F.expr(first), F.expr("max(key) AS last"))
-        .where("first.source < last")
+        .agg(F.expr(first), F.expr("count(*) AS places"))
+        .where("places > 1")
         .select("window", "first.*")
     )
-    return _fused(wanted.join(origins, "window").where("key > source"), min_words)
+    return _fused(wanted.join(origins, "window").where(follows_source(min_words)), min_words)
+
+
+def follows_source(min_words: int) -> str:
+    """The condition that a source is an earlier document, or a passage's length back in this."""
+    return f"key > source OR (key = source AND start - source_start >= {min_words})"
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

@@ -39,7 +39,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The passages of 50 words or more that documents repeat, perhaps edited, from earlier ones."""
+    """The passages of 50 words or more that documents repeat, perhaps edited, from earlier text."""
     return find_passages(read_corpus(spark, sf_dir))
 
 

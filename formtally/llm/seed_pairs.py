@@ -7,7 +7,8 @@ own. One such seed often recurs by chance, so sources are looked up by *pairs* o
 2. An unmarked seed holds an edit, whatever the source. That rules out most of a corpus.
 3. In the rest, marked seeds near each other are paired, unless one known stretch holds both.
 4. Each pair is joined to all its earlier carriers, since the first may hold only a part of the
-   passage. Carriers with the same words from one seed to the other count once.
+   passage. Carriers with the same words from one seed to the other count once, and those that
+   differ there by more than a passage could make up for are left out.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from formtally.llm.batches import join_binary, map_batches, split_binary
 from formtally.llm.chaining import words_per_edit
 from formtally.llm.hashing import hash_kmers, run_starts, scramble
+from formtally.llm.passage_ends import follows_source
 from formtally.llm.scratch import Scratch
 from formtally.llm.spans import stretches_per_text
 from formtally.operators.skew import estimated_bytes, full_width, join_in_tiles
@@ -53,7 +55,8 @@ def match_seed_pairs(
         map_batches(
             words.join(marked, "key").join(stretches_per_text(known), "key", "left"),
             partial(_wanted_pairs, matching),
-            "pair long, left long, right long, key long, start int, step int, exact long",
+            "pair long, left long, right long, key long, start int, step int, exact long, "
+            "most_edits int, low long, high long",
             _BATCH_BYTES,
         )
     )
@@ -61,11 +64,12 @@ def match_seed_pairs(
     carried = map_batches(
         words,
         partial(_carried_pairs, matching, sieve),
-        "pair long, content long, source long, source_start int, source_step int",
+        "pair long, content long, source long, source_start int, source_step int, "
+        "source_low long, source_high long",
         _BATCH_BYTES,
     )
-    first = F.expr("min(struct(source, source_start, source_step)) AS first")
-    distinct = carried.groupBy("pair", "content").agg(first)
+    first = F.expr("min(struct(source, source_start, source_step, source_low, source_high))")
+    distinct = carried.groupBy("pair", "content").agg(first.alias("first"))
     carriers = scratch.store(distinct.select("pair", "content", "first.*"))
     sieve.unpersist()
     matches = join_in_tiles(
@@ -77,11 +81,13 @@ def match_seed_pairs(
         spread_right_by="content",
         pairs_per_tile=MATCHES_PER_TILE,
     )
+    flips = "bit_count(low ^ source_low) + bit_count(high ^ source_high)"
     second = "struct(start + step AS start, source_start + source_step AS source_start)"
     return (
-        matches.where("key > source")
-        .where("exact IS DISTINCT FROM content")
+        matches.where("exact IS DISTINCT FROM content")
+        .where(f"{flips} + abs(step - source_step) <= 2 * most_edits")
         .selectExpr("key", "source", f"inline(array(struct(start, source_start), {second}))")
+        .where(follows_source(matching.min_words))
     )
 
 
@@ -159,56 +165,106 @@ def _in_possible_passage(marked: np.ndarray, ends: np.ndarray, matching: "Matchi
     ``ends`` is where each place's document ends. A passage of twice the least length has a half
     that is one too, and is aligned whole from there, so only shorter ones are tried.
     """
+    places = np.arange(len(marked))
+    furthest = places.copy()
+    for cost, end in _reaches(marked, places, ends, matching):
+        np.copyto(furthest, end, where=end - places >= max(matching.min_words, cost))
+    return np.maximum.accumulate(furthest) > places
+
+
+def _reaches(
+    marked: np.ndarray, places: np.ndarray, ends: np.ndarray, matching: "Matching"
+) -> Iterator[tuple[float, np.ndarray]]:
+    """The words that 0, 1, 2, ... edits call for, and how far they could lead from each place."""
     count, cost = len(marked), words_per_edit(matching.min_identity)
-    places = np.arange(count)
-    unmarked = np.minimum.accumulate(np.where(marked, count, places)[::-1])[::-1]
+    unmarked = np.minimum.accumulate(np.where(marked, count, np.arange(count))[::-1])[::-1]
     after_edit = np.append(unmarked + matching.short_words, count + 1)
-    at, furthest = places, places.copy()
     for edits in range(int(2 * matching.min_words / cost) + 1):
-        at = after_edit.take(at, mode="clip")
-        end = np.minimum(at - 1, ends)
-        np.copyto(furthest, end, where=end - places >= max(matching.min_words, edits * cost))
-    return np.maximum.accumulate(furthest) > places
+        places = after_edit.take(places, mode="clip")
+        yield edits * cost, np.minimum(places - 1, ends)
+
+
+def _spare_words(
+    marked: np.ndarray, places: np.ndarray, ends: np.ndarray, matching: "Matching"
+) -> np.ndarray:
+    """The most words that an alignment from each place on could have beyond what its edits need."""
+    reaches = _reaches(marked, places, ends, matching)
+    return reduce(np.maximum, (end - places - cost for cost, end in reaches))
+
+
+def _parities(batch: pa.RecordBatch) -> np.ndarray:
+    """Two rows of 64 bits for each place, in which every word before it has flipped one bit.
+
+    An edit flips two at most, so the bits of two stretches give a lower bound for their distance.
+    """
+    words, _ = join_binary(batch["words"], np.uint32)
+    flips = np.zeros((2, len(words) + 1), np.int64)
+    flips[words >> 6 & 1, np.arange(1, len(words) + 1)] = 1 << (words & 63).astype(np.int64)
+    return np.bitwise_xor.accumulate(flips, axis=1)
 
 
 def _wanted_pairs(matching: "Matching", batch: pa.RecordBatch) -> Iterator[list]:
     """The pairs to look up. ``exact`` is the content of those that touch a known stretch.
 
     Exact repeats around such a stretch are known already, so those pairs need only edited carriers.
+    No passage could make up for more than ``most_edits`` between the two seeds.
     """
     size = matching.short_words
     seeds, rows, _, bounds = _seeds_of(batch, size)
     marks, mark_bounds = join_binary(batch["marks"], np.int32)
     marked = np.zeros(len(rows), bool)
     marked[marks + np.repeat(bounds[:-1], np.diff(mark_bounds))] = True
-    marked &= _in_possible_passage(marked, bounds[rows + 1], matching)
+    chosen = marked & _in_possible_passage(marked, bounds[rows + 1], matching)
     stretch = np.full(len(rows), -1)
     for base, spans in zip(bounds.tolist(), batch["spans"].to_pylist()):
         for span in spans or ():
             first, last = base + span["start"], base + span["end"] - size
             stretch[first : last + 1] = first
             if span["end"] - span["start"] >= matching.min_words:
-                marked[first + np.flatnonzero(marked[first : last + 1])[1:-1]] = False
-    for left, right, pair, content in _pairs(seeds, rows, np.flatnonzero(marked), matching):
+                chosen[first + np.flatnonzero(chosen[first : last + 1])[1:-1]] = False
+    places, count, parities = np.flatnonzero(chosen), len(rows), _parities(batch)
+    before, after = np.zeros(count), np.zeros(count)
+    backwards = np.roll(marked[::-1], 1 - size), count - size - places, count - bounds[rows[places]]
+    before[places] = _spare_words(*backwards, matching)
+    after[places] = _spare_words(marked, places, bounds[rows[places] + 1], matching)
+    for left, right, pair, content in _pairs(seeds, rows, places, matching):
         loose = (stretch[left] < 0) & (stretch[right] < 0)
-        kept = loose | (stretch[left] != stretch[right])
+        kept = np.flatnonzero(loose | (stretch[left] != stretch[right]))
+        kept = kept[~_amid_equals(left[kept], right[kept], content[kept])]
         left, right = left[kept], right[kept]
         hashes = (column.view(np.int64) for column in (pair[kept], seeds[left], seeds[right]))
         place = batch["key"].take(rows[left]), left - bounds[rows[left]], right - left
-        yield [*hashes, *place, pa.array(content[kept], mask=loose[kept])]
+        spare = before[left] + right - left - size + after[right]
+        most_edits = (spare / words_per_edit(matching.min_identity)).astype(np.int32)
+        bits = parities[:, left] ^ parities[:, right]
+        yield [*hashes, *place, pa.array(content[kept], mask=loose[kept]), most_edits, *bits]
+
+
+def _amid_equals(left: np.ndarray, right: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Whether equal pairs overlap each pair on both sides, as in a phrase said over and over.
+
+    Those have the same carriers, and chains grow over the middle from there.
+    """
+    order = np.argsort(content, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    linked = (content[earlier] == content[later]) & (left[later] <= right[earlier])
+    amid = np.zeros(len(order), bool)
+    amid[order[1:-1]] = linked[:-1] & linked[1:]
+    return amid
 
 
 def _carried_pairs(matching: "Matching", sieve: Broadcast, batch: pa.RecordBatch) -> Iterator[list]:
     """The pairs that pass the sieve, each content only where it first stands in the batch."""
     batch = batch.sort_by("key")
     seeds, rows, fits, bounds = _seeds_of(batch, matching.short_words)
-    places = np.flatnonzero(fits & _passes(sieve.value, seeds))
+    places, parities = np.flatnonzero(fits & _passes(sieve.value, seeds)), _parities(batch)
     for left, right, pair, content in _pairs(seeds, rows, places, matching):
         kept = np.flatnonzero(_passes(sieve.value, pair))
         kept = kept[~_is_later(content[kept], kept)]
         left, right = left[kept], right[kept]
         place = batch["key"].take(rows[left]), left - bounds[rows[left]], right - left
-        yield [pair[kept].view(np.int64), content[kept], *place]
+        bits = parities[:, left] ^ parities[:, right]
+        yield [pair[kept].view(np.int64), content[kept], *place, *bits]
 
 
 def _pairs(

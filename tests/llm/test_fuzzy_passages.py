@@ -50,18 +50,21 @@ def link_score(before, run):
 
 
 def assert_complete_and_true(rows, split):
-    """The rows cover all 50 words in a row that an earlier text has, and each is an alignment."""
+    """The rows cover all 50 words in a row that stood anywhere before, and each is an alignment."""
     first_carrier, repeated = {}, set()
     for number, text in sorted(split.items()):
         for start in range(len(text) - 49):
-            if first_carrier.setdefault(hash(tuple(text[start : start + 50])), number) < number:
+            first = first_carrier.setdefault(hash(tuple(text[start : start + 50])), (number, start))
+            if first <= (number, start - 50):
                 repeated.update((number, place) for place in range(start, start + 50))
 
     covered = {(row.doc_id, place) for row in rows for place in range(row.start, row.end)}
     assert repeated and not repeated - covered
     for row in rows:
         source = split[row.source_doc_id][row.source_start : row.source_end]
-        assert row.source_doc_id < row.doc_id and row.identity >= 0.8 - 1e-9
+        assert (row.source_doc_id, row.source_start) <= (row.doc_id, row.start - 50)
+        assert (row.source_doc_id, row.source_end) <= (row.doc_id, row.end - 50)
+        assert row.identity >= 0.8 - 1e-9
         assert edit_distance(split[row.doc_id][row.start : row.end], source) <= row.edits
 
 
@@ -105,7 +108,8 @@ def test_planted_passages_are_found_with_their_source_and_bounds(cluster_like):
         words(dice, 300) * 2,
     ]
     found = find_passages(documents(cluster_like, [" \n".join(text) for text in texts]))
-    exact, fuzzy, part = sorted(found.collect())
+    exact, fuzzy, part, own = sorted(found.collect())
+    assert own[:7] == (6, 6, 300, 600, 0, 300, 0)
     assert exact[:7] == (1, 0, 7, 127, 30, 150, 0)
     assert part[:7] == (3, 0, 0, 50, 50, 100, 0)
     assert fuzzy[:2] == (2, 0) and abs(fuzzy.start - 50) <= 7 and fuzzy.end >= len(texts[2]) - 12
@@ -180,6 +184,14 @@ def test_removal_keeps_the_first_carrier_and_the_rest_of_the_others(spark):
     ]
 
 
+def test_removal_keeps_the_first_of_the_copies_within_a_document(spark):
+    dice = random.Random(9)
+    one, other, between = words(dice, 50), words(dice, 79), words(dice, 200)
+    texts = [one * 3, other + between + replaced(other, range(4, 79, 5)), ["same"] * 300]
+    kept = remove_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    assert [row.text.split() for row in sorted(kept)] == [one, other + between, ["same"] * 50]
+
+
 def test_the_report_has_every_exact_repeat_and_only_true_alignments(spark, medium_tables):
     split = {n: text.encode().lower().split() for n, text in texts_in(medium_tables).items()}
     assert_complete_and_true(repeated_passages(spark, medium_tables).collect(), split)
