@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import zstandard
@@ -50,9 +51,17 @@ _UTF16 = re.compile(r"\x00?(?:[\t-~]\x00){11,}[\t-~]?")
 _ZERO_BYTE = re.compile(r"\x00")
 
 # Sixteen characters are the base64 of the shortest secret. Both alphabets are accepted.
-_BASE64 = re.compile(r"[\w+/-]{16,}={0,2}", re.ASCII)
-_NEXT_LINES = re.compile(r"(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)+={0,2}", re.ASCII)
-_BREAK = re.compile(r"\r?\n")
+_SHORTEST_BASE64 = 16
+_BASE64 = re.compile(rf"[\w+/-]{{{_SHORTEST_BASE64},}}={{0,2}}", re.ASCII)
+_DIGITS = re.compile(r"[\w+/-]+={0,2}", re.ASCII)
+_BREAK = re.compile(r"[ \t]*+\r?\n[ \t]*+")
+_RUNS_OVER_LINES = re.compile(
+    rf"(?<![\w+/-])[\w+/-]++(?:{_BREAK.pattern}[\w+/-]++)++={{0,2}}", re.ASCII
+)
+_END_OF_VALUE = re.compile(r"""(?<==)(?!\w)|["'`<)\]}]|[,;.]?[ \t\r]*+$""", re.MULTILINE)
+
+# Lines of this many digits are taken for wrapped base64 even if their widths differ.
+_WIDE_LINE = 60
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 
 # The first bytes of each compressed format.
@@ -151,14 +160,13 @@ def _undisguised(character: str) -> str:
 
 def _decode_base64(text: str) -> Iterator[Decoded]:
     """A run may have a path or a name glued to its front, so it is read from four offsets."""
-    unwrapped_to = 0
+    for lines in _RUNS_OVER_LINES.finditer(text) if "\n" in text else ():
+        for block in _blocks(text, lines.span()) if len(lines[0]) > _SHORTEST_BASE64 else ():
+            yield _substitute(JOINED_LINES, text, block, _BREAK, lambda _: "")
     for run in _BASE64.finditer(text):
         digits = run[0].rstrip("=")
         if digits.isalpha() and digits[1:].islower():
             continue
-        if run.end() > unwrapped_to and (wrapped := _NEXT_LINES.match(text, run.end())):
-            unwrapped_to = wrapped.end()
-            yield _substitute(JOINED_LINES, text, (run.start(), unwrapped_to), _BREAK, lambda _: "")
         digits = digits.translate(_STANDARD_ALPHABET)
         for skipped in range(4):
             whole = digits[skipped:] if (len(digits) - skipped) % 4 != 1 else digits[skipped:-1]
@@ -167,6 +175,27 @@ def _decode_base64(text: str) -> Iterator[Decoded]:
             yield Decoded("base64", content, locate)
 
 
+def _blocks(text: str, lines: Span) -> Iterator[Span]:
+    """The blocks among runs on consecutive lines: any equal widths, and then a shorter last line.
+
+    The first run may share its line with a name and so have another width, or be no part of the
+    block, so that is read with and without it. Two unequal runs count only if a value ends there.
+    """
+    runs = [run.span() for run in _DIGITS.finditer(text, *lines)]
+    widths = [min(end - start, _WIDE_LINE) for start, end in runs]
+    stop = 0
+    for width, equal in groupby(widths):
+        first, stop = stop, stop + len(list(equal))
+        last = stop if stop < len(runs) and widths[stop] < width else stop - 1
+        continues_first = first == 1 and (widths[0] < width or stop - first > 1)
+        for opening in (0, 1) if continues_first else (first,):
+            start, end = runs[opening][0], runs[last][1]
+            if last == opening or sum(widths[opening : last + 1]) < _SHORTEST_BASE64:
+                continue
+            if last > opening + 1 or width == _WIDE_LINE or _END_OF_VALUE.match(text, end):
+                yield start, end
+
+
 def _base64_span(first: int, last: int, size: int, start: int, end: int) -> Span:
     return first + start * 4 // 3, last if end == size else first + (end * 4 + 2) // 3
 

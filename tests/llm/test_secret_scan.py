@@ -20,6 +20,7 @@ from formtally.llm import secret_scan
 from formtally.llm.decoders import Decoded
 from formtally.llm.queries import secret_findings
 from formtally.llm.secret_scan import redact_secrets, scan_text
+from formtally.llm.spans import merged
 from tests.llm.corpora import by_id, prose, texts_in, write_corpus
 
 SECRET = "password = not-real-1"
@@ -100,6 +101,28 @@ def test_common_disguises_are_seen_through(text):
     assert {finding.kind for finding in scan_text(text)} == {"assign"}
 
 
+def folded(blob, width, line_break):
+    return line_break.join(blob[at : at + width] for at in range(0, len(blob), width))
+
+
+@pytest.mark.parametrize("width", [4, 10, 16, 33, 64, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\n    ", " \r\n\t"])
+@pytest.mark.parametrize("encodings", [["base64"], ["base64", "gzip"]])
+def test_a_secret_is_marked_whole_in_a_block_of_any_width_and_indent(width, line_break, encodings):
+    secret = "token=" + "-".join(f"unreal{number}" for number in range(20))
+    block = folded(wrapped(secret, encodings).rstrip("="), width, line_break)
+    for before in "data: ", f"data: |{line_break}", f"Some words{line_break}":
+        findings = scan_text(f"{before}{block}\nnext: value")
+        whole = len(before), len(before + block)
+        assert ("assign", *whole) in [finding[:3] for finding in findings]
+        assert merged(finding[1:3] for finding in findings) == [whole]
+
+
+def test_a_short_encoded_secret_leaves_the_prose_of_the_next_line_alone():
+    blob = wrapped(SECRET, ["base64"])
+    assert scan_text(f"{blob}\nadded words") == [("assign", 0, len(blob), ["base64"])]
+
+
 def test_only_the_part_of_a_run_that_holds_the_secret_is_marked():
     text = wrapped(f"{'.' * 30}{SECRET}{' ' * 30}", ["base64"])
     assert scan_text(f"{text} {text}") == [
