@@ -1,0 +1,100 @@
+"""Copying CSV files into parts that hold whole records, so that many tasks can parse one file.
+
+Whether a line break ends a record depends on all lines before it. So each block of lines is summed
+up for both cases, beginning inside a quoted value or not, and only the summaries are read in order.
+"""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from formtally.storage.workspace import materialized
+
+# A block is one split of a file, or so many of its lines.
+LINES_PER_BLOCK = 1_000_000
+
+# As in Spark's reader, only a field's first character opens a quote, and any text may follow it.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
+_CUTS = pa.schema(
+    {
+        "path": pa.string(),
+        **dict.fromkeys(["split", "block", "cut", "part_before"], pa.int64()),
+        "opens_file": pa.bool_(),
+    }
+)
+
+
+def copy_in_parts(text: DataFrame, folder: str) -> None:
+    """Write a scan of text files to subfolders by ``file`` name and ``part``, numbered in order.
+
+    Each file's first line is left out, and each part opens with a harmless line instead.
+    """
+    numbered = text.selectExpr(
+        "value",
+        "_metadata.file_name AS file",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+    ).withColumn("block", F.expr(f"line DIV {LINES_PER_BLOCK}"))
+    opening = r"IF(opens_file, 'header', concat('header\n', value))"
+    with materialized(numbered) as lines:
+        cuts = text.sparkSession.createDataFrame(_cuts(_summaries(lines).collect()))
+        (
+            lines.join(F.broadcast(cuts), ["path", "split", "block"])
+            .withColumn("part", F.expr("part_before + IF(line >= cut, 1, 0)"))
+            .withColumn("value", F.expr(f"IF(line = cut, {opening}, value)"))
+            .repartition("part")
+            .sortWithinPartitions("file", "part", "split", "line")
+            .select("file", "part", "value")
+            .write.partitionBy("file", "part")
+            .text(folder)
+        )
+
+
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Whether each block ends in quotes (1) if it begins outside, inside, or with a file's header.
+
+    A line's ``move`` has a bit for either way to begin, set if the line then ends in quotes.
+    """
+
+    def ends_in_quotes(opening: str) -> Column:
+        return F.concat(F.lit(opening), "value").rlike(_ENDS_IN_QUOTES).cast("int")
+
+    def after(moves: str, state: int) -> str:
+        return f"aggregate({moves}, {state}, (state, m) -> shiftright(m.move, state) & 1)"
+
+    return (
+        lines.withColumn("move", ends_in_quotes("") + 2 * ends_in_quotes('"'))
+        .groupBy("path", "split", "block")
+        .agg(
+            F.expr("min(line) AS first"),
+            F.expr("max(line) AS last"),
+            F.expr("min(IF(move < 2, line, NULL)) AS closing"),
+            F.expr("sort_array(collect_list(IF(move = 2, NULL, struct(line, move)))) AS moves"),
+        )
+        .selectExpr(
+            "* EXCEPT (moves)",
+            f"{after('moves', 0)} AS from_outside",
+            f"{after('moves', 1)} AS from_inside",
+            f"{after('filter(moves, m -> m.line > first)', 0)} AS from_header",
+        )
+    )
+
+
+def _cuts(summaries: list[Row]) -> pa.Table:
+    """The line of each block at which a new part begins: that of its first record, if any."""
+    cuts, path, inside, part = [], None, 0, 0
+    for block in sorted(summaries):
+        opens_file, path = block.path != path, block.path
+        if opens_file:
+            cut, inside = block.first, block.from_header
+        elif not inside:
+            cut, inside = block.first, block.from_outside
+        else:
+            cut = None if block.closing in (None, block.last) else block.closing + 1
+            inside = block.from_inside
+        cuts.append(dict(zip(_CUTS.names, (*block[:3], cut, part, opens_file))))
+        part += cut is not None
+    return pa.Table.from_pylist(cuts, _CUTS)

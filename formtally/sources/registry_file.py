@@ -9,7 +9,7 @@ short, such a record is ``misaligned``: its values may stand in the wrong column
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,6 +17,7 @@ from formtally.errors import InputError
 from formtally.functions.csv_text import split_line
 from formtally.functions.text import is_blank
 from formtally.sources.csv_files import csv_reader, write_csv
+from formtally.sources.csv_parts import copy_in_parts
 from formtally.storage.workspace import materialize_measuring, work_folder
 
 # The registry's header: row number, reference, parent, name, classifier code, taxpayer number.
@@ -43,7 +44,8 @@ def read_registry_by_name(
     distinct = len({heading.lower() for heading in header}) == len(header)
     names = header if distinct else [f"column{position}" for position in range(len(header))]
     reader = _record_reader(spark, names).option("enforceSchema", not distinct)
-    records = _open(reader, path).select("*", "_metadata.file_path")
+    sequence = F.monotonically_increasing_id()
+    records = _open(reader, path).select("*", "_metadata.file_path", sequence)
     entries, ragged = _load(records, positions[HASH_HEADING], positions[INN_HEADING])
     if ragged and not allow_ragged:
         raise InputError(f"the registry {path} has {ragged} ragged rows")
@@ -55,24 +57,14 @@ def read_registry_by_position(spark: SparkSession, path: str) -> DataFrame:
 
     The CSV reader can only skip a first *record*, which is more than a line if that line is empty
     or opens a quote. So the files are first copied as plain lines, with a harmless first one.
-    Lines end in LF or CR LF.
+    The copy is cut into parts that are parsed side by side. Lines end in LF or CR LF.
     """
-    lines = _open(spark.read.option("lineSep", "\n"), path, "text").selectExpr(
-        "value",
-        "_metadata.file_name AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-    )
-    is_first = F.row_number().over(Window.partitionBy("file").orderBy("place")) == 1
+    lines = _open(spark.read.option("lineSep", "\n"), path, "text")
     bodies = f"{work_folder(spark, 'registry')}/bodies"
-    (
-        lines.withColumn("value", F.when(is_first, "header").otherwise(F.col("value")))
-        .sortWithinPartitions("file", "place")
-        .select("file", "value")
-        .write.partitionBy("file")
-        .text(bodies)
-    )
-    reader = _record_reader(spark, REGISTRY_HEADER, "file").option("lineSep", "\n")
-    entries, _ = _load(_open(reader, bodies), HASH_POSITION, INN_POSITION)
+    copy_in_parts(lines, bodies)
+    reader = _record_reader(spark, REGISTRY_HEADER, "file", "part").option("lineSep", "\n")
+    records = _open(reader, bodies).withColumn("part", _sequence_in_parts())
+    entries, _ = _load(records, HASH_POSITION, INN_POSITION)
     less_return = F.nullif(F.regexp_replace("inn", r"\r\z", ""), F.lit(""))
     is_empty_line = F.isnotnull("ragged_record") & is_blank("ragged_record")
     return entries.where(~is_empty_line).withColumn("inn", less_return)
@@ -98,13 +90,18 @@ def _record_reader(spark: SparkSession, names: Sequence[str], *partitions: str)
     return reader.schema(StructType(fields))
 
 
+def _sequence_in_parts() -> Column:
+    """Spark's row ids, with the number of the ``part`` where they have that of the task."""
+    return F.expr("shiftleft(bigint(part), 33) + monotonically_increasing_id() % shiftleft(1L, 33)")
+
+
 def _load(records: DataFrame, hash_at: int, inn_at: int) -> tuple[DataFrame, int]:
     """Parse the files once into a table that can be split, and count the ragged rows."""
-    fields = [f"column{position}" for position in range(len(records.columns) - 2)]
+    fields = [f"column{position}" for position in range(len(records.columns) - 3)]
     own_fields = F.size(split_line(F.btrim("ragged_record", F.lit("\r\n"))))
     is_short = own_fields.between(0, len(fields) - 1).eqNullSafe(True)
-    entries = records.toDF(*fields, "ragged_record", "file").select(
-        F.expr("struct(file, monotonically_increasing_id() AS sequence) AS row_no"),
+    entries = records.toDF(*fields, "ragged_record", "file", "sequence").select(
+        F.expr("struct(file, sequence) AS row_no"),
         F.col(fields[hash_at]).alias("hash"),
         F.col(fields[inn_at]).alias("inn"),
         "ragged_record",

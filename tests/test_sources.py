@@ -1,6 +1,7 @@
 """Reading folders, databases and registry files, and writing CSV that reads back unchanged."""
 
 import csv
+import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -15,6 +16,7 @@ from formtally import FORMS, OZ, Database, InputError, Tables, run_export
 from formtally.plans.export import export_totals
 from formtally.plans.extract import SOURCE_TABLES, extract_tables
 from formtally.sources.csv_files import csv_reader, write_csv
+from formtally.sources.csv_parts import copy_in_parts
 from formtally.sources.registry_file import (
     read_registry_by_name,
     read_registry_by_position,
@@ -204,3 +206,28 @@ def test_positions_skip_one_line_of_a_file_that_is_read_in_splits(cluster_like,
         ("quoted", "5"),
         ("empty", None),
     ]
+
+
+def test_positions_need_no_window_over_a_file(run_and_list_plans, registry_file):
+    path = registry_file("title\n0,h1,,,,1\n")
+    plans = run_and_list_plans(lambda session: read_registry_by_position(session, path))
+    assert plans and not any("Window" in plan for plan in plans)
+
+
+def test_one_file_is_cut_only_where_its_records_end(cluster_like, registry_file, tmp_path):
+    # Deliberately misquoted text, made up for the test, around a value longer than two splits.
+    dice = random.Random(1)
+    noise = "".join(dice.choices('"",,,\n\r abc#\\', k=300_000))
+    path = registry_file(f'title\n0,"{"line\n" * 9000}",,,,1\n{noise}\n')
+    copy_in_parts(cluster_like.read.text(path, lineSep="\n"), str(tmp_path / "parts"))
+    parts = sorted(tmp_path.glob("parts/*/*/part-*"), key=lambda part: int(part.parent.name[5:]))
+    assert len(parts) > 10
+
+    def records(*files):
+        reader = csv_reader(cluster_like).options(header=True, lineSep="\n")
+        rows = reader.schema("a string, b string, c string").csv(list(map(str, files)))
+        ranks = {f"file:{file}": rank for rank, file in enumerate(files)}
+        rows = rows.select("*", "_metadata.file_path").collect()
+        return [row[:3] for row in sorted(rows, key=lambda row: ranks[row.file_path])]
+
+    assert records(*parts) == records(path)
