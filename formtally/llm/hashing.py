@@ -15,18 +15,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts, and the bounds of each text among them."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_flatten(lists).dictionary_encode(), np.append(0, np.cumsum(lengths))
+
+
 def index_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space, after lower-casing A to Z.
 
     Returns the 64-bit hashes of the distinct words, every word of every text as an index into
     those, and the bounds of each text among the words.
     """
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    words = pc.list_flatten(lists).cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return hashes, words.indices.to_numpy(), np.append(0, np.cumsum(lengths))
+    words, bounds = split_words(pc.ascii_lower(texts))
+    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
+    return hashes, words.indices.to_numpy(), bounds
 
 
 def hash_kmers(words: np.ndarray, size: int) -> np.ndarray:
