@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from formtally.operators.skew import full_width
+
 # A task's working memory is a small multiple of one batch, or of one text if that is larger.
 BATCH_BYTES = 4 << 20
 
@@ -24,43 +26,75 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Iterable[list]], schema: str
+) -> DataFrame:
+    """Turn each partition's batches into others, which ``function`` gives as lists of columns."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def convert(batches: Batches) -> Batches:
+        for columns in function(batches):
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(convert, schema)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[list]],
     schema: str,
     batch_bytes: int = 2 * BATCH_BYTES,
 ) -> DataFrame:
-    """Turn each batch into any number of batches, which ``function`` gives as lists of columns.
+    """``map_partitions`` for a ``function`` that takes one batch at a time.
 
     A batch of more than ``batch_bytes`` is first halved, down to single rows if need be.
     """
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
-    def convert(batches: Batches) -> Batches:
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             if batch.nbytes > batch_bytes and (half := batch.num_rows // 2):
-                yield from convert(iter([batch[:half], batch[half:]]))
-                continue
-            for columns in function(batch):
-                yield pa.record_batch(columns, schema=arrow_schema)
+                yield from convert([batch[:half], batch[half:]])
+            else:
+                yield from function(batch)
 
-    limit_batches(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    return map_partitions(rows, convert, schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table, pa.Table], list],
+    schema: str,
+) -> DataFrame:
+    """Turn the rows of both sides that share their ``keys`` into a list of columns.
+
+    The groups must be of bounded size. Each is much work, so they are spread over the full width.
+    """
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def convert(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        return pa.table(function(lefts, rights), schema=arrow_schema)
+
+    # Renaming tells the columns of the two sides apart, even if they come from one table.
+    sides = (side.toDF(*side.columns) for side in (left, right))
+    lefts, rights = (side.repartition(full_width(side), *keys).groupBy(*keys) for side in sides)
+    limit_batches(left.sparkSession)
+    return lefts.cogroup(rights).applyInArrow(convert, schema)
 
 
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of tuples into another stream of tuples."""
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
-    def convert(batches: Batches) -> Batches:
+    def convert(batches: Batches) -> Iterator[list]:
         tuples = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for output in batched(function(tuples), OUTPUT_ROWS):
-            yield pa.record_batch(list(map(list, zip(*output))), schema=arrow_schema)
+            yield list(map(list, zip(*output)))
 
-    limit_batches(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    return map_partitions(rows, convert, schema)
 
 
 def map_values(function: Callable, returns: str, *columns: Column | str) -> Column:

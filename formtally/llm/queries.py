@@ -7,6 +7,7 @@ which are small enough to keep and to compare between runs.
 
 import hashlib
 import os
+from collections.abc import Iterable
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,8 +23,10 @@ from formtally.llm.decontamination import find_contamination
 from formtally.llm.exact_substrings import remove_repeats
 from formtally.llm.fuzzy_passages import find_passages
 from formtally.llm.language_model import score_documents
+from formtally.llm.lexical_search import rank_documents
 from formtally.llm.line_rules import RULES, clean_documents
 from formtally.llm.main_text import extract_main_text, fit_weights, label_by_markup
+from formtally.llm.personal_data import PLAIN_KINDS, find_personal_data
 from formtally.llm.quality_ranker import Ranker, score_quality
 from formtally.llm.secret_scan import PATTERNS, find_secrets
 from formtally.llm.simhash import near_duplicate_groups
@@ -102,18 +105,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = Non
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the plain ones, and the spans of all."""
-    counts = (f"bigint(size(filter(plain, f -> f.kind = '{k}'))) AS n_{k}" for k in PATTERNS)
-    listed = "array_join(transform({}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')".format
-    return (
-        find_secrets(read_corpus(spark, sf_dir))
-        .selectExpr("*", "filter(findings, f -> size(f.encodings) = 0) AS plain")
-        .selectExpr(
-            "doc_id",
-            *counts,
-            f"sha2({listed('plain')}, 256) AS base_sha256",
-            f"{listed('findings')} AS spans",
-        )
-    )
+    found = find_secrets(read_corpus(spark, sf_dir))
+    return _findings_report(found, PATTERNS, is_plain="size(f.encodings) = 0")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,6 +125,18 @@ def line_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return rank_documents(read_corpus(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the plain kinds, and all spans."""
+    found = find_personal_data(read_corpus(spark, sf_dir))
+    report = _findings_report(found, PLAIN_KINDS, is_plain=f"f.kind IN {PLAIN_KINDS}")
+    return report.withColumn("has_personal_data", F.col("spans") != "")
+
+
 def quality_ranker(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Ranker:
     """The ranker that the folder's labels teach on these documents, with a fifth held out."""
     labels = read_table(spark, sf_dir, "labels").where(~_quality_held_out())
@@ -148,6 +153,18 @@ def _quality_held_out() -> Column:
     return fold_of(5).eqNullSafe(0)
 
 
+def _findings_report(found: DataFrame, kinds: Iterable[str], is_plain: str) -> DataFrame:
+    """Counts by kind and a digest of each finding ``f`` that is plain, and the spans of all."""
+    counts = (f"bigint(size(filter(plain, f -> f.kind = '{k}'))) AS n_{k}" for k in kinds)
+    listed = "array_join(transform({}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')".format
+    return found.selectExpr("*", f"filter(findings, f -> {is_plain}) AS plain").selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('plain')}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+    )
+
+
 def _digests_of_ids(lists: pa.Array) -> pa.Array:
     ids = lists.flatten().to_numpy().astype("<u4")
     bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))

@@ -14,6 +14,8 @@ from formtally.llm.exact_substrings import remove_repeats
 from formtally.llm.fuzzy_passages import remove_passages
 from formtally.llm.language_model import score_documents
 from formtally.llm.line_rules import clean_documents
+from formtally.llm.periodic_runs import find_periodic_runs
+from formtally.llm.personal_data import find_personal_data, mask_personal_data
 from formtally.llm.quality_ranker import Ranker, score_quality
 from formtally.llm.queries import production_vocabulary
 from formtally.llm.scratch import Scratch
@@ -50,6 +52,9 @@ OPERATORS = {
     "secrets": find_secrets,
     "simhash": near_duplicate_groups,
     "line_rules": clean_documents,
+    "personal_data": find_personal_data,
+    "masking": mask_personal_data,
+    "periodic_runs": find_periodic_runs,
 }
 
 
