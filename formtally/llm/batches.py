@@ -61,6 +61,19 @@ def map_batches(
     return map_partitions(rows, convert, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str
+) -> DataFrame:
+    """Turn the rows that share a ``key``, which must be of bounded size, into a list of columns."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def convert(group: pa.Table) -> pa.Table:
+        return pa.table(function(group), schema=arrow_schema)
+
+    limit_batches(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(convert, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

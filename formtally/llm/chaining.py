@@ -1,7 +1,7 @@
 """Chaining the seeds that two documents share, and aligning the words along a chain."""
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, product, takewhile
 from math import inf
 from typing import NamedTuple
@@ -67,37 +67,31 @@ class PrefixMaximum:
         return best
 
 
-def runs_of(seeds: Iterable[tuple[int, int]], seed_words: int) -> list[Run]:
-    """Fuse ordered ``(start, source_start)`` seeds that overlap or touch on one diagonal."""
-    runs: list[list[int]] = []
-    for start, source_start in seeds:
-        if runs and start - runs[-1][0] == source_start - runs[-1][1] <= runs[-1][2]:
-            runs[-1][2] = start - runs[-1][0] + seed_words
-        else:
-            runs.append([start, source_start, seed_words])
-    return list(map(Run._make, runs))
-
-
 def best_chains(runs: list[Run], seed_words: int, gap_cost: float) -> Iterator[list[Run]]:
     """Divide ordered runs into chains that advance in both documents, the best chain first.
 
     A chain scores its runs' words, less ``gap_cost`` for every word skipped in either document.
     That cost is one term for each of the two runs around a gap, so a run's best predecessor is a
-    prefix maximum over source positions.
+    prefix maximum over source positions, among the runs that the document has already passed. Runs
+    may overlap by less than a seed. Of equally good predecessors the latest is taken.
     """
     if len(runs) == 1:
         yield runs
         return
     last_seeds = sorted(run.source_end - seed_words for run in runs)
     tree = PrefixMaximum(len(runs), (0.0, -1))
+    origin = min(run.start + run.source_start for run in runs)
+    ahead = sorted(range(len(runs)), key=lambda number: -runs[number].end)
     scores, predecessors = [], []
-    for number, run in enumerate(runs):
+    for run in runs:
+        while runs[ahead[-1]].end - seed_words < run.start:
+            passed = runs[number := ahead.pop()]
+            offer = scores[number] + gap_cost * (passed.end + passed.source_end - origin)
+            tree.put(bisect_left(last_seeds, passed.source_end - seed_words), (offer, number))
         offer, predecessor = tree.below(bisect_left(last_seeds, run.source_start))
-        gain = offer - gap_cost * (run.start + run.source_start)
+        gain = offer - gap_cost * (run.start + run.source_start - origin)
         scores.append(run.length + max(gain, 0))
         predecessors.append(predecessor if gain > 0 else -1)
-        offer = scores[-1] + gap_cost * (run.end + run.source_end)
-        tree.put(bisect_left(last_seeds, run.source_end - seed_words), (offer, number))
 
     free = set(range(len(runs)))
     for number in sorted(free, key=lambda number: -scores[number]):

@@ -1,15 +1,23 @@
 """Chaining and alignment against quadratic versions, and the search against planted passages."""
 
 import random
+from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from formtally.llm.chaining import Run, align, best_chains, edit_distance, runs_of
-from formtally.llm.fuzzy_passages import Matching, find_passages, remove_passages
+from formtally.llm import fuzzy_passages, routing, seed_links
+from formtally.llm.chaining import Run, align, best_chains, edit_distance
+from formtally.llm.corpus import keyed
+from formtally.llm.fuzzy_passages import Matching, find_passages, propose_chains, remove_passages
 from formtally.llm.queries import repeated_passages
+from formtally.llm.scratch import Scratch
+from formtally.llm.word_blocks import WordBlocks
 from tests.llm.corpora import documents, texts_in, words
+from tests.llm.test_odd_tables import FIRST, ROWS, SECOND, odd_documents
 
 SEED_WORDS, GAP_COST = 4, 0.25
 
@@ -37,8 +45,60 @@ def replaced(passage, places):
     return [f"x{word}" if place in places else word for place, word in enumerate(passage)]
 
 
-def passages_in(session, texts):
-    found = find_passages(documents(session, [" ".join(text) for text in texts]))
+def scattered(dice, passage, edits):
+    """A deliberately damaged copy, with so many edits at random places."""
+    places, copy = set(dice.sample(range(1, len(passage) - 1), edits)), []
+    for place, word in enumerate(passage):
+        damage = [words(dice, 1), [], [word, *words(dice, 1)]]
+        copy += dice.choice(damage) if place in places else [word]
+    return copy
+
+
+def runs_of(seeds, seed_words):
+    """Fuse ordered ``(start, source_start)`` seeds that overlap or touch on one diagonal."""
+    runs = []
+    for start, source_start in seeds:
+        if runs and start - runs[-1][0] == source_start - runs[-1][1] <= runs[-1][2]:
+            runs[-1][2] = start - runs[-1][0] + seed_words
+        else:
+            runs.append([start, source_start, seed_words])
+    return list(map(Run._make, runs))
+
+
+def window_distances(text, source):
+    """The fewest edits from each 50 words of a text to any part of a source, by the full table."""
+    windows, source = np.lib.stride_tricks.sliding_window_view(text, 50), np.array(source)
+    columns, row = np.arange(len(source) + 1), np.zeros((len(windows), len(source) + 1), int)
+    for place in range(50):
+        above, row = row, row + 1
+        row[:, 1:] = np.minimum(row[:, 1:], above[:, :-1] + (windows[:, place, None] != source))
+        row = np.minimum.accumulate(row - columns, axis=1) + columns
+    return row.min(axis=1)
+
+
+def recall_by_case(session, trials):
+    """The share of planted passages that are covered to nine tenths.
+
+    A case is how many words of the source an earlier document holds, the length and the identity.
+    """
+    dice, texts, planted = random.Random(1), [], {}
+    cases = list(product((0, 45), (50, 60, 75, 100), (80, 85, 90, 95)))
+    for shadow, length, identity in cases * trials:
+        passage = words(dice, length)
+        source = scattered(dice, passage, length * (100 - identity) // 100)
+        parts = source[:shadow], source, passage
+        texts += [words(dice, 20) + part + words(dice, 20) for part in parts]
+        planted[len(texts) - 1] = shadow, length, identity
+    found = Counter(
+        case
+        for doc, start, end in passages_in(session, texts)
+        if (case := planted.get(doc)) and min(end - 20, case[1]) - max(start - 20, 0) >= 0.9 * case[1]
+    )
+    return {case: found[case] / trials for case in cases}
+
+
+def passages_in(session, texts, matching=Matching()):
+    found = find_passages(documents(session, [" ".join(text) for text in texts]), matching)
     return sorted(set(found.select("doc_id", "passage_start", "passage_end").collect()))
 
 
@@ -166,6 +226,73 @@ def test_a_much_copied_passage_gives_one_row_per_copy(cluster_like):
     assert sorted(found.collect()) == [(number, 0) for number in range(1, 600)]
 
 
+def test_nine_in_ten_edited_passages_are_found_in_every_case(spark):
+    assert min(recall_by_case(spark, trials=100).values()) >= 0.9
+
+
+def test_the_search_finds_what_aligning_all_pairs_in_full_finds(spark):
+    dice = random.Random(10)
+    passages = [words(dice, dice.randint(55, 90)) for _ in range(6)]
+    copies = (scattered(dice, dice.choice(passages), dice.randint(0, 9)) for _ in range(30))
+    texts = [words(dice, dice.randint(5, 20)) + copy + words(dice, 9) for copy in copies]
+    rows = find_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    covered = {(row.doc_id, place) for row in rows for place in range(row.start, row.end)}
+    close = {
+        (number, start)
+        for number, text in enumerate(texts)
+        for source in texts[:number]
+        for start in np.flatnonzero(window_distances(text, source) <= 10)
+    }
+    # A window may spend all its ten edits on words beyond the passage.
+    shares = [sum((number, start + at) in covered for at in range(50)) for number, start in close]
+    assert len(close) > 300 and sum(share >= 40 for share in shares) >= 0.95 * len(close)
+    for row in rows:
+        source = texts[row.source_doc_id][row.source_start : row.source_end]
+        assert table_distance(texts[row.doc_id][row.start : row.end], source) <= row.edits
+
+
+def test_the_chains_to_align_grow_with_the_near_copies_and_no_faster(spark):
+    dice = random.Random(11)
+    original = words(dice, 200)
+    texts = [" ".join(scattered(dice, original, 10)) for _ in range(1600)]
+
+    def chains_per_copy(copies):
+        with Scratch() as scratch:
+            blocks = WordBlocks.of(keyed(documents(spark, texts[:copies])), 50, scratch)
+            return propose_chains(blocks, Matching(), scratch).count() / copies
+
+    assert 0.9 < chains_per_copy(1600) < 1.1 * chains_per_copy(200) < 4
+
+
+def test_blocks_hops_slices_and_margins_do_not_change_the_passages(spark, monkeypatch):
+    dice = random.Random(12)
+    passages = [words(dice, dice.randint(50, 300)) for _ in range(8)]
+    copies = (scattered(dice, dice.choice(passages), dice.randint(0, 5)) for _ in range(120))
+    texts = [words(dice, 60) + copy * dice.randint(1, 2) + words(dice, 60) for copy in copies]
+    expected = passages_in(spark, texts)
+
+    fine = spark.newSession()
+    fine.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    monkeypatch.setattr(routing, "FAN_OUT", 4)
+    monkeypatch.setattr(seed_links, "SEEDS_PER_BUCKET", 3000)
+    monkeypatch.setattr(fuzzy_passages, "EXCERPTS_PER_SLICE", 10)
+    assert passages_in(fine, texts, Matching(margin=1)) == expected and len(expected) > 100
+
+
+def test_ties_go_to_the_closest_source_and_then_to_the_earliest(spark):
+    passage = words(random.Random(13), 100)
+    texts = [passage, passage, passage, replaced(passage, [50]), replaced(passage, [50])]
+    found = find_passages(documents(spark, [" ".join(text) for text in texts]))
+    sources = found.select("doc_id", "source_doc_id", "edits")
+    assert sorted(sources.collect()) == [(1, 0, 0), (2, 0, 0), (3, 0, 1), (4, 3, 0)]
+
+
+def test_odd_rows_and_clashing_columns_give_the_repeats_alone(spark):
+    found = find_passages(odd_documents(spark, ROWS)).select("doc_id", "source_doc_id", "end")
+    expected = [(1, 1, len(FIRST.split())), (None, 2, len(SECOND.split()))]
+    assert Counter(found.collect()) == Counter(expected)
+
+
 def test_short_passages_need_short_seeds(spark):
     with pytest.raises(ValueError, match="seed_words"):
         Matching(min_words=5)
