@@ -23,6 +23,7 @@ from formtally.plans.reports import SparseReport
 from formtally.plans.totals_table import QuarterTotalsTable
 from formtally.registry import queries as registry
 from formtally.session import build_session
+from formtally.sources.csv_files import ROWS_PER_PART
 from formtally.sources.database import CONNECTIONS, Database
 from formtally.sources.tables import Source, Tables
 from formtally.storage.publish import store_table
@@ -85,6 +86,8 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--registry", required=True, help="the registry CSV file or folder")
     export.add_argument("--output", required=True, help="where to publish the report")
     export.add_argument("--quarantine", help="where to keep unusable input")
+    export.add_argument("--parts", type=int, help="how many files; by default the shuffle width")
+    export.add_argument("--rows-per-part", type=int, default=ROWS_PER_PART, help="a file's limit")
     export.add_argument("--single-file", action="store_true", help="one file, not a folder")
     for name in ("start", "end", "today", "strict"):
         export.add_argument(f"--{name}", **QUERY_OPTIONS[name])
@@ -165,6 +168,8 @@ def _export(spark: SparkSession, source: Source, options: argparse.Namespace) ->
         options.end,
         options.today,
         strict=options.strict,
+        parts=options.parts,
+        rows_per_part=options.rows_per_part,
         single_file=options.single_file,
         quarantine_path=options.quarantine,
     )

@@ -30,13 +30,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """The most that one scan task of the session reads of a file that can be split."""
+    return _sql_settings(rows).filesMaxPartitionBytes()
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out input that is too small to be split by the scan, ahead of heavy work on each row.
 
     A small file is one or two row groups, and so would keep only one or two cores busy. Anything
     larger is left alone, to be aggregated where it is read.
     """
-    limit = SMALL_INPUT_SHARE * _sql_settings(rows).filesMaxPartitionBytes()
+    limit = SMALL_INPUT_SHARE * split_bytes(rows)
     return rows.repartition(*keys) if estimated_bytes(rows) <= limit else rows
 
 

@@ -26,16 +26,10 @@ from formtally.functions.periods import DateRange, quarters_between
 from formtally.functions.rules import each_that_applies, first_that_applies
 from formtally.functions.text import lenient_number, strict_number
 from formtally.operators.blocks import ordered_blocks, unpivot_blocks, unpivot_numbered
+from formtally.operators.cell_order import unpivot_by_cell
 from formtally.operators.facts import filings, filings_of_sums, of_companies, unpivot, with_company
 from formtally.operators.forms import Forms, within
-from formtally.operators.grid import (
-    each_slot,
-    fill_by_hash,
-    fill_by_name,
-    tasks_per_quarter,
-    unpivot_by_cell,
-    unpivot_slots,
-)
+from formtally.operators.grid import each_slot, fill_by_hash, fill_by_name, unpivot_slots
 from formtally.operators.registry import (
     canonical_hashes,
     has_loadable_hash,
@@ -89,8 +83,12 @@ class Report(ABC):
         """The input that the report cannot use, by kind, each row with the ``rule`` it breaks."""
 
     @abstractmethod
-    def write(self, path: str, **options) -> None:
-        """Publish the report in its own file format; the options are ``single_file, approve``."""
+    def write(self, path: str, *, parts: int | None = None, **options) -> None:
+        """Publish the report in its own file format and order.
+
+        So many tasks as ``parts`` each write one stretch of it; by default the session's shuffle
+        width. The further options are ``rows_per_part, single_file, approve``.
+        """
 
     def store_filings(self) -> None:
         """Sum the forms now, so that all that is asked later rests on one and the same read."""
@@ -159,19 +157,17 @@ class DenseReport(FilledReport):
     def refusals(self) -> dict[str, DataFrame]:
         return self._refused_keys()
 
-    def write(self, path: str, **options) -> None:
-        slots = self._slots()
-        cells = unpivot_by_cell(slots, MEMBER, self.catalog, self.quarters, in_one_order=False)
-        section = "cell" if tasks_per_quarter(slots, self.quarters) > 1 else None
-        text = F.coalesce(one_decimal_text(), F.lit("0.0"))
-        write_report_csv(cells, path, text, section=section, **options)
+    def write(self, path: str, *, parts: int | None = None, **options) -> None:
+        cells = unpivot_by_cell(self._slots(), MEMBER, self.catalog, self.quarters, parts)
+        write_report_csv(cells, path, F.coalesce(one_decimal_text(), F.lit("0.0")), **options)
 
     def _slots(self) -> DataFrame:
         grids = fill_by_name(self.filings, with_inn_number(self.companies), self.quarters)
         listed = under_every_hash(
             grids, self.companies, canonical_hashes(self.registry), spread_by=["name", "company_id"]
         )
-        return listed.selectExpr(*MEMBER, "inline_outer(slots)").where("slot IS NOT NULL")
+        slots = listed.selectExpr(*MEMBER, "company_id", "inline_outer(slots)")
+        return slots.where("slot IS NOT NULL")
 
 
 class KeyedReport(FilledReport):
@@ -192,16 +188,7 @@ class KeyedReport(FilledReport):
         self.quarters = quarters_between(start or KEYED_FIRST_DAY, end or today or date.today())
 
     def cells(self, *, ordered: bool = False) -> DataFrame:
-        usable = keyable_filings(self.filings, self.companies)
-        entries = last_entry_per_inn(canonical_hashes(self.registry))
-        members = fill_by_hash(usable, entries, self.quarters)
-        if ordered:
-            members = members.repartitionByRange(full_width(members), "hash")
-            members = members.sortWithinPartitions("hash")
-        else:
-            members = fan_out(members, "hash")
-        slots = each_slot(members, self.quarters)
-        return unpivot_slots(slots, MEMBER, self.catalog).select(*REPORT_COLUMNS)
+        return self._cells(full_width(self.filings) if ordered else None)
 
     def refusals(self) -> dict[str, DataFrame]:
         unplaced = self.filings.where("year IS NULL OR quarter IS NULL")
@@ -211,8 +198,21 @@ class KeyedReport(FilledReport):
         )
         return {**self._refused_keys(null_name=F.isnull("name")), "facts": facts}
 
-    def write(self, path: str, **options) -> None:
-        write_report_csv(self.rows(ordered=True), path, shortest_text(), **options)
+    def write(self, path: str, *, parts: int | None = None, **options) -> None:
+        cells = self._cells(parts or full_width(self.filings))
+        write_report_csv(cells, path, F.coalesce(shortest_text(), F.lit("0")), **options)
+
+    def _cells(self, ranges: int | None) -> DataFrame:
+        """The cells in so many ordered ranges of hashes, or else in any order."""
+        usable = keyable_filings(self.filings, self.companies)
+        entries = last_entry_per_inn(canonical_hashes(self.registry))
+        members = fill_by_hash(usable, entries, self.quarters)
+        if ranges:
+            members = members.repartitionByRange(ranges, "hash").sortWithinPartitions("hash")
+        else:
+            members = fan_out(members, "hash")
+        slots = each_slot(members, self.quarters)
+        return unpivot_slots(slots, MEMBER, self.catalog).select(*REPORT_COLUMNS)
 
 
 def keyable_filings(packed: DataFrame, companies: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ class SparseReport(Report):
     def refusals(self) -> dict[str, DataFrame]:
         return {} if self._refused_entries is None else {"registry": self._refused_entries}
 
-    def write(self, path: str, **options) -> None:
+    def write(self, path: str, *, parts: int | None = None, **options) -> None:
         # Names are escaped once per block rather than once per row.
-        blocks = escape_free_text(ordered_blocks(self.registered_filings(), self.catalog))
+        blocks = escape_free_text(ordered_blocks(self.registered_filings(), self.catalog, parts))
         write_quoted_records(unpivot_blocks(blocks, self.catalog), path, **options)

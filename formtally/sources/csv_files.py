@@ -19,18 +19,19 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The third option defaults to NUL, which would then vanish from quoted values.
-_READ_OPTIONS = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# The second option defaults to NUL, which would then vanish from quoted values.
+PARSE_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A part is read by one task, because values span lines. This keeps it to a gigabyte or so.
+# Most readers parse a part in one piece, because values span lines. This keeps it near a gigabyte.
 ROWS_PER_PART = 5_000_000
 
 _PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.\w+")
+_NEEDS_QUOTES = re.compile(r'[",\r\n]')
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader of RFC 4180 files. Values may span lines, so each file is one task."""
-    return spark.read.options(**_READ_OPTIONS)
+    """A reader of RFC 4180 files that gives each to one task; ``CsvRecords`` splits large ones."""
+    return spark.read.options(**PARSE_OPTIONS, multiLine=True)
 
 
 def write_csv(
@@ -38,46 +39,36 @@ def write_csv(
     header: Sequence[str],
     path: str,
     *,
-    section: str | None = None,
     rows_per_part: int = ROWS_PER_PART,
     single_file: bool = False,
     approve: Approval | None = None,
 ) -> None:
     """Publish rows, in their order, as UTF-8 CSV with minimal quoting, replacing earlier output.
 
-    The result is a folder of numbered parts that each carry the header, or else one file.
-
-    ``section`` names a further, last column of whole numbers, which is not written. Each task then
-    starts a part for each section, and the parts are numbered by section. That orders the output
-    although every task holds only a share of its sections.
+    The result is a folder of numbered parts that each carry the header, or else one file. Each task
+    that has rows writes one part, and another after every ``rows_per_part``. However many there
+    are, one rename of their folder publishes them all.
     """
-    sections = [section] if section else []
-    writer = rows.toDF(*header, *sections).write.format("csv").partitionBy(*sections)
+    writer = rows.toDF(*header).write.format("csv")
     writer = writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part)
-    header_line = ",".join(header) + "\n"
     with publishing(Location(rows.sparkSession, path), approve=approve) as draft:
         if single_file:
-            save_as_one_file(writer, draft, opening=header_line)
-        elif not section:
-            writer.option("header", True).save(str(draft))
-        elif parts := _save_parts(writer.option("header", True), draft.parent / "parts"):
-            for number, part in enumerate(parts):
-                part.move_to(draft / f"part-{number:09d}.csv")
+            save_as_one_file(writer, draft, opening=",".join(map(_quoted, header)) + "\n")
         else:
-            (draft / f"part-{0:09d}.csv").write_text(header_line)
+            writer.option("header", True).save(str(draft))
 
 
 def save_as_one_file(writer: DataFrameWriter, draft: Location, opening: str = "") -> None:
-    """Render the parts in parallel as usual, then only append their bytes to each other."""
-    draft.write_text(opening, followed_by=_save_parts(writer, draft.parent / "parts"))
+    """Render the parts in parallel as usual, then only join their bytes, by task and turn."""
+    folder = draft.parent / "parts"
+    writer.option("compression", "none").save(str(folder))
+    parts = filter(None, map(_PART_FILE.fullmatch, folder.names()))
+    names = [part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
+    (folder / "opening").write_text(opening)
+    joined = folder / "joined"
+    joined.join_from([folder / name for name in ("opening", *names)])
+    joined.move_to(draft)
 
 
-def _save_parts(writer: DataFrameWriter, folder: Location) -> list[Location]:
-    """Write uncompressed parts, and list them by section, task and turn."""
-    writer.option("compression", "none").save(str(folder))
-    sections = {int(name.split("=")[1]): folder / name for name in folder.names() if "=" in name}
-    in_order = []
-    for holder in [sections[number] for number in sorted(sections)] or [folder]:
-        parts = filter(None, map(_PART_FILE.fullmatch, holder.names()))
-        in_order += (holder / p[0] for p in sorted(parts, key=lambda p: (int(p[1]), int(p[2]))))
-    return in_order
+def _quoted(heading: str) -> str:
+    return '"' + heading.replace('"', '""') + '"' if _NEEDS_QUOTES.search(heading) else heading

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formtally.errors import InputError
 from formtally.functions.amounts import two_decimals_text
 from formtally.functions.csv_text import NULL_MARKER, backslash_escape, quote_or_mark_null
-from formtally.sources.csv_files import csv_reader, save_as_one_file, write_csv
+from formtally.operators.skew import estimated_bytes, split_bytes
+from formtally.sources.csv_files import ROWS_PER_PART, csv_reader, save_as_one_file, write_csv
+from formtally.sources.csv_records import CsvRecords
 from formtally.storage.files import Location
 from formtally.storage.publish import Approval, publishing
 
@@ -26,23 +29,33 @@ _FILE_SCHEMA = ", ".join(
     for column, heading in REPORT_HEADINGS.items()
 )
 
+# A file of up to so many splits is quicker to parse in one task than to cut up first.
+SPLITS_PER_TASK = 16
+
 
 def with_headings(report: DataFrame) -> DataFrame:
     """The seven report columns alone, in order, under their published headings."""
     return report.select(*REPORT_COLUMNS).toDF(*REPORT_HEADINGS.values())
 
 
-def write_report_csv(
-    report: DataFrame, path: str, value_text: Column, *, section: str | None = None, **options
-) -> None:
+def write_report_csv(report: DataFrame, path: str, value_text: Column, **options) -> None:
     """Publish a report as CSV with a header, replacing earlier output; see ``write_csv``."""
-    rows = report.select(*REPORT_COLUMNS, *filter(None, [section])).withColumn("value", value_text)
-    write_csv(rows, list(REPORT_HEADINGS.values()), path, section=section, **options)
+    rows = report.select(*REPORT_COLUMNS).withColumn("value", value_text)
+    write_csv(rows, list(REPORT_HEADINGS.values()), path, **options)
 
 
 def read_report_csv(spark: SparkSession, *paths: str) -> DataFrame:
-    """The rows of published CSV reports, with ``value`` as the text that was written."""
+    """The rows of published CSV reports, with ``value`` as the text that was written.
+
+    Ordinary parts are parsed by one task each. A large report in one file is split among many.
+    """
     rows = csv_reader(spark).schema(_FILE_SCHEMA).csv(list(paths), header=True, enforceSchema=False)
+    if _has_large_file(rows, paths):
+        files = CsvRecords(spark, *paths)
+        if files.header() != rows.columns:
+            raise InputError(f"{', '.join(paths)} does not have the header of a report")
+        typed = (F.col("fields")[at].try_cast(kind) for at, (_, kind) in enumerate(rows.dtypes))
+        rows = files.rows(len(REPORT_COLUMNS)).select(*typed)
     return rows.toDF(*REPORT_COLUMNS).fillna("", ["hash", "name"])
 
 
@@ -52,12 +65,17 @@ def escape_free_text(rows: DataFrame) -> DataFrame:
 
 
 def write_quoted_records(
-    report: DataFrame, path: str, *, single_file: bool = False, approve: Approval | None = None
+    report: DataFrame,
+    path: str,
+    *,
+    rows_per_part: int = ROWS_PER_PART,
+    single_file: bool = False,
+    approve: Approval | None = None,
 ) -> None:
     """Publish an escaped report as fully quoted, headerless records; never overwrites."""
     fields = [*REPORT_COLUMNS[:-1], two_decimals_text()]
     records = report.select(F.concat_ws(",", *map(quote_or_mark_null, fields)).alias("record"))
-    writer = records.write.format("text")
+    writer = records.write.format("text").option("maxRecordsPerFile", rows_per_part)
     with publishing(Location(report.sparkSession, path), replace=False, approve=approve) as draft:
         if single_file:
             save_as_one_file(writer, draft)
@@ -85,3 +103,11 @@ def quoted_record_value() -> Column:
     """The text of a ``record``'s last field, the value; null for the null marker."""
     field = F.nullif(F.substring_index("record", ",", -1), F.lit(NULL_MARKER))
     return F.btrim(field, F.lit('"'))
+
+
+def _has_large_file(scan: DataFrame, paths: tuple[str, ...]) -> bool:
+    limit = SPLITS_PER_TASK * split_bytes(scan)
+    if estimated_bytes(scan) <= limit:
+        return False
+    files = scan.sparkSession.read.load(list(paths), "binaryFile")
+    return not files.where(f"length > {limit}").isEmpty()

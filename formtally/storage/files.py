@@ -1,12 +1,16 @@
 """Folder operations through Hadoop's file system API, so that any path Spark can write works."""
 
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
 
+_CAN_JOIN = "fs.capability.paths.concat"
+
 
 class Location:
     """A file or folder on a local disk, on HDFS or in an object store."""
@@ -69,11 +73,40 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str, followed_by: Sequence["Location"] = ()) -> None:
-        """Create a file from some text and, streamed after it, the bytes of other files."""
+    def read_head(self, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of a file, decompressed if its name calls for it."""
+        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._system.getConf()).getCodec(self._path)
+        stored = self._system.open(self._path)
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def write_text(self, text: str) -> None:
+        """Create a UTF-8 file."""
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-            for part in followed_by:
+
+    def join_from(self, parts: Sequence["Location"]) -> None:
+        """Create a file from others in its folder, which the caller made and may lose by it.
+
+        Where the file system can join files itself, as HDFS does by relinking their blocks, no
+        byte passes through this process. Elsewhere they are streamed.
+        """
+        if self._system.hasPathCapability(self._path, _CAN_JOIN):
+            self.write_text("")
+            with suppress(Py4JJavaError, PySparkException):
+                return self._relink(parts)
+            # HDFS refuses before it changes anything, for instance in an encrypted folder.
+            self.remove()
+        with closing(self._system.create(self._path, False)) as stream:
+            for part in parts:
                 with closing(self._system.open(part._path)) as source:
                     copier = self.spark._jvm.org.apache.hadoop.io.IOUtils
                     copier.copyBytes(source, stream, COPY_BUFFER_BYTES)
+
+    def _relink(self, parts: Sequence["Location"]) -> None:
+        filled = [part._path for part in parts if self._system.getFileStatus(part._path).getLen()]
+        path_class = self.spark._jvm.org.apache.hadoop.fs.Path
+        sources = self.spark.sparkContext._gateway.new_array(path_class, len(filled))
+        sources[:] = filled
+        self._system.concat(self._path, sources)

@@ -8,11 +8,15 @@ from pathlib import Path
 import pytest
 
 from formtally import CATALOG_A, CATALOG_B, SparseReport, Tables, run_export
+from formtally.defaults import TODAY
 from formtally.errors import InputError, RefusedRowsError
+from formtally.operators.skew import split_bytes
 from formtally.plans.backfill import backfill, backfill_totals, finished_years
 from formtally.plans.export import export_totals, read_export
+from formtally.sources.registry_file import REGISTRY_HEADER, write_registry
+from formtally.storage.files import Location
 from tests.golden import COMPANIES, FORM_OZ, FORM_RA, write_golden
-from tests.tables import filed, tuples
+from tests.tables import assert_same_rows, filed, tuples
 
 HEADER = "ОрганизацияСсылка,ОрганизацияНазвание,ОрганизацияИНН,Год,Период,Показатель,Значение\n"
 REGISTRY_TEXT = (
@@ -86,6 +90,63 @@ def test_dense_files_stay_in_order_where_tasks_share_a_quarter(spark, export):
     assert list(parts_of(export("dense", session=wide, start="2030-01-01")).values()) == [HEADER]
 
 
+def test_a_wide_session_writes_one_ordered_part_per_task_and_renames_none(
+    spark, sample_tables, tmp_path, monkeypatch
+):
+    registry, renamed, move = str(tmp_path / "registry"), [], Location.move_to
+    write_registry(Tables(spark, sample_tables).registry, registry)
+    run_export(spark, "dense", sample_tables, registry, str(tmp_path / "narrow"), today=TODAY)
+
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(Location, "move_to", lambda a, b: renamed.append(b.name) or move(a, b))
+    run_export(wide, "dense", sample_tables, registry, str(tmp_path / "wide"), today=TODAY)
+    assert sorted(renamed) == ["companies", "ragged_records", "registry", "wide"]
+    assert [int(name[5:10]) for name in parts_of(tmp_path / "wide")] == list(range(200))
+
+    records = records_of(tmp_path / "wide")
+    order = [(year, label, CATALOG_A.names.index(metric)) for *_, year, label, metric, _ in records]
+    assert order == sorted(order) and len(set(order)) == 28 * 31
+    assert records == records_of(tmp_path / "narrow")
+
+
+@pytest.mark.parametrize(
+    ("profile", "sizes"), [("dense", [200, 110]), ("keyed", [200, 130]), ("sparse", [54])]
+)
+def test_the_files_follow_the_parts_asked_for_and_their_row_limit(export, profile, sizes):
+    parts = parts_of(export(profile, parts=1, rows_per_part=200)).values()
+    assert [part.removeprefix(HEADER).count("\n") for part in parts] == sizes
+    with pytest.raises(ValueError, match="at least one"):
+        export(profile, parts=0)
+
+
+def test_one_split_registry_file_gives_the_same_keyed_export_as_its_parts(
+    spark, cluster_like, medium_tables, tmp_path
+):
+    registry, file = Tables(spark, medium_tables).registry, tmp_path / "registry.csv"
+    write_registry(registry, str(tmp_path / "registry"))
+    with file.open("w", encoding="utf-8-sig", newline="") as text:
+        header = [heading or "row\nnumber" for heading in REGISTRY_HEADER]
+        rows = registry.selectExpr("row_no", "hash", "parent", r"name || '\n,'", "okpo", "inn")
+        csv.writer(text).writerows([header, *sorted(rows.collect())])
+    assert file.stat().st_size > 3 * split_bytes(cluster_like.range(0))
+
+    run_export(spark, "keyed", medium_tables, f"{tmp_path}/registry", f"{tmp_path}/a", **FULL_YEAR)
+    run_export(cluster_like, "keyed", medium_tables, str(file), f"{tmp_path}/b", **FULL_YEAR)
+    assert records_of(tmp_path / "a") == records_of(tmp_path / "b") != []
+
+
+def test_a_large_report_in_one_file_is_read_back_by_many_tasks(
+    spark, cluster_like, awkward_tables, tmp_path
+):
+    registry, output = str(tmp_path / "registry"), str(tmp_path / "report.csv")
+    write_registry(Tables(spark, awkward_tables).registry, registry)
+    run_export(spark, "dense", awkward_tables, registry, output, **FULL_YEAR, single_file=True)
+    whole, split = (read_export(session, "dense", output) for session in (spark, cluster_like))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert_same_rows(split.toArrow(), whole.toArrow())
+
+
 @pytest.mark.parametrize("first_line", ["", '"title', "\ufeff\r", "0,h9,,,,7700000004"])
 def test_the_sparse_export_skips_exactly_one_line(spark, export, first_line):
     output = export("sparse", first_line + REGISTRY_TEXT[REGISTRY_TEXT.index("\n") :], strict=True)
