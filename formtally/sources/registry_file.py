@@ -4,70 +4,54 @@ Both readers return ``row_no, hash, inn`` with the values as text and empty fiel
 ``row_no`` is a (file, sequence) pair that sorts in file order, the parts taken by name.
 ``ragged_record`` holds the text of a record with too many or too few fields. Unless it is merely
 short, such a record is ``misaligned``: its values may stand in the wrong columns.
-"""
 
-from collections.abc import Sequence
+A large file is parsed by many tasks, although its values may span lines (see ``csv_records``).
+"""
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from formtally.errors import InputError
 from formtally.functions.csv_text import split_line
 from formtally.functions.text import is_blank
-from formtally.sources.csv_files import csv_reader, write_csv
-from formtally.sources.csv_parts import copy_in_parts
-from formtally.storage.workspace import materialize_measuring, work_folder
+from formtally.sources.csv_files import write_csv
+from formtally.sources.csv_records import CsvRecords
+from formtally.storage.workspace import materialize, materialize_measuring
 
 # The registry's header: row number, reference, parent, name, classifier code, taxpayer number.
 REGISTRY_HEADER = ("", "Ссылка", "Родитель", "Наименование", "КодПоОКПО", "ИНН")
 HASH_POSITION, INN_POSITION = 1, 5
 HASH_HEADING, INN_HEADING = REGISTRY_HEADER[HASH_POSITION], REGISTRY_HEADER[INN_POSITION]
 
-_RAGGED = "_ragged_record"
-
 
 def read_registry_by_name(
     spark: SparkSession, path: str, *, allow_ragged: bool = False
 ) -> DataFrame:
     """Load the registry, finding its two columns by their headings (the last, if repeated).
 
-    A missing heading fails. So does a row with more or fewer fields than the header, unless
-    ``allow_ragged`` lets it be cut or padded.
+    A missing heading fails, and so do parts with different headers. So does a row with more or
+    fewer fields than the header, unless ``allow_ragged`` lets it be cut or padded.
     """
-    header = [heading or "" for heading in _open(csv_reader(spark), path).first() or ()]
+    files = CsvRecords(spark, path)
+    header = files.header()
     positions = {heading: position for position, heading in enumerate(header)}
     if missing := [heading for heading in (HASH_HEADING, INN_HEADING) if heading not in positions]:
         raise InputError(f"the registry {path} lacks the columns {', '.join(missing)}")
-    # Distinct headings can serve as the schema, and Spark then refuses a part with other ones.
-    distinct = len({heading.lower() for heading in header}) == len(header)
-    names = header if distinct else [f"column{position}" for position in range(len(header))]
-    reader = _record_reader(spark, names).option("enforceSchema", not distinct)
-    sequence = F.monotonically_increasing_id()
-    records = _open(reader, path).select("*", "_metadata.file_path", sequence)
-    entries, ragged = _load(records, positions[HASH_HEADING], positions[INN_HEADING])
+    entries = _entries(files, len(header), positions[HASH_HEADING], positions[INN_HEADING])
+    stored, ragged = materialize_measuring(entries, F.count("ragged_record"))
     if ragged and not allow_ragged:
         raise InputError(f"the registry {path} has {ragged} ragged rows")
-    return entries
+    return stored
 
 
 def read_registry_by_position(spark: SparkSession, path: str) -> DataFrame:
     """Load the registry from columns 2 and 6, skipping each file's first line whatever it says.
 
-    The CSV reader can only skip a first *record*, which is more than a line if that line is empty
-    or opens a quote. So the files are first copied as plain lines, with a harmless first one.
-    The copy is cut into parts that are parsed side by side. Lines end in LF or CR LF.
+    Lines end in LF or CR LF, and blank ones are no entries.
     """
-    lines = _open(spark.read.option("lineSep", "\n"), path, "text")
-    bodies = f"{work_folder(spark, 'registry')}/bodies"
-    copy_in_parts(lines, bodies)
-    reader = _record_reader(spark, REGISTRY_HEADER, "file", "part").option("lineSep", "\n")
-    records = _open(reader, bodies).withColumn("part", _sequence_in_parts())
-    entries, _ = _load(records, HASH_POSITION, INN_POSITION)
-    less_return = F.nullif(F.regexp_replace("inn", r"\r\z", ""), F.lit(""))
-    is_empty_line = F.isnotnull("ragged_record") & is_blank("ragged_record")
-    return entries.where(~is_empty_line).withColumn("inn", less_return)
+    files = CsvRecords(spark, path, skip_line=True)
+    entries = _entries(files, len(REGISTRY_HEADER), HASH_POSITION, INN_POSITION)
+    return materialize(entries.where(F.isnull("ragged_record") | ~is_blank("ragged_record")))
 
 
 def write_registry(registry: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -76,35 +60,12 @@ def write_registry(registry: DataFrame, path: str, *, single_file: bool = False)
     write_csv(rows, REGISTRY_HEADER, path, single_file=single_file)
 
 
-def _open(reader: DataFrameReader, path: str, file_format: str = "csv") -> DataFrame:
-    try:
-        return reader.load(path, file_format)
-    except AnalysisException as error:
-        raise InputError(f"cannot read the registry {path}") from error
-
-
-def _record_reader(spark: SparkSession, names: Sequence[str], *partitions: str) -> DataFrameReader:
-    """One text column per name, and then one that is filled only for a ragged record."""
-    fields = [StructField(name, StringType()) for name in (*names, _RAGGED, *partitions)]
-    reader = csv_reader(spark).options(header=True, columnNameOfCorruptRecord=_RAGGED)
-    return reader.schema(StructType(fields))
-
-
-def _sequence_in_parts() -> Column:
-    """Spark's row ids, with the number of the ``part`` where they have that of the task."""
-    return F.expr("shiftleft(bigint(part), 33) + monotonically_increasing_id() % shiftleft(1L, 33)")
-
-
-def _load(records: DataFrame, hash_at: int, inn_at: int) -> tuple[DataFrame, int]:
-    """Parse the files once into a table that can be split, and count the ragged rows."""
-    fields = [f"column{position}" for position in range(len(records.columns) - 3)]
-    own_fields = F.size(split_line(F.btrim("ragged_record", F.lit("\r\n"))))
-    is_short = own_fields.between(0, len(fields) - 1).eqNullSafe(True)
-    entries = records.toDF(*fields, "ragged_record", "file", "sequence").select(
-        F.expr("struct(file, sequence) AS row_no"),
-        F.col(fields[hash_at]).alias("hash"),
-        F.col(fields[inn_at]).alias("inn"),
+def _entries(files: CsvRecords, width: int, hash_at: int, inn_at: int) -> DataFrame:
+    is_short = F.size(split_line(F.col("ragged_record"))).between(0, width - 1).eqNullSafe(True)
+    return files.rows(width).select(
+        F.expr("struct(file, number AS sequence) AS row_no"),
+        F.col("fields")[hash_at].alias("hash"),
+        F.col("fields")[inn_at].alias("inn"),
         "ragged_record",
         (F.isnotnull("ragged_record") & ~is_short).alias("misaligned"),
     )
-    return materialize_measuring(entries, F.count("ragged_record"))

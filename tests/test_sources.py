@@ -1,7 +1,6 @@
 """Reading folders, databases and registry files, and writing CSV that reads back unchanged."""
 
 import csv
-import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -9,19 +8,18 @@ from itertools import product
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from formtally import FORMS, OZ, Database, InputError, Tables, run_export
 from formtally.plans.export import export_totals
 from formtally.plans.extract import SOURCE_TABLES, extract_tables
 from formtally.sources.csv_files import csv_reader, write_csv
-from formtally.sources.csv_parts import copy_in_parts
 from formtally.sources.registry_file import (
     read_registry_by_name,
     read_registry_by_position,
     write_registry,
 )
+from formtally.storage.files import Location
 from tests.golden import FORM_RA, write_golden
 from tests.tables import assert_same_rows, filed, tuples, write_tables
 
@@ -151,6 +149,26 @@ def test_parts_have_a_bounded_size_and_keep_the_order(spark, tmp_path):
     assert sum(parts, []) == list(map(str, range(25)))
 
 
+def test_a_heading_is_quoted_alike_in_parts_and_in_one_file(spark, tmp_path):
+    rows, header = spark.range(1, numPartitions=1).selectExpr("id", "id"), ['a,"b"', "c"]
+    write_csv(rows, header, str(tmp_path / "parts"))
+    write_csv(rows, header, str(tmp_path / "one"), single_file=True)
+    (part,) = tmp_path.glob("parts/part-*")
+    assert (tmp_path / "one").read_text() == part.read_text() == '"a,""b""",c\n0,0\n'
+
+
+@pytest.mark.parametrize("texts", [["a", "", "bc"], [""]])
+def test_a_file_system_that_can_join_files_is_left_to_do_so(spark, tmp_path, monkeypatch, texts):
+    parts = [Location(spark, f"{tmp_path}/{number}") for number in range(len(texts))]
+    for part, text in zip(parts, texts):
+        part.write_text(text)
+    joined = Location(spark, f"{tmp_path}/joined")
+    joined._system = joined._system.getRawFileSystem()
+    monkeypatch.delattr("formtally.storage.files.COPY_BUFFER_BYTES")
+    joined.join_from(parts)
+    assert joined.read_text() == "".join(texts)
+
+
 def test_a_registry_of_many_parts_keeps_its_order(cluster_like, awkward_tables, tmp_path):
     registry = Tables(cluster_like, awkward_tables).registry
     path = str(tmp_path / "registry")
@@ -184,7 +202,7 @@ def test_ragged_registry_rows_fail_unless_allowed(spark, registry_file):
 def test_registry_parts_must_share_their_header(spark, registry_file, tmp_path):
     registry_file("Ссылка,ИНН\nh1,1\n", "a.csv")
     registry_file("ИНН,Ссылка\n2,h2\n", "b.csv")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(InputError, match="header does not conform"):
         read_registry_by_name(spark, str(tmp_path))
 
 
@@ -212,22 +230,3 @@ def test_positions_need_no_window_over_a_file(run_and_list_plans, registry_file)
     path = registry_file("title\n0,h1,,,,1\n")
     plans = run_and_list_plans(lambda session: read_registry_by_position(session, path))
     assert plans and not any("Window" in plan for plan in plans)
-
-
-def test_one_file_is_cut_only_where_its_records_end(cluster_like, registry_file, tmp_path):
-    # Deliberately misquoted text, made up for the test, around a value longer than two splits.
-    dice = random.Random(1)
-    noise = "".join(dice.choices('"",,,\n\r abc#\\', k=300_000))
-    path = registry_file(f'title\n0,"{"line\n" * 9000}",,,,1\n{noise}\n')
-    copy_in_parts(cluster_like.read.text(path, lineSep="\n"), str(tmp_path / "parts"))
-    parts = sorted(tmp_path.glob("parts/*/*/part-*"), key=lambda part: int(part.parent.name[5:]))
-    assert len(parts) > 10
-
-    def records(*files):
-        reader = csv_reader(cluster_like).options(header=True, lineSep="\n")
-        rows = reader.schema("a string, b string, c string").csv(list(map(str, files)))
-        ranks = {f"file:{file}": rank for rank, file in enumerate(files)}
-        rows = rows.select("*", "_metadata.file_path").collect()
-        return [row[:3] for row in sorted(rows, key=lambda row: ranks[row.file_path])]
-
-    assert records(*parts) == records(path)
