@@ -1,24 +1,19 @@
-"""Undoing one layer of URL, Unicode, base64 or compressed encoding, and mapping spans back.
+"""Undoing one layer of URL, Unicode or base64 encoding, and mapping spans back.
 
 Decoded bytes are held as the characters U+0000 to U+00FF, so that every layer is a string.
 """
 
 import binascii
-import bz2
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from functools import partial
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
-import zstandard
-
+from formtally.llm.compressed import Pieces
 from formtally.llm.spans import Span
 
 # Not an encoding itself, but the step that makes base64 written over several lines one run.
@@ -50,9 +45,9 @@ _SHORTEST_SECRET = 12
 _UTF16 = re.compile(r"\x00?(?:[\t-~]\x00){11,}[\t-~]?")
 _ZERO_BYTE = re.compile(r"\x00")
 
-# Sixteen characters are the base64 of the shortest secret. Both alphabets are accepted.
+# Sixteen characters with any padding are the base64 of the shortest secret, in either alphabet.
 _SHORTEST_BASE64 = 16
-_BASE64 = re.compile(rf"[\w+/-]{{{_SHORTEST_BASE64},}}={{0,2}}", re.ASCII)
+_BASE64 = re.compile(rf"(?a)[\w+/-]{{{_SHORTEST_BASE64 - 2}}}(?=[\w+/=-]{{2}})[\w+/-]*={{0,2}}")
 _DIGITS = re.compile(r"[\w+/-]+={0,2}", re.ASCII)
 _BREAK = re.compile(r"[ \t]*+\r?\n[ \t]*+")
 _RUNS_OVER_LINES = re.compile(
@@ -64,29 +59,21 @@ _END_OF_VALUE = re.compile(r"""(?<==)(?!\w)|["'`<)\]}]|[,;.]?[ \t\r]*+$""", re.M
 _WIDE_LINE = 60
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 
-# The first bytes of each compressed format.
-_COMPRESSED = re.compile(
-    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
-    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
-)
-_READERS = {
-    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
-    "zlib": zlib.decompressobj,
-    "bzip2": bz2.BZ2Decompressor,
-    "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
-    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
-}
-
-# The output of zstd cannot be limited, but this much input gives 8 MB at most.
-_FED_AT_ONCE = 256
+# No escape is longer than this, so only so much at the end of a piece can be an unfinished one.
+_LONGEST_ESCAPE = 16
+_LEADING_DIGITS = re.compile(r"[\w+/-]*", re.ASCII)
 
 
 class Decoded(NamedTuple):
-    """A decoded ``text``, and where any span of it stood in the text that it was decoded from."""
+    """A decoded ``text``, and where any span of it stood in the text that it was decoded from.
+
+    ``decode`` does the same to pieces from the same start, for a run that leads out of a window.
+    """
 
     encoding: str
     text: str
     locate: Callable[[int, int], Span]
+    decode: Callable[[Pieces], Pieces] | None = None
 
 
 def decode_text(text: str) -> Iterator[Decoded]:
@@ -106,14 +93,6 @@ def decode_text(text: str) -> Iterator[Decoded]:
     yield from _decode_base64(text)
 
 
-def decompress(text: str, most_bytes: int) -> Iterator[Decoded]:
-    """Every compressed stream, read until ``most_bytes``. All its spans map to the whole stream."""
-    data = memoryview(text.encode("latin-1", errors="replace"))
-    for form, content, stream in _streams(data, most_bytes):
-        if content:
-            yield Decoded(form, content.decode("latin-1"), lambda *_, span=stream: span)
-
-
 def _stretches_with(pattern: re.Pattern, text: str) -> Iterator[Span]:
     """The stretches between two gaps that have a match.
 
@@ -142,7 +121,21 @@ def _substitute(
         mark = bisect_right(decoded_at, at) - 1
         return encoded_at[mark] + at - decoded_at[mark]
 
-    return Decoded(encoding, "".join(parts), lambda start, end: (position(start), position(end)))
+    decode = partial(_substituted, pattern, resolve)
+    return Decoded(encoding, "".join(parts), lambda *span: tuple(map(position, span)), decode)
+
+
+def _substituted(pattern: re.Pattern, resolve: Callable[[str], str], pieces: Pieces) -> Pieces:
+    rest = ""
+    for piece in pieces:
+        text, done = rest + piece, 0
+        for found in pattern.finditer(text):
+            yield text[done : found.start()] + resolve(found[0])
+            done = found.end()
+        settled = max(done, len(text) - _LONGEST_ESCAPE)
+        yield text[done:settled]
+        rest = text[settled:]
+    yield rest
 
 
 def _character(escape: str) -> str:
@@ -167,12 +160,28 @@ def _decode_base64(text: str) -> Iterator[Decoded]:
         digits = run[0].rstrip("=")
         if digits.isalpha() and digits[1:].islower():
             continue
-        digits = digits.translate(_STANDARD_ALPHABET)
         for skipped in range(4):
-            whole = digits[skipped:] if (len(digits) - skipped) % 4 != 1 else digits[skipped:-1]
-            content = binascii.a2b_base64(whole + "==").decode("latin-1")
+            content = _from_base64(digits[skipped:])
             locate = partial(_base64_span, run.start() + skipped, run.end(), len(content))
-            yield Decoded("base64", content, locate)
+            yield Decoded("base64", content, locate, _base64_pieces)
+
+
+def _from_base64(digits: str) -> str:
+    whole = digits if len(digits) % 4 != 1 else digits[:-1]
+    return binascii.a2b_base64(whole.translate(_STANDARD_ALPHABET) + "==").decode("latin-1")
+
+
+def _base64_pieces(pieces: Pieces) -> Pieces:
+    rest = ""
+    for piece in pieces:
+        leading = _LEADING_DIGITS.match(piece)[0]
+        digits = rest + leading
+        whole = len(digits) - len(digits) % 4
+        yield _from_base64(digits[:whole])
+        rest = digits[whole:]
+        if len(leading) < len(piece):
+            break
+    yield _from_base64(rest)
 
 
 def _blocks(text: str, lines: Span) -> Iterator[Span]:
@@ -198,36 +207,3 @@ def _blocks(text: str, lines: Span) -> Iterator[Span]:
 
 def _base64_span(first: int, last: int, size: int, start: int, end: int) -> Span:
     return first + start * 4 // 3, last if end == size else first + (end * 4 + 2) // 3
-
-
-def _streams(data: memoryview, most_bytes: int) -> Iterator[tuple[str, bytes, Span]]:
-    """Bare deflate has no header, so it counts only if it takes up exactly all of the data."""
-    with suppress(zlib.error):
-        reader = zlib.decompressobj(-zlib.MAX_WBITS)
-        content = reader.decompress(data, most_bytes)
-        if len(content) == most_bytes or (reader.eof and not reader.unused_data):
-            yield "deflate", content, (0, len(data))
-    for header in _COMPRESSED.finditer(data):
-        start = header.start()
-        content, size = _inflate(header.lastgroup, data[start:], most_bytes, len(data))
-        yield header.lastgroup, content, (start, start + size)
-
-
-def _inflate(form: str, data: memoryview, most_bytes: int, intact: int) -> tuple[bytes, int]:
-    """The content of a stream, and its length: that of all the data, unless its end is reached.
-
-    A damaged stream is read again, byte by byte beyond its ``intact`` part, to keep what precedes
-    the damage. That is not done for zlib, whose two header bytes often come up by chance.
-    """
-    reader, content, fed = _READERS[form](), bytearray(), 0
-    while fed < len(data) and len(content) < most_bytes and not reader.eof:
-        chunk = data[fed : fed + (_FED_AT_ONCE if fed < intact else 1)]
-        limit = () if form == "zstd" else (most_bytes - len(content),)
-        try:
-            content += reader.decompress(chunk, *limit)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            if fed >= intact:
-                return bytes(content), len(data)
-            return (b"", 0) if form == "zlib" else _inflate(form, data, most_bytes, fed)
-        fed += len(chunk)
-    return bytes(content), fed - len(reader.unused_data) if reader.eof else len(data)

@@ -5,24 +5,28 @@ decoded from it is put back, until nothing new comes up. A layer whose content a
 before is dropped, which ends cycles and merges routes that meet. Findings are mapped back through
 their layers to code points of the text.
 
-Nesting has no depth limit. What a text may expand to has one, against decompression bombs; an
-encoded span that does not fit is not passed over but reported, as ``opaque``.
+Nothing limits how deep the layers nest or how far they expand. A compressed stream is scanned in
+overlapping *windows*, each with a worklist of its own, so memory follows the depth of the streams
+and not their size. An inner stream that leads out of a window is followed through all its layers.
+The one stream that is not read to its end is an xz or zstd stream that both asks for and fills more
+history than ``compressed.HISTORY_BYTES``; it is reported as ``opaque``.
 """
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128, xxh3_128_digest
 
 from formtally.llm.batches import map_values
+from formtally.llm.compressed import Pieces, Stream, find_streams, skip, windows
 from formtally.llm.corpus import rewritten, text_or_empty
-from formtally.llm.decoders import JOINED_LINES, Decoded, decode_text, decompress
+from formtally.llm.decoders import JOINED_LINES, Decoded, decode_text
 from formtally.llm.spans import Span, between, merged
 
 # The kinds of secret in order of precedence: a pattern, its group that holds the value, and how
@@ -43,8 +47,16 @@ KINDS = (*PATTERNS, "opaque")
 
 PLACEHOLDER = "[REDACTED]"
 
-# All layers of a text may hold this many characters, plus so many times its own length.
-SPARE_CHARS = 16 << 20
+# The windows of a stream overlap by so much, which is enough for any secret's name and first
+# characters, even under many layers of escapes.
+WINDOW_CHARS = 1 << 20
+OVERLAP_CHARS = 1 << 16
+
+# So much at the end of a window's layers may be misread, because an escape was cut in two.
+_FRAYED_CHARS = 256
+_PIECE_CHARS = 1 << 14
+
+# Under an allowance, a text's layers may hold its spare characters plus so many times its length.
 EXPANSION = 32
 
 
@@ -58,35 +70,131 @@ class Finding(NamedTuple):
 
 
 class _Layer:
-    """The text, or something decoded from a ``parent`` layer."""
+    """The text, or something decoded from a ``parent`` layer.
+
+    A layer that is cut off by the end of a window has ``in_full``, which reads all of it.
+    """
 
-    def __init__(self, decoded: Decoded, parent: "_Layer | None" = None):
-        self.decoded, self.parent, self.text = decoded, parent, decoded.text
-        whole = decoded.locate(0, len(self.text))
-        self.place = parent.locate(*whole) if parent else whole
+    def __init__(
+        self,
+        decoded: Decoded,
+        parent: "_Layer | None" = None,
+        in_full: Callable[[], Pieces] | None = None,
+    ):
+        self.encoding, self.text, self._in_parent, decode = decoded
+        self.parent, self._length, self._in_full = parent, len(self.text), in_full
+        self.packed: list[range] = []
+        start, end = self._in_parent(0, self._length)
+        self.place = parent.locate(start, end) if parent else (start, end)
+        if decode and parent._in_full and end > parent._length - _FRAYED_CHARS:
+            self._in_full = lambda: decode(parent.read_from(start))
+
+    def read_from(self, start: int) -> Iterator[str]:
+        """The layer from some place to its end, even if that lies beyond its window."""
+        sound = self._length - _FRAYED_CHARS if self._in_full else self._length
+        for at in range(start, sound, _PIECE_CHARS):
+            yield self.text[at : min(at + _PIECE_CHARS, sound)]
+        if self._in_full:
+            yield from skip(self._in_full(), max(start, sound))
+
+    def release(self) -> None:
+        """Let go of a text that has been searched, unless an inner layer may read on through it."""
+        if not self._in_full:
+            self.text = ""
 
     def locate(self, start: int, end: int) -> Span:
         """Where a span of this layer stands in the original text."""
         layer, span = self, (start, end)
         while layer.parent:
-            if span == (0, len(layer.text)):
+            if span == (0, layer._length):
                 return layer.place
-            layer, span = layer.parent, layer.decoded.locate(*span)
+            layer, span = layer.parent, layer._in_parent(*span)
         return span
 
+    def is_packed(self, span: Span, outermost: "_Layer") -> bool:
+        """Whether a span is the raw bytes of an intact stream, whose runs may look like hex."""
+        layer = self
+        while not any(span[0] in stream and span[1] - 1 in stream for stream in layer.packed):
+            if layer is outermost:
+                return False
+            layer, span = layer.parent, layer._in_parent(*span)
+        return True
+
     def encodings(self) -> list[str]:
         layer, names = self, []
         while layer.parent:
-            names.append(layer.decoded.encoding)
+            names.append(layer.encoding)
             layer = layer.parent
         return names[::-1]
 
 
-def find_secrets(docs: DataFrame, spare_chars: int = SPARE_CHARS) -> DataFrame:
+class _Search:
+    """The search of one text, with the shortest list of encodings for all that it has ``found``."""
+
+    def __init__(self, text: str, room: float):
+        self.found: dict[tuple[str, int, int], list[str]] = {}
+        self._room, self._windows_seen = room, set()
+        unfinished = [self._work_through(_Layer(Decoded("", text, lambda *span: span)))]
+        while unfinished:
+            if window := next(unfinished[-1], None):
+                unfinished.append(self._work_through(window))
+            else:
+                unfinished.pop()
+
+    def _work_through(self, outermost: _Layer) -> Iterator[_Layer]:
+        """Scan a layer and all decoded from it, pausing to hand out their streams' windows."""
+        worklist, seen = deque([outermost]), set()
+        while worklist:
+            layer = worklist.popleft()
+            if len(layer.text) > self._room:
+                self._note("opaque", layer.place, layer)
+                continue
+            self._room -= len(layer.text)
+            # A text holds no raw bytes, so only decoded layers can be compressed.
+            streams = find_streams(layer.text, layer.read_from, self._room) if layer.parent else []
+            layer.packed = [range(start, start + (stream.size or 0)) for start, stream in streams]
+            for kind, span in _matches(layer.text) if layer.encoding != JOINED_LINES else ():
+                if kind != "hex" or not layer.is_packed(span, outermost):
+                    self._note(kind, layer.locate(*span), layer)
+            for start, stream in streams:
+                yield from self._windows(layer, start, stream)
+            for inner in (_Layer(decoded, layer) for decoded in decode_text(layer.text)):
+                identity = inner.place, xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
+                if identity not in seen:
+                    seen.add(identity)
+                    worklist.append(inner)
+            layer.release()
+
+    def _windows(self, layer: _Layer, start: int, stream: Stream) -> Iterator[_Layer]:
+        """The windows of a stream as layers. All their spans map back to the whole stream."""
+        span, so_far = (start, start + stream.size if stream.size else len(layer.text)), xxh3_128()
+
+        def window(at: int, text: str) -> _Layer:
+            is_last = at + len(text) == stream.length
+            in_full = None if is_last else lambda: skip(stream.content(), at)
+            return _Layer(Decoded(stream.form, text, lambda *_: span), layer, in_full)
+
+        for at, text in windows(stream.content(), WINDOW_CHARS, OVERLAP_CHARS):
+            so_far.update(text.encode("latin-1"))
+            if (identity := (layer.locate(*span), so_far.digest())) not in self._windows_seen:
+                self._windows_seen.add(identity)
+                yield window(at, text)
+        if stream.cut_short:
+            self._note("opaque", layer.locate(*span), window(stream.length, ""))
+
+    def _note(self, kind: str, span: Span, layer: _Layer) -> None:
+        encodings = layer.encodings()
+        self.found[kind, *span] = min(self.found.get((kind, *span), encodings), encodings, key=len)
+
+
+def find_secrets(docs: DataFrame, spare_chars: float = inf) -> DataFrame:
     """``doc_id, findings`` for every row; null and empty texts have no findings.
 
     Each finding has ``kind, start, end, encodings``. They are ordered by start, kind and end, may
     overlap, and come once each, with their shortest list of encodings: empty in plain text.
+
+    A decompression bomb costs time, though not memory. For hostile input ``spare_chars`` sets an
+    allowance on all layers of a text, and what does not fit is reported as ``opaque``.
     """
     returns = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
     findings = map_values(partial(scan_text, spare_chars=spare_chars), returns, text_or_empty())
@@ -102,29 +210,9 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return rewritten(docs.select("text", F.struct("*").alias("row")), redacted)
 
 
-def scan_text(text: str, spare_chars: int = SPARE_CHARS) -> list[Finding]:
+def scan_text(text: str, spare_chars: float = inf) -> list[Finding]:
     """The findings of one text."""
-    room = spare_chars + EXPANSION * len(text)
-    worklist = deque([_Layer(Decoded("", text, lambda *span: span))])
-    seen, found = set(), {}
-    while worklist:
-        layer = worklist.popleft()
-        if layer.decoded.encoding != JOINED_LINES:
-            for kind, span in _matches(layer.text):
-                found.setdefault((kind, *layer.locate(*span)), layer.encodings())
-        # A text holds no raw bytes, so only decoded layers can be compressed.
-        inflated = decompress(layer.text, room + 1) if layer.parent else ()
-        for decoded in chain(decode_text(layer.text), inflated):
-            inner = _Layer(decoded, layer)
-            identity = inner.place, xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
-            if identity in seen:
-                continue
-            seen.add(identity)
-            if len(inner.text) > room:
-                found.setdefault(("opaque", *inner.place), inner.encodings())
-            else:
-                room -= len(inner.text)
-                worklist.append(inner)
+    found = _Search(text, spare_chars + EXPANSION * len(text)).found
     findings = (Finding(*finding, encodings) for finding, encodings in found.items())
     return sorted(findings, key=lambda f: (f.start, KINDS.index(f.kind), f.end))
 

@@ -8,15 +8,17 @@ import json
 import lzma
 import random
 import re
+import tracemalloc
 import zlib
-from urllib.parse import quote, quote_plus
+from contextlib import suppress
+from urllib.parse import quote, quote_plus, unquote_to_bytes
 
 import pytest
 import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
-from formtally.llm import secret_scan
+from formtally.llm import compressed, secret_scan
 from formtally.llm.decoders import Decoded
 from formtally.llm.queries import secret_findings
 from formtally.llm.secret_scan import redact_secrets, scan_text
@@ -39,7 +41,17 @@ ENCODERS = {
     "bzip2": bz2.compress,
     "xz": lzma.compress,
     "zstd": zstandard.compress,
+    "lines": lambda data: b"\n".join(data[at : at + 76] for at in range(0, len(data), 76)),
 }
+COMPRESSIONS = ["gzip", "zlib", "deflate", "bzip2", "xz", "zstd"]
+NOT_THIS_ENCODING = ValueError, OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError
+DECODERS = [
+    unquote_to_bytes,
+    lambda data: json.loads(b'"' + data + b'"').encode("latin-1"),
+    lambda data: base64.b64decode(data, validate=True),
+    *(gzip.decompress, zlib.decompress, bz2.decompress, lzma.decompress, zstandard.decompress),
+    lambda data: zlib.decompress(data, -zlib.MAX_WBITS),
+]
 
 
 def wrapped(text, encodings):
@@ -60,6 +72,41 @@ def plain_spans(text):
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
 
 
+def kinds_under_any_decoding(data):
+    """The kinds of secret in some bytes, and in all that any decoder makes of them as a whole."""
+    kinds = {span.split(":")[0] for span in plain_spans(data.decode("latin-1"))}
+    for decoder in DECODERS:
+        with suppress(*NOT_THIS_ENCODING):
+            if (inner := decoder(data)) != data:
+                kinds |= kinds_under_any_decoding(inner)
+    return kinds
+
+
+def with_large_history(form, content):
+    """A stream whose header asks for a gigabyte of history."""
+    if form == "zstd":
+        stream = bytearray(zstandard.ZstdCompressor(write_content_size=False).compress(content))
+        stream[5] = 20 << 3
+    else:
+        stream = bytearray(lzma.compress(content, preset=0))
+        stream[16] = 36
+        stream[20:24] = zlib.crc32(stream[12:20]).to_bytes(4, "little")
+    return base64.b64encode(stream).decode()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_worklist_finds_what_plain_recursion_finds(seed):
+    dice, steps = random.Random(seed), [["url"], ["unicode"], ["base64"]]
+    steps += [["base64", form] for form in COMPRESSIONS]
+    contents = dice.choices([SECRET, ACCESS_KEY, "key " + "0f" * 20, "nothing to see here"], k=6)
+    blobs = [wrapped(text, sum(dice.choices(steps, k=dice.randint(1, 3)), [])) for text in contents]
+    findings, start = scan_text(", and ".join(blobs)), 0
+    for blob in blobs:
+        inside = {kind for kind, at, end, _ in findings if start <= at < end <= start + len(blob)}
+        assert inside == kinds_under_any_decoding(blob.encode())
+        start += len(blob + ", and ")
+
+
 @pytest.mark.parametrize(
     "encodings",
     [
@@ -153,6 +200,51 @@ def test_a_bomb_of_any_format_is_reported(compression):
     assert scan_text(blob, 100_000) == [("opaque", 0, len(blob), ["base64", compression])]
 
 
+def test_a_long_stream_is_scanned_from_its_first_byte_to_its_last():
+    blob = wrapped(f"{SECRET}\n{'log line\n' * 2_300_000}{ACCESS_KEY}", ["base64", "gzip"])
+    assert scan_text(blob) == [(k, 0, len(blob), ["base64", "gzip"]) for k in ("assign", "access")]
+
+
+def test_a_long_clean_stream_is_left_alone_though_its_lines_look_like_base64():
+    assert scan_text(wrapped("log-line\n" * 1_000_000, ["base64", "gzip"])) == []
+
+
+@pytest.mark.parametrize("compression", ["gzip", "bzip2", "zstd"])
+def test_a_bomb_is_read_to_its_end_in_little_memory(compression):
+    blob = wrapped("." * 25_000_000 + SECRET, ["base64", compression])
+    tracemalloc.start()
+    try:
+        assert {finding.kind for finding in scan_text(blob)} == {"assign"}
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize(
+    "inner", [[], ["gzip"], ["base64"], ["lines", "base64", "xz"], ["url", "base64", "deflate"]]
+)
+def test_layers_are_followed_across_the_windows_of_a_stream(monkeypatch, inner):
+    monkeypatch.setattr(secret_scan, "OVERLAP_CHARS", 400)
+    text = prose(random.Random(2), 300)
+    for size in range(2000, 2006):
+        monkeypatch.setattr(secret_scan, "WINDOW_CHARS", size)
+        for at in size - 10, len(text):
+            blob = wrapped(f"{text[:at]} {SECRET} {text[at:]}", ["base64", "gzip", *inner])
+            assert ("assign", 0, len(blob)) in [finding[:3] for finding in scan_text(blob)]
+
+
+@pytest.mark.parametrize("form", ["xz", "zstd"])
+def test_a_stream_that_asks_for_much_history_is_read_or_else_reported(monkeypatch, form):
+    blob = with_large_history(form, f"{SECRET} {'.' * 2_000_000}".encode())
+
+    def kinds():
+        return [f.kind for f in scan_text(blob) if f[1:] == (0, len(blob), ["base64", form])]
+
+    assert kinds() == ["assign"]
+    monkeypatch.setattr(compressed, "HISTORY_BYTES", 1 << 20)
+    assert kinds() == ["assign", "opaque"]
+
+
 @pytest.mark.parametrize("sentences", [0, 200])
 def test_a_stream_with_a_wrong_checksum_is_still_read(sentences):
     # Deliberately corrupted for the test.
