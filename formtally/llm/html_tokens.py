@@ -1,9 +1,7 @@
 """Reading a page as a flat sequence of tags and runs of text, however broken its markup is."""
 
 import re
-import string
 from collections import Counter
-from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -20,17 +18,6 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
-# Elements, and words in a class, id or role, by which a page declares something not its content.
-FURNITURE_ELEMENTS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg video".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-
 _MARKUP = re.compile(
     r"""
       <!--(?:-?>|.*?(?:--!?>|\Z))
@@ -42,119 +29,84 @@ _MARKUP = re.compile(
     """,
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_DESCRIBES_SURROUNDINGS = ("has", "with", "no", "tag", "category")
-_BETWEEN_NAME_WORDS = re.compile(r"[^A-Za-z0-9]+|(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
-_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 
 # Eight digits are beyond every code point, and Python refuses to read a number of thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Landmark(IntEnum):
-    """The most specific element by which a page marks something as its content."""
-
-    NONE = 0
-    MAIN = 1
-    ARTICLE = 2
-
-
 class Token(NamedTuple):
-    """A tag, or a run of text with so many ``words``, at an ``offset`` in the page."""
+    """A tag, or a run of text with so many ``words``, at an ``offset`` in the page.
+
+    ``element`` is the number of the element that holds it. An element does not hold its own tags.
+    """
 
     offset: int
     name: str
-    landmark: int
+    element: int
     text: str = ""
     words: int = 0
 
 
-class _Element(NamedTuple):
-    """An open element, with what holds for everything inside it."""
+class Element(NamedTuple):
+    """An element, the number of its ``parent``, and the name of the nearest ``block``."""
 
-    offset: int = -1
     name: str = ""
+    attributes: str = ""
+    parent: int = 0
     block: str = ""
-    landmark: int = Landmark.NONE
-    furniture: bool = False
-    in_form: bool = False
+
+
+class Page(NamedTuple):
+    """A page's ``tokens`` and its ``elements`` in order; element 0 is the page itself."""
+
+    tokens: list[Token]
+    elements: list[Element]
 
 
 class _OpenElements:
     """The stack of open elements, under HTML's rules for end tags that are left out."""
 
     def __init__(self) -> None:
-        self._stack = [_Element()]
+        self.elements, self.top = [Element()], 0
         self._counts: Counter[str] = Counter()
-        self.top = self._stack[0]
 
     def has(self, name: str) -> bool:
-        return self._counts[name] > 0
-
-    def offsets(self) -> frozenset[int]:
-        return frozenset(element.offset for element in self._stack)
+        return self._counts.get(name, 0) > 0
 
     def close(self, name: str) -> None:
         if self.has(name):
             closed = None
             while closed != name:
-                closed = self._stack.pop().name
+                closed, _, self.top, _ = self.elements[self.top]
                 self._counts[closed] -= 1
-            self.top = self._stack[-1]
 
     def make_room_for(self, name: str) -> None:
         if name in BLOCKS:
             self.close("p")
-        if name in CLOSED_BY_SIBLING and self.top.block == name:
+        if name in CLOSED_BY_SIBLING and self.elements[self.top].block == name:
             self.close(name)
 
-    def open(self, offset: int, name: str, attributes: str) -> None:
+    def open(self, name: str, attributes: str) -> None:
         if name in VOID or (name not in BLOCKS and name != "a" and attributes.endswith("/")):
             return
-        *_, block, landmark, furniture, in_form = self.top
-        if name == "main" or _MAIN_ROLE.search(attributes):
-            landmark, furniture, in_form = max(landmark, Landmark.MAIN), False, False
-        elif _is_furniture(name, attributes, landmark):
-            furniture = True
-        elif name == "article":
-            landmark, in_form = Landmark.ARTICLE, False
-        block = name if name in BLOCKS else block
-        self.top = _Element(offset, name, block, landmark, furniture, in_form or name == "form")
-        self._stack.append(self.top)
+        block = name if name in BLOCKS else self.elements[self.top].block
+        self.elements.append(Element(name, attributes, self.top, block))
+        self.top = len(self.elements) - 1
         self._counts[name] += 1
 
 
-def tokenize(html: str) -> list[Token]:
-    """The page's tokens in order. Text is named ``word`` or ``link word``, odd tags ``other``.
+def read_page(html: str) -> Page:
+    """Text is named ``word`` or ``link word``, and odd tags ``other``.
 
-    Comments, scripts and styles leave nothing. Forms and declared furniture leave only their own
-    two tags, unless they turn out to wrap the page's content: its ``main`` element or, where no
-    other article or headline is left, the first article with a headline.
-    """
-    tokens, around_headline = _read(html, frozenset())
-    if around_headline and not any(
-        token.name == "h1" or token.landmark == Landmark.ARTICLE for token in tokens
-    ):
-        tokens, _ = _read(html, around_headline)
-    return tokens
-
-
-def _read(html: str, wrappers: frozenset[int]) -> tuple[list[Token], frozenset[int]]:
-    """The tokens, and the offsets of the elements around the first headline of an article.
-
-    The attributes of the elements at the offsets ``wrappers`` are ignored.
+    Comments, scripts and styles leave nothing. All other text is there, wherever it stands.
     """
     tokens: list[Token] = []
-    elements, around_headline = _OpenElements(), frozenset()
-
-    def add(offset: int, name: str, text: str = "") -> None:
-        if not (elements.top.furniture or elements.top.in_form):
-            tokens.append(Token(offset, name, elements.top.landmark, text, len(text.split())))
+    stack = _OpenElements()
 
     def add_text(start: int, end: int) -> None:
         if start < end:
-            add(start, "link word" if elements.has("a") else "word", _decoded(html[start:end]))
+            text, name = _decoded(html[start:end]), "link word" if stack.has("a") else "word"
+            tokens.append(Token(start, name, stack.top, text, len(text.split())))
 
     done = 0
     for markup in _MARKUP.finditer(html):
@@ -163,42 +115,16 @@ def _read(html: str, wrappers: frozenset[int]) -> tuple[list[Token], frozenset[i
         if not (name := (markup["name"] or "").lower()):
             continue
         if markup["closing"]:
-            elements.close(name)
+            stack.close(name)
         else:
-            elements.make_room_for(name)
-        known = name in BLOCKS or name in INLINE
-        add(markup.start(), name if known else "other", " " if name == "br" else "")
+            stack.make_room_for(name)
+        kind = name if name in BLOCKS or name in INLINE else "other"
+        tokens.append(Token(markup.start(), kind, stack.top, " " if name == "br" else ""))
         if not markup["closing"]:
-            if name == "h1" and not around_headline and elements.has("article"):
-                around_headline = elements.offsets()
-            attributes = "" if markup.start() in wrappers else markup["attributes"]
-            elements.open(markup.start(), name, attributes)
+            stack.open(name, markup["attributes"])
     add_text(done, len(html))
-    return tokens, around_headline
+    return Page(tokens, stack.elements)
 
 
 def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-
-
-def _is_furniture(name: str, attributes: str, landmark: int) -> bool:
-    """An article's own header holds its headline, so only other headers are furniture."""
-    if name in ("html", "body"):
-        return False
-    words = set()
-    for attribute, value in _ATTRIBUTE.findall(attributes):
-        attribute, value = attribute.lower(), value.strip("\"'")
-        if attribute == "hidden" or (attribute, value.lower()) == ("aria-hidden", "true"):
-            return True
-        if attribute == "style" and _INVISIBLE.search(value.lower()):
-            return True
-        if attribute in ("class", "id", "role"):
-            words.update(*map(_words_of_name, value.split()))
-    page_header = (name == "header" or "header" in words) and landmark != Landmark.ARTICLE
-    return page_header or name in FURNITURE_ELEMENTS or not words.isdisjoint(FURNITURE_WORDS)
-
-
-def _words_of_name(name: str) -> list[str]:
-    """The words of ``top-ad2`` or ``cookieBanner``; none of a name such as ``has-sidebar``."""
-    words = [word.lower().rstrip(string.digits) for word in _BETWEEN_NAME_WORDS.split(name)]
-    return [] if words[0] in _DESCRIBES_SURROUNDINGS else words

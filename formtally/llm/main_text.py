@@ -5,8 +5,9 @@ highest total (Pasternack and Roth, 2009). Weights come from labelled pages. Whe
 share of some kind of token that lies in their content, such a word scores ``p`` and such a tag
 ``ln p``: a tag that content is full of costs next to nothing, and one that it never has ends it.
 
-A token's kind is its name and its *zone*: ``inside`` or ``outside`` the page's ``article`` or
-``main`` element, or ``unmarked`` on a page that has neither.
+A token's kind is its name and its *zone* (see ``page_zones``). No text is removed before the scan.
+An ``article`` or ``main`` element shifts the odds of the tokens in and around it by a fixed amount.
+It is no part of their kind, so pages that are labelled by it teach only what else marks content.
 """
 
 import math
@@ -21,15 +22,29 @@ from pyspark.sql import functions as F
 
 from formtally.llm.batches import map_rows, map_values
 from formtally.llm.corpus import text_or_empty
-from formtally.llm.html_tokens import BLOCKS, INLINE, Token, tokenize
-
-# The share of content that is presumed for a kind of token, and how many tokens that counts for.
-PRESUMED_BY_ZONE = {"inside": 0.98, "outside": 0.001}
-PRESUMED_OF_PROSE, PRESUMED_OF_LAYOUT = 0.8, 0.02
+from formtally.llm.html_tokens import BLOCKS, INLINE, Token, read_page
+from formtally.llm.page_zones import ZONES, settings_of
+
+# Per zone, the share of content that is presumed for prose and for layout, until labels say more.
+PRESUMED = {
+    "story": (0.98, 0.9),
+    "plain": (0.8, 0.02),
+    "hinted": (0.5, 0.02),
+    "furniture": (1e-6, 1e-6),
+}
 PRESUMED_TOKENS = 2
 
+# In log-odds: the most that a kind of token can say, and what its side of the landmark adds.
+SUREST = 6
+LANDMARK_ODDS = {1: 9, 0: 0, -1: -13}
+
+# An inset neither adds to a region nor ends it. A region below the least score is no content.
+INSET_SCORE = 1e-9
+LEAST_SCORE = 0.1
+
 WORDS = ("word", "link word")
 _PROSE = (INLINE - {"a", "img"}) | {"word", "p", "h1", "h2", "h3", "h4", "blockquote", "pre"}
+_AS_IF_UNMARKED = {"article": "div", "main": "div"}
 
 
 @dataclass(frozen=True)
@@ -38,17 +53,21 @@ class TokenWeights:
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
-    def table(self) -> dict[tuple[str, str], float]:
-        """The score of one word or tag of every kind."""
+    def table(self, side: int = 0) -> dict[tuple[str, str], float]:
+        """The score of one word or tag of every kind, on that side of a landmark."""
         names = [*WORDS, *BLOCKS, *INLINE, "other"]
-        zones = [*PRESUMED_BY_ZONE, "unmarked"]
-        return {(zone, name): self._weight(zone, name) for zone in zones for name in names}
-
-    def _weight(self, zone: str, name: str) -> float:
-        by_name = PRESUMED_OF_PROSE if name in _PROSE else PRESUMED_OF_LAYOUT
-        presumed = PRESUMED_BY_ZONE.get(zone, by_name)
-        content, total = self.counts.get((zone, name), (0, 0))
-        share = (content + presumed * PRESUMED_TOKENS) / (total + PRESUMED_TOKENS)
+        return {(zone, name): self._weight(zone, name, side) for zone in ZONES for name in names}
+
+    def _weight(self, zone: str, name: str, side: int) -> float:
+        if zone == "inset":
+            return INSET_SCORE if name in WORDS else -INSET_SCORE
+        presumed = PRESUMED[zone][name not in _PROSE] * PRESUMED_TOKENS
+        content, total = self.counts.get((zone, _AS_IF_UNMARKED.get(name, name)), (0, 0))
+        other = total - content + PRESUMED_TOKENS - presumed
+        odds = min(math.log((content + presumed) / other), SUREST)
+        if name in WORDS and zone == "furniture":
+            return _share(odds + LANDMARK_ODDS[side])
+        share = _share(max(odds, -SUREST) + LANDMARK_ODDS[side])
         return share if name in WORDS else math.log(share)
 
 
@@ -67,7 +86,6 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 def fit_weights(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of all pages, whose content is ``html[content_start : content_end]``.
 
-    Every page also counts as if it were unmarked, so that marked pages teach how to read the rest.
     Rows with a null are skipped. One row per kind of token is collected, a few hundred at most.
     """
     rows = labelled.select(text_or_empty("html"), "content_start", "content_end").dropna()
@@ -83,10 +101,11 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Every row of ``pages`` with the main ``text`` of its ``html``, in place of any it had.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    parted by an empty line. A page that is null, empty or all furniture has an empty text. Of two
-    regions with the same score the first is taken.
+    parted by an empty line. Furniture that interrupts the region is left out. A page that is null,
+    empty or all furniture has an empty text. Of two regions with the same score the first is taken.
     """
-    text = map_values(partial(_main_text, weights.table()), "string", text_or_empty("html"))
+    tables = {side: weights.table(side) for side in LANDMARK_ODDS}
+    text = map_values(partial(_main_text, tables), "string", text_or_empty("html"))
     return pages.withColumn("text", text)
 
 
@@ -102,35 +121,50 @@ def best_region(scores: Sequence[float]) -> range:
     return best
 
 
-def _main_text(weights: Mapping[tuple[str, str], float], html: str) -> str:
-    tokens = tokenize(html)
-    region = best_region(
-        [weights[zone, token.name] * _size(token) for zone, token in zip(_zones(tokens), tokens)]
-    )
-    blocks = []
+def _main_text(tables: Mapping[int, Mapping[tuple[str, str], float]], html: str) -> str:
+    page = read_page(html)
+    tokens, settings = page.tokens, settings_of(page)
+    zones = [settings[token.element].zone for token in tokens]
+    scores = [
+        tables[settings[token.element].side][zone, token.name] * _size(token)
+        for zone, token in zip(zones, tokens)
+    ]
+    region = best_region(scores)
+    if sum(scores[region.start : region.stop]) < LEAST_SCORE:
+        return ""
+    texts, blocks = _uninterrupted(tokens, zones, region), []
     for _, members in groupby(range(len(tokens)), lambda at: tokens[at].name in BLOCKS):
         members = list(members)
         if members[0] < region.stop and members[-1] >= region.start:
-            blocks.append(" ".join("".join(tokens[at].text for at in members).split()))
+            blocks.append(" ".join("".join(texts[members[0] : members[-1] + 1]).split()))
     return "\n\n".join(filter(None, blocks))
 
 
+def _uninterrupted(tokens: list[Token], zones: list[str], region: range) -> list[str]:
+    """Each token's text, but none for insets or for furniture between the region's other words."""
+    others = [at for at in region if tokens[at].words and zones[at] not in ("furniture", "inset")]
+    amid = range(others[0], others[-1]) if others else range(0)
+    return [
+        "" if zone == "inset" or (zone == "furniture" and at in amid) else token.text
+        for at, (token, zone) in enumerate(zip(tokens, zones))
+    ]
+
+
 def _count_tokens(pages: Iterator[tuple]) -> Iterator[tuple]:
     content, total = Counter(), Counter()
     for html, start, end in pages:
-        tokens = tokenize(html)
-        for zone, token in zip(_zones(tokens), tokens):
-            for kind in {(zone, token.name), ("unmarked", token.name)}:
-                total[kind] += _size(token)
-                content[kind] += _size(token) * (start <= token.offset < end)
+        page = read_page(html)
+        settings = settings_of(page)
+        for token in page.tokens:
+            kind = settings[token.element].zone, _AS_IF_UNMARKED.get(token.name, token.name)
+            total[kind] += _size(token)
+            if start <= token.offset < end:
+                content[kind] += _size(token)
     return ((*kind, content[kind], total[kind]) for kind in total)
 
 
-def _zones(tokens: list[Token]) -> list[str]:
-    marked = max((token.landmark for token in tokens if token.words), default=0)
-    if not marked:
-        return ["unmarked"] * len(tokens)
-    return ["inside" if token.landmark >= marked else "outside" for token in tokens]
+def _share(odds: float) -> float:
+    return 1 / (1 + math.exp(-odds))
 
 
 def _size(token: Token) -> int:

@@ -1,6 +1,7 @@
 """Main-text extraction on made-up pages whose content is known."""
 
 import html
+import math
 import random
 import re
 from collections import Counter
@@ -10,7 +11,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from formtally.llm.html_tokens import tokenize
+from formtally.llm import main_text, queries
+from formtally.llm.html_tokens import read_page
 from formtally.llm.main_text import (
     WORDS,
     TokenWeights,
@@ -24,6 +26,7 @@ from tests.llm.corpora import words
 
 LONG = " ".join(["chatter"] * 80)
 STORY = "The story has quite a few words in it, as stories do."
+MENU = f"<ul>{'<li><a href=/>Another page</a></li>' * 8}</ul>"
 
 PAGES = {
     None: "",
@@ -67,6 +70,27 @@ PAGES = {
     f"<section id=comments><article><p>{LONG}</article></section>": "",
     "<article>" + "<div><p>deep" * 5000: "\n\n".join(["deep"] * 5000),
     "<article><p>Cut <a href='" + "<!" * 5000: "Cut",
+    "<article><h2 id=social-impact>Impact</h2><section id=related-work><p>Work.</section>": (
+        "Impact\n\nWork."
+    ),
+    "<article><p>closed at <span class=share-price>12</span> today<span class=ad>Buy</span>": (
+        "closed at 12 today"
+    ),
+    f"{MENU}<div class=content-sidebar-wrap><div><p>{STORY}</div><div class=sidebar>{LONG}": STORY,
+    f"<body><form>{MENU}<div><p>{STORY}<p>{STORY}</div><footer>{LONG}</footer></form>": (
+        f"{STORY}\n\n{STORY}"
+    ),
+    f"<main>{f'<p>{STORY}' * 30}</main><article>Read next: cats</article>": (
+        "\n\n".join([STORY] * 30)
+    ),
+    f"<div>{f'<p>{STORY}' * 3}</div>{MENU}<article>Read next: cats</article>": (
+        "\n\n".join([STORY] * 3)
+    ),
+    f"<article><p>{STORY}{MENU}</article>": STORY,
+    f"<div><h1>Title</h1><div><p>{STORY}<div class=ad-wide>{MENU}{LONG}</div><ul><li>End": (
+        f"Title\n\n{STORY}\n\nEnd"
+    ),
+    f"<div>First of equals</div>{MENU}<div>Second of equals</div>": "First of equals",
 }
 
 
@@ -86,15 +110,28 @@ def unmarked_page(dice):
     return page, len(before), len(before + content), "\n\n".join(blocks)
 
 
+def mixed_site(dice):
+    """Pages in three layouts with their texts. One in five marks its content as an article."""
+    for number in range(150):
+        page, start, end, text = unmarked_page(dice)
+        shapes = "<table><tr><td>{}</table>", "<dl><dd><i>{}</i></dl>", "<section>{}</section>"
+        content = "".join(map(shapes[number % 3].format, text.split("\n\n")))
+        content = content if number % 5 else f"<article>{content}</article>"
+        yield number, text, page[:start] + content + page[end:]
+
+
 @given(st.lists(st.integers(-5, 5), max_size=20))
 def test_the_scan_finds_the_best_region(scores):
     totals = [sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(a, len(scores) + 1)]
-    assert sum(scores[at] for at in best_region(scores)) == max(totals)
+    region = best_region(scores)
+    assert sum(scores[at] for at in region) == max(totals)
+    earlier = (scores[a:b] for b in range(region.stop) for a in range(b))
+    assert all(sum(part) < max(totals) for part in earlier)
 
 
 @given(st.text(alphabet="<>/!-='\" pa&#;1", max_size=40))
 def test_any_markup_is_read_in_order(page):
-    offsets = [token.offset for token in tokenize(page)]
+    offsets = [token.offset for token in read_page(page).tokens]
     assert offsets == sorted(set(offsets))
 
 
@@ -120,6 +157,33 @@ def test_labelled_pages_teach_where_unmarked_content_ends(spark):
     assert right(TokenWeights()) < right(weights) == len(unseen)
 
 
+def test_the_report_needs_both_the_scan_and_the_learned_weights(spark, tmp_path, monkeypatch):
+    # The text that each page should give stands in for its URL.
+    pages = spark.createDataFrame(mixed_site(random.Random(2)), ["page_id", "url", "html"])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+
+    def right():
+        return page_main_text(spark, str(tmp_path)).where("text = url").count()
+
+    assert right() == 150
+    with monkeypatch.context() as untrained:
+        untrained.setattr(queries, "fit_weights", lambda labelled: TokenWeights())
+        assert right() < 75
+    monkeypatch.setattr(main_text, "best_region", lambda scores: range(len(scores)))
+    monkeypatch.setattr(main_text, "LEAST_SCORE", -math.inf)
+    assert right() == 0
+
+
+def test_the_labelling_tag_is_hidden_from_what_is_learned(spark):
+    def counts(tag):
+        page = f"{MENU}<{tag:7}><p>{STORY}</{tag:7}>"
+        rows = [(page, len(MENU) + 1, len(page) - 10)]
+        schema = "html string, content_start int, content_end int"
+        return fit_weights(spark.createDataFrame(rows, schema).coalesce(1)).counts
+
+    assert counts("article") == counts("div")
+
+
 def test_a_page_labels_itself_in_code_points_if_it_has_one_closed_article(spark):
     texts = ["🏭🏭<article>🏭</article>", "<article>open", "<article>a</article><article>b</article>"]
     pages = spark.createDataFrame([(text,) for text in [*texts, None]], "html string")
