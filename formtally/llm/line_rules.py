@@ -29,8 +29,12 @@ NOTICE = (
     r"|enable javascript|subscribe to our"
 )
 
+# What ends a sentence in Chinese and Japanese, the Indic scripts, Arabic and Urdu, Armenian,
+# Ethiopic, Burmese, Khmer, Tibetan, Mongolian, Canadian syllabics and Ol Chiki.
+TERMINATORS = "。．｡！？।॥؟۔։።፧။។៕།᠃᙮᱾"
+
 # The end of a sentence, and marks that no sentence needs.
-SENTENCE_END = r"""[.!?…]["'”’»)]*(\s|$)|[。！？]"""
+SENTENCE_END = rf"""[.!?…]["'”’»)]*(\s|$)|[{TERMINATORS}]"""
 STRAY_MARK = r"[#*$%&|<>^~]|[!?](?=[!?])"
 
 RULES = ("navigation", "boilerplate", "punctuation")

@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from formtally.llm import line_rules
 from formtally.llm.line_rules import Limits, broken_rule, clean_documents
 from formtally.llm.queries import line_rule_verdicts
 from tests.llm.corpora import (
@@ -25,6 +27,9 @@ LINES = {
     'She asked: "Why?"': None,
     "One sentence ends. The next is cut o": None,
     "これは文です。": None,
+    "यह एक वाक्य है।": None,
+    "یہ ایک جملہ ہے۔": None,
+    "Սա նախադասություն է։": None,
     "Prices rose by 5% in the year, as sales & costs did.": None,
     "Home | News | Sport | Weather.": "navigation",
     "Shop > Garden > Tools": "navigation",
@@ -39,6 +44,38 @@ LINES = {
 }
 
 
+def passes(line):
+    parts = len(re.findall(line_rules.SEPARATOR, line)) + 1
+    return not (
+        (parts >= 3 and len(line) <= 30 * parts)
+        or (len(line) <= 30 and re.search(line_rules.MENU_ENTRY, line, re.ASCII))
+        or (len(line) <= 200 and re.search(line_rules.NOTICE, line, re.ASCII))
+        or not re.search(line_rules.SENTENCE_END, line, re.ASCII)
+        or 20 * len(re.findall(line_rules.STRAY_MARK, line)) > len(line)
+    )
+
+
+def plain_verdict(text):
+    """Whether a text is kept, and what is left of it, worked out line by line."""
+    words = text.encode().split()
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts, clean = Counter(windows), list(filter(passes, lines))
+    repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    enough_left = 10 * len("".join(clean)) >= 6 * len("".join(lines))
+    return 50 <= len(words) >= 2 * len(repeated) and enough_left, "\n".join(clean)
+
+
+def test_verdicts_and_texts_equal_the_plain_version(spark):
+    dice = random.Random(2)
+    lines = [*LINES, *(prose(dice, 2) for _ in range(9))]
+    mixed = ["\n".join(dice.choices(lines, k=dice.randint(1, 15))) for _ in range(300)]
+    texts = [" ".join(f"शब्द{number}" for number in range(60)) + "।", *odd_corpus(), *mixed]
+    rows = by_id(clean_documents(documents(spark, texts)))
+    found = [(rows[number].kept, rows[number].clean_text) for number in range(len(texts))]
+    assert found == [plain_verdict(text or "") for text in texts] and rows[0].kept
+
+
 def test_each_line_breaks_the_expected_rule(spark):
     lines = documents(spark, list(LINES))
     assert dict(lines.select("text", broken_rule(F.col("text"))).collect()) == LINES
