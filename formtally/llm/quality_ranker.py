@@ -44,7 +44,7 @@ class Ranker:
     def from_preferences(cls, pairs: DataFrame, most_pairs: int = MOST_EXAMPLES) -> "Ranker":
         """Learn from up to ``most_pairs`` rows with a ``better`` and a ``worse`` text."""
         texts = pairs.select(text_or_empty("better"), text_or_empty("worse"))
-        sample = texts.orderBy(F.xxhash64("better", "worse")).limit(most_pairs)
+        sample = _lowest_hashes(texts, ["better", "worse"], most_pairs)
         features = sample.repartition("better", "worse").select(*map(_features, texts.columns))
         better, worse = map(_matrix, features.toArrow().columns)
         good = np.repeat([True, False], len(better))
@@ -60,14 +60,13 @@ class Ranker:
         counts as bad, and of rows that share an id one is used. Unless both labels occur there is
         no preference to learn, and all documents are equally strong.
         """
-        sample = (
+        labelled = (
             labels.where("quality IN (0, 1)")
             .groupBy("doc_id")
             .agg(F.expr("min(quality) = 1 AS good"))
             .join(docs.select("doc_id").distinct(), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(most_examples)
         )
+        sample = _lowest_hashes(store(labelled), ["doc_id"], most_examples)
         examples = (
             docs.select("doc_id", text_or_empty())
             .join(F.broadcast(sample), "doc_id")
@@ -122,6 +121,12 @@ def keep_accepted(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     return docs.where(_score(ranker.strength(), threshold) >= PASS_MARK)
 
 
+def _lowest_hashes(rows: DataFrame, columns: list[str], most: int) -> DataFrame:
+    """So many rows with the lowest hashes. Only about twice as many reach the task that picks."""
+    share, hashed = (2 * most + 100) / max(rows.count(), 1), F.xxhash64(*columns)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, *columns).limit(most)
+
+
 def _quantile(strengths: DataFrame, share: float | None) -> float:
     """A strength that lies between the weakest ``share`` of all rows and the others."""
     histogram = strengths.groupBy(F.floor(F.col("strength") * BINS_PER_UNIT)).count().collect()
