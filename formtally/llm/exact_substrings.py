@@ -17,16 +17,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from formtally.llm.anchors import find_anchors
-from formtally.llm.batches import join_binary, map_batches, map_rows, map_values
+from formtally.llm.batches import join_binary, map_batches, map_rows
 from formtally.llm.corpus import keyed
 from formtally.llm.prefix_doubling import tied_suffixes
 from formtally.llm.scratch import Scratch, store
-from formtally.llm.spans import between, merged, stretches_per_text
+from formtally.llm.spans import merged, stretches_per_text
 from formtally.operators.skew import full_width
 
 TIES_PER_SLICE = 4096
@@ -35,12 +35,16 @@ TIES_PER_SLICE = 4096
 def remove_repeats(
     docs: DataFrame, length: int = 400, ties_per_slice: int = TIES_PER_SLICE
 ) -> DataFrame:
-    """``doc_id, n_bytes, spans, kept`` for every document, read as UTF-8.
+    """``doc_id, n_bytes, spans, kept, shares_passage`` for every document, read as UTF-8.
 
     ``spans`` are the maximal ``start, end`` byte ranges covered by strings of ``length`` bytes that
     also start somewhere else, in any document. All occurrences go, the first too, so repeated rows
     remove each other. ``kept`` is the remaining bytes; it is binary because a span may end inside
     a character. Null, empty and shorter texts have no spans.
+
+    ``shares_passage`` marks the documents with a suffix that ends up tied with another document's.
+    That is certain if the two share ``length`` bytes, likely if they share three quarters of that,
+    and rare below a quarter. So it also points to most passages that are just too short to remove.
     """
     if length < 2:
         raise ValueError("a repeated string must be at least two bytes long")
@@ -53,11 +57,18 @@ def remove_repeats(
     corpus = corpus.where("key IS NOT NULL")
     compared = _compare_flanks(corpus, tied, length, ties_per_slice)
     spans = stretches_per_text(_repeated_windows(compared))
-    return corpus.join(spans, "key", "left").select(
-        "doc_id",
-        F.expr("bigint(length(data)) AS n_bytes"),
-        F.expr("coalesce(spans, array()) AS spans"),
-        map_values(_cut_out, "binary", "data", "spans.start", "spans.end").alias("kept"),
+    sharing = tied.where("shared").select("key", "shared").distinct()
+    return (
+        corpus.join(spans, "key", "left")
+        .join(sharing, "key", "left")
+        .withColumn("spans", F.expr("coalesce(spans, array())"))
+        .select(
+            "doc_id",
+            F.expr("bigint(length(data)) AS n_bytes"),
+            "spans",
+            _between_spans().alias("kept"),
+            F.expr("shared IS NOT NULL AS shares_passage"),
+        )
     )
 
 
@@ -170,8 +181,11 @@ def _repeated_windows(compared: DataFrame) -> DataFrame:
     )
 
 
-def _cut_out(data: bytes, starts: list[int] | None, ends: list[int] | None) -> bytes:
-    return b"".join(between(data, list(zip(starts, ends)))) if starts else data
+def _between_spans() -> Column:
+    """The ``data`` outside its ``spans``. It is bound once, or each piece would copy all of it."""
+    starts, ends = "concat(array(0), spans.end)", "concat(spans.start, array(length(whole)))"
+    pieces = f"zip_with({starts}, {ends}, (a, b) -> string(substring(whole, a + 1, b - a)))"
+    return F.expr(f"transform(array(data), whole -> binary(array_join({pieces}, '')))[0]")
 
 
 def _bytes_of(batch: pa.RecordBatch) -> tuple[bytes, np.ndarray]:

@@ -17,12 +17,12 @@ MOST_PASSES = 64
 
 
 def tied_suffixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``key, position, prefix, ties`` for the suffixes that are still tied after their last pass.
+    """``key, position, prefix, ties, shared`` for the suffixes still tied after their last pass.
 
     ``suffixes`` has the ``key`` of a text, a ``position`` in it, a number ``rank`` that stands for
     its first symbol, and the ``offsets`` of its partner in each pass. Equal prefixes get one
-    ``prefix`` number, and ``ties`` suffixes begin with it, longer ones included. The result reads
-    tables of ``scratch``.
+    ``prefix`` number, and ``ties`` suffixes begin with it, longer ones included. It is ``shared``
+    if they are in more than one text. The result reads tables of ``scratch``.
     """
     pairs, by = scratch.store(suffixes), ["rank"]
     passes = []
@@ -30,9 +30,8 @@ def tied_suffixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         ranked = _rerank(pairs, by, scratch)
         scratch.discard(pairs)
         prefix = f"rank * {MOST_PASSES} + {len(passes)} AS prefix"
-        passes.append(
-            ranked.where("size(offsets) = 0").selectExpr("key", "position", prefix, "ties")
-        )
+        finished = ranked.where("size(offsets) = 0")
+        passes.append(finished.selectExpr("key", "position", prefix, "ties", "shared"))
         unfinished = ranked.where("size(offsets) > 0")
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, passes)
@@ -48,14 +47,13 @@ def _rerank(pairs: DataFrame, by: list[str], scratch: Scratch) -> DataFrame:
     """
     ranks = scratch.store(
         pairs.groupBy(*by)
-        .agg(F.count("*").alias("ties"))
+        .agg(F.expr("count(*) AS ties"), F.expr("min(key) < max(key) AS shared"))
         .where("ties > 1")
         .orderBy(*by)
         .withColumn("place", F.monotonically_increasing_id())
     )
-    ranked = scratch.store(
-        pairs.join(ranks, by).selectExpr("key", "position", "offsets", "place AS rank", "ties")
-    )
+    columns = "key", "position", "offsets", "place AS rank", "ties", "shared"
+    ranked = scratch.store(pairs.join(ranks, by).selectExpr(*columns))
     scratch.discard(ranks)
     return ranked
 

@@ -62,6 +62,7 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         f"{_SPAN_TOTAL} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "shares_passage",
     )
 
 

@@ -66,10 +66,11 @@ def test_doubling_ties_exactly_the_suffixes_with_equal_prefixes(spark):
     for key, at in places:
         expected[texts[key][at : at + 11]].add((key, at))
     with Scratch() as scratch:
-        for key, position, prefix, ties in tied_suffixes(suffixes, scratch).collect():
-            found[prefix, ties].add((key, position))
-    for (_, ties), ((key, at), *_) in found.items():
-        assert ties == sum(texts[k].startswith(texts[key][at : at + 11], a) for k, a in places)
+        for key, position, prefix, ties, shared in tied_suffixes(suffixes, scratch).collect():
+            found[prefix, ties, shared].add((key, position))
+    for (_, ties, shared), ((key, at), *_) in found.items():
+        holders = [k for k, a in places if texts[k].startswith(texts[key][at : at + 11], a)]
+        assert (ties, shared) == (len(holders), len(set(holders)) > 1)
     tied = [sorted(sorted(g) for g in side.values() if len(g) > 1) for side in (found, expected)]
     assert tied[0] == tied[1]
 
@@ -106,6 +107,17 @@ def test_the_threshold_is_exact_and_matches_stay_within_documents(spark):
     assert_as_counted(spark, texts, 400)
 
 
+def test_passages_just_under_the_threshold_are_pointed_out_but_stay(spark):
+    dice = random.Random(3)
+    passages = [prose(dice, 9).encode()[:320].decode(errors="ignore") for _ in range(100)]
+    texts = [f"{prose(dice, 5)} {passage} {prose(dice, 5)}" for passage in passages * 2]
+    texts += [prose(dice, 10) * 2, *(prose(dice, 20) for _ in range(50))]
+    rows = by_id(remove_repeats(documents(spark, texts)))
+    assert [number for number, row in rows.items() if row.spans] == [200]
+    sharing = {number for number, row in rows.items() if row.shares_passage}
+    assert len(sharing) >= 180 and max(sharing) < 200
+
+
 def test_the_texts_are_shuffled_once(run_and_list_plans, sample_tables):
     def build(session):
         return remove_repeats(session.read.parquet(f"{sample_tables}/documents.parquet"))
@@ -126,4 +138,4 @@ def test_the_report_equals_counting(spark, medium_tables):
         )
         for number, (spans, kept) in zip(texts, count_every_window(texts.values(), 400))
     }
-    assert by_id(repeated_bytes(spark, medium_tables)) == expected
+    assert by_id(repeated_bytes(spark, medium_tables).drop("shares_passage")) == expected
