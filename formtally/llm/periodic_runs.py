@@ -69,7 +69,8 @@ def _runs_of_batch(min_words: int, batch: pa.RecordBatch) -> Iterator[list]:
     rows = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
     found = maximal_runs(rows * len(words.dictionary) + words.indices.to_numpy(), min_words)
     starts, periods, lengths = np.array(found, np.int64).reshape(-1, 3).T
-    runs = pa.StructArray.from_arrays([starts - bounds[rows[starts]], lengths, periods], _RUN_FIELDS)
+    own_starts = starts - bounds[rows[starts]]
+    runs = pa.StructArray.from_arrays([own_starts, lengths, periods], _RUN_FIELDS)
 
     count = partial(np.bincount, minlength=len(rows) + 1)
     kept = np.flatnonzero(np.cumsum(count(starts + periods) - count(starts + lengths))[:-1] == 0)

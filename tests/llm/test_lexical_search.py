@@ -103,8 +103,8 @@ def test_odd_rows_and_clashing_columns_on_both_sides(spark, monkeypatch, few_cha
 @pytest.mark.parametrize(("texts", "asked"), [([], ["a"]), (["a"], []), ([None, "?"], ["a", None])])
 def test_nothing_to_find_gives_no_rows(spark, texts, asked):
     found = rank_documents(documents(spark, texts), as_queries(spark, asked))
-    assert found.schema.simpleString() == "struct<item_id:bigint,rank:int,doc_id:bigint,score:bigint>"
-    assert found.collect() == []
+    assert (found.columns, found.collect()) == (["item_id", "rank", "doc_id", "score"], [])
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
 
 
 def test_a_list_is_blocked_by_similarity(topical):

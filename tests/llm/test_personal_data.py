@@ -18,8 +18,8 @@ CARD = "4111 1111 1111 1111"
 
 FRAGMENTS = [
     *"@@..--+ ()%_:a0İ٣\n",
-    *["1", "25", "256", "007", "1.2.3", "+1", "x.org", "b@c.de", "4111", "555 0100", "0" * 12, CARD],
-    *["[at]", "://", "tel", "card ", " Street", "::", "%40"],
+    *["1", "25", "256", "007", "1.2.3", "+1", "x.org", "b@c.de", "4111", "555 0100", "0" * 12],
+    *["[at]", "://", "tel", "card ", " Street", "::", "%40", CARD],
 ]
 
 # What stands in braces is to be found, as the kind on the right.
@@ -117,7 +117,7 @@ def test_a_text_full_of_anchors_takes_linear_time(unit):
     assert time.process_time() - started < 5
 
 
-def test_the_report_lists_plain_findings_exactly_and_adds_the_others(spark, medium_tables, tmp_path):
+def test_the_report_has_the_plain_findings_and_adds_the_others(spark, medium_tables, tmp_path):
     texts = [*texts_in(medium_tables).values(), *ODD_TEXTS, f"+{'0' * 12}@1.2.3.4 tel 555-0100"]
     rows = by_id(personal_data_findings(spark, write_corpus(tmp_path, texts)))
     for number, text in enumerate(texts):

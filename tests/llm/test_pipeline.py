@@ -3,6 +3,7 @@
 import base64
 import random
 import shutil
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,12 +11,20 @@ import pytest
 
 import corpus_pipeline
 from formtally.llm.secret_scan import scan_text
-from tests.llm.corpora import by_id, texts_in
-from tests.llm.test_odd_tables import ROWS, odd_documents
+from tests.llm.corpora import by_id, texts_in, write_corpus
+from tests.llm.test_odd_tables import CLASHING, FIRST, ROWS, SECOND, odd_documents
 
 # Made up for the test.
 ENCODED_SECRET = base64.b64encode(b"password = not-real-1").decode()
 
+# The odd rows that each filtering stage drops.
+DROPPED = {
+    "quality_classifier": [(2, None), (None, None), (-(2**63), "")],
+    "simhash_near_dedup": [(1, FIRST), (2, None), (None, SECOND), (None, None)],
+    "benchmark_decontamination": [(2, SECOND), (None, SECOND)],
+    "secret_scan": [],
+}
+
 
 def test_planted_cases_are_caught_and_clean_documents_come_through(spark, medium_tables, tmp_path):
     original = pq.read_table(f"{medium_tables}/documents.parquet")
@@ -49,13 +58,29 @@ def test_planted_cases_are_caught_and_clean_documents_come_through(spark, medium
     assert not any(scan_text(row.text) for row in result.values())
 
 
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory):
+    """No documents, one benchmark item, and labels that prefer prose to an empty text."""
+    folder = write_corpus(tmp_path_factory.mktemp("corpus"), [], [SECOND])
+    labels = {"doc_id": [1, 2**63 - 1, -(2**63), None], "quality": [1, 1, 0, 0]}
+    pq.write_table(pa.table(labels), f"{folder}/labels.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_takes_odd_rows_and_hands_its_columns_on(spark, sample_tables, name, rows):
+def test_each_stage_takes_odd_rows_and_hands_its_columns_on(spark, odd_folder, name, rows):
     docs = odd_documents(spark, rows)
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_tables)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_folder)
     if name == corpus_pipeline.STAGES[-1][0]:
-        assert sorted(row.text for row in result.collect()) == sorted(t or "" for _, t in rows)
+        expected = Counter((number, text or "") for number, text in rows)
+        assert Counter(result.select("doc_id", "text").collect()) == expected
     else:
+        kept = (Counter(rows) - Counter(DROPPED[name])).elements()
         assert result.dtypes == docs.dtypes
-        assert set(result.collect()) <= set(docs.collect())
+        assert Counter(result.collect()) == Counter((*row, *CLASHING) for row in kept)
+
+
+def test_no_documents_give_no_rows(spark, odd_folder):
+    result = corpus_pipeline.run(spark, odd_folder)
+    assert (result.columns, result.collect()) == (["doc_id", "n_tokens", "ids", "text"], [])
