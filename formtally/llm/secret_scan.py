@@ -13,6 +13,7 @@ history than ``compressed.HISTORY_BYTES``; it is reported as ``opaque``.
 """
 
 import re
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -83,7 +84,6 @@ class _Layer:
     ):
         self.encoding, self.text, self._in_parent, decode = decoded
         self.parent, self._length, self._in_full = parent, len(self.text), in_full
-        self.packed: list[range] = []
         start, end = self._in_parent(0, self._length)
         self.place = parent.locate(start, end) if parent else (start, end)
         if decode and parent._in_full and end > parent._length - _FRAYED_CHARS:
@@ -111,14 +111,12 @@ class _Layer:
             layer, span = layer.parent, layer._in_parent(*span)
         return span
 
-    def is_packed(self, span: Span, outermost: "_Layer") -> bool:
-        """Whether a span is the raw bytes of an intact stream, whose runs may look like hex."""
+    def locate_in(self, outer: "_Layer", span: Span) -> Span:
+        """Where a span of this layer stands in one that it was decoded from."""
         layer = self
-        while not any(span[0] in stream and span[1] - 1 in stream for stream in layer.packed):
-            if layer is outermost:
-                return False
+        while layer is not outer:
             layer, span = layer.parent, layer._in_parent(*span)
-        return True
+        return span
 
     def encodings(self) -> list[str]:
         layer, names = self, []
@@ -144,19 +142,23 @@ class _Search:
     def _work_through(self, outermost: _Layer) -> Iterator[_Layer]:
         """Scan a layer and all decoded from it, pausing to hand out their streams' windows."""
         worklist, seen = deque([outermost]), set()
+        digits, packed = [], []
         while worklist:
             layer = worklist.popleft()
             if len(layer.text) > self._room:
                 self._note("opaque", layer.place, layer)
                 continue
             self._room -= len(layer.text)
-            # A text holds no raw bytes, so only decoded layers can be compressed.
-            streams = find_streams(layer.text, layer.read_from, self._room) if layer.parent else []
-            layer.packed = [range(start, start + (stream.size or 0)) for start, stream in streams]
             for kind, span in _matches(layer.text) if layer.encoding != JOINED_LINES else ():
-                if kind != "hex" or not layer.is_packed(span, outermost):
+                if kind == "hex" and layer is not outermost:
+                    digits.append((layer, span))
+                else:
                     self._note(kind, layer.locate(*span), layer)
+            # A text holds no raw bytes, so only decoded layers can be compressed.
+            streams = find_streams(layer.text, layer.read_from, self._room) if layer.parent else ()
             for start, stream in streams:
+                if stream.size:
+                    packed.append(layer.locate_in(outermost, (start, start + stream.size)))
                 yield from self._windows(layer, start, stream)
             for inner in (_Layer(decoded, layer) for decoded in decode_text(layer.text)):
                 identity = inner.place, xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
@@ -164,6 +166,12 @@ class _Search:
                     seen.add(identity)
                     worklist.append(inner)
             layer.release()
+        # The raw bytes of an intact stream may look like hex, but it is their content that counts.
+        packed = merged([(0, 0), *packed])
+        for layer, span in digits:
+            start, end = layer.locate_in(outermost, span)
+            if end > packed[bisect_right(packed, (start, inf)) - 1][1]:
+                self._note("hex", layer.locate(*span), layer)
 
     def _windows(self, layer: _Layer, start: int, stream: Stream) -> Iterator[_Layer]:
         """The windows of a stream as layers. All their spans map back to the whole stream."""
