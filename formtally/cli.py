@@ -71,6 +71,8 @@ QUERY_OPTIONS = {
     "output": {"help": "where the job keeps its tables; by default they end with the run"},
     "old": {"help": "an earlier export as published CSV; by default the table published_old"},
     "new": {"help": "an export as published CSV; by default the table published_new"},
+    "files": {"help": "a CSV file or folder of deliveries; by default the table registry_lines"},
+    "multiline": {"action": "store_true", "help": "let the values in those files span lines"},
     "interval": {"help": "keep following the source, such as '1 minute'"},
     "strict": {"action": "store_true", "help": "fail instead of setting unusable input aside"},
 }

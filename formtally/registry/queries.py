@@ -17,23 +17,34 @@ from formtally.operators.registry import (
 )
 from formtally.registry import control_digits, deliveries, reconcile, structure
 from formtally.registry.upsert import RegistryTable, compare_entries
+from formtally.sources.delivery_files import read_delivery_lines
 from formtally.sources.tables import Source, Tables
 from formtally.storage.workspace import output_path
 
 
 def registry_csv_by_name(
-    spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    strict: bool = False,
+    files: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read raw deliveries by their headings, and say why any line cannot be used."""
-    verdicts = deliveries.read_by_name(Tables(spark, source).registry_lines)
+    verdicts = deliveries.read_by_name(_delivered_lines(spark, source, files, multiline))
     return deliveries.store_deliveries(verdicts, output_path(spark, output, "deliveries"), strict)
 
 
 def registry_csv_by_position(
-    spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    strict: bool = False,
+    files: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load raw deliveries by column position, under the key rules of the registry table."""
-    verdicts = deliveries.read_by_position(Tables(spark, source).registry_lines)
+    verdicts = deliveries.read_by_position(_delivered_lines(spark, source, files, multiline))
     return deliveries.store_deliveries(verdicts, output_path(spark, output, "deliveries"), strict)
 
 
@@ -127,3 +138,11 @@ def holding_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Registry rows grouped into organisations across changing hashes and INNs."""
     return structure.cluster_identities(Tables(spark, source).registry)
+
+
+def _delivered_lines(
+    spark: SparkSession, source: Source, files: str | None, multiline: bool
+) -> DataFrame:
+    if files:
+        return read_delivery_lines(spark, files, multiline=multiline)
+    return Tables(spark, source).registry_lines

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,13 +36,13 @@ def output_path(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen or f"{work_folder(spark, purpose)}/{purpose}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute the rows once into a work folder and continue from there.
 
     That cuts the lineage, fixes anything that depended on partitioning, and tells the optimizer
-    the true size.
+    the true size. ``options`` are for the Parquet writer.
     """
-    return _write_and_read(rows, work_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, work_folder(rows.sparkSession, "rows"), **options or {})
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -62,6 +62,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Location(rows.sparkSession, folder).remove()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/table")
+def _write_and_read(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/table")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")

@@ -6,7 +6,7 @@ from formtally import RefusedRowsError, Tables
 from formtally.registry import queries
 from formtally.registry.upsert import RegistryTable
 from tests.golden import REGISTRY
-from tests.tables import entry, tuples, write_tables
+from tests.tables import assert_as_stated, entry, read_tables, tuples, write_tables
 
 HEADER = ",Ссылка,Родитель,Наименование,КодПоОКПО,ИНН"
 
@@ -84,3 +84,28 @@ def test_merging_the_same_file_again_changes_nothing(spark, tmp_path):
             (3, "gone", None, "deleted", 1),
             (4, None, "new", "inserted", 1),
         ]
+
+
+def test_delivered_files_get_the_verdicts_of_their_lines(cluster_like, medium_tables, tmp_path):
+    (lines,) = read_tables(medium_tables, "registry_lines").values()
+    lines.sort(key=lambda line: (line["file_name"], line["line_no"]))
+    named = [(line["file_name"], line["line_text"]) for line in lines]
+    named += [("я + 100%.csv", text) for text in [HEADER, *[GOOD, UNCLOSED, "", REPEATED] * 2000]]
+    (tmp_path / "inbox").mkdir()
+    for name, text in named:
+        with (tmp_path / "inbox" / name).open("ab") as file:
+            file.write(f"{text}\n".encode())
+    source = write_tables(tmp_path, registry_lines=[(n, *line) for n, line in enumerate(named, 1)])
+    verdicts = queries.registry_csv_by_name(cluster_like, "unread", files=str(tmp_path / "inbox"))
+    assert_as_stated(verdicts.toArrow(), queries.registry_csv_by_name, source)
+
+
+def test_the_values_of_a_delivered_file_may_span_lines_on_request(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_bytes(f'\ufeff{HEADER}\n0,h1,,"two\nlines",,12\n{HOLDING}\n4,short'.encode())
+    verdicts = queries.registry_csv_by_name(spark, "unread", files=str(path), multiline=True)
+    assert tuples(verdicts) == [
+        (2, "a.csv", "ok", "h1", 12),
+        (3, "a.csv", "blank_inn", "h4", None),
+        (4, "a.csv", "bad_line", None, None),
+    ]
