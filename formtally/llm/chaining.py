@@ -1,6 +1,6 @@
 """Chaining the seeds that two documents share, and aligning the words along a chain."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, product, takewhile
 from math import inf
@@ -180,9 +180,11 @@ def align(
         core = Alignment(head.start, tail.end, head.source_start, tail.source_end, inner)
         before = words[: head.start][::-1], source[: head.source_start][::-1]
         after = words[tail.end :], source[tail.source_end :]
-        lefts, weak_lefts = _extensions(*before, least_shift - head.shift, inf)
-        rights, weak_rights = _extensions(*after, -inf, tail.shift - least_shift)
-        best = max(_extended(core, lefts, rights, cost), key=lambda found: found.end - found.start)
+        # An end is given up once its edits cost the core's spare words and a passage's more.
+        budget = cost, tail.end - head.start - inner * cost + min_words
+        lefts, weak_lefts = _extensions(*before, least_shift - head.shift, inf, *budget)
+        rights, weak_rights = _extensions(*after, -inf, tail.shift - least_shift, *budget)
+        best = _longest_extended(core, lefts, rights, cost)
         if best.end - best.start < min_words and (weak_lefts or weak_rights):
             weak = _extended(core, lefts + weak_lefts, rights + weak_rights, cost)
             enough = (found for found in weak if found.end - found.start >= min_words)
@@ -255,12 +257,29 @@ def _extended(core: Alignment, lefts: Ends, rights: Ends, cost: float) -> Iterat
             yield Alignment(start, end, *theirs, edits)
 
 
+def _longest_extended(core: Alignment, lefts: Ends, rights: Ends, cost: float) -> Alignment:
+    """The longest of ``_extended`` for ends that rise in length, without trying every two."""
+    debts = (edits * cost - words for words, _, edits in reversed(rights))
+    least_from_here, found = list(accumulate(debts, min))[::-1], []
+    for left in lefts:
+        spare = core.end - core.start + left[0] - (core.edits + left[2]) * cost
+        if affordable := bisect_right(least_from_here, spare):
+            found += _extended(core, [left], [rights[affordable - 1]], cost)
+    return max(found, key=lambda alignment: alignment.end - alignment.start)
+
+
 def _extensions(
-    words: Sequence[int], source: Sequence[int], lowest: float, highest: float
+    words: Sequence[int],
+    source: Sequence[int],
+    lowest: float,
+    highest: float,
+    words_each: float,
+    spare: float,
 ) -> tuple[Ends, Ends]:
     """The prefixes that align better than all shorter ones, and others that end in equal words.
 
-    They keep to the diagonals from ``lowest`` to ``highest``.
+    They keep to the diagonals from ``lowest`` to ``highest``, and lack at most ``spare`` words to
+    have ``words_each`` for every edit.
     """
     best_score = _slide(words, source, 0, 0)
     front, edits, firm, weak = {0: best_score}, 0, [(best_score, best_score, 0)], []
@@ -276,7 +295,7 @@ def _extensions(
                 firm.append((reached, theirs, edits))
             elif reached and theirs and words[reached - 1] == source[theirs - 1]:
                 weak.append((reached, theirs, edits))
-        hopeless = best_score + cost - DROP_EDITS * END_EDIT_COST
+        hopeless = max(best_score + cost - DROP_EDITS * END_EDIT_COST, edits * words_each - spare)
         front = {diagonal: reached for diagonal, reached in front.items() if reached > hopeless}
     return firm, weak
 

@@ -1,6 +1,7 @@
 """Chaining and alignment against quadratic versions, and the search against planted passages."""
 
 import random
+import time
 from collections import Counter
 from itertools import product
 
@@ -92,7 +93,8 @@ def recall_by_case(session, trials):
     found = Counter(
         case
         for doc, start, end in passages_in(session, texts)
-        if (case := planted.get(doc)) and min(end - 20, case[1]) - max(start - 20, 0) >= 0.9 * case[1]
+        if (case := planted.get(doc))
+        and min(end - 20, case[1]) - max(start - 20, 0) >= 0.9 * case[1]
     )
     return {case: found[case] / trials for case in cases}
 
@@ -155,6 +157,14 @@ def test_a_chain_breaks_where_the_identity_would_fall():
     assert found == [(0, 8, 0, 8, 0), (28, 36, 9, 17, 0)]
 
 
+def test_a_long_copy_just_under_the_identity_is_aligned_in_linear_time():
+    source = np.arange(6000)
+    own, chain = np.where(source % 8 < 6, source, -1), [Run(at, at, 6) for at in range(0, 6000, 8)]
+    started = time.process_time()
+    found = list(align(memoryview(own), memoryview(source), chain, 0.8, 50))
+    assert max(one.end - one.start for one in found) < 50 and time.process_time() - started < 20
+
+
 def test_planted_passages_are_found_with_their_source_and_bounds(cluster_like):
     dice = random.Random(2)
     passage, short = words(dice, 120), words(dice, 45)
@@ -261,7 +271,7 @@ def test_the_chains_to_align_grow_with_the_near_copies_and_no_faster(spark):
             blocks = WordBlocks.of(keyed(documents(spark, texts[:copies])), 50, scratch)
             return propose_chains(blocks, Matching(), scratch).count() / copies
 
-    assert 0.9 < chains_per_copy(1600) < 1.1 * chains_per_copy(200) < 4
+    assert all(0.9 < chains_per_copy(copies) < 1.5 for copies in (200, 1600))
 
 
 def test_blocks_hops_slices_and_margins_do_not_change_the_passages(spark, monkeypatch):
@@ -279,6 +289,15 @@ def test_blocks_hops_slices_and_margins_do_not_change_the_passages(spark, monkey
     assert passages_in(fine, texts, Matching(margin=1)) == expected and len(expected) > 100
 
 
+def test_phrases_said_over_and_over_are_covered_whole(spark):
+    dice = random.Random(14)
+    phrases = [words(dice, size) for size in (1, 2, 3, 7, 9)]
+    loops = [(phrase * 200)[:length] for length in (17, 70, 55, 200, 90) for phrase in phrases]
+    texts = [words(dice, 9) + loop + words(dice, 9) for loop in loops]
+    rows = find_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    assert_complete_and_true(rows, dict(enumerate(texts)))
+
+
 def test_ties_go_to_the_closest_source_and_then_to_the_earliest(spark):
     passage = words(random.Random(13), 100)
     texts = [passage, passage, passage, replaced(passage, [50]), replaced(passage, [50])]
