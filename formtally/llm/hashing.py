@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -39,8 +40,9 @@ def hash_kmers(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` word hashes."""
     kmers = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for offset in range(size):
-        kmers = scramble(kmers ^ words[offset : offset + len(kmers)])
-    return kmers
+        kmers *= _GOLDEN_RATIO
+        kmers += words[offset : offset + len(kmers)]
+    return scramble(kmers)
 
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
