@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from formtally.llm.corpus import keyed, text_or_empty, without
 from formtally.llm.scratch import store
 from formtally.llm.spans import stretches_per_text
+from formtally.operators.skew import join_lookup
 
 WINDOW_WORDS = 10
 
@@ -42,10 +43,9 @@ def find_contamination(
     corpus, windows = keyed(docs), _item_windows(benchmark, window)
     screened = store(_screen(corpus, windows, window))
     hits = store(_hits(screened, windows))
+    phrases = hits.select("key", "phrase").distinct()
     items = (
-        hits.select("key", "phrase")
-        .distinct()
-        .join(windows.select("phrase", "item_id"), "phrase")
+        join_lookup(phrases, windows.select("phrase", "item_id"), "phrase", spread_by="key")
         .groupBy("key")
         .agg(F.expr("sort_array(collect_set(item_id)) AS items"))
     )
@@ -120,22 +120,22 @@ def _hits(screened: DataFrame, windows: DataFrame) -> DataFrame:
     """``key, start, end, phrase`` for every occurrence of a window, at least once.
 
     The benchmark's side of each join is stored with distinct keys. So a phrase that many items
-    share multiplies nothing, and one that many documents share is split by adaptive execution.
+    share multiplies nothing, and one that many documents share is salted unless that side is small.
     """
     lengths = store(windows.select("scale", "fingerprint", "length").distinct())
     phrases = store(windows.select("phrase", "length").distinct())
-    return (
-        screened.where("context IS NOT NULL")
-        .join(lengths, ["scale", "fingerprint"])
+    passed, place = screened.where("context IS NOT NULL"), ["key", "start"]
+    candidates = (
+        join_lookup(passed, lengths, ["scale", "fingerprint"], spread_by=place)
         .selectExpr("*", "explode(sequence(0, shifts - 1)) AS shift")
         .selectExpr(
             "key",
             "start + shift AS start",
             "array_join(slice(context, shift + 1, length), ' ') AS phrase",
         )
-        .join(phrases, "phrase")
-        .selectExpr("key", "start", "start + length AS end", "phrase")
     )
+    found = join_lookup(candidates, phrases, "phrase", spread_by=place)
+    return found.selectExpr("key", "start", "start + length AS end", "phrase")
 
 
 def winnow(rows: DataFrame, scales: Sequence[int]) -> DataFrame:
