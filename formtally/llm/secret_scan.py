@@ -209,12 +209,15 @@ def find_secrets(docs: DataFrame, spare_chars: float = inf) -> DataFrame:
     return docs.select("doc_id", findings.alias("findings"))
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, placeholder: str = PLACEHOLDER, spare_chars: float = inf
+) -> DataFrame:
     """All rows, with a placeholder for each stretch of findings. Other texts stay, nulls too.
 
-    A column ``n_chars`` is brought up to date in the rows whose text changed.
+    A column ``n_chars`` is brought up to date in the rows whose text changed. ``spare_chars`` is
+    as for ``find_secrets``, and an opaque span is redacted too.
     """
-    redacted = map_values(partial(_redacted, placeholder), "string", text_or_empty())
+    redacted = map_values(partial(_redacted, placeholder, spare_chars), "string", text_or_empty())
     return rewritten(docs.select("text", F.struct("*").alias("row")), redacted)
 
 
@@ -232,7 +235,7 @@ def _matches(text: str) -> Iterator[tuple[str, Span]]:
                 yield kind, match.span()
 
 
-def _redacted(placeholder: str, text: str) -> str | None:
+def _redacted(placeholder: str, spare_chars: float, text: str) -> str | None:
     """The text without its secrets, or null if it has none."""
-    stretches = merged((finding.start, finding.end) for finding in scan_text(text))
+    stretches = merged((finding.start, finding.end) for finding in scan_text(text, spare_chars))
     return placeholder.join(between(text, stretches)) if stretches else None
