@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark``
-tables. All but the last return the columns that they were given. Null texts count as empty, rows
-with a null or repeated id are documents like any other, and no documents in give none out.
+tables. All but the last return the columns that they were given. Null texts count as empty, texts
+of any length are read whole, rows with a null or repeated id are documents like any other, and no
+documents in give none out.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py SOURCE OUTPUT
 """
