@@ -22,14 +22,18 @@ from formtally.llm.html_tokens import BLOCKS, Page
 ZONES = ("story", "furniture", "inset", "hinted", "plain")
 
 # Elements, and words in a class, id or role, by which a page declares something not its content.
+# The topical ones may also be what a passage is about.
 FURNITURE_ELEMENTS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg video".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+TOPICAL_WORDS = frozenset(
+    "advertising alert complementary consent menu modal navigation related share sharing social "
+    "sponsor".split()
+)
+FURNITURE_WORDS = TOPICAL_WORDS | frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs byline comment comments "
+    "contentinfo cookie cookies footer masthead nav navbar newsletter notice pagination popup "
+    "promo replies sidebar sponsored subscribe toolbar widget".split()
 )
 
 # Words in a name for the layout of a page, for its story, and for any part of either.
@@ -106,14 +110,14 @@ class _Outline:
         self._acquit_wrappers()
 
     def landmark(self) -> range:
-        """The article with the headline or a third of the words, or else the main element."""
+        """The longest article with a headline or a third of the words, or else the main element."""
         mains = [at for at, cue in enumerate(self.cues) if cue == Cue.MAIN and self.words[at]]
         scope = self._within(mains[0] if mains else 0)
         articles = [at for at in self._clean("article") if at in scope and self.words[at]]
-        headline = next((at for at in self._clean("h1") if at in scope), None)
-        for article in articles:
-            if headline is not None and headline in self._within(article):
-                return self._within(article)
+        headlines = [at for at in self._headlines() if at in scope]
+        if headlines and any(headlines[0] in self._within(article) for article in articles):
+            titles = self._totals([name == "h1" for name in self.names])
+            return self._within(max(articles, key=lambda at: (titles[at] > 0, self.words[at])))
         longest = max(articles, key=self.words.__getitem__, default=None)
         if longest and 3 * self.words[longest] >= self.words[scope.start]:
             return self._within(longest)
@@ -126,7 +130,7 @@ class _Outline:
             prose[self.parents[paragraph]] += self.words[paragraph]
         densest = max(range(len(prose)), key=prose.__getitem__)
         around = [at for at in self._around(densest) if self.names[at] not in ("body", "html")]
-        headline = max((at for at in self._clean("h1") if at < densest), default=densest)
+        headline = max((at for at in self._headlines() if at < densest), default=densest)
         with_headline = [at for at in around if headline in self._within(at)]
         return self._within((with_headline or around)[0]) if around else range(0)
 
@@ -180,6 +184,10 @@ class _Outline:
     def _clean(self, name: str) -> list[int]:
         return [at for at, own in enumerate(self.names) if own == name and not self.furniture[at]]
 
+    def _headlines(self) -> list[int]:
+        """A top heading that is only a link names the site or another page, and is no headline."""
+        return [at for at in self._clean("h1") if self.words[at]]
+
     def _within(self, element: int) -> range:
         return range(element, element + self.sizes[element])
 
@@ -213,14 +221,14 @@ def _cue(name: str, attributes: str) -> Cue:
 def _cue_of_name(name: str, may_be_topic: bool) -> Cue:
     """Read ``top-ad2`` or ``cookieBanner`` by its words.
 
-    An id or an inline class often names a topic, as in ``related-work`` or ``share-price``. Those
-    are no more than a hint unless all their words are of the kind that lays out a page.
+    An id or an inline class often names a topic, as in ``related-work`` or ``share-price``. There
+    a topical word is only a hint, unless all words beside it are of the kind that lays out a page.
     """
     first, *rest = (word.lower().rstrip(string.digits) for word in _BETWEEN_NAME_WORDS.split(name))
     words = set() if first in _DESCRIBES_SURROUNDINGS else {first, *rest}
     if not words & FURNITURE_WORDS and ("header" not in words or words & STORY_WORDS):
         return Cue.NONE
-    if may_be_topic and not words <= _KNOWN_WORDS:
+    if may_be_topic and words & FURNITURE_WORDS <= TOPICAL_WORDS and not words <= _KNOWN_WORDS:
         return Cue.HINT
     if not words & FURNITURE_WORDS:
         return Cue.HEADER

@@ -87,6 +87,9 @@ PAGES = {
         "\n\n".join([STORY] * 3)
     ),
     f"<article><p>{STORY}{MENU}</article>": STORY,
+    f"<article><p>{STORY}<div id=ad-leaderboard>Buy</div><div id=related-posts>More</div>": STORY,
+    f"<article><h1>Cats</h1></article><article><h1>Title</h1><p>{STORY}": f"Title\n\n{STORY}",
+    f"<div><h1><a>Site</a></h1><div>Its motto</div><div><p>{STORY}</div></div>": STORY,
     f"<div><h1>Title</h1><div><p>{STORY}<div class=ad-wide>{MENU}{LONG}</div><ul><li>End": (
         f"Title\n\n{STORY}\n\nEnd"
     ),
