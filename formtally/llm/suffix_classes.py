@@ -84,7 +84,8 @@ def maximal_runs(symbols: np.ndarray, min_length: int) -> list[tuple[int, int, i
     # The last symbol also stands before the first, and equals no other.
     symbols = np.append(symbols, -1).astype(np.int64)
     text, classes, runs = memoryview(symbols), SuffixClasses(), []
-    for lcp, one, other in sorted(_links(symbols, (min_length + 1) // 2), reverse=True):
+    links = np.fromiter(_links(symbols, (min_length + 1) // 2), np.dtype((np.int64, 3)))
+    for lcp, one, other in zip(*map(memoryview, links[np.argsort(-links[:, 0])].T)):
         for start, repeat in classes.unite(one, other):
             period = repeat - start
             if min_length - lcp <= period <= lcp and text[start - 1] != text[repeat - 1]:
