@@ -136,19 +136,21 @@ def test_summaries_skip_blocks_that_the_peaks_cannot(topical):
     query = Query(np.array(asked), np.ones(len(asked), np.int64), 1)
     highest = Shard(lists, len(texts)).scores(np.arange(len(texts)), *query[:2]).max()
 
-    def scored_in(table):
-        scored = []
+    class Watched(Shard):
+        scored = 0
 
-        class Watched(Shard):
-            def scores(self, members, *rest):
-                scored.extend(members)
-                return super().scores(members, *rest)
+        def scores(self, members, *rest):
+            self.scored += len(members)
+            return super().scores(members, *rest)
 
-        assert Watched(table, len(texts)).best(query, 1)[1] == [highest]
-        return len(scored)
+    class WithoutSummaries(Watched):
+        def block_ceilings(self, numbers, weights):
+            ceilings = super().block_ceilings(numbers, weights)
+            return np.full_like(ceilings, self.peaks[numbers] @ weights)
 
-    bare = lists.drop_columns("summaries").append_column("summaries", [[b""] * lists.num_rows])
-    assert scored_in(lists) < 0.8 * scored_in(bare)
+    summed_up, bare = (kind(lists, len(texts)) for kind in (Watched, WithoutSummaries))
+    assert summed_up.best(query, 1)[1] == bare.best(query, 1)[1] == [highest]
+    assert summed_up.scored < 0.8 * bare.scored
 
 
 def test_impossible_settings_are_refused():
