@@ -19,13 +19,16 @@ from formtally.llm.spans import Span
 # Not an encoding itself, but the step that makes base64 written over several lines one run.
 JOINED_LINES = "lines"
 
-_URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}")
+# An escape mark that was itself escaped over and over is undone at once, not in a layer per turn.
+_URL_ESCAPE = re.compile(r"%(?:25){16,}+|%[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}")
 _FORM_ESCAPE = re.compile(rf"{_URL_ESCAPE.pattern}|\+")
 _UNICODE_ESCAPE = re.compile(
     r"\\(?:u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
 )
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
-_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);")
+_REFERENCE = re.compile(
+    r"&(?:amp;){16,}+|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);"
+)
 
 # Characters that show as nothing, and the wide, mathematical and spacing forms of ASCII ones.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
@@ -85,7 +88,7 @@ def decode_text(text: str) -> Iterator[Decoded]:
     for stretch in _stretches_with(_UNICODE_ESCAPE, text):
         yield _substitute("unicode", text, stretch, _UNICODE_ESCAPE, _character)
     for stretch in _stretches_with(_REFERENCE, text):
-        yield _substitute("unicode", text, stretch, _REFERENCE, unescape)
+        yield _substitute("unicode", text, stretch, _REFERENCE, _referenced)
     for stretch in () if text.isascii() else _stretches_with(_DISGUISED, text):
         yield _substitute("unicode", text, stretch, _DISGUISED, _undisguised)
     for run in _UTF16.finditer(text) if "\0" in text else ():
@@ -143,10 +146,16 @@ def _character(escape: str) -> str:
         return " "
     if len(escape) == 2:
         return _CONTROL_ESCAPES.get(escape[1], escape[1])
+    if escape.startswith("%25"):
+        return "%"
     code = int(escape.strip("%\\uUx{}"), 16)
     return chr(code) if code <= 0x10FFFF else "\N{REPLACEMENT CHARACTER}"
 
 
+def _referenced(reference: str) -> str:
+    return "&" if reference.startswith("&amp;") else unescape(reference)
+
+
 def _undisguised(character: str) -> str:
     return "" if character in _INVISIBLE else unicodedata.normalize("NFKC", character)
 

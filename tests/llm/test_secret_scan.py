@@ -271,6 +271,12 @@ def test_a_secret_is_found_whichever_of_its_characters_are_escaped(forms):
     assert ("assign", len(before), len(before + hidden)) in spans
 
 
+@pytest.mark.parametrize("equals", [f"%{'25' * 100_000}3D", f"&{'amp;' * 100_000}#61;"], ids="%&")
+def test_an_escape_nested_very_deeply_takes_no_quadratic_time(equals):
+    text = f"token{equals}not-real"
+    assert ("assign", 0, len(text)) in [finding[:3] for finding in scan_text(text)]
+
+
 def test_layers_that_decode_to_each_other_end_the_search(monkeypatch):
     def reverse(text):
         yield Decoded("reversed", text[::-1], lambda a, b: (len(text) - b, len(text) - a))
