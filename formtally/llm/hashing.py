@@ -36,12 +36,12 @@ def index_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, words.indices.to_numpy(), bounds
 
 
-def hash_kmers(words: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every run of ``size`` word hashes."""
-    kmers = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+def hash_kmers(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` word hashes from each of the ``starts`` on."""
+    kmers = np.zeros(len(starts), np.uint64)
     for offset in range(size):
         kmers *= _GOLDEN_RATIO
-        kmers += words[offset : offset + len(kmers)]
+        kmers += words[offset:].take(starts)
     return scramble(kmers)
 
 

@@ -67,8 +67,8 @@ class Block:
             field.to_pylist() for field in rows["documents"][row].values.flatten()
         )
 
-    def seed_offsets(self, size: int) -> np.ndarray:
-        """The offsets from which ``size`` words lie within one document."""
-        counts = np.maximum(np.subtract(self.ends, self.starts) - size + 1, 0)
-        skipped = self.starts - (np.cumsum(counts) - counts)
-        return np.arange(counts.sum()) + np.repeat(skipped, counts)
+    def starts_seed(self, size: int) -> np.ndarray:
+        """For each slot, whether ``size`` words from there on lie within one document."""
+        lasts = np.maximum(np.subtract(self.ends, size - 1), self.starts)
+        edges = np.stack([self.starts, lasts], axis=1).ravel()
+        return np.repeat(np.arange(len(edges)) % 2 == 0, np.diff(edges, append=len(self.words)))
