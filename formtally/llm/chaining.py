@@ -12,6 +12,9 @@ DROP_EDITS = 2
 # Beyond the outermost seeds an edit costs this many words, since one equal word may be chance.
 END_EDIT_COST = 2
 
+# An extension that meets no equal words is given up within so many.
+_FIRST_LOOK = DROP_EDITS * END_EDIT_COST + 1
+
 # Ways to extend an alignment: so many words of a document and of its source, with so many edits.
 Ends = list[tuple[int, int, int]]
 
@@ -281,6 +284,8 @@ def _extensions(
     They keep to the diagonals from ``lowest`` to ``highest``, and lack at most ``spare`` words to
     have ``words_each`` for every edit.
     """
+    if set(words[:_FIRST_LOOK]).isdisjoint(source[:_FIRST_LOOK]):
+        return [(0, 0, 0)], []
     best_score = _slide(words, source, 0, 0)
     front, edits, firm, weak = {0: best_score}, 0, [(best_score, best_score, 0)], []
     while front:
