@@ -75,11 +75,13 @@ class ScoredCorpus:
 
     ``scores`` has ``doc_id, held_out, n_tokens``; ``n_known``, the tokens seen in training;
     ``train_tokens``; ``base_score``, the log10 probability under add-one unigrams; ``score``, that
-    under the interpolated model; and the latter's ``perplexity``.
+    under the interpolated model; and the latter's ``perplexity``. The weights have ``converged``
+    unless the likelihood was still rising after ``MOST_PASSES``.
     """
 
     scores: DataFrame
     weights: np.ndarray
+    converged: bool
 
 
 def score_documents(
@@ -116,14 +118,14 @@ def score_documents(
 
         retained = Estimator(order, "retained", *sizes[Role.RETAINED], vocabulary)
         events = scratch.store(_deleted_events(blocks, answers, retained))
-        weights = _learn_weights(events, order)
+        weights, converged = _learn_weights(events, order)
         scratch.discard(events)
 
         all_trained = sizes[Role.RETAINED] + sizes[Role.DELETED]
         trained = Estimator(order, "trained", *all_trained, vocabulary)
         scores = store(_scores(blocks, answers, trained, weights))
     perplexity = F.expr("power(10, -score / n_tokens)")
-    return ScoredCorpus(scores.withColumn("perplexity", perplexity), weights)
+    return ScoredCorpus(scores.withColumn("perplexity", perplexity), weights, converged)
 
 
 def _sizes_by_role(blocks: DataFrame) -> np.ndarray:
@@ -151,8 +153,8 @@ def _deleted_events(blocks: DataFrame, answers: DataFrame, estimator: Estimator)
     )
 
 
-def _learn_weights(events: DataFrame, order: int) -> np.ndarray:
-    """Expectation-maximisation, in passes that each collect one figure per weight."""
+def _learn_weights(events: DataFrame, order: int) -> tuple[np.ndarray, bool]:
+    """Expectation-maximisation, and whether it converged. A pass collects one figure per weight."""
     shape = ((order + 1) * COUNT_BUCKETS, order + 1)
     weights, likelihood = _maximise(np.zeros(shape)), -np.inf
     for steps in [WARM_UP_STEPS, *[1] * MOST_PASSES]:
@@ -161,15 +163,15 @@ def _learn_weights(events: DataFrame, order: int) -> np.ndarray:
         )
         cells = parts.groupBy("cell").agg(F.sum("tokens"), F.sum("likelihood")).collect()
         if not cells:
-            break
+            return weights, True
         places, tokens, likelihoods = zip(*sorted(cells))
         expected = np.zeros(shape)
         expected.flat[list(places)] = tokens
         weights = _maximise(expected)
         before, likelihood = likelihood, sum(likelihoods) / sum(tokens)
         if likelihood - before < SMALLEST_GAIN_PER_TOKEN:
-            break
-    return weights
+            return weights, True
+    return weights, False
 
 
 def _expect(weights: np.ndarray, steps: int, batch: pa.RecordBatch) -> Iterator[list]:

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from formtally.llm import language_model
 from formtally.llm.batches import join_varints, split_varints
 from formtally.llm.language_model import COUNT_BUCKETS, score_documents
 from formtally.llm.queries import language_model_scores
@@ -124,6 +125,12 @@ def test_weights_maximise_the_likelihood_of_the_deleted_documents(fitted):
     assert optimum - 0.02 < learned <= optimum
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, fitted, monkeypatch):
+    texts, scored, _ = fitted
+    monkeypatch.setattr(language_model, "MOST_PASSES", 0)
+    assert scored.converged and not score_documents(documents(spark, texts), F.lit(False)).converged
+
+
 def test_context_helps_on_unseen_documents(fitted):
     unseen = fitted[1].scores.where("held_out AND doc_id < 400")
     mixed, unigram = unseen.agg(F.sum("score"), F.sum("base_score")).first()
