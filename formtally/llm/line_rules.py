@@ -33,8 +33,9 @@ NOTICE = (
 # Ethiopic, Burmese, Khmer, Tibetan, Mongolian, Canadian syllabics and Ol Chiki.
 TERMINATORS = "。．｡！？।॥؟۔։።፧။។៕།᠃᙮᱾"
 
-# The end of a sentence, and marks that no sentence needs.
-SENTENCE_END = rf"""[.!?…]["'”’»)]*(\s|$)|[{TERMINATORS}]"""
+# The end of a sentence, and marks that no sentence needs. Java tries a list of characters one by
+# one, so a single range first rules out all that lie below the terminators.
+SENTENCE_END = rf"""[.!?…]["'”’»)]*(\s|$)|[{min(TERMINATORS)}-\uffff](?<=[{TERMINATORS}])"""
 STRAY_MARK = r"[#*$%&|<>^~]|[!?](?=[!?])"
 
 RULES = ("navigation", "boilerplate", "punctuation")
