@@ -62,7 +62,7 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str
+    rows: DataFrame, key: str | list[str], function: Callable[[pa.Table], list], schema: str
 ) -> DataFrame:
     """Turn the rows that share a ``key``, which must be of bounded size, into a list of columns."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))

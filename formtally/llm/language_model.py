@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from formtally.llm.batches import join_binary, map_batches
 from formtally.llm.corpus import text_or_empty
 from formtally.llm.ngram_counts import (
-    BLOCKS_PER_REGION,
     TOKENS_PER_SHARD,
     Block,
+    Network,
     Role,
     count_ngrams,
     token_blocks,
 )
+from formtally.llm.routing import FAN_OUT
 from formtally.llm.scratch import Scratch, store
 
 COUNT_BUCKETS = 64
@@ -90,14 +91,15 @@ def score_documents(
     order: int = 3,
     delete_one_in: int = 10,
     tokens_per_shard: int = TOKENS_PER_SHARD,
-    blocks_per_region: int = BLOCKS_PER_REGION,
+    most_fan_out: int = FAN_OUT,
 ) -> ScoredCorpus:
     """Learn from the documents for which ``held_out`` is not true, and score every document.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token; a
     null or empty text is that token alone. Every row gets a score and repeated rows count again.
     Without any training document every token is the one unknown token, and all scores are 0.
-    The sizes of shards and regions bound what one task holds, and do not change any count.
+    ``tokens_per_shard`` bounds what one task holds, and ``most_fan_out`` the rows that one block
+    of documents shuffles. Neither changes any count.
     """
     role = (
         F.when(held_out, Role.UNSEEN.value)
@@ -109,10 +111,8 @@ def score_documents(
         blocks = scratch.store(token_blocks(texts))
         sizes = _sizes_by_role(blocks)
         shards = int(sizes[:, 0].sum()) // tokens_per_shard + 1
-        regions = blocks.count() // blocks_per_region + 1
-        by_order = [
-            scratch.store(count_ngrams(blocks, n, shards, regions)) for n in range(order, 0, -1)
-        ]
+        network = Network.connecting(blocks.count(), shards, most_fan_out)
+        by_order = [count_ngrams(blocks, n, network, scratch) for n in range(order, 0, -1)]
         answers = reduce(DataFrame.unionByName, by_order)
         vocabulary = by_order[-1].agg(F.sum("kinds")).first()[0] or 0
 

@@ -5,35 +5,43 @@ sends its distinct n-grams with their local counts to *shards* of the hash range
 up and answers every block with bare totals, in the order that it asked. An n-gram thus reaches its
 shard once per block however frequent it is, and no table of counts is broadcast or collected.
 
-Once per block is still too often for one task if there are millions of blocks. They are then dealt
-into *regions*. A shard sums each region by itself, and only those sums meet in one task.
+A row from every block to every shard would be too many once there are thousands of each. Questions
+then travel in several hops of bounded fan-out. A block asks whole ranges of shards, and a *relay*
+pools what some blocks of one role ask of one range. It adds up their counts and asks narrower
+ranges, just as a block would. The answers return the same way.
 
 N-grams are told apart by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.llm.batches import (
     join_binary,
     join_varints,
     map_batches,
+    map_cogroups,
+    map_groups,
     split_binary,
     split_varints,
 )
 from formtally.llm.hashing import index_words, scramble
+from formtally.llm.scratch import Scratch
 
 TOKENS_PER_SHARD = 1_000_000
-BLOCKS_PER_REGION = 1_000_000
 
-_TOTALS = "trained binary, retained binary, kinds long"
+_QUESTIONS = "asker long, role int, shard long, ngrams binary, counts binary"
+_ANSWERS = "asker long, role int, shard long, trained binary, retained binary, kinds long"
+_RELAY = ["shard", "role", "relay"]
 
 # Stand-ins for the hashes of what comes before a text's first word and after its last.
 _START = np.uint64(0x243F6A8885A308D3)
@@ -48,6 +56,30 @@ class Role(IntEnum):
     DELETED = 2
 
 
+@dataclass(frozen=True)
+class Network:
+    """The way from blocks to shards.
+
+    In each of the ``hops`` an asker addresses up to ``fan_out`` ranges, and about ``fan_in`` askers
+    meet in one group. A group's size thus lies between that of a block and that of a shard.
+    """
+
+    hops: int
+    fan_out: int
+    fan_in: int
+
+    @classmethod
+    def connecting(cls, blocks: int, shards: int, most_fan_out: int) -> "Network":
+        """The fewest hops that lead from so many blocks to at least so many shards."""
+        if most_fan_out < 2:
+            raise ValueError("the fan-out must be at least two")
+        hops = 1
+        while most_fan_out**hops < max(blocks, shards):
+            hops += 1
+        fans = (min(math.ceil(ends ** (1 / hops)), most_fan_out) for ends in (shards, blocks))
+        return cls(hops, *fans)
+
+
 class Block:
     """One stored block, unpacked. Every text ends with an end token."""
 
@@ -87,34 +119,27 @@ def token_blocks(texts: DataFrame) -> DataFrame:
     return map_batches(texts, _pack, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def count_ngrams(blocks: DataFrame, order: int, shards: int, regions: int) -> DataFrame:
-    """Every shard's answer to every block.
+def count_ngrams(blocks: DataFrame, order: int, network: Network, scratch: Scratch) -> DataFrame:
+    """The answers to every block, in at most ``fan_out`` rows each, as a table of ``scratch``.
 
     ``trained`` holds the counts over retained and deleted documents. ``retained`` holds those over
     the retained alone, for deleted blocks only. ``kinds`` adds up to the distinct trained n-grams.
     """
-
-    def questions() -> DataFrame:
-        schema = "block long, role int, shard long, ngrams binary, counts binary"
-        return map_batches(blocks, partial(_ask, order, shards), schema)
-
-    def by_region() -> GroupedData:
-        region = F.pmod(F.xxhash64("block"), F.lit(regions))
-        return questions().withColumn("region", region).groupBy("shard", "region")
-
-    answer = f"block long, role int, shard long, {_TOTALS}"
-    if regions == 1:
-        answers = questions().groupBy("shard").applyInArrow(_answer, answer)
-    else:
-        sums = by_region().applyInArrow(
-            _sum_region, "shard long, region long, ngrams binary, trained binary, retained binary"
-        )
-        totals = sums.groupBy("shard").applyInArrow(
-            _add_regions, f"shard long, region long, {_TOTALS}"
-        )
-        both = by_region().cogroup(totals.groupBy("shard", "region"))
-        answers = both.applyInArrow(_answer_region, answer)
-    return answers.withColumn("order", F.lit(order))
+    questions = map_batches(blocks, partial(_ask, order, network.fan_out), _QUESTIONS)
+    with Scratch() as on_the_way:
+        relayed = []
+        for hop in range(1, network.hops):
+            relay = F.pmod(F.xxhash64("asker"), F.lit(network.fan_in ** (network.hops - hop)))
+            relayed.append(on_the_way.store(questions.withColumn("relay", relay)))
+            pass_on = partial(_pass_on, network.fan_out ** (hop + 1))
+            questions = map_groups(relayed[-1], _RELAY, pass_on, _QUESTIONS)
+        answers = map_groups(questions, "shard", _answer, _ANSWERS)
+        for asked in reversed(relayed):
+            returned = answers.withColumnsRenamed({"asker": "relay", "shard": "part"})
+            returned = returned.withColumn("shard", F.expr(f"part DIV {network.fan_out}"))
+            answers = map_cogroups(asked, returned, _RELAY, _hand_back, _ANSWERS)
+        answers = answers.withColumnRenamed("asker", "block")
+        return scratch.store(answers.withColumn("order", F.lit(order)))
 
 
 def _pack(batch: pa.RecordBatch) -> Iterator[list]:
@@ -132,96 +157,66 @@ def _pack(batch: pa.RecordBatch) -> Iterator[list]:
         ]
 
 
-def _ask(order: int, shards: int, batch: pa.RecordBatch) -> Iterator[list]:
+def _ask(order: int, ranges: int, batch: pa.RecordBatch) -> Iterator[list]:
     for row in range(batch.num_rows):
         block = Block(batch.slice(row, 1))
         ngrams, counts = np.unique(block.ngrams(order), return_counts=True)
-        asked, firsts = np.unique((ngrams >> 32) * np.uint64(shards) >> 32, return_index=True)
-        bounds = np.append(firsts, len(ngrams))
-        yield [
-            np.full(len(asked), block.number),
-            np.full(len(asked), block.role, np.int32),
-            asked.astype(np.int64),
-            split_binary(ngrams, bounds),
-            split_varints(counts, bounds),
-        ]
+        yield _questions(block.number, block.role, ngrams, counts, ranges)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
-    kind = pa.array(ngrams).dictionary_encode().indices.to_numpy()
-    trained, retained = _sum_by_kind(questions, bounds, kind)
-    return _replies(questions, bounds, trained[kind], retained[kind], np.count_nonzero(trained))
+def _pass_on(ranges: int, questions: pa.Table) -> list:
+    """A relay's own questions: each n-gram that it was asked for, once, with the sum of counts."""
+    ngrams, kind = np.unique(join_binary(questions["ngrams"], np.uint64)[0], return_inverse=True)
+    counts = np.bincount(kind, join_varints(questions["counts"])).astype(np.int64)
+    relay, role = (questions[name][0].as_py() for name in ("relay", "role"))
+    return _questions(relay, role, ngrams, counts, ranges)
 
 
-def _sum_region(questions: pa.Table) -> pa.Table:
-    """One row with a region's distinct n-grams in rising order, and their sums."""
+def _answer(questions: pa.Table) -> list:
     ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
-    distinct, kind = np.unique(ngrams, return_inverse=True)
-    trained, retained = _sum_by_kind(questions, bounds, kind)
-    whole = np.array([0, len(distinct)])
-    return pa.table(
-        {
-            **{name: questions[name][:1] for name in ("shard", "region")},
-            "ngrams": split_binary(distinct, whole),
-            "trained": split_varints(trained, whole),
-            "retained": split_varints(retained, whole),
-        }
-    )
-
-
-def _add_regions(sums: pa.Table) -> pa.Table:
-    """Each region's sums, replaced by those over all regions."""
-    ngrams, bounds = join_binary(sums["ngrams"], np.uint64)
     kind = pa.array(ngrams).dictionary_encode().indices.to_numpy()
-    trained = np.bincount(kind, join_varints(sums["trained"])).astype(np.int64)
-    retained = np.bincount(kind, join_varints(sums["retained"])).astype(np.int64)
-    return pa.table(
-        {
-            **{name: sums[name] for name in ("shard", "region")},
-            "trained": split_varints(trained[kind], bounds),
-            "retained": split_varints(retained[kind], bounds),
-            "kinds": _in_first_row(np.count_nonzero(trained), len(sums)),
-        }
-    )
+    counts = join_varints(questions["counts"])
+    roles = np.repeat(questions["role"].to_numpy().astype(np.int8), np.diff(bounds))
+    trained = np.bincount(kind, counts * (roles != Role.UNSEEN)).astype(np.int64)
+    retained = np.bincount(kind, counts * (roles == Role.RETAINED)).astype(np.int64)
+    of_deleted = retained[kind[roles == Role.DELETED]]
+    return _replies(questions, bounds, trained[kind], of_deleted, np.count_nonzero(trained))
 
 
-def _answer_region(questions: pa.Table, totals: pa.Table) -> pa.Table:
+def _hand_back(questions: pa.Table, answers: pa.Table) -> list:
+    """A relay's replies, from the answers to the questions that it passed on."""
     ngrams, bounds = join_binary(questions["ngrams"], np.uint64)
     kind = np.unique(ngrams, return_inverse=True)[1]
-    trained, retained = join_varints(totals["trained"]), join_varints(totals["retained"])
-    return _replies(questions, bounds, trained[kind], retained[kind], totals["kinds"][0].as_py())
+    answers = answers.sort_by("part")
+    trained, retained = join_varints(answers["trained"]), join_varints(answers["retained"])
+    of_deleted = retained[kind] if len(retained) else retained
+    return _replies(questions, bounds, trained[kind], of_deleted, pc.sum(answers["kinds"]).as_py())
 
 
-def _sum_by_kind(
-    questions: pa.Table, bounds: np.ndarray, kind: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The trained and the retained count of each distinct n-gram, numbered as in ``kind``."""
-    counts = join_varints(questions["counts"])
-    roles = np.repeat(questions["role"].to_numpy().astype(np.int8), np.diff(bounds))
-    trained = np.bincount(kind, counts * (roles != Role.UNSEEN)).astype(np.int64)
-    retained = np.bincount(kind, counts * (roles == Role.RETAINED)).astype(np.int64)
-    return trained, retained
+def _questions(asker: int, role: int, ngrams: np.ndarray, counts: np.ndarray, ranges: int) -> list:
+    """Distinct n-grams in rising order, as one row for each equal range of hashes that has any."""
+    asked, firsts = np.unique((ngrams >> 32) * np.uint64(ranges) >> 32, return_index=True)
+    bounds = np.append(firsts, len(ngrams))
+    return [
+        np.full(len(asked), asker),
+        np.full(len(asked), role, np.int32),
+        asked.astype(np.int64),
+        split_binary(ngrams, bounds),
+        split_varints(counts, bounds),
+    ]
 
 
 def _replies(
     questions: pa.Table, bounds: np.ndarray, trained: np.ndarray, retained: np.ndarray, kinds: int
-) -> pa.Table:
-    """One row per question, from the totals of all n-grams in the order that they were asked."""
-    sizes, deleted = np.diff(bounds), questions["role"].to_numpy() == Role.DELETED
-    deleted_bounds = np.append(0, np.cumsum(sizes * deleted))
-    return pa.table(
-        {
-            **{name: questions[name] for name in ("block", "role", "shard")},
-            "trained": split_varints(trained, bounds),
-            "retained": split_varints(retained[np.repeat(deleted, sizes)], deleted_bounds),
-            "kinds": _in_first_row(kinds, len(sizes)),
-        }
-    )
-
-
-def _in_first_row(value: int, rows: int) -> np.ndarray:
-    return np.pad(np.array([value], np.int64), (0, rows - 1))
+) -> list:
+    """One row per question, from totals in the order asked; ``retained`` for deleted ones only."""
+    deleted_sizes = np.diff(bounds) * (questions["role"].to_numpy() == Role.DELETED)
+    return [
+        *questions.select(["asker", "role", "shard"]).columns,
+        split_varints(trained, bounds),
+        split_varints(retained, np.append(0, np.cumsum(deleted_sizes))),
+        np.pad(np.array([kinds], np.int64), (0, len(questions) - 1)),
+    ]
 
 
 def _to_planes(numbers: np.ndarray) -> bytes:

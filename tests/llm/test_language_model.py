@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from formtally.llm import language_model
 from formtally.llm.batches import join_varints, split_varints
 from formtally.llm.language_model import COUNT_BUCKETS, score_documents
+from formtally.llm.ngram_counts import Block, Network, Role, count_ngrams, token_blocks
 from formtally.llm.queries import language_model_scores
+from formtally.llm.scratch import Scratch
 from tests.llm.corpora import (
     by_id,
     documents,
@@ -90,14 +92,38 @@ def test_scores_are_those_of_the_mixed_estimates(fitted):
         assert row.score == pytest.approx(expected, rel=1e-9)
 
 
-def test_counting_by_regions_changes_no_score(spark, fitted):
+def test_counting_through_relays_changes_no_score(spark, fitted):
     texts, whole, _ = fitted
-    sizes = {"delete_one_in": 3, "tokens_per_shard": 2000, "blocks_per_region": 2}
-    by_regions = score_documents(documents(spark, texts), F.expr("doc_id % 5 = 0"), **sizes)
-    expected, found = (np.array(sorted(s.scores.collect()), float) for s in (whole, by_regions))
+    sizes = {"delete_one_in": 3, "tokens_per_shard": 2000, "most_fan_out": 5}
+    relayed = score_documents(documents(spark, texts), F.expr("doc_id % 5 = 0"), **sizes)
+    expected, found = (np.array(sorted(s.scores.collect()), float) for s in (whole, relayed))
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
+@given(st.integers(0, 10**9), st.integers(1, 10**9), st.integers(2, 2000))
+def test_a_network_reaches_every_shard_within_its_fan_out(blocks, shards, most):
+    network = Network.connecting(blocks, shards, most)
+    assert max(network.fan_out, network.fan_in) <= most
+    assert network.fan_out**network.hops >= shards and network.fan_in**network.hops >= blocks
+
+
+def test_a_block_gets_few_rows_and_whole_counts_from_many_shards(spark):
+    texts = chain_texts(300)
+    docs = documents(spark, texts).selectExpr("doc_id", "int(doc_id % 3) AS role", "text")
+    trained = Counted(text for number, text in enumerate(texts) if number % 3 != Role.UNSEEN)
+    with Scratch() as scratch:
+        blocks = scratch.store(token_blocks(docs))
+        network = Network.connecting(blocks.count(), shards=60, most_fan_out=4)
+        answers, rows = count_ngrams(blocks, ORDER, network, scratch).toArrow(), blocks.toArrow()
+    assert network.hops == 3
+    assert sum(answers["kinds"].to_pylist()) == sum(len(gram) == ORDER for gram in trained.grams)
+    for block in (Block(rows.slice(at, 1)) for at in range(len(rows))):
+        own = answers.filter(answers["block"].to_numpy() == block.number)
+        grams = [gram for number in block.doc_ids.to_pylist() for gram in ngrams(texts[number])]
+        assert len(own) <= 4
+        assert block.counts(own, ORDER, "trained").tolist() == [trained.grams[g] for g in grams]
+
+
 def test_weights_add_up_and_leave_out_unseen_contexts(fitted):
     weights = fitted[1].weights
     np.testing.assert_allclose(weights.sum(axis=1), 1)
