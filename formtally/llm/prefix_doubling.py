@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.llm.scratch import Scratch
+from formtally.operators.skew import MOST_HOT_KEYS, ROWS_PER_SLICE
 
 # More passes than prefixes of any length can need.
 MOST_PASSES = 64
@@ -39,11 +40,22 @@ def tied_suffixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         by = ["rank", "offset", "partner_rank"]
 
 
+def with_ranks(pairs: DataFrame, ranks: DataFrame, by: list[str]) -> DataFrame:
+    """Join each suffix to the row of its pair, whose ``ties`` says how many suffixes have it.
+
+    The suffixes of a hot pair are ranked where they lie, and never meet in one task. Fewer than
+    ``MOST_HOT_KEYS`` pairs can exceed the threshold, which bounds what is broadcast.
+    """
+    threshold = max(ROWS_PER_SLICE, pairs.count() // MOST_HOT_KEYS)
+    hot = F.broadcast(ranks.where(f"ties > {threshold}"))
+    others = pairs.join(hot, by, "left_anti")
+    return others.join(ranks, by).unionByName(pairs.join(hot, by))
+
+
 def _rerank(pairs: DataFrame, by: list[str], scratch: Scratch) -> DataFrame:
     """The suffixes whose pair is not unique, with its place among the sorted pairs as their rank.
 
-    Equal pairs are counted before they are sorted. Their ranks are then stored, which lets
-    adaptive execution split the join for a pair that very many suffixes have.
+    Equal pairs are counted before they are sorted, so the sort sees each of them once.
     """
     ranks = scratch.store(
         pairs.groupBy(*by)
@@ -53,7 +65,7 @@ def _rerank(pairs: DataFrame, by: list[str], scratch: Scratch) -> DataFrame:
         .withColumn("place", F.monotonically_increasing_id())
     )
     columns = "key", "position", "offsets", "place AS rank", "ties", "shared"
-    ranked = scratch.store(pairs.join(ranks, by).selectExpr(*columns))
+    ranked = scratch.store(with_ranks(pairs, ranks, by).selectExpr(*columns))
     scratch.discard(ranks)
     return ranked
 

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formtally.llm.anchors import find_anchors
 from formtally.llm.exact_substrings import remove_repeats
-from formtally.llm.prefix_doubling import tied_suffixes
+from formtally.llm.prefix_doubling import tied_suffixes, with_ranks
 from formtally.llm.queries import repeated_bytes
 from formtally.llm.scratch import Scratch
 from tests.llm.corpora import by_id, documents, odd_corpus, prose, texts_in
@@ -75,6 +76,15 @@ def test_doubling_ties_exactly_the_suffixes_with_equal_prefixes(spark):
     assert tied[0] == tied[1]
 
 
+def test_a_pair_that_half_of_all_suffixes_have_is_ranked_by_many_tasks(cluster_like):
+    rank = "IF(id % 2 = 0, -1, id DIV 4) AS rank"
+    pairs = cluster_like.range(0, 40_000, 1, 8).selectExpr("id AS position", rank)
+    ranked = with_ranks(pairs, pairs.groupBy("rank").agg(F.expr("count(*) AS ties")), ["rank"])
+    rows = ranked.select("position", "ties", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == list(enumerate([20_000, 2] * 20_000))
+    assert max(Counter(row.task for row in rows).values()) < 40_000 / 5
+
+
 @pytest.mark.parametrize("length", [2, 3, 7, 16, 50, 400])
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh é"])
 def test_equal_windows_get_equal_prefixes_that_lie_inside_them(length, alphabet):
