@@ -116,9 +116,13 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
 
 
 def keep_accepted(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
-    """The rows that ``score_quality`` accepts. Reading the texts twice spares shuffling them."""
-    threshold = _quantile(docs.select(ranker.strength()), reject_share)
-    return docs.where(_score(ranker.strength(), threshold) >= PASS_MARK)
+    """The rows that ``score_quality`` accepts, with all their columns.
+
+    Rows are stored beside their strengths, so each text is measured once and none is shuffled.
+    """
+    scored = store(docs.select(F.struct("*").alias("row"), ranker.strength()))
+    score = _score(F.col("strength"), _quantile(scored, reject_share))
+    return scored.where(score >= PASS_MARK).select("row.*")
 
 
 def _lowest_hashes(rows: DataFrame, columns: list[str], most: int) -> DataFrame:
