@@ -23,7 +23,7 @@ from formtally.plans.reports import SparseReport
 from formtally.plans.totals_table import QuarterTotalsTable
 from formtally.registry import queries as registry
 from formtally.session import build_session
-from formtally.sources.csv_files import ROWS_PER_PART
+from formtally.sources.csv_files import COMPRESSIONS, ROWS_PER_PART
 from formtally.sources.database import CONNECTIONS, Database
 from formtally.sources.tables import Source, Tables
 from formtally.storage.publish import store_table
@@ -69,6 +69,7 @@ QUERY_OPTIONS = {
     "places": {"type": int},
     "view": {"help": "name of the SQL view"},
     "output": {"help": "where the job keeps its tables; by default they end with the run"},
+    "compression": {"choices": COMPRESSIONS, "help": "how the published parts are stored"},
     "old": {"help": "an earlier export as published CSV; by default the table published_old"},
     "new": {"help": "an export as published CSV; by default the table published_new"},
     "files": {"help": "a CSV file or folder of deliveries; by default the table registry_lines"},

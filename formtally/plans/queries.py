@@ -109,10 +109,12 @@ def export_csv(spark: SparkSession, source: Source, output: str | None = None) -
     return read_report_csv(spark, path)
 
 
-def export_csv_quoted(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def export_csv_quoted(
+    spark: SparkSession, source: Source, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Publish the observed history as fully quoted records, and return them as written."""
     path = output_path(spark, output, "report")
-    _observed_history(spark, source).write(path)
+    _observed_history(spark, source).write(path, compression=compression)
     return read_quoted_records(spark, path)
 
 

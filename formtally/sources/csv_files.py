@@ -25,6 +25,10 @@ PARSE_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Most readers parse a part in one piece, because values span lines. This keeps it near a gigabyte.
 ROWS_PER_PART = 5_000_000
 
+# Every record spells out its company and metric, so plain text is tens of times the source.
+# Beyond this level gzip takes much longer and saves little more.
+COMPRESSIONS = {"none": {}, "gzip": {"compression": "gzip", "zlib.compress.level": "FOUR"}}
+
 _PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.\w+")
 _NEEDS_QUOTES = re.compile(r'[",\r\n]')
 
@@ -34,6 +38,15 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**PARSE_OPTIONS, multiLine=True)
 
 
+def compression_options(compression: str, single_file: bool = False) -> dict[str, str]:
+    """The writer's options for one of the ``COMPRESSIONS``, which readers tell by a part's name."""
+    if compression not in COMPRESSIONS:
+        raise ValueError(f"unknown compression {compression!r}: choose {' or '.join(COMPRESSIONS)}")
+    if single_file and compression != "none":
+        raise ValueError("compression is for a folder of parts: a single file is plain text")
+    return COMPRESSIONS[compression]
+
+
 def write_csv(
     rows: DataFrame,
     header: Sequence[str],

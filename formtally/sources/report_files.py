@@ -7,7 +7,13 @@ from formtally.errors import InputError
 from formtally.functions.amounts import two_decimals_text
 from formtally.functions.csv_text import NULL_MARKER, backslash_escape, quote_or_mark_null
 from formtally.operators.skew import estimated_bytes, split_bytes
-from formtally.sources.csv_files import ROWS_PER_PART, csv_reader, save_as_one_file, write_csv
+from formtally.sources.csv_files import (
+    ROWS_PER_PART,
+    compression_options,
+    csv_reader,
+    save_as_one_file,
+    write_csv,
+)
 from formtally.sources.csv_records import CsvRecords
 from formtally.storage.files import Location
 from formtally.storage.publish import Approval, publishing
@@ -70,12 +76,14 @@ def write_quoted_records(
     *,
     rows_per_part: int = ROWS_PER_PART,
     single_file: bool = False,
+    compression: str = "none",
     approve: Approval | None = None,
 ) -> None:
     """Publish an escaped report as fully quoted, headerless records; never overwrites."""
     fields = [*REPORT_COLUMNS[:-1], two_decimals_text()]
     records = report.select(F.concat_ws(",", *map(quote_or_mark_null, fields)).alias("record"))
     writer = records.write.format("text").option("maxRecordsPerFile", rows_per_part)
+    writer = writer.options(**compression_options(compression, single_file))
     with publishing(Location(report.sparkSession, path), replace=False, approve=approve) as draft:
         if single_file:
             save_as_one_file(writer, draft)
@@ -87,7 +95,7 @@ def read_quoted_records(spark: SparkSession, path: str) -> DataFrame:
     """One ``record`` per record of a fully quoted file, exactly as written.
 
     A line feed inside a value always follows a backslash, so one that follows a quote or the null
-    marker ends a record. The scan splits at the first kind, which keeps large files splittable,
+    marker ends a record. The scan splits at the first kind, which keeps plain files splittable,
     and the short runs of null-valued records in between are split afterwards.
     """
     run = F.col("value")
