@@ -92,6 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--parts", type=int, help="how many files; by default the shuffle width")
     export.add_argument("--rows-per-part", type=int, default=ROWS_PER_PART, help="a file's limit")
     export.add_argument("--single-file", action="store_true", help="one file, not a folder")
+    export.add_argument("--compression", default="none", **QUERY_OPTIONS["compression"])
     for name in ("start", "end", "today", "strict"):
         export.add_argument(f"--{name}", **QUERY_OPTIONS[name])
 
@@ -174,6 +175,7 @@ def _export(spark: SparkSession, source: Source, options: argparse.Namespace) ->
         parts=options.parts,
         rows_per_part=options.rows_per_part,
         single_file=options.single_file,
+        compression=options.compression,
         quarantine_path=options.quarantine,
     )
 

@@ -4,7 +4,9 @@ import gzip
 
 import pytest
 
+from formtally import run_export
 from formtally.plans import queries as plans
+from formtally.plans.export import read_export
 from tests.golden import write_golden
 from tests.tables import tuples
 
@@ -31,3 +33,24 @@ def assert_query_compresses(query, spark, source, folder):
 
 def test_quoted_records_are_published_compressed(spark, source, tmp_path):
     assert_query_compresses(plans.export_csv_quoted, spark, source, tmp_path)
+
+
+@pytest.mark.parametrize("profile", ["dense"])
+def test_an_export_can_be_published_compressed(spark, source, tmp_path, profile):
+    registry = tmp_path / "registry.csv"
+    registry.write_text(',Ссылка,,,,ИНН\n0,"h\n1",,,,7700000001\n', encoding="utf-8")
+
+    def exported(compression):
+        output = str(tmp_path / compression)
+        options = {"today": "2024-12-31", "compression": compression}
+        run_export(spark, profile, source, str(registry), output, **options)
+        return tuples(read_export(spark, profile, output))
+
+    assert exported("gzip") == exported("none") != []
+    assert_compressed_copy(tmp_path / "gzip", tmp_path / "none")
+
+
+@pytest.mark.parametrize(("compression", "single_file"), [("zip", False), ("gzip", True)])
+def test_an_impossible_compression_is_refused_before_anything_is_read(compression, single_file):
+    with pytest.raises(ValueError, match="compression"):
+        run_export(None, "dense", "", "", "", compression=compression, single_file=single_file)
