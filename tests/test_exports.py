@@ -213,6 +213,13 @@ def test_earlier_output_survives_a_stop_and_is_replaced_by_the_rerun(export, pro
     assert len(records_of(export(profile, end="2024-06-01"))) == 2 * 2 * metrics
 
 
+def test_an_export_frees_its_shuffle_files_and_leaves_the_session_as_it_was(spark, export):
+    setting, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    session = spark.newSession()
+    export("sparse", session=session, approve=lambda _: seen.append(session.conf.get(setting)))
+    assert seen == ["true"] and session.conf.get(setting) == "false"
+
+
 def test_an_empty_report_still_has_its_header(export):
     assert list(parts_of(export("dense", start="2030-01-01")).values()) == [HEADER]
 
