@@ -35,7 +35,7 @@ def test_quoted_records_are_published_compressed(spark, source, tmp_path):
     assert_query_compresses(plans.export_csv_quoted, spark, source, tmp_path)
 
 
-@pytest.mark.parametrize("profile", ["dense", "sparse"])
+@pytest.mark.parametrize("profile", ["dense", "sparse", "keyed"])
 def test_an_export_can_be_published_compressed(spark, source, tmp_path, profile):
     registry = tmp_path / "registry.csv"
     registry.write_text(',Ссылка,,,,ИНН\n0,"h\n1",,,,7700000001\n', encoding="utf-8")
