@@ -99,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     history = _add_command(commands, "backfill", _backfill)
     history.add_argument("--output", required=True, help="the folder of yearly folders")
     history.add_argument("--through-year", type=int, help="stop after this year")
+    history.add_argument("--compression", default="none", **QUERY_OPTIONS["compression"])
 
     refresh = _add_command(commands, "refresh", _refresh)
     refresh.add_argument("--output", required=True, help="the stored totals")
@@ -184,7 +185,8 @@ def _backfill(spark: SparkSession, source: Source, options: argparse.Namespace)
     """Publish every unfinished year of the report history as a CSV folder."""
     tables = Tables(spark, source)
     report = SparseReport(tables.companies, tables.forms(), tables.company_file)
-    print("published years:", *backfill(report, options.output, options.through_year))
+    years = backfill(report, options.output, options.through_year, options.compression)
+    print("published years:", *years)
 
 
 def _refresh(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:

@@ -31,11 +31,14 @@ def finished_years(spark: SparkSession, folder: str) -> dict[int, int]:
     return {int(record[1]): int(record[2]) for record in records if record}
 
 
-def backfill(report: SparseReport, folder: str, through_year: int | None = None) -> list[int]:
+def backfill(
+    report: SparseReport, folder: str, through_year: int | None = None, compression: str = "none"
+) -> list[int]:
     """Publish each unfinished year as the CSV folder ``<folder>/<year>``, and return those years.
 
     A year is recorded only after its folder is in place. A restart skips the recorded years and
     replaces any other folder. ``through_year`` ends the run early, after that year.
+    ``compression`` applies to each part, and may differ from run to run.
     """
     spark = report.companies.sparkSession
     finished = finished_years(spark, folder)
@@ -51,7 +54,7 @@ def backfill(report: SparseReport, folder: str, through_year: int | None = None)
 
     def publish(year: int) -> None:
         rows = unpivot(by_year.where(f"year = {year}"), report.catalog)
-        write_report_csv(rows, f"{folder}/{year}", two_decimals_text())
+        write_report_csv(rows, f"{folder}/{year}", two_decimals_text(), compression=compression)
         Location(spark, f"{folder}/{_LEDGER}/year={year},run={run}").write_text("")
 
     run_concurrently(spark, publish, years)

@@ -119,13 +119,17 @@ def export_csv_quoted(
 
 
 def report_backfill(
-    spark: SparkSession, source: Source, output: str | None = None, pause_after: int = 2021
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pause_after: int = 2021,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Publish the history as one CSV folder per year, in two runs, and total each folder."""
     folder = output_path(spark, output, "history")
     report = _observed_history(spark, source)
-    backfill(report, folder, through_year=pause_after)
-    backfill(report, folder)
+    backfill(report, folder, through_year=pause_after, compression=compression)
+    backfill(report, folder, compression=compression)
     return decimals_as_doubles(backfill_totals(spark, folder))
 
 

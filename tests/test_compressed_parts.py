@@ -8,7 +8,7 @@ from formtally import run_export
 from formtally.plans import queries as plans
 from formtally.plans.export import read_export
 from tests.golden import write_golden
-from tests.tables import tuples
+from tests.tables import filed, tuples
 
 
 @pytest.fixture
@@ -54,3 +54,8 @@ def test_an_export_can_be_published_compressed(spark, source, tmp_path, profile)
 def test_an_impossible_compression_is_refused_before_anything_is_read(compression, single_file):
     with pytest.raises(ValueError, match="compression"):
         run_export(None, "dense", "", "", "", compression=compression, single_file=single_file)
+
+
+def test_both_runs_of_a_backfill_publish_compressed_years(spark, tmp_path):
+    source = write_golden(tmp_path / "source", form_oz=[filed(2, "2020-03-01", field7=1)])
+    assert_query_compresses(plans.report_backfill, spark, source, tmp_path)
