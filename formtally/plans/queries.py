@@ -102,10 +102,13 @@ def sort_by_company(spark: SparkSession, source: Source) -> DataFrame:
     return decimals_as_doubles(_observed_history(spark, source).rows(ordered=True))
 
 
-def export_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def export_csv(
+    spark: SparkSession, source: Source, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Publish the observed history as ordinary CSV with a header, and return the file's rows."""
     path = output_path(spark, output, "report")
-    write_report_csv(_observed_history(spark, source).rows(), path, shortest_text())
+    rows = _observed_history(spark, source).rows()
+    write_report_csv(rows, path, shortest_text(), compression=compression)
     return read_report_csv(spark, path)
 
 

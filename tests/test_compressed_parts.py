@@ -59,3 +59,7 @@ def test_an_impossible_compression_is_refused_before_anything_is_read(compressio
 def test_both_runs_of_a_backfill_publish_compressed_years(spark, tmp_path):
     source = write_golden(tmp_path / "source", form_oz=[filed(2, "2020-03-01", field7=1)])
     assert_query_compresses(plans.report_backfill, spark, source, tmp_path)
+
+
+def test_ordinary_csv_is_published_compressed(spark, source, tmp_path):
+    assert_query_compresses(plans.export_csv, spark, source, tmp_path)
