@@ -110,6 +110,11 @@ def test_the_dense_order_shuffles_only_packed_slots(plan_of):
     assert "Exchange" not in plan_of(plans.sort_grid_order).split("Generate")[0]
 
 
+def test_the_dense_order_sorts_only_packed_slots(plan_of):
+    last_sort = re.search(r"Sort \[.*", plan_of(plans.sort_grid_order))[0]
+    assert "amounts" in last_sort and "value" not in last_sort
+
+
 @pytest.mark.parametrize("query", [plans.report_dense, plans.report_keyed, plans.report_sparse])
 def test_nothing_is_shuffled_or_sorted_after_unpivoting(plan_of, query):
     above_unpivot = plan_of(query).split("Generate")[0]
