@@ -11,6 +11,7 @@ from formtally.functions.periods import year_and_quarter
 from formtally.functions.rules import first_that_applies
 from formtally.operators.facts import by_quarter, by_year, each_metric, wide_totals
 from formtally.operators.forms import Forms, per_form
+from formtally.operators.skew import spread_if_large
 
 MIN_CORRELATED_PAIRS = 3
 
@@ -25,16 +26,21 @@ def totals_rollup(companies: DataFrame, forms: Forms, catalog: Catalog = CATALOG
     """Each metric's total and exact number of companies by quarter, by year and for all time.
 
     Rolling up within each company first leaves it one row per level, so plain counts replace
-    distinct ones.
+    distinct ones. The levels are generated, because grouping sets would shuffle them once more.
     """
+    levels = (
+        "inline(array(struct(year, quarter), struct(year, NULL AS quarter), "
+        "struct(NULL AS year, NULL AS quarter)))"
+    )
 
     def rollup(form: Form, rows: DataFrame) -> DataFrame:
         metrics = catalog.of(form)
-        keys = ["company_id", "year", "quarter"]
+        totals = wide_totals(companies, {form: rows}, metrics, by_quarter)
         return (
-            wide_totals(companies, {form: rows}, metrics, by_quarter)
+            spread_if_large(totals, [rows], "company_id")
             .select("*", *year_and_quarter())
-            .groupingSets([keys, keys[:2], keys[:1]], *keys)
+            .selectExpr("company_id", *metrics.names, levels)
+            .groupBy("company_id", "year", "quarter")
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in metrics.names))
             .groupBy("year", "quarter")
             .agg(

@@ -9,6 +9,7 @@ from formtally.analytics import queries as analytics
 from formtally.audits import queries as audits
 from formtally.models import queries as models
 from formtally.operators import queries as operators
+from formtally.operators import skew
 from formtally.plans import queries as plans
 from formtally.plans.backfill import pending_filings
 from formtally.registry import queries as registry
@@ -123,3 +124,18 @@ def test_nothing_is_shuffled_or_sorted_after_unpivoting(plan_of, query):
 
 def test_leaders_are_picked_in_every_task_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(analytics.top_companies))
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (analytics.metric_totals_rollup, "company_id"),
+    ],
+)
+def test_wide_sums_get_more_tasks_as_the_forms_outgrow_them(plan_of, monkeypatch, query, key):
+    def tasks(bytes_per_task):
+        monkeypatch.setattr(skew, "SOURCE_BYTES_PER_TASK", bytes_per_task)
+        pattern = rf"hashpartitioning\({key}#\w+, (\d+)\)"
+        return max(map(int, re.findall(pattern, plan_of(query))))
+
+    assert tasks(4_000) >= 2 * tasks(8_000) > 2 * tasks(1 << 30)
