@@ -130,6 +130,8 @@ def test_leaders_are_picked_in_every_task_before_the_shuffle(plan_of):
     ("query", "key"),
     [
         (analytics.metric_totals_rollup, "company_id"),
+        (plans.densify_by_hash, "company_id"),
+        (plans.densify_by_hash, "inn"),
     ],
 )
 def test_wide_sums_get_more_tasks_as_the_forms_outgrow_them(plan_of, monkeypatch, query, key):
