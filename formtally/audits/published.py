@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from formtally.catalog import Catalog
 from formtally.functions.rules import first_that_applies
+from formtally.operators.skew import fits_broadcast
 from formtally.sources.report_files import REPORT_COLUMNS, read_report_csv
 from formtally.storage.files import Location
 from formtally.storage.publish import publishing
+from formtally.storage.workspace import materialize
 
 CELL = REPORT_COLUMNS[:-1]
 MEMBER = CELL[:3]
 
+# Up to so many values follow from their number, their sum, and the lowest and highest of them.
+FEW_VALUES = 3
+
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """An export from its CSV files. A value that is no number reads as null."""
@@ -26,7 +31,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells whose values differ as multisets, with the ``action`` and both sides' totals.
 
-    Equal records are counted first, so a cell with very many is never gathered in one place.
+    One shuffle of counts, sums and extremes settles nearly every cell. Where they agree on more
+    than a few unequal values, each value's records are counted. No cell is gathered in one place.
     """
     both = old.selectExpr(*REPORT_COLUMNS, "'old' AS side").union(
         new.selectExpr(*REPORT_COLUMNS, "'new'")
@@ -38,17 +44,34 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     action = first_that_applies(
         inserted=F.expr("old_records = 0"), deleted=F.expr("new_records = 0"), otherwise="updated"
     )
-    return (
-        both.groupBy(*REPORT_COLUMNS)
-        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
-        .groupBy(*CELL)
+    agree = " AND ".join(
+        f"{figure}(IF(side = 'old', value, NULL)) <=> {figure}(IF(side = 'new', value, NULL))"
+        for figure in ("count", "sum", "min", "max")
+    )
+    varied = "count({0}) > {1} AND min({0}) < max({0})".format(
+        "IF(side = 'old', value, NULL)", FEW_VALUES
+    )
+    cells = materialize(
+        both.groupBy(*CELL)
         .agg(
-            F.expr("bool_or(old_records != new_records) AS differs"),
-            *(F.sum(name).alias(name) for name in figures),
+            *(F.expr(figure).alias(name) for name, figure in figures.items()),
+            F.expr(agree).alias("agree"),
+            F.expr(varied).alias("varied"),
         )
-        .where("differs")
-        .select(*CELL, action.alias("action"), *figures)
+        .withColumn("differs", F.expr("old_records != new_records OR NOT agree"))
+        .where("differs OR varied")
+    )
+    doubtful = cells.where("NOT differs")
+    unequal = (
+        _records_of_few(both, doubtful)
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.expr("sum(IF(side = 'new', 1, -1)) AS surplus"))
+        .where("surplus != 0")
+        .select(*CELL)
+        .distinct()
     )
+    changed = cells.where("differs").union(_join_cells(doubtful, unequal, "left_semi"))
+    return changed.select(*CELL, action.alias("action"), *figures)
 
 
 class ChangeSet:
@@ -65,13 +88,14 @@ class ChangeSet:
         with publishing(Location(spark, path)) as draft:
             changed_cells(old, new).write.parquet(f"{draft}/cells")
             cells = spark.read.parquet(f"{draft}/cells")
-            _by_cell(new, cells, "left_semi").write.parquet(f"{draft}/records")
+            _new_records(new, cells).write.parquet(f"{draft}/records")
             (draft / "_SUCCESS").write_text("")
         return cls(spark, path)
 
     def apply_to(self, old: DataFrame) -> DataFrame:
         """The new export's records, from the old export's."""
-        return _by_cell(old, self.cells, "left_anti").unionByName(self.records)
+        kept = _join_cells(old.select(*REPORT_COLUMNS), self.cells, "left_anti")
+        return kept.unionByName(self.records)
 
 
 def completeness(export: DataFrame, quarters: range, catalog: Catalog) -> DataFrame:
@@ -100,7 +124,24 @@ def completeness(export: DataFrame, quarters: range, catalog: Catalog) -> DataFr
     )
 
 
-def _by_cell(export: DataFrame, cells: DataFrame, how: str) -> DataFrame:
-    """The cells are a stored table, so adaptive execution can split one with very many records."""
+def _new_records(new: DataFrame, cells: DataFrame) -> DataFrame:
+    """The changed cells' new records. A cell's only record is its total, and is not looked up."""
+    new = new.select(*REPORT_COLUMNS)
+    only = cells.where("new_records = 1").withColumnRenamed("new_value", "value")
+    typed = only.select(*(F.col(field.name).cast(field.dataType) for field in new.schema))
+    return typed.union(_records_of_few(new, cells.where("new_records > 1")))
+
+
+def _records_of_few(records: DataFrame, cells: DataFrame) -> DataFrame:
+    """The records of some cells. If the cells' hashes can be broadcast, no other is shuffled."""
+    hashes = materialize(cells.select(F.xxhash64(*CELL).alias("cell_hash")))
+    if fits_broadcast(hashes):
+        own_hash = F.xxhash64(*(F.col(name).cast(cells.schema[name].dataType) for name in CELL))
+        records = records.join(F.broadcast(hashes), own_hash == F.col("cell_hash"), "left_semi")
+    return _join_cells(records, cells, "left_semi")
+
+
+def _join_cells(records: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+    """Where the cells are a stored table, adaptive execution splits one with very many records."""
     same_cell = F.expr(" AND ".join(f"record.{column} <=> cell.{column}" for column in CELL))
-    return export.select(*REPORT_COLUMNS).alias("record").join(cells.alias("cell"), same_cell, how)
+    return records.alias("record").join(cells.alias("cell"), same_cell, how)

@@ -1,15 +1,18 @@
 """What the audits store besides their results: quarantined rows and change sets."""
 
+import re
 from datetime import date
+from decimal import Decimal
+from itertools import combinations_with_replacement, product
 
 import pytest
 
 from formtally import CATALOG_B, FORMS, DateRange, RefusedRowsError, Tables, run_export
-from formtally.audits.published import ChangeSet
+from formtally.audits.published import ChangeSet, changed_cells
 from formtally.audits.queries import export_changes, export_completeness, orphan_forms
 from formtally.sources.registry_file import write_registry
 from tests.golden import FORM_OZ, write_golden
-from tests.tables import assert_same_rows, filed, run_sql, tuples
+from tests.tables import assert_same_rows, filed, run_sql, tuples, write_tables
 
 HALF_YEAR = DateRange(date(2024, 1, 1), date(2024, 6, 30))
 
@@ -44,6 +47,35 @@ def test_a_change_set_turns_the_old_export_into_the_new(cluster_like, awkward_ta
     assert_same_rows(ChangeSet(cluster_like, path).apply_to(old).toArrow(), new.toArrow())
 
 
+def test_cells_differ_exactly_where_their_values_do_even_if_all_totals_agree(spark, tmp_path):
+    contents = [
+        *(values for size in range(3) for values in product([None, 0, 1], repeat=size)),
+        *(values for size in (3, 4) for values in combinations_with_replacement(range(3), size)),
+    ]
+    pairs = list(product(contents, repeat=2))
+    exports = {
+        name: [
+            (0, "h", None, inn, 2024, "Q1", "m", None if value is None else Decimal(value))
+            for inn, pair in enumerate(pairs)
+            for value in pair[side]
+        ]
+        for side, name in enumerate(["published_old", "published_new"])
+    }
+    tables = Tables(spark, write_tables(tmp_path, **exports))
+    old, new = (tables.typed(name).drop("record_no") for name in exports)
+    changes = ChangeSet.publish(old, new, str(tmp_path / "changes"))
+    differing = [n for n, (a, b) in enumerate(pairs) if sorted(a, key=str) != sorted(b, key=str)]
+    assert sorted(cell.inn for cell in changes.cells.collect()) == differing
+    assert_same_rows(changes.apply_to(old).toArrow(), new.toArrow())
+
+
+def test_only_the_records_of_doubtful_cells_are_shuffled_by_value(spark, sample_tables, capsys):
+    tables = Tables(spark, sample_tables)
+    changed_cells(tables.typed("published_old"), tables.typed("published_new")).explain()
+    _, below = re.split(r"Exchange hashpartitioning\(.*value#.*", capsys.readouterr().out)
+    assert "LeftSemi" in below.split("FileScan")[0]
+
+
 def test_published_files_are_compared_like_tables(spark, two_exports):
     (change,) = tuples(export_changes(spark, "no tables", *two_exports))
     assert change[3:] == (2024, "Q1", "Post_Sale_Repair_Costs", "updated", 1, 1, 20, 20.25)
