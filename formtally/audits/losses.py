@@ -1,6 +1,6 @@
 """Form rows and figures that never reach a report, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.catalog import CATALOG_A, CATALOG_B, Catalog, Form
@@ -24,7 +24,7 @@ from formtally.operators.forms import (
 )
 from formtally.operators.grid import last_filed
 from formtally.operators.registry import malformed_inns, with_inn_number
-from formtally.operators.skew import join_lookup
+from formtally.operators.skew import join_lookup, spread_if_large
 from formtally.plans.reports import keyable_filings
 from formtally.storage.publish import store_tables
 from formtally.storage.workspace import materialize
@@ -141,12 +141,19 @@ def off_quarter_amounts(
 def contested_cells(companies: DataFrame, forms: Forms, catalog: Catalog = CATALOG_B) -> DataFrame:
     """Each keyed cell that several facts compete for: the winner, and how much is discarded.
 
-    The filings compete packed, in one pass, and only the few contested slots are unpivoted.
+    A filing can have a rival only if its company shares an INN, or filed twice in the quarter.
+    These alone compete, packed, and only the few contested slots are unpivoted.
     """
+    numbered = companies.withColumn("number", strict_number("inn"))
+    sharing = numbered.groupBy("number").agg(F.expr("count(*) AS sharers")).where("sharers > 1")
+    marked = materialize(join_lookup(numbered, sharing, "number", "left", spread_by="company_id"))
+    own_slot = Window.partitionBy("company_id", "year", "quarter", "form")
+    packed = spread_if_large(filings(forms, catalog), forms.values(), "company_id")
     widest = max(len(catalog.of(form)) for form in catalog.forms)
     totals = F.array(*(sum_or_zero(F.get("amounts", place)) for place in range(widest)))
     contested = (
-        keyable_filings(filings(forms, catalog), companies)
+        keyable_filings(packed.withColumn("dates", F.count("*").over(own_slot)), marked)
+        .where("sharers > 1 OR dates > 1")
         .groupBy("inn", "year", "quarter", "form")
         .agg(
             F.expr("count(*) AS fact_count"),

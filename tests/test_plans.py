@@ -132,6 +132,7 @@ def test_leaders_are_picked_in_every_task_before_the_shuffle(plan_of):
         (analytics.metric_totals_rollup, "company_id"),
         (plans.densify_by_hash, "company_id"),
         (plans.densify_by_hash, "inn"),
+        (audits.cell_last_wins, "company_id"),
     ],
 )
 def test_wide_sums_get_more_tasks_as_the_forms_outgrow_them(plan_of, monkeypatch, query, key):
