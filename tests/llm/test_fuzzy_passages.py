@@ -209,6 +209,22 @@ def test_an_edited_copy_is_found_though_earlier_documents_hold_parts_of_its_sour
     assert passages_in(cluster_like, texts) == [(2, 0, 87), (4, 30, 82), (5, 0, 140)]
 
 
+@pytest.mark.parametrize(("blocks", "pairs_per_step"), [(1, 7), (4, 1000)])
+def test_every_source_is_found_though_all_its_seeds_stand_before_and_after_it(
+    spark, monkeypatch, blocks, pairs_per_step
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", blocks)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(seed_links, "PAIRS_PER_STEP", pairs_per_step)
+    source = words(random.Random(15), 59)
+    scraps = [source[start : start + 5] for start in range(0, 59, 6)]
+    texts = [*scraps, source, *scraps, replaced(source, range(5, 59, 6)), []]
+    docs = documents(session, [" ".join(text) for text in texts])
+    found = find_passages(docs, Matching(every_source=True)).collect()
+    assert [row[:7] for row in found] == [(21, 10, 0, 59, 0, 59, 9)]
+
+
 def test_a_passage_is_found_though_its_parts_first_occur_apart(spark):
     passage = words(random.Random(3), 100)
     texts = [passage[:45], passage[28:73], passage[56:], passage]
