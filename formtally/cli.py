@@ -89,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--registry", required=True, help="the registry CSV file or folder")
     export.add_argument("--output", required=True, help="where to publish the report")
     export.add_argument("--quarantine", help="where to keep unusable input")
-    export.add_argument("--parts", type=int, help="how many files; by default the shuffle width")
+    export.add_argument("--parts", type=int, help="how many files; by default set by the input")
     export.add_argument("--rows-per-part", type=int, default=ROWS_PER_PART, help="a file's limit")
     export.add_argument("--single-file", action="store_true", help="one file, not a folder")
     export.add_argument("--compression", default="none", **QUERY_OPTIONS["compression"])
