@@ -51,3 +51,19 @@ def test_the_sparse_export_gets_more_parts_as_the_forms_grow(cluster_like, tmp_p
     monkeypatch.setattr(skew, "SOURCE_BYTES_PER_TASK", 1_000)
     plans.export_csv_quoted(cluster_like, source, str(output))
     assert len(list(output.glob("part-*"))) > 2 * skew.full_width(cluster_like.range(0))
+
+
+def test_the_keyed_report_moves_on_only_the_filings_of_rivals(
+    cluster_like, tmp_path, shuffled_rows
+):
+    # Company 41 shares the INN of company 1, and company 42 the hash of company 2.
+    late = [filed(41, PERIODS[0], field13=7), filed(42, PERIODS[0], field13=8)]
+    source = write_source(
+        tmp_path,
+        companies=[(41, "Branch", "1"), (42, "Successor", "42")],
+        registry=[entry(42, "h2", "42")],
+        form_ra=late,
+    )
+    rival_slots = 2 * len(PERIODS) + 1
+    moved = shuffled_rows(plans.report_keyed, cluster_like, source, "amounts")
+    assert moved == FILINGS + len(late) + rival_slots
