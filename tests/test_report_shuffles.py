@@ -67,3 +67,25 @@ def test_the_keyed_report_moves_on_only_the_filings_of_rivals(
     rival_slots = 2 * len(PERIODS) + 1
     moved = shuffled_rows(plans.report_keyed, cluster_like, source, "amounts")
     assert moved == FILINGS + len(late) + rival_slots
+
+
+def test_a_wider_shuffle_moves_no_more_of_a_large_dense_report(spark, tmp_path, shuffled_rows):
+    source, cores = write_source(tmp_path), spark.sparkContext.defaultParallelism
+
+    def moved(width):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        return shuffled_rows(plans.sort_grid_order, session, source, "position")
+
+    assert moved(cores + 150) == moved(cores) > 0
+
+
+def test_only_a_crowded_inn_sends_its_amounts_to_meet_the_registry(
+    cluster_like, tmp_path, shuffled_rows
+):
+    crowd = [entry(100 + n, f"crowd{n}", "1") for n in range(20)]
+    source = write_source(tmp_path, registry=[*crowd, entry(200, "second", "2")])
+    # Each company's unfiled slots are one row without amounts.
+    moved = shuffled_rows(plans.sort_grid_order, cluster_like, source, "slots")
+    assert moved == len(COMPANIES) + 1
